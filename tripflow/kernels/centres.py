@@ -1,0 +1,47 @@
+"""Starting centres for k-means, found on a bounded number of points."""
+
+from __future__ import annotations
+
+import numpy as np
+
+_ATTEMPTS = 8
+_MAX_STEPS = 200
+
+
+def choose_centres(points: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
+    """The best of several k-means++ runs on distinct, weighted points. No cluster is empty."""
+    if len(points) <= k:
+        return points
+    random = np.random.default_rng(0)
+    starts = (_spread(points, weights, k, random) for _ in range(_ATTEMPTS))
+    attempts = (_settle(points, weights, centres) for centres in starts)
+    return min(attempts, key=lambda centres: weights @ _distances(points, centres).min(axis=1))
+
+
+def _spread(
+    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
+) -> np.ndarray:
+    chosen = [random.choice(len(points), p=weights / weights.sum())]
+    while len(chosen) < k:
+        odds = weights * _distances(points, points[chosen]).min(axis=1)
+        chosen.append(random.choice(len(points), p=odds / odds.sum()))
+    return points[chosen]
+
+
+def _settle(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    nearest = _distances(points, centres).argmin(axis=1)
+    for _ in range(_MAX_STEPS):
+        members = (nearest == cluster for cluster in range(len(centres)))
+        means = np.array([np.average(points[own], axis=0, weights=weights[own]) for own in members])
+        moved = _distances(points, means).argmin(axis=1)
+        if len(np.unique(moved)) < len(centres):
+            return centres
+        if np.array_equal(moved, nearest):
+            return means
+        centres, nearest = means, moved
+    return centres
+
+
+def _distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Squared distances, one row per point and one column per centre."""
+    return ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
