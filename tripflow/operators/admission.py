@@ -45,15 +45,18 @@ def judge_in_order(
     """Add the `outcome` of offering the inserts one by one, by `arrival` or by their ends.
 
     It is the first that applies of `invalid`, `overlaps_stored`, `overlaps_accepted` and
-    `accepted`. A refused insert blocks nothing.
+    `accepted`. A refused insert blocks nothing. Stored trips that have an `arrival` count as
+    accepted inserts, so judging a feed piece by piece gives the same outcomes as all at once.
     """
-    flagged = stage(flag_overlaps(inserts.filter(IS_VALID), stored))
-    candidates = flagged.filter("NOT hits_stored")
+    was_inserted = "arrival IS NOT NULL" if "arrival" in stored.columns else "false"
+    kinds = {"hits_stored": f"NOT {was_inserted}", "hits_accepted": was_inserted}
+    flagged = stage(flag_overlaps(inserts.filter(IS_VALID), stored, **kinds))
+    candidates = flagged.filter("NOT hits_stored AND NOT hits_accepted")
     losers = losing_trips(candidates, "arrival", earliest_end_first=earliest_end_first)
     valid = flagged.join(losers.withColumn("lost", F.lit(True)), "arrival", "left").selectExpr(
         *inserts.columns,
-        "CASE WHEN hits_stored THEN 'overlaps_stored' WHEN lost THEN 'overlaps_accepted'"
-        " ELSE 'accepted' END AS outcome",
+        "CASE WHEN hits_stored THEN 'overlaps_stored'"
+        " WHEN hits_accepted OR lost THEN 'overlaps_accepted' ELSE 'accepted' END AS outcome",
     )
     return valid.union(inserts.filter(IS_INVALID).selectExpr("*", "'invalid' AS outcome"))
 

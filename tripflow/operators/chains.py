@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from tripflow.functions.clock import add_seconds, seconds_between
 from tripflow.functions.expressions import named
-from tripflow.operators.duplicates import dedupe
+from tripflow.operators.duplicates import dedupe_riders
 from tripflow.operators.groups import (
     Groups,
     earlier_count,
@@ -49,7 +49,7 @@ def trip_histories(trips: DataFrame) -> Groups:
 def ride_histories(rides: DataFrame, *within: str) -> Groups:
     """The histories left once repeated keys are resolved, apart for each value of `within`."""
     riders = Groups.of(stage_if_large(rides), *within, "user_id")
-    return riders.transform(lambda rows: with_end(dedupe(rows, [*riders.keys, "start_ts"])))
+    return dedupe_riders(riders).transform(with_end)
 
 
 def merge_chains(histories: Groups) -> DataFrame:
@@ -65,8 +65,7 @@ def migrate_rides(rides: DataFrame, *within: str) -> DataFrame:
 def remigrate_trips(trips: DataFrame) -> DataFrame:
     """`migrate_rides` for rows that have an end instead of a duration."""
     riders = Groups.of(stage_if_large(trips), "user_id")
-    histories = riders.transform(lambda rows: dedupe(rows, length="end_ts"))
-    return merge_chains(histories).selectExpr(*TRIP_COLUMNS)
+    return merge_chains(dedupe_riders(riders, "end_ts")).selectExpr(*TRIP_COLUMNS)
 
 
 def label_chains(histories: Groups) -> DataFrame:

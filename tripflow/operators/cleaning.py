@@ -52,7 +52,7 @@ def keep_well_shaped_durations(raw: DataFrame) -> DataFrame:
 def judge_rows(raw: DataFrame) -> DataFrame:
     """Add `parsed`, the converted fields, and `reason`, why the row is not clean or else null."""
     parsed = F.struct(*(parse(field).alias(name) for field, (name, parse) in CONVERSIONS.items()))
-    return _computed_once(raw, "parsed", parsed).withColumn("reason", _reason())
+    return _computed_once(_computed_once(raw, "parsed", parsed), "reason", _reason())
 
 
 def split_lines(lines: DataFrame) -> DataFrame:

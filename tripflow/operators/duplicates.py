@@ -28,11 +28,16 @@ def two_shortest(
     return ranked.filter("_place <= 2").drop("_place")
 
 
-def dedupe(rows: DataFrame, key: Sequence[str] = TRIP_KEY, length: str = "duration_s") -> DataFrame:
-    """One row per key. Trips, which have no duration, are ranked with `length="end_ts"`."""
-    is_followed = F.lead(F.lit(True)).over(_shortest_first(key, length))
-    contenders = two_shortest(rows, key, length).withColumn("_is_followed", is_followed)
-    return contenders.filter("_is_followed IS NULL").drop("_is_followed")
+def dedupe(rides: DataFrame) -> DataFrame:
+    """One ride per rider and start."""
+    return _winners(two_shortest(rides), TRIP_KEY, "duration_s")
+
+
+def dedupe_riders(riders: Groups, length: str = "duration_s") -> Groups:
+    """`dedupe` for rows grouped by rider. Trips, which have no duration, rank by `end_ts`."""
+    key = [*riders.keys, "start_ts"]
+    thinned = riders.thin_out(lambda rows: two_shortest(rows, key, length))
+    return thinned.transform(lambda rows: _winners(rows, key, length))
 
 
 def update_winners(winners: DataFrame, rides: DataFrame) -> DataFrame:
@@ -109,5 +114,13 @@ def _shortest_first(key: Sequence[str], length: str) -> WindowSpec:
     return Window.partitionBy(*key).orderBy(length, *map(F.expr, _TIE_BREAKS))
 
 
+def _winners(rows: DataFrame, key: Sequence[str], length: str) -> DataFrame:
+    in_key = _shortest_first(key, length)
+    ranked = rows.withColumns(
+        {"_place": F.row_number().over(in_key), "_next": F.lead(length).over(in_key)}
+    )
+    return ranked.filter("_place = 2 OR (_place = 1 AND _next IS NULL)").drop("_place", "_next")
+
+
 def _with_key_size(rides: DataFrame) -> Groups:
     return Groups.of(stage_if_large(rides), *TRIP_KEY).with_totals(n_rows="count(*)")

@@ -167,6 +167,10 @@ class Groups:
         heavy = None if self.heavy is None else step(self.heavy)
         return replace(self, light=step(self.light), heavy=heavy)
 
+    def thin_out(self, step: Callable[[DataFrame], DataFrame]) -> Groups:
+        """Apply a step that only saves work, and so pays only there, to the oversized groups."""
+        return self if self.heavy is None else replace(self, heavy=step(self.heavy))
+
     def filter(self, condition: str) -> Groups:
         return self.transform(lambda rows: rows.filter(condition))
 
@@ -187,9 +191,8 @@ class Groups:
             heavy = self.heavy.join(F.broadcast(totals), list(self.keys))
         else:
             overall = totals.first()
-            heavy = self.heavy.withColumns(
-                {total.name: F.lit(overall[total.name]).cast(total.dataType) for total in totals.schema}
-            )
+            constants = {name: F.lit(overall[name]).cast(kind) for name, kind in totals.dtypes}
+            heavy = self.heavy.withColumns(constants)
         return replace(self, light=light, heavy=heavy)
 
     def with_totals_by(self, parts: Sequence[str], **aggregates: str) -> Groups:

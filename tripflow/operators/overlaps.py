@@ -43,14 +43,20 @@ def sweep(probes: DataFrame, marks: DataFrame, **scans: Scan) -> DataFrame:
     return swept.rows.filter("_is_probe").selectExpr(*probes.columns, *scans)
 
 
-def flag_overlaps(trips: DataFrame, stored: DataFrame) -> DataFrame:
-    """Add `hits_stored`: whether a stored trip begun by the trip's end lasts until its start."""
+def flag_overlaps(trips: DataFrame, stored: DataFrame, **kinds: str) -> DataFrame:
+    """Add `hits_stored`: whether a stored trip begun by the trip's end lasts until its start.
+
+    Keywords ask for other flags instead, each over the stored trips that meet its condition.
+    """
+    kinds = kinds or {"hits_stored": "true"}
+    ends = (f"if({condition}, end_ts, NULL) AS _end_{flag}" for flag, condition in kinds.items())
     swept = sweep(
         trips.selectExpr("*", "end_ts AS instant"),
-        stored.selectExpr("user_id", "start_ts AS instant", "end_ts AS _stored_end"),
-        _reach=earlier_max("_stored_end"),
+        stored.selectExpr("user_id", "start_ts AS instant", *ends),
+        **{f"_reach_{flag}": earlier_max(f"_end_{flag}") for flag in kinds},
     )
-    return swept.selectExpr(*trips.columns, "(_reach >= start_ts) IS TRUE AS hits_stored")
+    flags = (f"(_reach_{flag} >= start_ts) IS TRUE AS {flag}" for flag in kinds)
+    return swept.selectExpr(*trips.columns, *flags)
 
 
 def without_overlaps(trips: DataFrame, stored: DataFrame) -> DataFrame:
@@ -91,18 +97,13 @@ def overlap_pairs(inserts: DataFrame, stored: DataFrame) -> DataFrame:
     pooled = inserts.selectExpr(*times, "arrival", "1 AS side", "0 AS partner_side").union(
         stored.selectExpr(*times, "0L AS arrival", "0 AS side", "1 AS partner_side")
     )
-    sides = _pairs(pooled).selectExpr(
-        "user_id",
-        "if(first.side = 1, first, second) AS offered",
-        "if(first.side = 1, second, first) AS stored",
-    )
-    pairs = sides.selectExpr(
-        "offered.arrival",
+    pairs = _pairs(pooled).selectExpr(
+        "if(first_side = 1, first_arrival, second_arrival) AS arrival",
         "user_id",
-        "offered.start_ts",
-        "offered.end_ts",
-        "stored.start_ts AS stored_start",
-        "stored.end_ts AS stored_end",
+        "if(first_side = 1, first_start_ts, second_start_ts) AS start_ts",
+        "if(first_side = 1, first_end_ts, second_end_ts) AS end_ts",
+        "if(first_side = 0, first_start_ts, second_start_ts) AS stored_start",
+        "if(first_side = 0, first_end_ts, second_end_ts) AS stored_end",
     )
     relation = """CASE
         WHEN start_ts = stored_start AND end_ts = stored_end THEN 'equal'
@@ -120,13 +121,13 @@ def overlaps_within(stored: DataFrame) -> DataFrame:
     return _pairs(trips).select(
         "user_id",
         *named(
-            first_start="first.start_ts",
-            first_end="first.end_ts",
-            second_start="second.start_ts",
-            second_end="second.end_ts",
+            first_start="first_start_ts",
+            first_end="first_end_ts",
+            second_start="second_start_ts",
+            second_end="second_end_ts",
         ),
-        seconds_between("second.start_ts", "least(first.end_ts, second.end_ts)").alias("shared_s"),
-        *named(nested="second.end_ts <= first.end_ts"),
+        seconds_between("second_start_ts", "least(first_end_ts, second_end_ts)").alias("shared_s"),
+        *named(nested="second_end_ts <= first_end_ts"),
     )
 
 
@@ -162,13 +163,12 @@ def uncovered_spans(inserts: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def _pairs(trips: DataFrame) -> DataFrame:
-    """Pair each trip, as `first`, with those of its `partner_side` that start during it.
+    """Pair each trip (`first_*`) with those of its `partner_side` that start in it (`second_*`).
 
     The trips must be distinct and their `side` 0 or 1. Numbering each side's starts makes a
     trip's partners a range of numbers, read off at its two ends and fetched by an equi-join.
     """
     fields = [column for column in trips.columns if column != "user_id"]
-    trip = f"struct({', '.join(fields)})"
     events = trips.selectExpr("*", "posexplode(array(start_ts, end_ts)) AS (is_end, instant)")
     counted = (
         Groups.of(events, "user_id")
@@ -185,14 +185,14 @@ def _pairs(trips: DataFrame) -> DataFrame:
         "side AS partner_side",
         "if(side = 0, begun_0, begun_1) AS number",
         f"if(side = 0, begun_0, begun_1) DIV {_TRIPS_PER_BLOCK} AS block",
-        f"{trip} AS second",
+        *_prefixed("second", fields),
     )
     partners = "if(partner_side = 0, begun_0, begun_1)"
     firsts = (
         counted.groupBy(*trips.columns)
         .agg(*named(low=f"min({partners}) + int(side = partner_side)", high=f"max({partners}) - 1"))
         .filter("low <= high")
-        .selectExpr("user_id", "partner_side", "low", "high", f"{trip} AS first")
+        .selectExpr("user_id", "partner_side", "low", "high", *_prefixed("first", fields))
     )
     return (
         _with_blocks(firsts)
@@ -201,6 +201,10 @@ def _pairs(trips: DataFrame) -> DataFrame:
     )
 
 
+def _prefixed(prefix: str, columns: list[str]) -> list[str]:
+    return [f"{column} AS {prefix}_{column}" for column in columns]
+
+
 def _with_blocks(ranges: DataFrame) -> DataFrame:
     """One row per range and `block` that it reaches. A long range is shared among tasks."""
     first_block, last_block = f"low DIV {_TRIPS_PER_BLOCK}", f"high DIV {_TRIPS_PER_BLOCK}"
@@ -208,6 +212,6 @@ def _with_blocks(ranges: DataFrame) -> DataFrame:
         "*", f"explode(sequence({first_block}, {last_block}, {_BLOCKS_PER_BATCH})) AS batch"
     )
     if not is_small(ranges):
-        batches = batches.selectExpr("*", "hash(first, batch) AS share").repartition("share")
+        batches = batches.selectExpr("*", "hash(*) AS share").repartition("share")
     batch_end = f"least(batch + {_BLOCKS_PER_BATCH - 1}, {last_block})"
     return batches.selectExpr("*", f"explode(sequence(batch, {batch_end})) AS block")

@@ -51,7 +51,7 @@ def _collapse(rows: DataFrame, keys: Sequence[str], window: WindowSpec, rule: Ru
             **{f"previous_{column}": F.lag(column).over(window) for column in rule.last},
         }
     )
-    continues = f"coalesce({rule.continues}, false)"
+    continues = f"_count > n_trips AND ({rule.continues}) IS TRUE"
     opening = f"struct(_count - n_trips AS _before, {', '.join(rule.first)})"
     labelled = looked_back.withColumns(
         {

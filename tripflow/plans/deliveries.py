@@ -35,7 +35,7 @@ from tripflow.schemas import (
     STAGED_EXPORTS,
     TRIPS,
 )
-from tripflow.sources.deliveries import list_deliveries, parse_lines, read_lines
+from tripflow.sources.deliveries import parse_lines, read_new_lines
 from tripflow.sources.store import Commit, Store
 from tripflow.staging import stage
 
@@ -104,14 +104,14 @@ def delivered_rides(judged: DataFrame) -> DataFrame:
 def _take_new_files(
     folder: str, store: Store, action: str, take: Callable[[DataFrame, Commit], None]
 ) -> None:
-    """Run `take` on the files without an outcome. Only names and ids of files are gathered here."""
-    new = list_deliveries(store.spark, folder)
+    """Run `take` on the files without an outcome. Only the ids of files are gathered here."""
+    judged = set()
     if store.has_table(FILE_OUTCOMES):
         judged = {row.file_id for row in store.read(FILE_OUTCOMES).select("file_id").collect()}
-        new = {path: file_id for path, file_id in new.items() if file_id not in judged}
-    if new:
-        with store.commit(f"{action}-files-from-{min(new.values())}") as commit:
-            take(read_lines(store.spark, list(new)), commit)
+    lines = read_new_lines(store.spark, folder, judged)
+    if lines is not None:
+        with store.commit(f"{action}-files-after-{len(judged)}") as commit:
+            take(lines, commit)
 
 
 def _keep_bad_text(judged: DataFrame) -> DataFrame:

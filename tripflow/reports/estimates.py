@@ -50,20 +50,17 @@ def heavy_keys(rides: DataFrame) -> DataFrame:
     """
     min_share = 0.009
     fields = ("user_id", "origin_station", "dest_station")
-    built = {f: f"approx_top_k_accumulate({f}, {_FREQUENT_VALUES_TRACKED})" for f in fields}
-    merged = {f: f"approx_top_k_combine({f}, {_FREQUENT_VALUES_TRACKED})" for f in fields}
+    tracked = _FREQUENT_VALUES_TRACKED
+    sketches = {field: f"approx_top_k_accumulate({field}, {tracked})" for field in fields}
+    frequent = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {tracked})"
     # Merging in two steps keeps the sketches of a million tasks from meeting in one.
-    sketches = (
+    return (
         rides.selectExpr(*fields, f"spark_partition_id() DIV {_SKETCHES_PER_MERGE} AS share")
         .groupBy("share")
-        .agg(*named(n_total="count(*)", **built))
-        .agg(*named(n_total="sum(n_total)", **merged))
-        .filter("n_total > 0")
-    )
-    most = int(2 / min_share)
-    frequent = ", ".join(f"'{f}', approx_top_k_estimate({f}, {most})" for f in fields)
-    return (
-        sketches.selectExpr(f"stack({len(fields)}, {frequent}) AS (field, frequent)", "n_total")
+        .agg(*named(n_rows="count(*)", **sketches))
+        .unpivot("n_rows", fields, "field", "sketch")
+        .groupBy("field")
+        .agg(*named(n_total="sum(n_rows)", frequent=frequent))
         .selectExpr("field", "inline(frequent) AS (key_value, est_rows)", "n_total")
         .filter(f"est_rows >= {min_share} * n_total")
     )

@@ -15,6 +15,8 @@ _BYTES_PER_ROW = 16
 # Below this size a shuffle costs more than the parsing that it would share out.
 _MIN_SPREAD_BYTES = 2**20
 
+_SCAN_STEPS = {"Project", "Filter", "Union", "LogicalRelation"}
+
 
 def rows_per_task(spark: SparkSession) -> int:
     """The most rows of one group that a single task should be given."""
@@ -32,6 +34,18 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) <= rows_per_task(rows.sparkSession) * _BYTES_PER_ROW
 
 
+def is_plain_scan(rows: DataFrame) -> bool:
+    """Whether `rows` only filters and projects files, so that reading it again is cheap."""
+    steps = [rows._jdf.queryExecution().analyzed()]
+    while steps:
+        step = steps.pop()
+        if step.nodeName() not in _SCAN_STEPS:
+            return False
+        below = step.children()
+        steps.extend(below.apply(i) for i in range(below.size()))
+    return True
+
+
 def fits_one_task(rows: DataFrame) -> bool:
     """Whether one task may hold all of `rows`. Counts them unless their sources are small."""
     return is_small(rows) or rows.count() <= rows_per_task(rows.sparkSession)

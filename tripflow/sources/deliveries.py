@@ -8,7 +8,8 @@ first line of every file is a header. Large files are read by many tasks.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Set
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,11 +21,12 @@ from tripflow.schemas import RAW_COLUMNS
 from tripflow.staging import stage
 
 _FILE_ID = r"([0-9]+)[^/0-9]*(?:/part-[^/]*)?$"
+_GLOB_CHARACTER = r"[][{}*?\\]"
 
 # Only a line feed ends a line, so a stray carriage return stays inside its field.
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 _LOCATED_LINE = (
-    "_metadata.file_path AS path",
+    "_metadata.file_path AS uri",
     "_metadata.file_block_start AS block",
     "value AS line_text",
 )
@@ -42,22 +44,23 @@ def read_exports(spark: SparkSession, path: str, *, strict: bool = True) -> Data
     return lines.filter("reason IS NULL").selectExpr("file_id", *RAW_COLUMNS)
 
 
-def list_deliveries(spark: SparkSession, folder: str) -> dict[str, int]:
-    """The `file_id` of every file below `folder`, by path."""
-    file_ids = {}
-    for path in spark.read.text(folder, **_TEXT_OPTIONS).inputFiles():
-        number = re.search(_FILE_ID, path)
-        if number is None:
-            raise TripflowError(f"a delivery needs a number in its name: {path}")
-        file_ids[path] = int(number[1])
-    return file_ids
-
-
 def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """The lines of the files at or below `paths`, for `parse_lines`."""
     return spark.read.text(paths, **_TEXT_OPTIONS).selectExpr(*_LOCATED_LINE)
 
 
+def read_new_lines(spark: SparkSession, folder: str, known: Set[int]) -> DataFrame | None:
+    """`read_lines` for the deliveries whose id is not `known`, if there are any."""
+    lines = read_lines(spark, folder)
+    paths = [unquote(uri) for uri in lines.inputFiles()]
+    new = [path for path in paths if _file_id(path) not in known]
+    if not new:
+        return None
+    if new == paths:
+        return lines
+    return read_lines(spark, [re.sub(_GLOB_CHARACTER, r"\\\g<0>", path) for path in new])
+
+
 def stream_lines(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """`read_lines` for files as they land, at most `max_files` in one increment."""
     reader = spark.readStream
@@ -73,13 +76,22 @@ def parse_lines(lines: DataFrame, parse: Callable[[DataFrame], DataFrame]) -> Da
     lines loaded. Each task numbers its own block of a file; the blocks' sizes give the offsets.
     """
     parsed = stage(parse(lines.selectExpr("*", "monotonically_increasing_id() AS serial")))
-    blocks = parsed.groupBy("path", "block").agg(*named(size="count(*)", first="min(serial)"))
+    blocks = parsed.groupBy("uri", "block").agg(*named(size="count(*)", first="min(serial)"))
+    path = "url_decode(replace(uri, '+', '%2B'))"
     offsets = blocks.selectExpr(
-        "path",
+        "uri",
         "block",
-        f"try_cast(regexp_extract(path, r'{_FILE_ID}', 1) AS BIGINT) AS file_id",
-        "sum(size) OVER (PARTITION BY path ORDER BY block) - size + 1 - first AS shift",
+        f"{path} AS path",
+        f"try_cast(regexp_extract({path}, r'{_FILE_ID}', 1) AS BIGINT) AS file_id",
+        "sum(size) OVER (PARTITION BY uri ORDER BY block) - size + 1 - first AS shift",
     )
-    return parsed.join(stage(offsets), ["path", "block"]).selectExpr(
-        "* EXCEPT (block, serial, shift)", "serial + shift AS line_no"
+    return parsed.join(stage(offsets), ["uri", "block"]).selectExpr(
+        "* EXCEPT (uri, block, serial, shift)", "serial + shift AS line_no"
     )
+
+
+def _file_id(path: str) -> int:
+    number = re.search(_FILE_ID, path)
+    if number is None:
+        raise TripflowError(f"a delivery needs a number in its name: {path}")
+    return int(number[1])

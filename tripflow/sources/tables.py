@@ -7,9 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tripflow.schemas import Table
 
 
+def read_parquet(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    """Read a file, or a folder of files, that holds `table`."""
+    return spark.read.schema(table.ddl).parquet(path)
+
+
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """Read `<data_dir>/<table name>.parquet`, a file or a folder of files."""
-    return spark.read.schema(table.ddl).parquet(f"{data_dir}/{table.name}.parquet")
+    """Read `<data_dir>/<table name>.parquet`."""
+    return read_parquet(spark, f"{data_dir}/{table.name}.parquet", table)
 
 
 def read_feed(

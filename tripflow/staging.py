@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.errors import TripflowError
 from tripflow.filesystem import Folder
-from tripflow.sizing import is_small
+from tripflow.sizing import is_plain_scan, is_small
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -65,7 +65,7 @@ def stage(rows: DataFrame) -> DataFrame:
 
 def stage_if_large(rows: DataFrame) -> DataFrame:
     """Stage costly rows ahead of a size check that would otherwise compute them once more."""
-    return rows if is_small(rows) else stage(rows)
+    return rows if is_small(rows) or is_plain_scan(rows) else stage(rows)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

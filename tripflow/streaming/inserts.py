@@ -32,19 +32,23 @@ def guard_inserts(inserts: DataFrame, store: Store, *, until_idle: bool = False)
 
 def monitor_inserts(
     inserts: DataFrame,
-    stored: DataFrame,
     store: Store,
     *,
+    stored: DataFrame | None = None,
     late_after_hours: int = 24,
     until_idle: bool = False,
 ) -> StreamingQuery:
-    """Count in `insert_hours`, per hour of receipt, the invalid, late and conflicting inserts."""
+    """Count in `insert_hours`, per hour of receipt, the invalid, late and conflicting inserts.
+
+    Conflicts are with `stored`, by default with the store's trip table as it is at the start.
+    """
+    history = store.read(TRIPS) if stored is None else stored
     is_late = f"received_at > end_ts + INTERVAL {late_after_hours:d} HOURS"
     totals = {count: f"sum({count})" for count in INSERT_HOURS.columns[1:]}
 
     def publish(increment: DataFrame, commit: Commit) -> None:
         received = increment.withColumn("hour_start", hour_start("received_at"))
-        valid = flag_overlaps(received.filter(IS_VALID), stored)
+        valid = flag_overlaps(received.filter(IS_VALID), history)
         counts = (
             store.read(INSERT_HOURS, only=received.select("hour_start").distinct())
             .union(valid.selectExpr("hour_start", "1", "0", f"int({is_late})", "int(hits_stored)"))
