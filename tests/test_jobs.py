@@ -76,6 +76,17 @@ def test_a_restart_neither_migrates_again_nor_doubles_an_insert(spark, store):
     )
 
 
+@pytest.mark.parametrize(
+    ("offender", "problem"),
+    [(trip(9, 8, 2), "constraint"), (trip(110, 120), "each other"), (trip(60, 70), "stored")],
+)
+def test_inserting_all_or_none(spark, live, offender, problem):
+    with pytest.raises(BadRowsError, match=problem):
+        inserts.insert_all(frame(spark, STORED_TRIPS, [trip(100, 110), offender]), live)
+    inserts.insert_all(frame(spark, STORED_TRIPS, [trip(100, 110)]), live)
+    assert trips_in(live.read(TRIPS)) == bag([trip(0, 60), trip(100, 110)])
+
+
 def test_inserts_by_key_may_overlap_and_are_refused_with_the_broken_constraint(spark, live):
     rows = [insert(1, 0, 5), insert(2, 1, 5), insert(3, 1, 9), insert(4, 9, 8)]
     rows.append(insert(5, 7, 8, user_id=None))

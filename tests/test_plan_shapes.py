@@ -4,7 +4,11 @@ import re
 
 import pytest
 
+from tests.helpers import at, frame, trip
+from tripflow.operators.lookups import rider_trips
+from tripflow.operators.overlaps import flag_overlaps
 from tripflow.queries import duplicates, guard, inputs, live_table, migration
+from tripflow.schemas import STORED_TRIPS
 
 
 @pytest.fixture
@@ -43,3 +47,15 @@ def test_overlap_checks_take_one_shuffle_and_compare_no_pairs(plan_of, query):
     plan = plan_of(query)
     assert count("Exchange", plan) == 1
     assert "Join" not in plan
+
+
+def test_a_small_batch_narrows_the_scan_of_the_history(spark, plan_of):
+    batch = frame(spark, STORED_TRIPS, [trip(0, 10)])
+    plan = plan_of(lambda *tables: flag_overlaps(batch, inputs.stored_trips(*tables)))
+    assert "GreaterThanOrEqual(end_ts,2023-03-26T00:00)" in plan
+    assert "LeftSemi" in plan
+
+
+def test_a_single_lookup_reaches_the_scan(plan_of):
+    plan = plan_of(lambda *tables: rider_trips(inputs.stored_trips(*tables), 7, at(150)))
+    assert "EqualTo(user_id,7), EqualTo(start_ts,2023-03-26T02:30)" in plan

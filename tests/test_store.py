@@ -29,7 +29,7 @@ def test_appends_upserts_and_replacements_apply_in_order(spark, store):
     assert publish("b", "upsert", [(1, "b"), (2, None, True), (3, "b")]) == [(1, "b"), (3, "b")]
     assert publish("c", "append", [(2, "c")]) == [(1, "b"), (2, "c"), (3, "b")]
     assert publish("d", "upsert", [(1, None, True), (3, "d")]) == [(2, "c"), (3, "d")]
-    assert bag(store.read(DOCKS, only=spark.range(3))) == bag([(2, "c")])
+    assert bag(store.read(DOCKS, only=lambda rows: rows.filter("id < 3"))) == bag([(2, "c")])
 
     store.compact(DOCKS)
     assert bag(store.read(DOCKS)) == bag([(2, "c"), (3, "d")])

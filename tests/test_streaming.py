@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from tests import brute_force
 from tests.helpers import bag, frame, insert, line, load, raw, sql, to_arrow, trip, trips_in
 from tripflow.plans.migration import adopt_trips
+from tripflow.queries.migration_sql import MIGRATE_TRIPS
 from tripflow.queries.shared_sql import MIGRATION, RIDE
 from tripflow.schemas import (
     BAD_LINES,
@@ -28,6 +29,7 @@ from tripflow.schemas import (
 from tripflow.sources.deliveries import stream_lines
 from tripflow.sources.store import Commit
 from tripflow.sources.tables import read_feed
+from tripflow.streaming import increments
 from tripflow.streaming.exports import dedupe_rides, load_exports, migrate_continuously
 from tripflow.streaming.inserts import count_station_hours, guard_inserts, monitor_inserts
 
@@ -113,7 +115,14 @@ def test_winners_equal_the_batch_result(store, awkward_dir, send_in_thirds):
     assert bag(store.read(WINNERS).drop("shorter")) == bag(expected)
 
 
-def test_late_rows_join_shorten_and_split_published_trips(store, send):
+def test_continuous_migration_equals_the_batch_result(store, awkward_dir, send_in_thirds):
+    send_in_thirds(migrate_continuously, RAW_TRIPS, load(awkward_dir, RAW_TRIPS))
+    assert trips_in(store.read(TRIPS)) == bag(sql(awkward_dir, MIGRATE_TRIPS))
+
+
+def test_late_rows_join_shorten_and_split_published_trips(store, send, monkeypatch):
+    monkeypatch.setattr(increments, "INCREMENTS_PER_COMPACTION", 3)
+
     def trips_after(*rows):
         send(migrate_continuously, RAW_TRIPS, rows)
         return trips_in(store.read(TRIPS))
@@ -128,6 +137,7 @@ def test_late_rows_join_shorten_and_split_published_trips(store, send):
     assert trips_after(raw(30, 65)) == bag([trip(0, 70), other])
     assert trips_after(raw(30, 35)) == bag([trip(0, 40), trip(60, 70), other])
     assert store.read(QUARANTINE).count() == 1
+    assert any("trips.replace" in path for path in store.read(TRIPS).inputFiles())
 
 
 def test_each_landing_line_stands_alone_and_loads_once(spark, store, feed):

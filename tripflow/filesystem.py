@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -14,17 +16,11 @@ class Folder:
         self._path = self._path_type(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def exists(self) -> bool:
-        return self._system.exists(self._path)
-
     def glob(self, pattern: str) -> list[str]:
         """The paths below this folder that match `pattern`, sorted."""
         matches = self._system.globStatus(self._path_type(self._path, pattern)) or []
         return sorted(match.getPath().toString() for match in matches)
 
-    def create(self) -> None:
-        self._system.mkdirs(self._path)
-
     def move_to(self, target: str) -> bool:
         """Rename this folder to `target` unless that exists, and say whether it was done."""
         destination = self._path_type(target)
@@ -39,6 +35,14 @@ class Folder:
             return False
         return True
 
+
+class WorkFolder(Folder):
+    """A folder newly made under a name of its own. No other kind can be removed."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, f"{parent.rstrip('/')}/tripflow-{uuid.uuid4().hex}")
+        self._system.mkdirs(self._path)
+
     def remove(self) -> None:
         self._system.delete(self._path, True)
 

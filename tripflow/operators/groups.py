@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tripflow.functions.expressions import named
-from tripflow.sizing import is_small, rows_per_task
+from tripflow.sizing import is_small, rows_per_task, shuffle_by
 from tripflow.staging import stage
 
 SLICE = "_slice"
@@ -153,7 +153,7 @@ class Groups:
         found = find_heavy_keys(rows, keys)
         light = found.exclude(rows) if found else rows
         if keys:
-            light = light.repartition(*keys)
+            light = shuffle_by(light, *keys)
         return cls(keys, light, found.select(rows), found.n_rows) if found else cls(keys, light)
 
     @property

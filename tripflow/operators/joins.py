@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,3 +29,9 @@ def lookup_join(
         return rows.join(lookup, keys, how)
     crowded = heavy.select(rows).join(F.broadcast(heavy.select(lookup)), keys, how)
     return heavy.exclude(rows).join(lookup, keys, how).unionByName(crowded)
+
+
+def having_keys_of(rows: DataFrame, *keys: str) -> Callable[[DataFrame], DataFrame]:
+    """A filter that keeps the rows whose `keys` also occur in `rows`."""
+    present = stage_if_large(rows.select(*keys).distinct())
+    return lambda others: lookup_join(others, present, keys, "left_semi")

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 
 from tripflow.operators.groups import earlier_max
-from tripflow.operators.overlaps import sweep
+from tripflow.operators.overlaps import nearby_history, sweep
 from tripflow.schemas import TRIP_COLUMNS, TRIP_KEY
 
 # A long history that is asked for often is answered by this many tasks at least. Spark's skew join
@@ -13,6 +15,12 @@ from tripflow.schemas import TRIP_COLUMNS, TRIP_KEY
 _HISTORY_SHARES = 32
 
 
+def rider_trips(stored: DataFrame, user_id: int, start: datetime | None = None) -> DataFrame:
+    """One rider's trips, or just the one with a given start. The filter reaches the scan."""
+    trips = stored.filter(f"user_id = {user_id:d}")
+    return trips.filter(f"start_ts = TIMESTAMP_NTZ '{start.isoformat()}'") if start else trips
+
+
 def trips_by_key(lookups: DataFrame, stored: DataFrame) -> DataFrame:
     """Per lookup, the rider's trip that starts at `at_ts`, or all their trips if that is null."""
     columns = ["lookup_id", *TRIP_COLUMNS]
@@ -28,9 +36,12 @@ def trips_by_key(lookups: DataFrame, stored: DataFrame) -> DataFrame:
 def trip_at_instant(lookups: DataFrame, stored: DataFrame) -> DataFrame:
     """Whether the rider was `riding` at `at_ts`, and the trip that they had last begun by then."""
     asked = lookups.dropna(subset=["user_id", "at_ts"])
+    ever_before = asked.selectExpr(
+        "user_id", "least(TIMESTAMP_NTZ '0001-01-01', at_ts) AS start_ts", "at_ts AS end_ts"
+    )
     swept = sweep(
         asked.selectExpr("lookup_id", "user_id", "at_ts AS instant"),
-        stored.selectExpr(
+        nearby_history(stored, ever_before).selectExpr(
             "user_id", "start_ts AS instant", "struct(start_ts, end_ts, dest_station) AS trip"
         ),
         latest=earlier_max("trip"),

@@ -20,8 +20,8 @@ from tripflow.staging import stage_if_large
 # Condition on the columns of `with_neighbours`; null counts as false.
 OVERLAPS_NEIGHBOUR = "(start_ts <= reach OR next_start <= end_ts)"
 
-# Probes up to this size broadcast their riders, to thin out a history that is much larger.
-_MAX_BROADCAST_PROBE_BYTES = 64 * 2**20
+# Trips up to this size broadcast their riders, to thin out a history that is much larger.
+_MAX_BROADCAST_BYTES = 64 * 2**20
 _MUCH_LARGER = 20
 
 # Partners are fetched in blocks of consecutive trips, and long ranges of blocks in batches.
@@ -29,13 +29,32 @@ _TRIPS_PER_BLOCK = 16
 _BLOCKS_PER_BATCH = 16_384
 
 
+def nearby_history(stored: DataFrame, trips: DataFrame) -> DataFrame:
+    """Leave out stored trips that cannot overlap `trips`, where that saves shuffling most of them.
+
+    This keeps a small batch or increment from paying for a sort of the whole table. The overall
+    time range reaches the scan, and each rider's own range is broadcast.
+    """
+    if input_bytes(trips) > min(_MAX_BROADCAST_BYTES, input_bytes(stored) // _MUCH_LARGER):
+        return stored
+    since, until = trips.selectExpr("string(min(start_ts))", "string(max(end_ts))").first()
+    if since is None:
+        return stored.limit(0)
+    recent = stored.filter(
+        f"end_ts >= TIMESTAMP_NTZ '{since}' AND start_ts <= TIMESTAMP_NTZ '{until}'"
+    )
+    riders = trips.groupBy(*named(rider="user_id")).agg(
+        *named(since="min(start_ts)", until="max(end_ts)")
+    )
+    is_near = F.expr("user_id = rider AND end_ts >= since AND start_ts <= until")
+    return recent.join(F.broadcast(riders), is_near, "left_semi")
+
+
 def sweep(probes: DataFrame, marks: DataFrame, **scans: Scan) -> DataFrame:
     """Give each probe some `scans` over its rider's marks at or before its instant.
 
     Both sides need the columns `user_id` and `instant`, and no others in common.
     """
-    if input_bytes(probes) <= min(_MAX_BROADCAST_PROBE_BYTES, input_bytes(marks) // _MUCH_LARGER):
-        marks = marks.join(F.broadcast(probes.select("user_id").distinct()), "user_id", "left_semi")
     timeline = probes.selectExpr("*", "true AS _is_probe").unionByName(
         marks.selectExpr("*", "false AS _is_probe"), allowMissingColumns=True
     )
@@ -52,7 +71,7 @@ def flag_overlaps(trips: DataFrame, stored: DataFrame, **kinds: str) -> DataFram
     ends = (f"if({condition}, end_ts, NULL) AS _end_{flag}" for flag, condition in kinds.items())
     swept = sweep(
         trips.selectExpr("*", "end_ts AS instant"),
-        stored.selectExpr("user_id", "start_ts AS instant", *ends),
+        nearby_history(stored, trips).selectExpr("user_id", "start_ts AS instant", *ends),
         **{f"_reach_{flag}": earlier_max(f"_end_{flag}") for flag in kinds},
     )
     flags = (f"(_reach_{flag} >= start_ts) IS TRUE AS {flag}" for flag in kinds)
@@ -71,6 +90,8 @@ def count_overlaps(trips: DataFrame, stored: DataFrame, **ends: str) -> DataFram
     `n_overlaps="end_ts"`. A count is the trips begun by that end less those over before the start.
     """
     instants = ", ".join([f"start_ts - {TICK}", *ends.values()])
+    spans = trips.selectExpr("user_id", "start_ts", f"greatest({instants}) AS end_ts")
+    stored = nearby_history(stored, spans)
     swept = sweep(
         trips.selectExpr("*", f"posexplode(array({instants})) AS (_question, instant)"),
         stored.selectExpr("user_id", "posexplode(array(start_ts, end_ts)) AS (_is_end, instant)"),
@@ -93,6 +114,7 @@ def with_neighbours(groups: Groups, *tie_breaks: str) -> Groups:
 
 def overlap_pairs(inserts: DataFrame, stored: DataFrame) -> DataFrame:
     """One row per insert and stored trip that overlap, with their `shared_s` and `relation`."""
+    stored = nearby_history(stored, inserts)
     times = ["user_id", "start_ts", "end_ts"]
     pooled = inserts.selectExpr(*times, "arrival", "1 AS side", "0 AS partner_side").union(
         stored.selectExpr(*times, "0L AS arrival", "0 AS side", "1 AS partner_side")

@@ -37,7 +37,7 @@ from tripflow.schemas import (
 )
 from tripflow.sources.deliveries import parse_lines, read_new_lines
 from tripflow.sources.store import Commit, Store
-from tripflow.staging import stage
+from tripflow.staging import stage, stage_if_large
 
 _IS_DATA = "line_no > 1"
 _IS_BAD = f"({IS_MALFORMED} OR {IS_FAULTY})"
@@ -48,9 +48,9 @@ def load_files(folder: str, store: Store) -> None:
 
     def load(lines: DataFrame, commit: Commit) -> None:
         split = parse_lines(lines, lambda rows: _keep_bad_text(split_lines(rows)))
-        faults = _report_faults(split, commit)
-        files = commit.append(FILE_OUTCOMES, faults.fillna("loaded", ["outcome"]))
-        commit.append(STAGED_EXPORTS, _of_files(split.filter(_IS_DATA), files, "loaded"))
+        bad = commit.append(BAD_LINES, bad_lines(split))
+        commit.append(STAGED_EXPORTS, _not_of_files(split.filter(_IS_DATA), bad))
+        commit.append(FILE_OUTCOMES, _outcomes("loaded", split, bad).drop("n_trips"))
 
     _take_new_files(folder, store, "load", load)
 
@@ -59,11 +59,11 @@ def migrate_files(folder: str, store: Store) -> None:
     """Run the whole migration on each file alone and append the results to `file_trips`."""
 
     def migrate(lines: DataFrame, commit: Commit) -> None:
-        files, trips = _migrate_each(lines, commit)
-        written = commit.append(FILE_TRIPS, trips)
-        require_constraints(written, FILE_TRIPS.key)
-        sizes = written.groupBy("file_id").agg(*named(n_trips="count(*)"))
-        commit.append(FILE_OUTCOMES, _with_sizes(files, sizes))
+        judged = judge_delivered_lines(lines)
+        bad = commit.append(BAD_LINES, bad_lines(judged))
+        trips = commit.append(FILE_TRIPS, _migrate_each(judged, bad))
+        require_constraints(trips, FILE_TRIPS.key)
+        commit.append(FILE_OUTCOMES, _outcomes("migrated", judged, bad, _as("trip", trips)))
 
     _take_new_files(folder, store, "migrate", migrate)
 
@@ -76,11 +76,15 @@ def append_files(folder: str, store: Store) -> None:
 
     def append(lines: DataFrame, commit: Commit) -> None:
         stored = store.read(TRIPS)
-        files, trips = _migrate_each(lines, commit)
-        trips = stage(trips)
-        outcomes = _with_table_size(_guard_files(files, trips, stored), stored.count())
-        outcomes = commit.append(FILE_OUTCOMES, outcomes)
-        commit.append(TRIPS, _of_files(trips, outcomes, "appended"))
+        judged = judge_delivered_lines(lines)
+        bad = commit.append(BAD_LINES, bad_lines(judged))
+        trips = stage(flag_overlaps(stage_if_large(_migrate_each(judged, bad)), stored))
+        hits = trips.filter("hits_stored").select("file_id")
+        overlapping = hits.union(losing_batches(_not_of_files(trips, hits), "file_id"))
+        findings = bad, _as("trip", trips), _as("overlap", overlapping)
+        outcomes = _with_table_size(_outcomes("appended", judged, *findings), stored.count())
+        refused = commit.append(FILE_OUTCOMES, outcomes).filter("outcome <> 'appended'")
+        commit.append(TRIPS, lookup_join(trips, refused, ["file_id"], "left_anti"))
 
     _take_new_files(folder, store, "append", append)
 
@@ -118,45 +122,34 @@ def _keep_bad_text(judged: DataFrame) -> DataFrame:
     return judged.withColumn("line_text", F.expr(f"if({_IS_BAD}, line_text, NULL)"))
 
 
-def _report_faults(judged: DataFrame, commit: Commit) -> DataFrame:
-    """Set the bad lines aside. Returns each file with the `outcome` that they cause, or null."""
-    commit.append(BAD_LINES, bad_lines(judged))
-    outcome = f"""CASE
-        WHEN any({_IS_DATA} AND {IS_MALFORMED}) THEN 'malformed'
-        WHEN any({_IS_DATA} AND {IS_FAULTY}) THEN 'faulty' END"""
-    return judged.groupBy("file_id").agg(*named(outcome=outcome))
+def _migrate_each(judged: DataFrame, bad: DataFrame) -> DataFrame:
+    return migrate_rides(_not_of_files(delivered_rides(judged), bad), "file_id")
 
 
-def _migrate_each(lines: DataFrame, commit: Commit) -> tuple[DataFrame, DataFrame]:
-    """Each file's outcome so far, and the trips of those that are `migrated`."""
-    judged = judge_delivered_lines(lines)
-    files = stage(_report_faults(judged, commit).fillna("migrated", ["outcome"]))
-    return files, migrate_rides(_of_files(delivered_rides(judged), files, "migrated"), "file_id")
+def _not_of_files(rows: DataFrame, offenders: DataFrame) -> DataFrame:
+    return lookup_join(rows, offenders.select("file_id").distinct(), ["file_id"], "left_anti")
 
 
-def _guard_files(files: DataFrame, trips: DataFrame, stored: DataFrame) -> DataFrame:
-    """Turn the outcome `migrated` into `overlap` or `appended`."""
-    flagged = flag_overlaps(trips.select("file_id", "user_id", "start_ts", "end_ts"), stored)
-    sizes = flagged.groupBy("file_id").agg(*named(n_trips="count(*)", hits="any(hits_stored)"))
-    checked = stage(
-        _with_sizes(files, sizes).withColumn("outcome", F.expr("if(hits, 'overlap', outcome)"))
-    )
-    losers = losing_batches(_of_files(trips, checked, "migrated"), "file_id")
-    outcome = "if(lost, 'overlap', if(outcome = 'migrated', 'appended', outcome))"
-    judged = checked.join(losers.withColumn("lost", F.lit(True)), "file_id", "left")
-    return judged.selectExpr("file_id", f"{outcome} AS outcome", "n_trips")
+def _as(reason: str, rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("file_id", f"'{reason}' AS reason")
 
 
-def _with_sizes(files: DataFrame, sizes: DataFrame) -> DataFrame:
-    n_trips = F.expr("if(outcome = 'migrated', coalesce(n_trips, 0), NULL)")
-    return files.join(sizes, "file_id", "left").withColumn("n_trips", n_trips)
+def _outcomes(success: str, lines: DataFrame, *findings: DataFrame) -> DataFrame:
+    """Sum up per file what was found in it: bad lines, trips and overlaps, named by `reason`."""
+    found = _as("header", lines.filter(f"NOT {_IS_DATA}"))
+    for rows in findings:
+        found = found.union(rows.select("file_id", "reason"))
+    outcome = f"""CASE
+        WHEN any({IS_MALFORMED}) THEN 'malformed'
+        WHEN any({IS_FAULTY}) THEN 'faulty'
+        WHEN any(reason = 'overlap') THEN 'overlap'
+        ELSE '{success}' END"""
+    n_trips = f"if(any({_IS_BAD}), NULL, count_if(reason = 'trip'))"
+    return found.groupBy("file_id").agg(*named(outcome=outcome, n_trips=n_trips))
 
 
 def _with_table_size(outcomes: DataFrame, n_stored: int) -> DataFrame:
     added = "if(outcome = 'appended', n_trips, 0)"
-    in_order = Groups.of(outcomes).ordered_by("file_id").scan(n_earlier=earlier_sum(added))
-    return in_order.rows.selectExpr("*", f"{n_stored} + n_earlier + {added} AS n_table")
-
-
-def _of_files(rows: DataFrame, files: DataFrame, outcome: str) -> DataFrame:
-    return lookup_join(rows, files.filter(f"outcome = '{outcome}'"), ["file_id"], "left_semi")
+    in_order = Groups.of(stage_if_large(outcomes)).ordered_by("file_id")
+    counted = in_order.scan(n_earlier=earlier_sum(added)).rows
+    return counted.selectExpr("*", f"{n_stored} + n_earlier + {added} AS n_table")

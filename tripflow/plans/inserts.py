@@ -5,15 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tripflow.operators.admission import IS_ACCEPTED, judge_batches, judge_by_key, judge_in_order
-from tripflow.operators.chains import remigrate_trips
+from tripflow.operators.chains import remigrate_trips, trip_histories
 from tripflow.operators.changes import trip_changes
-from tripflow.operators.constraints import IS_INVALID, IS_VALID, require_constraints
-from tripflow.operators.joins import lookup_join
+from tripflow.operators.constraints import IS_INVALID, IS_VALID, require_constraints, require_none
+from tripflow.operators.joins import having_keys_of, lookup_join
+from tripflow.operators.overlaps import OVERLAPS_NEIGHBOUR, flag_overlaps, with_neighbours
 from tripflow.schemas import REFUSED_BATCHES, REFUSED_INSERTS, TRIP_COLUMNS, TRIPS
 from tripflow.sources.store import Commit, Store
 from tripflow.staging import stage
 
 
+def insert_all(trips: DataFrame, store: Store, *, job: str = "insert-all") -> None:
+    """Append all `trips`, or raise `BadRowsError` if any is invalid or overlaps another trip."""
+    if store.has_run(job):
+        return
+    with store.commit(job) as commit:
+        written = commit.append(TRIPS, trips).selectExpr(*TRIP_COLUMNS)
+        require_none(written.filter(IS_INVALID), "trips break a constraint")
+        among_themselves = with_neighbours(trip_histories(written)).rows
+        require_none(among_themselves.filter(OVERLAPS_NEIGHBOUR), "trips overlap each other")
+        flagged = flag_overlaps(written, store.read(TRIPS))
+        require_none(flagged.filter("hits_stored"), "trips overlap stored ones")
+
+
 def insert_by_key(inserts: DataFrame, store: Store, *, job: str = "insert-by-key") -> None:
     """Append the valid inserts whose key is free, without looking for overlaps."""
     if store.has_run(job):
@@ -59,7 +73,7 @@ def merge_inserts(inserts: DataFrame, store: Store, *, job: str = "merge-inserts
         return
     with store.commit(job) as commit:
         valid = inserts.filter(IS_VALID).selectExpr(*TRIP_COLUMNS)
-        before = store.read(TRIPS, only=valid.select("user_id").distinct())
+        before = store.read(TRIPS, only=having_keys_of(valid, "user_id"))
         after = remigrate_trips(before.selectExpr(*TRIP_COLUMNS).union(valid))
         changes = commit.upsert(TRIPS, trip_changes(before, after))
         require_constraints(changes.filter("NOT removed"))

@@ -9,7 +9,7 @@ from tripflow.functions.expressions import named
 # 2^14 HyperLogLog registers give a standard error under 1%.
 _HLL_PRECISION = 14
 # Quantiles are off by about one place in this many.
-_QUANTILE_ACCURACY = 5_000
+_QUANTILE_ACCURACY = 1_000
 # Counts of frequent values are off by less than one in a thousand of all rows.
 _FREQUENT_VALUES_TRACKED = 3_000
 _SKETCHES_PER_MERGE = 256

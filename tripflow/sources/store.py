@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -23,14 +23,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.errors import ConcurrentWriteError, TableExistsError
-from tripflow.filesystem import Folder
-from tripflow.operators.joins import lookup_join
+from tripflow.filesystem import Folder, WorkFolder
 from tripflow.schemas import Table
 from tripflow.staging import staging_scope
 
 _APPEND, _REPLACE, _UPSERT = "append", "replace", "upsert"
 _JOB_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
 
+KeyFilter = Callable[[DataFrame], DataFrame]
+
 
 class _Part(NamedTuple):
     """What one commit wrote to one table."""
@@ -54,6 +55,7 @@ class Store:
         self.spark = spark
         self.path = str(path).rstrip("/")
         self._folder = Folder(spark, self.path)
+        self._seen: list[_Part] = []
 
     def has_run(self, job: str) -> bool:
         return any(part.job == job for part in self._parts())
@@ -70,19 +72,20 @@ class Store:
         if any(part.job == job for part in parts):
             raise ConcurrentWriteError(f"{job} has already been published to {self.path}")
         number = 1 + max((part.number for part in parts), default=0)
-        pending = Folder(self.spark, f"{self.path}/_pending/{uuid.uuid4().hex}")
+        pending = WorkFolder(self.spark, f"{self.path}/_pending")
         try:
             with staging_scope():
                 yield Commit(self, f"{pending.path}/{job}")
-            if not pending.move_to(f"{self.path}/commit={number:08d}"):
+            if not pending.move_to(f"{self.path}/{_commit_folder(number)}"):
                 raise ConcurrentWriteError(f"another job published to {self.path} during {job}")
         finally:
             pending.remove()
 
-    def read(self, table: Table, only: DataFrame | None = None) -> DataFrame:
+    def read(self, table: Table, only: KeyFilter | None = None) -> DataFrame:
         """The table's current rows; none if it has not been written.
 
-        `only` holds distinct values of some key columns and narrows the read to them.
+        `only` picks rows by their key columns. It is applied before versions are compared, so that
+        the other rows are never shuffled.
         """
         parts = [part for part in self._parts() if part.table == table.name]
         since = max((part.number for part in parts if part.change == _REPLACE), default=0)
@@ -113,12 +116,22 @@ class Store:
             commit.replace(table, self.read(table))
 
     def _parts(self) -> list[_Part]:
-        return [_Part.at(path) for path in self._folder.glob("commit=*/*/*")]
-
-    def _scan(self, table: Table, parts: list[_Part], only: DataFrame | None) -> DataFrame:
+        """All published parts. Commits never change, so only new ones have to be listed."""
+        while True:
+            commits = _commit_folder(self._seen[-1].number + 1) if self._seen else "commit=*"
+            found = self._folder.glob(f"{commits}/*/*.{{{_APPEND},{_REPLACE},{_UPSERT}}}")
+            if not found:
+                return self._seen
+            self._seen = sorted({*self._seen, *map(_Part.at, found)})
+
+    def _scan(self, table: Table, parts: list[_Part], only: KeyFilter | None) -> DataFrame:
         reader = self.spark.read.schema(f"{table.ddl}, removed boolean, commit int")
         rows = reader.option("basePath", self.path).parquet(*(part.path for part in parts))
-        return rows if only is None else lookup_join(rows, only, only.columns, "left_semi")
+        return only(rows) if only else rows
+
+
+def _commit_folder(number: int) -> str:
+    return f"commit={number:08d}"
 
 
 class Commit:

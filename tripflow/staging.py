@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -11,12 +10,12 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.errors import TripflowError
-from tripflow.filesystem import Folder
+from tripflow.filesystem import WorkFolder
 from tripflow.sizing import is_plain_scan, is_small
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_scope: ContextVar[list[Folder] | None] = ContextVar("staging_scope", default=None)
+_scope: ContextVar[list[WorkFolder] | None] = ContextVar("staging_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,7 +33,7 @@ def shared_folder(spark: SparkSession) -> str:
 @contextmanager
 def staging_scope() -> Iterator[None]:
     """Remove, on leaving the block, every scratch folder that was made inside it."""
-    made: list[Folder] = []
+    made: list[WorkFolder] = []
     token = _scope.set(made)
     try:
         yield
@@ -46,8 +45,7 @@ def staging_scope() -> Iterator[None]:
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new shared folder that lasts as long as the scope, or else the application."""
-    folder = Folder(spark, f"{shared_folder(spark).rstrip('/')}/tripflow-{uuid.uuid4().hex}")
-    folder.create()
+    folder = WorkFolder(spark, shared_folder(spark))
     made = _scope.get()
     if made is None:
         folder.remove_at_exit()

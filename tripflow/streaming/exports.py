@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tripflow.functions.expressions import named
 from tripflow.operators.chains import migrate_rides
 from tripflow.operators.changes import trip_changes
 from tripflow.operators.duplicates import two_shortest, update_winners
+from tripflow.operators.joins import having_keys_of, lookup_join
 from tripflow.plans.deliveries import bad_lines, delivered_rides, judge_delivered_lines
 from tripflow.plans.migration import quarantine_faulty
 from tripflow.schemas import BAD_LINES, CONTENDERS, STAGED_RIDES, TRIP_KEY, TRIPS, WINNERS
-from tripflow.sources.store import Commit, Store
+from tripflow.sources.store import Commit, KeyFilter, Store
+from tripflow.staging import stage
 from tripflow.streaming.increments import publish_increments
 
 
@@ -34,10 +37,12 @@ def dedupe_rides(raw: DataFrame, store: Store, *, until_idle: bool = False) -> S
 
     def publish(increment: DataFrame, commit: Commit) -> None:
         rides = quarantine_faulty(increment, commit)
-        known = store.read(WINNERS, only=rides.select(*TRIP_KEY).distinct())
+        known = store.read(WINNERS, only=having_keys_of(rides, *TRIP_KEY))
         commit.upsert(WINNERS, update_winners(known, rides))
 
-    return publish_increments(raw, store, "dedupe-rides", publish, until_idle=until_idle)
+    return publish_increments(
+        raw, store, "dedupe-rides", publish, until_idle=until_idle, reads=[WINNERS]
+    )
 
 
 def migrate_continuously(
@@ -46,13 +51,38 @@ def migrate_continuously(
     """Keep `trips` equal to the migration of all rows so far.
 
     A late row can join, shorten or split published trips, so the rides that can still win are kept
-    in `contenders`. An increment's riders are migrated again, and only what differs is written.
+    in `contenders`. The trips that an increment can reach are migrated again, and only what differs
+    is written.
     """
 
     def publish(increment: DataFrame, commit: Commit) -> None:
         rides = commit.append(CONTENDERS, two_shortest(quarantine_faulty(increment, commit)))
-        riders = rides.select("user_id").distinct()
-        trips = migrate_rides(store.read(CONTENDERS, only=riders).union(rides))
-        commit.upsert(TRIPS, trip_changes(store.read(TRIPS, only=riders), trips))
+        if not store.has_table(CONTENDERS):
+            commit.create(TRIPS, migrate_rides(rides))
+            return
+        reached = _within_reach_of(rides, store)
+        trips = migrate_rides(store.read(CONTENDERS, only=reached).union(rides))
+        commit.upsert(TRIPS, trip_changes(store.read(TRIPS, only=reached), trips))
 
-    return publish_increments(raw, store, "migrate-rides", publish, until_idle=until_idle)
+    return publish_increments(
+        raw, store, "migrate-rides", publish, until_idle=until_idle, reads=[CONTENDERS, TRIPS]
+    )
+
+
+def _within_reach_of(rides: DataFrame, store: Store) -> KeyFilter:
+    """Each rider's rows from the last published trip that starts by their first new ride.
+
+    Whether that trip opens a chain depends only on the rides before it, and those have not changed.
+    """
+    first_new = rides.groupBy("user_id").agg(*named(since="min(start_ts)"))
+
+    def up_to_first_new(trips: DataFrame) -> DataFrame:
+        return lookup_join(trips, first_new, ["user_id"]).filter("start_ts <= since")
+
+    earlier = store.read(TRIPS, only=up_to_first_new).select(*TRIP_KEY)
+    reach = stage(
+        first_new.unionByName(earlier, allowMissingColumns=True)
+        .groupBy("user_id")
+        .agg(*named(since="coalesce(max(start_ts), min(since))"))
+    )
+    return lambda rows: lookup_join(rows, reach, ["user_id"]).filter("start_ts >= since")

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tripflow.schemas import Table
 from tripflow.sources.store import Commit, Store
 
+INCREMENTS_PER_COMPACTION = 100
+
 
 def publish_increments(
     stream: DataFrame,
@@ -17,6 +20,7 @@ def publish_increments(
     publish: Callable[[DataFrame, Commit], None],
     *,
     until_idle: bool,
+    reads: Sequence[Table] = (),
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Run `publish` on each increment, in a commit named after the increment's number.
@@ -24,11 +28,17 @@ def publish_increments(
     After a failure Spark replays the last increment under the same number. If its commit exists
     it is skipped, and if not it has left nothing behind. The stream's checkpoint lies in the
     store, so the numbers and the commits cannot get out of step.
+
+    The tables that `publish` `reads` back are compacted now and then, so that an increment does not
+    get slower with the number of earlier ones.
     """
 
     def publish_once(rows: DataFrame, number: int) -> None:
         job = f"{name}-{number}"
         if not store.has_run(job):
+            if number and number % INCREMENTS_PER_COMPACTION == 0:
+                for table in reads:
+                    store.compact(table)
             with store.commit(job) as commit:
                 publish(rows, commit)
         elif output_mode != "append":

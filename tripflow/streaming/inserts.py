@@ -9,6 +9,7 @@ from tripflow.functions.clock import hour_start
 from tripflow.functions.expressions import named
 from tripflow.operators.admission import judge_in_order
 from tripflow.operators.constraints import IS_INVALID, IS_VALID, REQUIRED_COLUMNS
+from tripflow.operators.joins import having_keys_of
 from tripflow.operators.overlaps import flag_overlaps
 from tripflow.plans.inserts import publish_verdicts
 from tripflow.reports.stations import station_traffic
@@ -27,7 +28,9 @@ def guard_inserts(inserts: DataFrame, store: Store, *, until_idle: bool = False)
     def publish(increment: DataFrame, commit: Commit) -> None:
         publish_verdicts(judge_in_order(increment, store.read(TRIPS)), commit)
 
-    return publish_increments(inserts, store, "guard-inserts", publish, until_idle=until_idle)
+    return publish_increments(
+        inserts, store, "guard-inserts", publish, until_idle=until_idle, reads=[TRIPS]
+    )
 
 
 def monitor_inserts(
@@ -50,13 +53,15 @@ def monitor_inserts(
         received = increment.withColumn("hour_start", hour_start("received_at"))
         valid = flag_overlaps(received.filter(IS_VALID), history)
         counts = (
-            store.read(INSERT_HOURS, only=received.select("hour_start").distinct())
+            store.read(INSERT_HOURS, only=having_keys_of(received, "hour_start"))
             .union(valid.selectExpr("hour_start", "1", "0", f"int({is_late})", "int(hits_stored)"))
             .union(received.filter(IS_INVALID).selectExpr("hour_start", "1", "1", "0", "0"))
         )
         commit.upsert(INSERT_HOURS, counts.groupBy("hour_start").agg(*named(**totals)))
 
-    return publish_increments(inserts, store, "monitor-inserts", publish, until_idle=until_idle)
+    return publish_increments(
+        inserts, store, "monitor-inserts", publish, until_idle=until_idle, reads=[INSERT_HOURS]
+    )
 
 
 def count_station_hours(
