@@ -9,7 +9,7 @@ from statistics import mean, median
 import numpy as np
 import pytest
 
-from tests.helpers import bag, frame, load, records, trip, write_tables
+from tests.helpers import bag, frame, load, raw, records, trip, write_tables
 from tripflow.models.anomalies import score_trips
 from tripflow.models.station_types import cluster_stations
 from tripflow.queries import inputs, learning
@@ -101,6 +101,19 @@ def test_predictions_without_any_training(spark, tmp_path):
     assert learning.predict_destination(spark, data_dir).first().predicted_dest is None
 
 
+def test_salvaged_rows_keep_what_they_have_and_get_the_riders_habit(spark, tmp_path):
+    history = [trip(day * DAY, day * DAY + 20, dest_station=7) for day in range(-30, 0)]
+    gaps = [raw(1, 6, dest_station=None), raw(2, dest_station="7", duration="n/a")]
+    gaps.append(raw(3, dest_station=None, duration=None))
+    unsound = [{"user_id": None}, {"start_ts": "1/1/1899"}, {"dest_station": "x"}]
+    others = [raw(), raw(duration="H MIN SEG"), *(raw(duration=None, **f) for f in unsound)]
+    data_dir = write_tables(tmp_path, stored_trips=history, raw_trips=gaps + others)
+    salvaged = records(learning.salvage_dropped_rows(spark, data_dir))
+    assert bag((row.start_ts.minute, *row[4:]) for row in salvaged) == bag(
+        [(1, 7, 300, True, False), (2, 7, 1200, False, True), (3, 7, 1200, True, True)]
+    )
+
+
 @pytest.mark.parametrize("max_seed_profiles", [10_000, 30])
 def test_station_types_are_a_k_means_solution(spark, larger_dir, max_seed_profiles):
     hours = defaultdict(lambda: np.zeros(24))

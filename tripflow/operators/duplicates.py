@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tripflow.functions.expressions import named
-from tripflow.operators.groups import Groups, earlier_count
-from tripflow.schemas import RIDE_COLUMNS, TRIP_KEY
+from tripflow.operators.groups import Groups, earlier_count, previous_value
+from tripflow.schemas import RIDE_COLUMNS, TRIP_COLUMNS, TRIP_KEY
 from tripflow.staging import stage_if_large
 
 # Equally long rows are ranked by their other columns, so the winner never depends on row order.
@@ -110,6 +110,23 @@ def repeated_keys(rides: DataFrame) -> DataFrame:
     )
 
 
+def near_duplicates(histories: Groups, within_s: int = 120) -> DataFrame:
+    """The trips that repeat the route of the rider's previous one, begun `within_s` before.
+
+    Two docks whose clocks differ report one ride under two keys, which deduplication cannot see.
+    """
+    trips = histories.ordered_by("start_ts").scan(
+        previous=previous_value("struct(start_ts, origin_station, dest_station, end_ts)")
+    )
+    repeats = trips.rows.filter(
+        "origin_station = previous.origin_station AND dest_station = previous.dest_station"
+        f" AND start_ts <= previous.start_ts + INTERVAL {within_s:d} SECONDS"
+    )
+    return repeats.selectExpr(
+        *TRIP_COLUMNS, "previous.start_ts AS previous_start", "previous.end_ts AS previous_end"
+    )
+
+
 def _shortest_first(key: Sequence[str], length: str) -> WindowSpec:
     return Window.partitionBy(*key).orderBy(length, *map(F.expr, _TIE_BREAKS))
 

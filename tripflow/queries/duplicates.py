@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.operators import duplicates
+from tripflow.operators.chains import ride_histories
 from tripflow.queries import inputs
 from tripflow.staging import stage
 
@@ -24,6 +25,11 @@ def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.rank_repeated_rides(inputs.rides(spark, data_dir))
 
 
+def near_duplicate_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the rides that seem to be reported twice, with starts up to two minutes apart."""
+    return duplicates.near_duplicates(ride_histories(inputs.rides(spark, data_dir)))
+
+
 def singleton_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the keys that occur once."""
     return duplicates.lone_keys(inputs.rides(spark, data_dir))

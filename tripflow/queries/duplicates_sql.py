@@ -1,6 +1,6 @@
 """The results of `duplicates`, in DuckDB SQL."""
 
-from tripflow.queries.shared_sql import CLEANING, MIGRATION, RIDE
+from tripflow.queries.shared_sql import CLEANING, IN_HISTORY, MIGRATION, RIDE, TRIP
 
 DEDUPE_TRIPS = f"WITH {MIGRATION} SELECT {RIDE} FROM deduped"
 
@@ -13,6 +13,14 @@ FROM rides GROUP BY ALL HAVING n_rows > 1"""
 DUPLICATE_GROUPS = f"""WITH {MIGRATION}
 SELECT {RIDE}, place, n_rows, place = 2 AS kept FROM ranked WHERE n_rows > 1"""
 
+NEAR_DUPLICATE_RIDES = f"""WITH {MIGRATION}
+SELECT {TRIP}, lag(start_ts) OVER history AS previous_start,
+       lag(end_ts) OVER history AS previous_end
+FROM deduped WINDOW history AS {IN_HISTORY}
+QUALIFY origin_station = lag(origin_station) OVER history
+    AND dest_station = lag(dest_station) OVER history
+    AND start_ts - previous_start <= INTERVAL 2 MINUTE"""
+
 SINGLETON_KEYS = f"WITH {MIGRATION} SELECT user_id, start_ts FROM ranked WHERE n_rows = 1"
 
 SEMI_JOIN_SINGLETONS = f"WITH {MIGRATION} SELECT {RIDE} FROM ranked WHERE n_rows = 1"

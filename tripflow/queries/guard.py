@@ -28,6 +28,13 @@ def overlap_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return overlaps.count_overlaps(spans, stored, n_overlaps="end_ts").drop("start_ts", "end_ts")
 
 
+def blocking_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the inserts that each stored trip blocks, as a bike left undocked for weeks does."""
+    offered, stored = _offered_and_stored(spark, data_dir)
+    spans = stored.select("user_id", "start_ts", "end_ts")
+    return overlaps.count_overlaps(spans, offered, n_blocked="end_ts").filter("n_blocked > 0")
+
+
 def uncovered_insert_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the riding time in refused trips that no stored trip covers and that could be saved."""
     return overlaps.uncovered_spans(*_offered_and_stored(spark, data_dir))

@@ -21,6 +21,10 @@ OVERLAP_COUNTS = f"""WITH {VALID_INSERTS}
 SELECT arrival, a.user_id, count(b.user_id) AS n_overlaps
 FROM valid_inserts a LEFT JOIN stored_trips b ON {OVERLAP} GROUP BY ALL"""
 
+BLOCKING_TRIPS = f"""WITH {VALID_INSERTS}
+SELECT b.user_id, b.start_ts, b.end_ts, count(*) AS n_blocked
+FROM valid_inserts a JOIN stored_trips b ON {OVERLAP} GROUP BY ALL"""
+
 UNCOVERED_INSERT_SPANS = f"""WITH {VALID_INSERTS},
 pairs AS (
     SELECT a.*, b.start_ts AS cover_start, b.end_ts AS cover_end

@@ -10,6 +10,7 @@ from tripflow.models.anomalies import score_trips
 from tripflow.models.demand import daily_pickups, forecast_pickups
 from tripflow.models.destination import DestinationModel
 from tripflow.models.duration import DurationModel
+from tripflow.models.salvage import salvage_rows
 from tripflow.models.station_types import cluster_stations
 from tripflow.queries import inputs
 from tripflow.reports.routes import with_duration
@@ -47,6 +48,12 @@ def forecast_station_demand(
     return compared.selectExpr(*key, "coalesce(n_pickups, 0) AS actual_pickups", "forecast_pickups")
 
 
+def salvage_dropped_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Win back the export rows dropped for their duration or destination, by predicting those."""
+    raw = inputs.raw_rows_to_parse(spark, data_dir)
+    return salvage_rows(raw, inputs.stored_trips(spark, data_dir))
+
+
 def cluster_station_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the stations into four types by the hours at which bikes leave them."""
     return cluster_stations(inputs.stored_trips(spark, data_dir))
