@@ -62,8 +62,10 @@ def awkward_tables(seed: int = 7) -> dict[str, list]:
 def _trips(dice: random.Random, count: int, days_later: int = 0) -> list[Trip]:
     trips = []
     for _ in range(count):
-        start = dice.choices(_EPOCHS, [6, 3, 1])[0] + timedelta(days_later, dice.randrange(150) * 300)
-        length = timedelta(minutes=dice.choice(_LENGTHS_MIN), microseconds=dice.choice([0, 0, 0, 1]))
+        (epoch,) = dice.choices(_EPOCHS, [6, 3, 1])
+        start = epoch + timedelta(days=days_later, minutes=5 * dice.randrange(150))
+        length = timedelta(minutes=dice.choice(_LENGTHS_MIN))
+        length += timedelta(microseconds=dice.choice([0, 0, 0, 1]))
         early = timedelta(microseconds=dice.choice([0] * 6 + [1, 400_000]))
         user = KIOSK if dice.random() < 0.35 else dice.randrange(1, 16)
         stations = dice.randrange(1, 5), dice.randrange(1, 6)

@@ -23,8 +23,11 @@ class History:
         for trip in trips:
             self._by_user[trip.user_id].append(trip)
 
+    def overlapping(self, trip) -> list:
+        return [other for other in self._by_user[trip.user_id] if overlap(trip, other)]
+
     def blocks(self, trip) -> bool:
-        return any(overlap(trip, other) for other in self._by_user[trip.user_id])
+        return bool(self.overlapping(trip))
 
 
 def outcomes(inserts: list, stored: list, turn: Callable = lambda row: row.arrival) -> dict:

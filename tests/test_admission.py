@@ -1,7 +1,6 @@
 """Verdicts that depend on earlier verdicts, against plain loops."""
 
 import random
-from itertools import combinations
 
 import pytest
 
@@ -53,8 +52,9 @@ def test_migrate_then_guard(spark, tables):
 
 def test_conflicting_batch_groups(spark, tables):
     data_dir, inserts, _ = tables
-    pairs = combinations(filter(brute_force.is_valid, inserts), 2)
-    links = {(a.batch_id, b.batch_id) for a, b in pairs if brute_force.overlap(a, b)}
+    valid = list(filter(brute_force.is_valid, inserts))
+    offered = brute_force.History(valid)
+    links = {(a.batch_id, b.batch_id) for a in valid for b in offered.overlapping(a)}
     expected = brute_force.components({row.batch_id for row in inserts}, links)
     assert bag(guard.conflicting_batch_groups(spark, data_dir)) == bag(expected)
 

@@ -4,7 +4,7 @@ from tests.helpers import at, bag, frame, raw, records, trip, trips_in
 from tripflow.operators import chains
 from tripflow.operators.cleaning import clean
 from tripflow.operators.duplicates import dedupe
-from tripflow.operators.overlaps import overlaps_within
+from tripflow.operators.pairs import overlaps_within
 from tripflow.queries import inputs, migration
 from tripflow.schemas import RAW_TRIPS, STORED_TRIPS
 from tripflow.staging import stage

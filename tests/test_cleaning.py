@@ -29,7 +29,8 @@ def test_ids(spark):
         "0" * 30 + "1": 1,
         None: "missing_field",
         **dict.fromkeys(["2147483648", "9" * 30, "8.0", "8e0", "0x8", "1_0", "8 8"], "bad_id"),
-        **dict.fromkeys(["", " ", "+", "+-8", "\uff18", "\u00a08", "\x008", "8\x1f", "8L"], "bad_id"),
+        **dict.fromkeys(["", " ", "+", "+-8"], "bad_id"),
+        **dict.fromkeys(["\uff18", "\u00a08", "\x008", "8\x1f", "8L"], "bad_id"),
     }
     for field in ("user_id", "origin_station", "dest_station"):
         assert verdicts(spark, field, expected) == expected
@@ -90,9 +91,10 @@ def test_filters_come_before_conversions(spark):
 
 
 def test_fields_are_unquoted_and_otherwise_unchanged(spark):
+    quoted = ["", " ", "a;b", '"', 'a"b']
     many_quotes = 'a;"' * 50_000
     expected = {
-        ';"";" ";"a;b";"""";"a""b"; c ;\\;#\r': (None, "", " ", "a;b", '"', 'a"b', " c ", "\\", "#"),
+        ';"";" ";"a;b";"""";"a""b"; c ;\\;#\r': (None, *quoted, " c ", "\\", "#"),
         ";;;;;;;;": (None,) * 9,
         "a\rb;;;;;;;;ñ\r\r": ("a\rb", *[None] * 7, "ñ\r"),
         ';;;;;;;;"' + many_quotes.replace('"', '""') + '"': (*[None] * 8, many_quotes),
@@ -103,6 +105,7 @@ def test_fields_are_unquoted_and_otherwise_unchanged(spark):
 
 def test_malformed_lines(spark):
     good = line(raw())
-    texts = ["", "\r", good + ";", good[7:], '"' + good, good + '"', '"a"b' + good, ' "a"' + good[6:]]
+    texts = ["", "\r", good + ";", good[7:]]
+    texts += ['"' + good, good + '"', '"a"b' + good, ' "a"' + good[6:]]
     judged = records(judge_lines(as_lines(spark, texts)))
     assert [row.reason for row in judged] == ["malformed_line"] * len(texts)

@@ -1,5 +1,6 @@
 """Delivered files, from text to tables. The broken lines are made up for the tests."""
 
+import csv
 import gzip
 from pathlib import Path
 
@@ -50,6 +51,14 @@ def test_a_delivery_may_be_compressed_or_come_in_parts(spark, landing):
     assert bag(read_exports(spark, str(landing))) == bag(expected)
 
 
+@pytest.mark.parametrize("separator", ["|", "\t"])
+def test_fields_survive_a_csv_writer(spark, landing, separator):
+    rows = [raw(), raw(origin_name=f'a{separator}"b";', dest_name=" \\")]
+    with (landing / "trips-1.csv").open("w", newline="") as file:
+        csv.writer(file, delimiter=separator).writerows([["HEADER"], *rows])
+    assert bag(read_exports(spark, str(landing), separator=separator).drop("file_id")) == bag(rows)
+
+
 def test_reading_an_export_fails_on_a_malformed_line(spark, landing):
     deliver(landing, 1, raw(), "too;short")
     with pytest.raises(BadRowsError) as failure:
@@ -112,6 +121,14 @@ def test_files_pass_the_guard_in_order_and_are_judged_once(spark, store, landing
     assert trips_in(store.read(TRIPS)) == bag(trip(m, m + 10) for m in (0, 100, 200, 300))
 
 
+def test_an_empty_file_waits_until_it_has_content(store, landing):
+    (landing / "trips-1.csv").touch()
+    load_files(str(landing), store)
+    (landing / "trips-1.csv").write_text(f"HEADER\n{line(raw())}")
+    load_files(str(landing), store)
+    assert bag(store.read(STAGED_EXPORTS)) == bag([(1, *raw())])
+
+
 def test_a_file_without_a_number_stops_the_job(store, landing):
     (landing / "trips.csv").write_text("HEADER\n")
     with pytest.raises(TripflowError, match="number"):

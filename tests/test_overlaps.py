@@ -1,7 +1,7 @@
 """The overlap test, for every way in which two trips can lie."""
 
 from tests.helpers import at, bag, frame, insert, records, trip
-from tripflow.operators import overlaps
+from tripflow.operators import overlaps, pairs
 from tripflow.schemas import STORED_TRIPS, TRIP_INSERTS
 
 MICROSECOND = 1 / 60e6
@@ -32,8 +32,8 @@ def test_only_trips_strictly_before_or_after_are_free(spark):
     stored = frame(spark, STORED_TRIPS, [trip(60, 120)])
     expected = list(enumerate([*RELATIONS.values(), None]))
 
-    pairs = overlaps.overlap_pairs(offered, stored).select("arrival", "relation")
-    assert bag(pairs) == bag(pair for pair in expected if pair[1])
+    found = pairs.overlap_pairs(offered, stored).select("arrival", "relation")
+    assert bag(found) == bag(pair for pair in expected if pair[1])
     flags = overlaps.flag_overlaps(offered, stored).select("arrival", "hits_stored")
     assert bag(flags) == bag((number, bool(relation)) for number, relation in expected)
     counts = overlaps.count_overlaps(offered, stored, n="end_ts").select("arrival", "n")
@@ -41,12 +41,12 @@ def test_only_trips_strictly_before_or_after_are_free(spark):
 
 
 def test_a_trip_over_a_whole_history_meets_every_trip_once(spark, monkeypatch):
-    monkeypatch.setattr(overlaps, "_BLOCKS_PER_BATCH", 3)
+    monkeypatch.setattr(pairs, "_BLOCKS_PER_BATCH", 3)
     history = [trip(10 * n, 10 * n + 5) for n in range(500)]
     stored = frame(spark, STORED_TRIPS, history)
     offered = frame(spark, TRIP_INSERTS, [insert(1, 72, 10**7)])
-    pairs = overlaps.overlap_pairs(offered, stored)
-    assert sorted(row.stored_start for row in records(pairs)) == [t.start_ts for t in history[7:]]
+    found = pairs.overlap_pairs(offered, stored)
+    assert sorted(row.stored_start for row in records(found)) == [t.start_ts for t in history[7:]]
 
 
 def test_a_few_trips_are_checked_against_their_own_riders_only(spark):
@@ -58,7 +58,7 @@ def test_a_few_trips_are_checked_against_their_own_riders_only(spark):
 def test_uncovered_spans_ignore_stored_trips_of_no_length(spark):
     stored = [trip(10, 40), trip(20, 30), trip(40, 50), trip(60, 60), trip(70, 200), trip(5, 5, 2)]
     offered = [insert(1, 0, 100), insert(2, 15, 45), insert(3, 300, 310), insert(4, 0, 9, user=2)]
-    spans = overlaps.uncovered_spans(
+    spans = pairs.uncovered_spans(
         frame(spark, TRIP_INSERTS, offered), frame(spark, STORED_TRIPS, stored)
     )
     assert bag(spans) == bag(

@@ -56,6 +56,12 @@ def test_of_two_simultaneous_jobs_only_the_first_to_finish_publishes(spark, stor
     assert bag(store.read(DOCKS)) == bag([(1, "fast")])
 
 
+def test_a_job_that_writes_nothing_is_not_published(store):
+    with store.commit("idle"):
+        pass
+    assert not list(Path(store.path).glob("commit=*"))
+
+
 def test_misuse_is_refused(spark, store):
     rows = frame(spark, DOCKS, [])
     with store.commit("first") as commit:

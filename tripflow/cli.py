@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripflow import schemas
 from tripflow.errors import TripflowError
+from tripflow.functions.delimited import SEPARATOR
 from tripflow.plans import deliveries, inserts, maintenance, migration
 from tripflow.queries.catalog import all_queries
 from tripflow.schemas import RAW_TRIPS, TRIP_INSERTS, TRIP_UPDATES, Table
@@ -70,7 +71,7 @@ def _query(arguments: Namespace) -> None:
 def _migrate(arguments: Namespace) -> None:
     """Create the trip table from a delimited export."""
     store = _store(arguments)
-    raw = read_exports(store.spark, arguments.export)
+    raw = read_exports(store.spark, arguments.export, separator=arguments.separator)
     migration.migrate(raw, store, strict=arguments.strict)
 
 
@@ -142,6 +143,7 @@ def _parser() -> ArgumentParser:
     query.add_argument("--store", help="where the query publishes; by default a scratch folder")
     migrate = command(_migrate, "export", "store")
     migrate.add_argument("--strict", action="store_true", help="fail on a faulty row")
+    migrate.add_argument("--separator", default=SEPARATOR, help="the character between fields")
     command(_files, "landing", "store", how=list(_FILE_JOBS))
     insert = command(_insert, "inserts", "store", how=list(_INSERT_JOBS))
     for change in (insert, command(_update, "updates", "store"), command(_repair, "store")):

@@ -1,4 +1,4 @@
-"""Strict splitting of semicolon-separated lines.
+"""Strict splitting of delimited lines.
 
 Spark's CSV reader forgives stray quotes, skips empty lines and reads a quoted empty field as
 null. A delivery has to be refused for the first two and must keep the third apart from null.
@@ -6,12 +6,12 @@ null. A delivery has to be refused for the first two and must keep the third apa
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A field is wholly quoted with inner quotes doubled, or free of separators and quotes.
-# Possessive quantifiers keep matching linear on very long fields.
-_FIELD = '(?:"[^"]*+(?:""[^"]*+)*+"|[^;"]*+)'
+SEPARATOR = ";"
 
 
 def without_carriage_return(column: str) -> Column:
@@ -21,12 +21,17 @@ def without_carriage_return(column: str) -> Column:
     )
 
 
-def split_fields(column: str) -> Column:
+def split_fields(column: str, separator: str = SEPARATOR) -> Column:
     """The line's fields, still quoted, or null if its quotes are out of place."""
-    return F.expr(
-        f"""CASE WHEN NOT contains({column}, '"') THEN split({column}, ';')"""
-        rf" WHEN {column} RLIKE r'\A{_FIELD}(?:;{_FIELD})*+\z'"
-        f" THEN regexp_extract_all(concat({column}, ';'), r'({_FIELD});', 1) END"
+    between = re.escape(separator)
+    # A field is wholly quoted with inner quotes doubled, or free of separators and quotes.
+    # Possessive quantifiers keep matching linear on very long fields.
+    field = f'(?:"[^"]*+(?:""[^"]*+)*+"|[^{between}"]*+)'
+    line = F.col(column)
+    closed = F.concat(line, F.lit(separator))
+    return F.when(~line.contains('"'), F.split(line, between)).when(
+        closed.rlike(rf"\A(?:{field}{between})++\z"),
+        F.regexp_extract_all(closed, F.lit(f"({field}){between}")),
     )
 
 

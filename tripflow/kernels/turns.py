@@ -56,9 +56,8 @@ def losing_units(claims: pa.Table, order: Sequence[str]) -> pa.Table:
         claims["unit"].to_numpy(), return_inverse=True, return_counts=True
     )
     no = pa.array(np.zeros(claims.num_rows, dtype=bool))
-    for column, values in {"n_claims": pa.array(sizes[unit_of]), "exposed": no, "clear": no}.items():
-        claims = claims.append_column(column, values)
-    verdicts = take_turns(claims, order)
+    claims = claims.append_column("n_claims", pa.array(sizes[unit_of]))
+    verdicts = take_turns(claims.append_column("exposed", no).append_column("clear", no), order)
     return pa.table({"unit": verdicts["unit"].filter(verdicts["blocked"]).unique()})
 
 

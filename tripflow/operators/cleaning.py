@@ -10,7 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.functions.delimited import field_value, split_fields, without_carriage_return
+from tripflow.functions.delimited import (
+    SEPARATOR,
+    field_value,
+    split_fields,
+    without_carriage_return,
+)
 from tripflow.functions.parsing import has_duration_shape, parse_duration, parse_id, parse_start
 from tripflow.operators.constraints import START_FLOOR
 from tripflow.schemas import RAW_COLUMNS
@@ -55,10 +60,10 @@ def judge_rows(raw: DataFrame) -> DataFrame:
     return _computed_once(_computed_once(raw, "parsed", parsed), "reason", _reason())
 
 
-def split_lines(lines: DataFrame) -> DataFrame:
+def split_lines(lines: DataFrame, separator: str = SEPARATOR) -> DataFrame:
     """Add the nine raw fields of `line_text`, and the `reason` `malformed_line` or null."""
     trimmed = lines.withColumn("_line", without_carriage_return("line_text"))
-    fields = _computed_once(trimmed, "_fields", split_fields("_line"))
+    fields = _computed_once(trimmed, "_fields", split_fields("_line", separator))
     values = {column: field_value("_fields", place) for place, column in enumerate(RAW_COLUMNS)}
     reason = F.expr(f"if(array_size(_fields) = {len(RAW_COLUMNS)}, NULL, 'malformed_line')")
     return fields.withColumns({**values, "reason": reason}).drop("_line", "_fields")

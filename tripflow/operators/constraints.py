@@ -21,6 +21,7 @@ NOT_NULL_RULES = {f"null_{column}": f"{column} IS NULL" for column in REQUIRED_C
 END_RULE = {"end_before_start": "end_ts < start_ts"}
 FLOOR_RULE = {"early_start": f"start_ts <= {START_FLOOR}"}
 TABLE_RULES = {**NOT_NULL_RULES, **END_RULE}
+MIGRATION_RULES = {**TABLE_RULES, **FLOOR_RULE}
 
 # Neither is ever null.
 IS_INVALID = f"({' OR '.join(TABLE_RULES.values())})"
@@ -69,9 +70,11 @@ def require_none(rows: DataFrame, problem: str) -> None:
         raise BadRowsError(problem, count, rows.take(_EXAMPLES_IN_ERROR))
 
 
-def require_constraints(trips: DataFrame, key: Sequence[str] = TRIP_KEY) -> None:
-    """Raise unless every trip is complete, does not end before its start and has its own key."""
+def require_constraints(
+    trips: DataFrame, rules: Mapping[str, str] = TABLE_RULES, key: Sequence[str] = TRIP_KEY
+) -> None:
+    """Raise `BadRowsError` unless every trip keeps the `rules` and has a key of its own."""
     per_key = trips.groupBy(*key).agg(
-        *named(n_rows="count(*)", n_invalid=f"count_if({IS_INVALID})")
+        *named(n_rows="count(*)", n_invalid=f"count_if({' OR '.join(rules.values())})")
     )
     require_none(per_key.filter("n_rows > 1 OR n_invalid > 0"), "keys break a constraint")

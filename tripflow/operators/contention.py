@@ -27,9 +27,9 @@ from tripflow.functions.expressions import named
 from tripflow.kernels.turns import losing_units, take_turns
 from tripflow.operators.groups import SLICE, Groups, earlier_count, earlier_min, find_heavy_keys
 from tripflow.operators.joins import lookup_join
-from tripflow.operators.overlaps import OVERLAPS_NEIGHBOUR, flag_overlaps, with_neighbours
+from tripflow.operators.overlaps import contested, flag_overlaps
 from tripflow.sizing import is_small, rows_per_task
-from tripflow.staging import stage, stage_if_large
+from tripflow.staging import stage
 
 _CLAIM = ("unit", "user_id", "start_ts", "end_ts")
 _VERDICTS = (
@@ -62,12 +62,12 @@ class _Contest:
         claims = trips.selectExpr(f"{unit} AS unit", *_CLAIM[1:], "false AS clear")
         passes = itertools.cycle([self._pass_over_time, self._pass_over_earliest])
         refused = []
-        rivals = _contested(claims)
+        rivals = contested(claims, "unit")
         while find_heavy_keys(rivals, self.scope):
             verdicts = stage(next(passes)(_with_unit_sizes(rivals)))
             lost, claims = _apply(verdicts)
             refused.append(lost)
-            rivals = _contested(claims)
+            rivals = contested(claims, "unit")
         refused.append(self._settle(rivals))
         return reduce(DataFrame.union, refused).withColumnRenamed("unit", unit)
 
@@ -88,7 +88,7 @@ class _Contest:
         crosses_cut = (F.col("start_ts") <= F.first("reach").over(in_slice)) | (
             F.col("end_ts") >= F.last("next_start").over(in_slice)
         )
-        sliced = riders.heavy.withColumn("exposed", crosses_cut.eqNullSafe(True))
+        sliced = riders.slices.withColumn("exposed", crosses_cut.eqNullSafe(True))
         return verdicts.union(self._take_turns(sliced, F.col(SLICE)))
 
     def _pass_over_earliest(self, rivals: DataFrame) -> DataFrame:
@@ -111,12 +111,6 @@ class _Contest:
         )
 
 
-def _contested(claims: DataFrame) -> DataFrame:
-    """The claims that overlap another claim."""
-    riders = Groups.of(stage_if_large(claims), "user_id")
-    return stage_if_large(with_neighbours(riders, "unit").rows.filter(OVERLAPS_NEIGHBOUR))
-
-
 def _with_unit_sizes(claims: DataFrame) -> DataFrame:
     return stage(Groups.of(claims, "unit").with_totals(n_claims="count(*)").rows)
 

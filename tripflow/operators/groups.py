@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tripflow.functions.expressions import named
-from tripflow.sizing import is_small, rows_per_task, shuffle_by
-from tripflow.staging import stage
+from tripflow.sizing import is_small, rows_per_task
+from tripflow.staging import stage, stage_if_large
 
 SLICE = "_slice"
 
@@ -143,6 +143,8 @@ class Groups:
     heavy: DataFrame | None = None
     n_heavy_rows: int = 0
     order: tuple[str, ...] = ()
+    # The number of slices, for as long as they have not been given a task each.
+    n_unplaced_slices: int = 0
 
     @classmethod
     def of(cls, rows: DataFrame, *keys: str) -> Groups:
@@ -153,7 +155,7 @@ class Groups:
         found = find_heavy_keys(rows, keys)
         light = found.exclude(rows) if found else rows
         if keys:
-            light = shuffle_by(light, *keys)
+            light = light.repartition(*keys)
         return cls(keys, light, found.select(rows), found.n_rows) if found else cls(keys, light)
 
     @property
@@ -162,6 +164,13 @@ class Groups:
             return self.light
         return self.light.unionByName(self.heavy.drop(SLICE))
 
+    @property
+    def slices(self) -> DataFrame:
+        """The rows of the ordered, oversized groups, one slice to a task."""
+        if not self.n_unplaced_slices:
+            return self.heavy
+        return self.heavy.repartitionById(self.n_unplaced_slices, SLICE)
+
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> Groups:
         """Apply a step that stays within groups. After `ordered_by` it must keep all columns."""
         heavy = None if self.heavy is None else step(self.heavy)
@@ -210,14 +219,13 @@ class Groups:
             return replace(self, order=order)
         # Aim at half a task, since the cuts come from a sample.
         wanted = math.ceil(2 * self.n_heavy_rows / rows_per_task(self.heavy.sparkSession))
-        # The serial number lets a cut fall between copies of one row. Both it and the slice number
-        # are written down, so that a task run again after a failure sees the same ones.
-        numbered = stage(self.heavy.withColumn("_serial", F.monotonically_increasing_id()))
-        ranges = numbered.repartitionByRange(
-            min(wanted, MAX_SLICES), *self.keys, *map(F.expr, order), "_serial"
-        )
+        n_slices = min(wanted, MAX_SLICES)
+        # The serial number lets a cut fall between copies of one row. It is taken from a file scan
+        # and the slice number is written down, so a task that is run again sees the same ones.
+        numbered = stage_if_large(self.heavy).withColumn("_serial", F.monotonically_increasing_id())
+        ranges = numbered.repartitionByRange(n_slices, *self.keys, *map(F.expr, order), "_serial")
         sliced = stage(ranges.withColumn(SLICE, F.spark_partition_id()).drop("_serial"))
-        return replace(self, order=order, heavy=sliced)
+        return replace(self, order=order, heavy=sliced, n_unplaced_slices=n_slices)
 
     def window(self, *also_by: str) -> WindowSpec:
         """The window of a group, or of a part of it, in the chosen order."""
@@ -246,5 +254,5 @@ class Groups:
             name: scan.combine(scan.over(values[name], in_slice), F.col(f"_carried.{name}"))
             for name, scan in scans.items()
         }
-        heavy = self.heavy.join(F.broadcast(carried), slice_key).withColumns(results)
-        return replace(self, light=light, heavy=heavy.drop("_carried"))
+        heavy = self.slices.join(F.broadcast(carried), slice_key).withColumns(results)
+        return replace(self, light=light, heavy=heavy.drop("_carried"), n_unplaced_slices=0)

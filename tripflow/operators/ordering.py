@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.staging import checkpoint
+from tripflow.staging import checkpoint, stage_if_large
 
 
 def sort_with_place(rows: DataFrame, *order: str) -> DataFrame:
@@ -15,11 +15,8 @@ def sort_with_place(rows: DataFrame, *order: str) -> DataFrame:
 
     Each range partition numbers its own rows; the partitions' sizes then give their offsets.
     """
-    ordered = checkpoint(
-        rows.orderBy(*order).selectExpr(
-            "*", "spark_partition_id() AS _partition", "monotonically_increasing_id() AS _serial"
-        )
-    )
+    numbering = ("spark_partition_id() AS _partition", "monotonically_increasing_id() AS _serial")
+    ordered = checkpoint(stage_if_large(rows).orderBy(*order).selectExpr("*", *numbering))
     partitions = (
         ordered.groupBy("_partition")
         .agg(F.count("*").alias("size"), F.min("_serial").alias("first_serial"))

@@ -2,8 +2,8 @@
 
 Two trips overlap if they have the same rider and each starts no later than the other ends, so
 touching counts. A join on the rider would compare all pairs of that rider's trips. These operators
-instead put both sides on one timeline and sweep it once, so that their cost is a sort plus the
-size of the answer, however long the trips are. All trips given to them must be valid.
+instead put both sides on one timeline and sweep it once, so that they cost a sort, however long the
+trips are and however many overlap. All trips given to them must be valid.
 """
 
 from __future__ import annotations
@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.functions.clock import TICK, seconds_between
+from tripflow.functions.clock import TICK
 from tripflow.functions.expressions import named
 from tripflow.operators.groups import Groups, Scan, earlier_max, earlier_sum, next_value
-from tripflow.sizing import input_bytes, is_small
+from tripflow.sizing import input_bytes
 from tripflow.staging import stage_if_large
 
 # Condition on the columns of `with_neighbours`; null counts as false.
@@ -24,10 +24,6 @@ OVERLAPS_NEIGHBOUR = "(start_ts <= reach OR next_start <= end_ts)"
 _MAX_BROADCAST_BYTES = 64 * 2**20
 _MUCH_LARGER = 20
 
-# Partners are fetched in blocks of consecutive trips, and long ranges of blocks in batches.
-_TRIPS_PER_BLOCK = 16
-_BLOCKS_PER_BATCH = 16_384
-
 
 def nearby_history(stored: DataFrame, trips: DataFrame) -> DataFrame:
     """Leave out stored trips that cannot overlap `trips`, where that saves shuffling most of them.
@@ -112,128 +108,7 @@ def with_neighbours(groups: Groups, *tie_breaks: str) -> Groups:
     )
 
 
-def overlap_pairs(inserts: DataFrame, stored: DataFrame) -> DataFrame:
-    """One row per insert and stored trip that overlap, with their `shared_s` and `relation`."""
-    stored = nearby_history(stored, inserts)
-    times = ["user_id", "start_ts", "end_ts"]
-    pooled = inserts.selectExpr(*times, "arrival", "1 AS side", "0 AS partner_side").union(
-        stored.selectExpr(*times, "0L AS arrival", "0 AS side", "1 AS partner_side")
-    )
-    pairs = _pairs(pooled).selectExpr(
-        "if(first_side = 1, first_arrival, second_arrival) AS arrival",
-        "user_id",
-        "if(first_side = 1, first_start_ts, second_start_ts) AS start_ts",
-        "if(first_side = 1, first_end_ts, second_end_ts) AS end_ts",
-        "if(first_side = 0, first_start_ts, second_start_ts) AS stored_start",
-        "if(first_side = 0, first_end_ts, second_end_ts) AS stored_end",
-    )
-    relation = """CASE
-        WHEN start_ts = stored_start AND end_ts = stored_end THEN 'equal'
-        WHEN end_ts = stored_start OR start_ts = stored_end THEN 'touches'
-        WHEN start_ts >= stored_start AND end_ts <= stored_end THEN 'inside'
-        WHEN start_ts <= stored_start AND end_ts >= stored_end THEN 'covers'
-        ELSE 'crosses' END"""
-    shared = seconds_between("greatest(start_ts, stored_start)", "least(end_ts, stored_end)")
-    return pairs.withColumns({"shared_s": shared, "relation": F.expr(relation)})
-
-
-def overlaps_within(stored: DataFrame) -> DataFrame:
-    """Each pair of a trip table's own trips that overlap, once, the earlier-starting one first."""
-    trips = stored.selectExpr("user_id", "start_ts", "end_ts", "0 AS side", "0 AS partner_side")
-    return _pairs(trips).select(
-        "user_id",
-        *named(
-            first_start="first_start_ts",
-            first_end="first_end_ts",
-            second_start="second_start_ts",
-            second_end="second_end_ts",
-        ),
-        seconds_between("second_start_ts", "least(first_end_ts, second_end_ts)").alias("shared_s"),
-        *named(nested="second_end_ts <= first_end_ts"),
-    )
-
-
-def uncovered_spans(inserts: DataFrame, stored: DataFrame) -> DataFrame:
-    """For inserts that overlap a stored trip, the stretches that no stored trip covers."""
-    pairs = overlap_pairs(inserts, stored).selectExpr(
-        "arrival",
-        "user_id",
-        "start_ts",
-        "end_ts",
-        "stored_start",
-        "nullif(stored_end, stored_start) AS covers_to",
-    )
-    # A stretch can end where a stored trip of some length begins, or, after the last stored trip,
-    # where the insert ends.
-    spans = """filter(
-        array(
-            struct(greatest(start_ts, covered_to) AS span_start,
-                   if(covers_to IS NOT NULL, stored_start, NULL) AS span_end),
-            struct(greatest(start_ts, covered_to, covers_to) AS span_start,
-                   if(next_start IS NULL, end_ts, NULL) AS span_end)),
-        span -> span.span_start < span.span_end)"""
-    found = (
-        Groups.of(stage_if_large(pairs), "arrival")
-        .ordered_by("stored_start")
-        .scan(covered_to=earlier_max("covers_to"), next_start=next_value("stored_start"))
-        .with_columns(spans=spans)
-        .scan(n_earlier=earlier_sum("array_size(spans)"))
-    )
-    return found.rows.selectExpr("*", "posexplode(spans) AS (position, span)").selectExpr(
-        "arrival", "n_earlier + position + 1 AS span_no", "user_id", "span.*"
-    )
-
-
-def _pairs(trips: DataFrame) -> DataFrame:
-    """Pair each trip (`first_*`) with those of its `partner_side` that start in it (`second_*`).
-
-    The trips must be distinct and their `side` 0 or 1. Numbering each side's starts makes a
-    trip's partners a range of numbers, read off at its two ends and fetched by an equi-join.
-    """
-    fields = [column for column in trips.columns if column != "user_id"]
-    events = trips.selectExpr("*", "posexplode(array(start_ts, end_ts)) AS (is_end, instant)")
-    counted = (
-        Groups.of(events, "user_id")
-        .ordered_by("instant", "is_end", *fields)
-        .scan(
-            begun_0=earlier_sum("int(is_end = 0 AND side = 0)"),
-            begun_1=earlier_sum("int(is_end = 0 AND side = 1)"),
-            n_over=earlier_sum("is_end"),
-        )
-        .rows
-    )
-    seconds = counted.filter("is_end = 0 AND begun_0 + begun_1 > n_over").selectExpr(
-        "user_id",
-        "side AS partner_side",
-        "if(side = 0, begun_0, begun_1) AS number",
-        f"if(side = 0, begun_0, begun_1) DIV {_TRIPS_PER_BLOCK} AS block",
-        *_prefixed("second", fields),
-    )
-    partners = "if(partner_side = 0, begun_0, begun_1)"
-    firsts = (
-        counted.groupBy(*trips.columns)
-        .agg(*named(low=f"min({partners}) + int(side = partner_side)", high=f"max({partners}) - 1"))
-        .filter("low <= high")
-        .selectExpr("user_id", "partner_side", "low", "high", *_prefixed("first", fields))
-    )
-    return (
-        _with_blocks(firsts)
-        .join(seconds, ["user_id", "partner_side", "block"])
-        .filter("number BETWEEN low AND high")
-    )
-
-
-def _prefixed(prefix: str, columns: list[str]) -> list[str]:
-    return [f"{column} AS {prefix}_{column}" for column in columns]
-
-
-def _with_blocks(ranges: DataFrame) -> DataFrame:
-    """One row per range and `block` that it reaches. A long range is shared among tasks."""
-    first_block, last_block = f"low DIV {_TRIPS_PER_BLOCK}", f"high DIV {_TRIPS_PER_BLOCK}"
-    batches = ranges.selectExpr(
-        "*", f"explode(sequence({first_block}, {last_block}, {_BLOCKS_PER_BATCH})) AS batch"
-    )
-    if not is_small(ranges):
-        batches = batches.selectExpr("*", "hash(*) AS share").repartition("share")
-    batch_end = f"least(batch + {_BLOCKS_PER_BATCH - 1}, {last_block})"
-    return batches.selectExpr("*", f"explode(sequence(batch, {batch_end})) AS block")
+def contested(trips: DataFrame, *tie_breaks: str) -> DataFrame:
+    """The trips that overlap another of `trips`, usually few, with `reach` and `next_start`."""
+    riders = Groups.of(stage_if_large(trips), "user_id")
+    return stage_if_large(with_neighbours(riders, *tie_breaks).rows.filter(OVERLAPS_NEIGHBOUR))

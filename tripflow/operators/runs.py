@@ -34,7 +34,7 @@ def collapse_runs(groups: Groups, rule: RunRule) -> DataFrame:
     groups = groups.with_columns(n_trips="1L")
     runs = _collapse(groups.light, groups.keys, groups.window(), rule)
     if groups.heavy is not None:
-        pieces = _collapse(groups.heavy, groups.keys, groups.window(SLICE), rule)
+        pieces = _collapse(groups.slices, groups.keys, groups.window(SLICE), rule)
         at_cut = "_is_first OR _is_last"
         over_cut = replace(rule, continues=f"_is_first AND ({rule.continues})")
         stitched = _collapse(pieces.filter(at_cut), groups.keys, groups.window(), over_cut)

@@ -8,6 +8,7 @@ and again on a growing landing folder. Use one of these jobs per store.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -22,7 +23,7 @@ from tripflow.operators.cleaning import (
     judge_lines,
     split_lines,
 )
-from tripflow.operators.constraints import require_constraints
+from tripflow.operators.constraints import MIGRATION_RULES, require_constraints
 from tripflow.operators.contention import losing_batches
 from tripflow.operators.groups import Groups, earlier_sum
 from tripflow.operators.joins import lookup_join
@@ -62,7 +63,7 @@ def migrate_files(folder: str, store: Store) -> None:
         judged = judge_delivered_lines(lines)
         bad = commit.append(BAD_LINES, bad_lines(judged))
         trips = commit.append(FILE_TRIPS, _migrate_each(judged, bad))
-        require_constraints(trips, FILE_TRIPS.key)
+        require_constraints(trips, MIGRATION_RULES, FILE_TRIPS.key)
         commit.append(FILE_OUTCOMES, _outcomes("migrated", judged, bad, _as("trip", trips)))
 
     _take_new_files(folder, store, "migrate", migrate)
@@ -109,12 +110,10 @@ def _take_new_files(
     folder: str, store: Store, action: str, take: Callable[[DataFrame, Commit], None]
 ) -> None:
     """Run `take` on the files without an outcome. Only the ids of files are gathered here."""
-    judged = set()
-    if store.has_table(FILE_OUTCOMES):
+    with store.commit(f"{action}-files-{uuid.uuid4().hex}") as commit:
         judged = {row.file_id for row in store.read(FILE_OUTCOMES).select("file_id").collect()}
-    lines = read_new_lines(store.spark, folder, judged)
-    if lines is not None:
-        with store.commit(f"{action}-files-after-{len(judged)}") as commit:
+        lines = read_new_lines(store.spark, folder, judged)
+        if lines is not None:
             take(lines, commit)
 
 

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tripflow.operators.admission import IS_ACCEPTED, judge_batches, judge_by_key, judge_in_order
-from tripflow.operators.chains import remigrate_trips, trip_histories
+from tripflow.operators.chains import remigrate_trips
 from tripflow.operators.changes import trip_changes
 from tripflow.operators.constraints import IS_INVALID, IS_VALID, require_constraints, require_none
 from tripflow.operators.joins import having_keys_of, lookup_join
-from tripflow.operators.overlaps import OVERLAPS_NEIGHBOUR, flag_overlaps, with_neighbours
+from tripflow.operators.overlaps import contested, flag_overlaps
 from tripflow.schemas import REFUSED_BATCHES, REFUSED_INSERTS, TRIP_COLUMNS, TRIPS
 from tripflow.sources.store import Commit, Store
 from tripflow.staging import stage
@@ -22,8 +22,7 @@ def insert_all(trips: DataFrame, store: Store, *, job: str = "insert-all") -> No
     with store.commit(job) as commit:
         written = commit.append(TRIPS, trips).selectExpr(*TRIP_COLUMNS)
         require_none(written.filter(IS_INVALID), "trips break a constraint")
-        among_themselves = with_neighbours(trip_histories(written)).rows
-        require_none(among_themselves.filter(OVERLAPS_NEIGHBOUR), "trips overlap each other")
+        require_none(contested(written), "trips overlap each other")
         flagged = flag_overlaps(written, store.read(TRIPS))
         require_none(flagged.filter("hits_stored"), "trips overlap stored ones")
 

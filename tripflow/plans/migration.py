@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tripflow.operators.chains import migrate_rides
 from tripflow.operators.cleaning import IS_DROPPED, IS_FAULTY, clean_rides, judge_rows
-from tripflow.operators.constraints import require_constraints, require_none
+from tripflow.operators.constraints import MIGRATION_RULES, require_constraints, require_none
 from tripflow.plans.inserts import insert_in_order
 from tripflow.schemas import QUARANTINE, RAW_COLUMNS, STAGED_RIDES, TRIPS
 from tripflow.sources.store import Commit, Store
@@ -31,7 +31,7 @@ def migrate(raw: DataFrame, store: Store, *, strict: bool = False, job: str = "m
         return
     with store.commit(job) as commit:
         rides = quarantine_faulty(raw, commit, strict=strict)
-        require_constraints(commit.create(TRIPS, migrate_rides(rides)))
+        require_constraints(commit.create(TRIPS, migrate_rides(rides)), MIGRATION_RULES)
 
 
 def migrate_then_guard(raw: DataFrame, inserts: DataFrame, store: Store) -> None:

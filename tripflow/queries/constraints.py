@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripflow.operators.constraints import (
     END_RULE,
     FLOOR_RULE,
+    MIGRATION_RULES,
     NOT_NULL_RULES,
     TABLE_RULES,
     key_collisions,
@@ -17,7 +18,7 @@ from tripflow.queries import inputs
 
 def check_row_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report every rule that an offered trip breaks, and whether that blocks the insert."""
-    broken = violations(inputs.inserts(spark, data_dir), {**TABLE_RULES, **FLOOR_RULE})
+    broken = violations(inputs.inserts(spark, data_dir), MIGRATION_RULES)
     blocks_insert = broken["violation"].isin(*TABLE_RULES).alias("blocks_insert")
     return broken.select("arrival", "violation", blocks_insert)
 

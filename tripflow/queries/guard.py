@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripflow.operators import admission, overlaps
+from tripflow.operators import admission, overlaps, pairs
 from tripflow.plans import inserts
 from tripflow.queries import inputs
 from tripflow.schemas import REFUSED_INSERTS, TRIP_COLUMNS, TRIPS
@@ -12,7 +12,7 @@ from tripflow.schemas import REFUSED_INSERTS, TRIP_COLUMNS, TRIPS
 
 def interval_overlap_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair each offered trip with the stored trips that it overlaps, and say how they lie."""
-    return overlaps.overlap_pairs(*_offered_and_stored(spark, data_dir)).drop("start_ts", "end_ts")
+    return pairs.overlap_pairs(*_offered_and_stored(spark, data_dir)).drop("start_ts", "end_ts")
 
 
 def anti_join_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def blocking_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def uncovered_insert_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the riding time in refused trips that no stored trip covers and that could be saved."""
-    return overlaps.uncovered_spans(*_offered_and_stored(spark, data_dir))
+    return pairs.uncovered_spans(*_offered_and_stored(spark, data_dir))
 
 
 def check_insert_batches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from tripflow.operators.chains import trip_histories
 from tripflow.operators.changes import overlapping_updates
 from tripflow.operators.duplicates import lone_rides
 from tripflow.operators.groups import earlier_count
-from tripflow.operators.overlaps import overlaps_within
+from tripflow.operators.pairs import overlaps_within
 from tripflow.plans.inserts import backfill
 from tripflow.plans.maintenance import apply_updates, publish_sorted, repair_overlaps
 from tripflow.plans.migration import adopt_trips

@@ -131,7 +131,7 @@ REFUSED_UPDATES = Table("refused_updates", {**TRIP_UPDATES.types, "reason": "str
 
 # Tables that the streaming jobs keep current.
 
-CONTENDERS = Table("contenders", _RIDE)
+RECEIVED_RIDES = Table("received_rides", _RIDE)
 WINNERS = Table(
     "winners",
     {

@@ -12,11 +12,11 @@ DEFAULT_ROWS_PER_TASK = 500_000
 
 # About what a trip takes in a compressed Parquet file.
 _BYTES_PER_ROW = 16
-# Spark makes no partitions smaller than the first size. Below the second, one task does best.
-_MIN_PARTITION_BYTES = 2**20
-_MIN_SHARED_BYTES = 2**19
+# Below this size a shuffle costs more than the parsing that it would share out.
+_MIN_SPREAD_BYTES = 2**20
 
 _SCAN_STEPS = {"Project", "Filter", "Union", "LogicalRelation"}
+_BROADCAST_STEP = "ResolvedHint"
 
 
 def rows_per_task(spark: SparkSession) -> int:
@@ -36,14 +36,17 @@ def is_small(rows: DataFrame) -> bool:
 
 
 def is_plain_scan(rows: DataFrame) -> bool:
-    """Whether `rows` only filters and projects files, so that reading it again is cheap."""
+    """Whether `rows` reads files without a shuffle or parsing, so that doing it again is cheap."""
     steps = [rows._jdf.queryExecution().analyzed()]
     while steps:
         step = steps.pop()
-        if step.nodeName() not in _SCAN_STEPS:
+        if step.nodeName() == "Join" and step.right().nodeName() == _BROADCAST_STEP:
+            steps.append(step.left())
+        elif step.nodeName() in _SCAN_STEPS:
+            below = step.children()
+            steps.extend(below.apply(i) for i in range(below.size()))
+        else:
             return False
-        below = step.children()
-        steps.extend(below.apply(i) for i in range(below.size()))
     return True
 
 
@@ -52,19 +55,9 @@ def fits_one_task(rows: DataFrame) -> bool:
     return is_small(rows) or rows.count() <= rows_per_task(rows.sparkSession)
 
 
-def leaves_cores_idle(rows: DataFrame) -> bool:
-    """Whether `rows` is worth sharing among the cores, yet so small that Spark would not do so."""
-    n_cores = rows.sparkSession.sparkContext.defaultParallelism
-    return _MIN_SHARED_BYTES <= input_bytes(rows) <= n_cores * _MIN_PARTITION_BYTES
-
-
 def spread(rows: DataFrame, by: str) -> DataFrame:
     """Share out a scan that has too few splits to keep the cores busy through costly parsing."""
-    return shuffle_by(rows, by) if leaves_cores_idle(rows) else rows
-
-
-def shuffle_by(rows: DataFrame, *keys: str) -> DataFrame:
-    """`repartition`, leaving the number of partitions to Spark unless it would leave cores idle."""
-    if leaves_cores_idle(rows):
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
-    return rows.repartition(*keys)
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    if _MIN_SPREAD_BYTES <= input_bytes(rows) <= n_cores * _MIN_SPREAD_BYTES:
+        return rows.repartition(n_cores, by)
+    return rows

@@ -2,7 +2,8 @@
 
 A delivery is a text file such as `trips-0042.csv`, or a folder such as `trips-0042/` of `part-*`
 files. The last number in its name is its `file_id`, and a greater id was delivered later. The
-first line of every file is a header. Large files are read by many tasks.
+first line of every file is a header. A delivery must appear whole, for example by being moved in;
+names that start with `_` or `.` are skipped. Large files are read by many tasks.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.errors import TripflowError
+from tripflow.functions.delimited import SEPARATOR
 from tripflow.functions.expressions import named
 from tripflow.operators.cleaning import IS_MALFORMED, split_lines
 from tripflow.operators.constraints import require_none
@@ -32,12 +34,15 @@ _LOCATED_LINE = (
 )
 
 
-def read_exports(spark: SparkSession, path: str, *, strict: bool = True) -> DataFrame:
+def read_exports(
+    spark: SparkSession, path: str, *, separator: str = SEPARATOR, strict: bool = True
+) -> DataFrame:
     """The data lines at or below `path` as raw rows, by position, after their `file_id`.
 
     A malformed line raises `BadRowsError`, or is left out if not `strict`.
     """
-    lines = parse_lines(read_lines(spark, path), split_lines).filter("line_no > 1")
+    split = parse_lines(read_lines(spark, path), lambda rows: split_lines(rows, separator))
+    lines = split.filter("line_no > 1")
     if strict:
         malformed = lines.filter(IS_MALFORMED).select("path", "line_no", "line_text")
         require_none(malformed, "lines are malformed")

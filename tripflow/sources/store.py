@@ -76,7 +76,7 @@ class Store:
         try:
             with staging_scope():
                 yield Commit(self, f"{pending.path}/{job}")
-            if not pending.move_to(f"{self.path}/{_commit_folder(number)}"):
+            if pending.glob("*") and not pending.move_to(f"{self.path}/{_commit_folder(number)}"):
                 raise ConcurrentWriteError(f"another job published to {self.path} during {job}")
         finally:
             pending.remove()

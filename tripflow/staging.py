@@ -62,7 +62,7 @@ def stage(rows: DataFrame) -> DataFrame:
 
 
 def stage_if_large(rows: DataFrame) -> DataFrame:
-    """Stage costly rows ahead of a size check that would otherwise compute them once more."""
+    """Stage costly rows ahead of a sample or a count that would otherwise compute them again."""
     return rows if is_small(rows) or is_plain_scan(rows) else stage(rows)
 
 

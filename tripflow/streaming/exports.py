@@ -8,13 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 from tripflow.functions.expressions import named
 from tripflow.operators.chains import migrate_rides
 from tripflow.operators.changes import trip_changes
-from tripflow.operators.duplicates import two_shortest, update_winners
+from tripflow.operators.duplicates import update_winners
 from tripflow.operators.joins import having_keys_of, lookup_join
 from tripflow.plans.deliveries import bad_lines, delivered_rides, judge_delivered_lines
 from tripflow.plans.migration import quarantine_faulty
-from tripflow.schemas import BAD_LINES, CONTENDERS, STAGED_RIDES, TRIP_KEY, TRIPS, WINNERS
+from tripflow.schemas import BAD_LINES, RECEIVED_RIDES, STAGED_RIDES, TRIP_KEY, TRIPS, WINNERS
 from tripflow.sources.store import Commit, KeyFilter, Store
-from tripflow.staging import stage
+from tripflow.staging import stage, stage_if_large
 from tripflow.streaming.increments import publish_increments
 
 
@@ -50,22 +50,22 @@ def migrate_continuously(
 ) -> StreamingQuery:
     """Keep `trips` equal to the migration of all rows so far.
 
-    A late row can join, shorten or split published trips, so the rides that can still win are kept
-    in `contenders`. The trips that an increment can reach are migrated again, and only what differs
-    is written.
+    A late row can join, shorten or split published trips, so the rides behind them are kept in
+    `received_rides`. The trips that an increment can reach are migrated again, and only what
+    differs is written.
     """
 
     def publish(increment: DataFrame, commit: Commit) -> None:
-        rides = commit.append(CONTENDERS, two_shortest(quarantine_faulty(increment, commit)))
-        if not store.has_table(CONTENDERS):
+        rides = commit.append(RECEIVED_RIDES, quarantine_faulty(increment, commit))
+        if not store.has_table(RECEIVED_RIDES):
             commit.create(TRIPS, migrate_rides(rides))
             return
         reached = _within_reach_of(rides, store)
-        trips = migrate_rides(store.read(CONTENDERS, only=reached).union(rides))
+        trips = migrate_rides(store.read(RECEIVED_RIDES, only=reached).union(rides))
         commit.upsert(TRIPS, trip_changes(store.read(TRIPS, only=reached), trips))
 
     return publish_increments(
-        raw, store, "migrate-rides", publish, until_idle=until_idle, reads=[CONTENDERS, TRIPS]
+        raw, store, "migrate-rides", publish, until_idle=until_idle, reads=[RECEIVED_RIDES, TRIPS]
     )
 
 
@@ -74,7 +74,7 @@ def _within_reach_of(rides: DataFrame, store: Store) -> KeyFilter:
 
     Whether that trip opens a chain depends only on the rides before it, and those have not changed.
     """
-    first_new = rides.groupBy("user_id").agg(*named(since="min(start_ts)"))
+    first_new = stage_if_large(rides.groupBy("user_id").agg(*named(since="min(start_ts)")))
 
     def up_to_first_new(trips: DataFrame) -> DataFrame:
         return lookup_join(trips, first_new, ["user_id"]).filter("start_ts <= since")
