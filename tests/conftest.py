@@ -23,6 +23,11 @@ def spark() -> SparkSession:
             "spark.master": "local[*, 2]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
+            # The tables are tiny and the plans many, so fixed costs are what there is to save.
+            "spark.buffer.pageSize": "1m",
+            "spark.sql.leafNodeDefaultParallelism": "2",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "5000",
             # Clocks here skip 02:00 to 03:00 on 26 March 2023, which no result may show.
             "spark.sql.session.timeZone": "Europe/Madrid",
         }

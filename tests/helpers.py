@@ -1,4 +1,4 @@
-"""Build small tables and compare results."""
+"""Build small tables and compare results. All riders, stations and rides here are made up."""
 
 from collections import Counter, namedtuple
 from collections.abc import Iterable, Sequence

@@ -11,7 +11,7 @@ def run(*arguments) -> int:
     return main([str(argument) for argument in arguments])
 
 
-def test_migrate_insert_stream_update_repair_and_export(store, tmp_path):
+def test_migrate_insert_stream_update_repair_and_export(store, tmp_path, capsys):
     export = tmp_path / "export.csv"
     export.write_text("\r\n".join(["HEADER", line(raw(0, 30)), line(raw(20, 60))]))
     first = write_tables(tmp_path / "first", trip_inserts=[insert(1, 50, 70), insert(2, 70, 80)])
@@ -19,6 +19,9 @@ def test_migrate_insert_stream_update_repair_and_export(store, tmp_path):
     updates = write_tables(tmp_path / "updates", trip_updates=[(1, 1, at(0), False, 2, at(75))])
 
     assert run("migrate", export, store.path, "--strict") == 0
+    assert "commit 1, trips: 1 rows" in capsys.readouterr().out
+    assert run("migrate", export, store.path) == 0
+    assert "nothing to do" in capsys.readouterr().out
     assert run("insert", "in-order", first, store.path, "--job", "monday") == 0
     assert run("stream", "guard", feed, store.path, "--until-idle") == 0
     assert run("update", updates, store.path, "--job", "corrections") == 0

@@ -19,6 +19,7 @@ from tripflow.schemas import (
     TRIPS,
 )
 
+# The corrupted values are made up for the tests.
 FAULTY = raw(user_id="guest")
 EXPORT = [raw(0, 30), raw(20, 60), FAULTY, raw(duration="n/a")]
 

@@ -103,6 +103,7 @@ def test_predictions_without_any_training(spark, tmp_path):
 
 def test_salvaged_rows_keep_what_they_have_and_get_the_riders_habit(spark, tmp_path):
     history = [trip(day * DAY, day * DAY + 20, dest_station=7) for day in range(-30, 0)]
+    # The gaps and corrupted values are made up for the test.
     gaps = [raw(1, 6, dest_station=None), raw(2, dest_station="7", duration="n/a")]
     gaps.append(raw(3, dest_station=None, duration=None))
     unsound = [{"user_id": None}, {"start_ts": "1/1/1899"}, {"dest_station": "x"}]

@@ -18,6 +18,10 @@ def parquet_files(folder) -> list[Path]:
     return list(Path(folder).rglob("*.parquet"))
 
 
+def n_parts(rows) -> int:
+    return len({Path(path).parent for path in rows.inputFiles()})
+
+
 def test_appends_upserts_and_replacements_apply_in_order(spark, store):
     def publish(job, change, rows):
         with store.commit(job) as commit:
@@ -31,9 +35,12 @@ def test_appends_upserts_and_replacements_apply_in_order(spark, store):
     assert publish("d", "upsert", [(1, None, True), (3, "d")]) == [(2, "c"), (3, "d")]
     assert bag(store.read(DOCKS, only=lambda rows: rows.filter("id < 3"))) == bag([(2, "c")])
 
+    store.combine_last(DOCKS, 3)
+    assert bag(store.read(DOCKS)) == bag([(2, "c"), (3, "d")])
+    assert n_parts(store.read(DOCKS)) == 2
     store.compact(DOCKS)
     assert bag(store.read(DOCKS)) == bag([(2, "c"), (3, "d")])
-    assert all("docks.replace" in path for path in store.read(DOCKS).inputFiles())
+    assert n_parts(store.read(DOCKS)) == 1
     assert publish("e", "replace", []) == []
 
 

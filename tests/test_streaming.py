@@ -1,4 +1,7 @@
-"""Streaming jobs give the batch result wherever they are cut, stopped or replayed."""
+"""Streaming jobs give the batch result wherever they are cut, stopped or replayed.
+
+The corrupted rows and lines are made up for the tests.
+"""
 
 from collections import Counter
 from datetime import timedelta
@@ -121,7 +124,7 @@ def test_continuous_migration_equals_the_batch_result(store, awkward_dir, send_i
 
 
 def test_late_rows_join_shorten_and_split_published_trips(store, send, monkeypatch):
-    monkeypatch.setattr(increments, "INCREMENTS_PER_COMPACTION", 3)
+    monkeypatch.setattr(increments, "INCREMENTS_PER_PART", 2)
 
     def trips_after(*rows):
         send(migrate_continuously, RAW_TRIPS, rows)
@@ -137,7 +140,7 @@ def test_late_rows_join_shorten_and_split_published_trips(store, send, monkeypat
     assert trips_after(raw(30, 65)) == bag([trip(0, 70), other])
     assert trips_after(raw(30, 35)) == bag([trip(0, 40), trip(60, 70), other])
     assert store.read(QUARANTINE).count() == 1
-    assert any("trips.replace" in path for path in store.read(TRIPS).inputFiles())
+    assert len({Path(path).parent for path in store.read(TRIPS).inputFiles()}) == 3
 
 
 def test_each_landing_line_stands_alone_and_loads_once(spark, store, feed):

@@ -5,8 +5,10 @@ from __future__ import annotations
 import inspect
 import sys
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow import schemas
@@ -47,7 +49,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = _parser().parse_args(argv)
     try:
         arguments.run(arguments)
-    except TripflowError as error:
+    except (TripflowError, AnalysisException) as error:
         print(f"tripflow: {error}", file=sys.stderr)
         return 1
     return 0
@@ -70,33 +72,35 @@ def _query(arguments: Namespace) -> None:
 
 def _migrate(arguments: Namespace) -> None:
     """Create the trip table from a delimited export."""
-    store = _store(arguments)
-    raw = read_exports(store.spark, arguments.export, separator=arguments.separator)
-    migration.migrate(raw, store, strict=arguments.strict)
+    with _publishing(arguments) as store:
+        raw = read_exports(store.spark, arguments.export, separator=arguments.separator)
+        migration.migrate(raw, store, strict=arguments.strict)
 
 
 def _files(arguments: Namespace) -> None:
     """Take in the new files of a landing folder, each whole or not at all."""
-    _FILE_JOBS[arguments.how](arguments.landing, _store(arguments))
+    with _publishing(arguments) as store:
+        _FILE_JOBS[arguments.how](arguments.landing, store)
 
 
 def _insert(arguments: Namespace) -> None:
     """Offer a Parquet table of inserts to the trip table."""
-    store = _store(arguments)
-    offered = read_parquet(store.spark, arguments.inserts, TRIP_INSERTS)
-    _INSERT_JOBS[arguments.how](offered, store, job=arguments.job)
+    with _publishing(arguments) as store:
+        offered = read_parquet(store.spark, arguments.inserts, TRIP_INSERTS)
+        _INSERT_JOBS[arguments.how](offered, store, job=arguments.job)
 
 
 def _update(arguments: Namespace) -> None:
     """Apply a Parquet table of corrections to the trip table."""
-    store = _store(arguments)
-    updates = read_parquet(store.spark, arguments.updates, TRIP_UPDATES)
-    maintenance.apply_updates(updates, store, job=arguments.job)
+    with _publishing(arguments) as store:
+        updates = read_parquet(store.spark, arguments.updates, TRIP_UPDATES)
+        maintenance.apply_updates(updates, store, job=arguments.job)
 
 
 def _repair(arguments: Namespace) -> None:
     """Merge the overlapping trips in the trip table."""
-    maintenance.repair_overlaps(_store(arguments), job=arguments.job)
+    with _publishing(arguments) as store:
+        maintenance.repair_overlaps(store, job=arguments.job)
 
 
 def _stream(arguments: Namespace) -> None:
@@ -121,14 +125,17 @@ def _show(arguments: Namespace) -> None:
 
 def _compact(arguments: Namespace) -> None:
     """Rewrite a table that many jobs have added to, so that it reads faster."""
-    _store(arguments).compact(_existing_table(arguments))
+    with _publishing(arguments) as store:
+        store.compact(_existing_table(arguments))
 
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tripflow", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(run: Callable[[Namespace], None], *paths: str, **choices: Sequence[str]):
+    def command(
+        run: Callable[[Namespace], None], *paths: str, **choices: Sequence[str]
+    ) -> ArgumentParser:
         name = run.__name__.lstrip("_")
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
@@ -165,6 +172,20 @@ def _store(arguments: Namespace) -> Store:
     return Store(_session(), arguments.store)
 
 
+@contextmanager
+def _publishing(arguments: Namespace) -> Iterator[Store]:
+    """Open the store, and say afterwards what has been published to it."""
+    store = _store(arguments)
+    n_before = len(store.parts())
+    yield store
+    published = store.parts()[n_before:]
+    for part in published:
+        n_rows = store.spark.read.parquet(part.path).count()
+        print(f"commit {part.number}, {part.table}: {n_rows} rows ({part.change})")
+    if not published:
+        print("nothing to do: this has been published before")
+
+
 def _existing_table(arguments: Namespace) -> Table:
     table = _TABLES[arguments.table]
     if not _store(arguments).has_table(table):

@@ -10,9 +10,13 @@ from tripflow.functions.expressions import named
 from tripflow.staging import stage
 
 # A station's share of a weekday's trips is steady, so it is learnt over a long time. The network's
-# level follows the seasons, so it is taken from the last weeks only.
+# level follows the seasons, so it is taken from the last weeks and moved as it moved a year ago.
 _SHARE_HALF_LIFE_WEEKS = 13
 _LEVEL_WEEKS = 4
+_YEAR_WEEKS = 52
+# Last year's move is damped by this many trips, and bounded in case the scheme was just opening.
+_STEADY_TRIPS = 100
+_MAX_SEASONAL_FACTOR = 1.3
 # Weights are whole millionths, which add up alike in any order.
 _FULL_WEIGHT = 1_000_000
 
@@ -38,15 +42,31 @@ def forecast_pickups(trips: DataFrame, first_day: date, n_days: int = 28) -> Dat
             *named(
                 weekdays=f"array({weights})",
                 weight=f"sum({weight})",
-                n_recent=f"count_if(weeks_ago < {_LEVEL_WEEKS})",
+                n_recent=_count_level_weeks(0),
+                n_recent_last_year=_count_level_weeks(_YEAR_WEEKS),
+                n_next_last_year=_count_level_weeks(_YEAR_WEEKS - _LEVEL_WEEKS),
             )
         )
     )
-    level = f"coalesce(try_divide(sum(n_recent) / {_LEVEL_WEEKS}, sum(weight)), 0)"
-    per_weight = stations.selectExpr(level).first()[0]
+    per_weight = _pickups_per_weight(stations)
     days = stations.selectExpr("*", f"explode(sequence({start}, {start} + {n_days - 1})) AS day")
     return days.selectExpr(
         "station_id",
         "day AS trip_date",
         f"weekdays[weekday(day)] * double({per_weight}) AS forecast_pickups",
     )
+
+
+def _count_level_weeks(weeks_ago: int) -> str:
+    return f"count_if(weeks_ago BETWEEN {weeks_ago} AND {weeks_ago + _LEVEL_WEEKS - 1})"
+
+
+def _pickups_per_weight(stations: DataFrame) -> float:
+    """The factor that makes all weights add up to the network's expected pick-ups in a week."""
+    figures = ("weight", "n_recent", "n_recent_last_year", "n_next_last_year")
+    weight, recent, recent_last_year, next_last_year = stations.groupBy().sum(*figures).first()
+    if not weight:
+        return 0.0
+    season = (next_last_year + _STEADY_TRIPS) / (recent_last_year + _STEADY_TRIPS)
+    season = min(max(season, 1 / _MAX_SEASONAL_FACTOR), _MAX_SEASONAL_FACTOR)
+    return season * recent / _LEVEL_WEEKS / weight

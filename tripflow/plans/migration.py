@@ -29,6 +29,7 @@ def migrate(raw: DataFrame, store: Store, *, strict: bool = False, job: str = "m
     """
     if store.has_run(job):
         return
+    store.require_no_table(TRIPS)
     with store.commit(job) as commit:
         rides = quarantine_faulty(raw, commit, strict=strict)
         require_constraints(commit.create(TRIPS, migrate_rides(rides)), MIGRATION_RULES)

@@ -16,6 +16,8 @@ class Table:
     name: str
     types: Mapping[str, str]
     key: tuple[str, ...] = ()
+    # The order in which compaction stores the rows, so that filters on these columns skip files.
+    layout: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -96,6 +98,7 @@ TRIPS = Table(
         "n_trips": "bigint",
     },
     TRIP_KEY,
+    layout=("end_ts", "user_id"),
 )
 
 # Other results.

@@ -1,6 +1,6 @@
 """Size checks that choose between the plain and the split form of an operator.
 
-They only ever change how a result is computed, never the result.
+They change how an exact result is computed, never what it is.
 """
 
 from __future__ import annotations

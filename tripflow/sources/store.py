@@ -27,25 +27,29 @@ from tripflow.filesystem import Folder, WorkFolder
 from tripflow.schemas import Table
 from tripflow.staging import staging_scope
 
-_APPEND, _REPLACE, _UPSERT = "append", "replace", "upsert"
+_APPEND, _UPSERT = "append", "upsert"
 _JOB_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
 
 KeyFilter = Callable[[DataFrame], DataFrame]
 
 
-class _Part(NamedTuple):
-    """What one commit wrote to one table."""
+class Part(NamedTuple):
+    """What one commit wrote to one table, in a folder named `<table>.<change>[-from-<since>]`."""
 
     path: str
     number: int
     job: str
     table: str
     change: str
+    # It takes the place of the table's parts from this commit on.
+    since: int
 
     @classmethod
-    def at(cls, path: str) -> _Part:
+    def at(cls, path: str) -> Part:
         commit, job, folder = path.split("/")[-3:]
-        return cls(path, int(commit.removeprefix("commit=")), job, *folder.split("."))
+        number = int(commit.removeprefix("commit="))
+        name, _, since = folder.partition("-from-")
+        return cls(path, number, job, *name.split("."), int(since or number))
 
 
 class Store:
@@ -55,20 +59,33 @@ class Store:
         self.spark = spark
         self.path = str(path).rstrip("/")
         self._folder = Folder(spark, self.path)
-        self._seen: list[_Part] = []
+        self._seen: list[Part] = []
+
+    def parts(self) -> list[Part]:
+        """All published parts, oldest first. Commits never change, so only new ones are listed."""
+        while True:
+            commits = _commit_folder(self._seen[-1].number + 1) if self._seen else "commit=*"
+            found = self._folder.glob(f"{commits}/*/*.{{{_APPEND},{_UPSERT}}}*")
+            if not found:
+                return self._seen
+            self._seen = sorted({*self._seen, *map(Part.at, found)})
 
     def has_run(self, job: str) -> bool:
-        return any(part.job == job for part in self._parts())
+        return any(part.job == job for part in self.parts())
 
     def has_table(self, table: Table) -> bool:
-        return any(part.table == table.name for part in self._parts())
+        return any(part.table == table.name for part in self.parts())
+
+    def require_no_table(self, table: Table) -> None:
+        if self.has_table(table):
+            raise TableExistsError(f"{self.path} already holds the table {table.name}")
 
     @contextmanager
     def commit(self, job: str) -> Iterator[Commit]:
         """Publish what the block writes, unless it raises. What it stages is removed either way."""
         if not _JOB_NAME.fullmatch(job):
             raise ValueError(f"a job name must match {_JOB_NAME.pattern}, got {job!r}")
-        parts = self._parts()
+        parts = self.parts()
         if any(part.job == job for part in parts):
             raise ConcurrentWriteError(f"{job} has already been published to {self.path}")
         number = 1 + max((part.number for part in parts), default=0)
@@ -87,21 +104,18 @@ class Store:
         `only` picks rows by their key columns. It is applied before versions are compared, so that
         the other rows are never shuffled.
         """
-        parts = [part for part in self._parts() if part.table == table.name]
-        since = max((part.number for part in parts if part.change == _REPLACE), default=0)
-        current = [part for part in parts if part.number >= since]
-        added = [part for part in current if part.change != _UPSERT]
-        upserted = [part for part in current if part.change == _UPSERT]
-        if not current:
+        parts = self._current_parts(table)
+        added = [part for part in parts if part.change == _APPEND]
+        upserted = [part for part in parts if part.change == _UPSERT]
+        if not parts:
             empty = (f"CAST(NULL AS {kind}) AS {column}" for column, kind in table.types.items())
             return self.spark.range(0).selectExpr(*empty).limit(0)
         if not upserted:
             return self._scan(table, added, only).selectExpr(*table.columns)
 
         upserts = self._scan(table, upserted, only)
-        newest = f"row_number() OVER (PARTITION BY {', '.join(table.key)} ORDER BY commit DESC)"
-        latest = upserts.selectExpr("*", f"{newest if len(upserted) > 1 else 1} AS age")
-        rows = latest.filter("age = 1 AND removed IS NOT TRUE").selectExpr(*table.columns)
+        latest = _latest(upserts, table) if len(upserted) > 1 else upserts
+        rows = latest.filter("removed IS NOT TRUE").selectExpr(*table.columns)
         if not added:
             return rows
         same_key = " AND ".join(f"old.{column} = new.{column}" for column in table.key)
@@ -111,25 +125,42 @@ class Store:
         return kept.selectExpr(*table.columns).union(rows)
 
     def compact(self, table: Table) -> None:
-        """Rewrite the table as one part, so that readers no longer combine its earlier ones."""
+        """Rewrite the whole table as one part, in the order of its `layout`."""
         with self.commit(f"compact-{uuid.uuid4().hex}") as commit:
-            commit.replace(table, self.read(table))
-
-    def _parts(self) -> list[_Part]:
-        """All published parts. Commits never change, so only new ones have to be listed."""
-        while True:
-            commits = _commit_folder(self._seen[-1].number + 1) if self._seen else "commit=*"
-            found = self._folder.glob(f"{commits}/*/*.{{{_APPEND},{_REPLACE},{_UPSERT}}}")
-            if not found:
-                return self._seen
-            self._seen = sorted({*self._seen, *map(_Part.at, found)})
-
-    def _scan(self, table: Table, parts: list[_Part], only: KeyFilter | None) -> DataFrame:
+            rows = self.read(table)
+            commit.replace(table, rows.orderBy(*table.layout) if table.layout else rows)
+
+    def combine_last(self, table: Table, n_parts: int) -> None:
+        """Rewrite what the last `n_parts` jobs wrote to the table as one part, leaving the rest."""
+        with self.commit(f"combine-{uuid.uuid4().hex}") as commit:
+            parts = self._current_parts(table)[-n_parts:]
+            if any(part.change == _UPSERT for part in parts):
+                rows = _latest(self._scan(table, parts), table)
+                commit._write(table, _UPSERT, rows, since=parts[0].number)
+            elif parts:
+                commit._write(table, _APPEND, self._scan(table, parts), since=parts[0].number)
+
+    def _current_parts(self, table: Table) -> list[Part]:
+        current: list[Part] = []
+        for part in self.parts():
+            if part.table == table.name:
+                while current and current[-1].number >= part.since:
+                    current.pop()
+                current.append(part)
+        return current
+
+    def _scan(self, table: Table, parts: list[Part], only: KeyFilter | None = None) -> DataFrame:
         reader = self.spark.read.schema(f"{table.ddl}, removed boolean, commit int")
         rows = reader.option("basePath", self.path).parquet(*(part.path for part in parts))
         return only(rows) if only else rows
 
 
+def _latest(versions: DataFrame, table: Table) -> DataFrame:
+    """The newest row of each key. A key has at most one per part."""
+    age = f"row_number() OVER (PARTITION BY {', '.join(table.key)} ORDER BY commit DESC)"
+    return versions.selectExpr("*", f"{age} AS age").filter("age = 1")
+
+
 def _commit_folder(number: int) -> str:
     return f"commit={number:08d}"
 
@@ -146,30 +177,32 @@ class Commit:
         self._path = path
 
     def create(self, table: Table, rows: DataFrame) -> DataFrame:
-        if self._store.has_table(table):
-            raise TableExistsError(f"{self._store.path} already holds the table {table.name}")
+        self._store.require_no_table(table)
         return self.append(table, rows)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         return self._write(table, _APPEND, rows)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        return self._write(table, _REPLACE, rows)
+        return self._write(table, _APPEND, rows, since=0)
 
     def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
         """Set rows by the table's key. A row with `removed` true takes its key out instead."""
         if not table.key:
             raise ValueError(f"the table {table.name} has no key")
-        return self._write(table, _UPSERT, rows, removed="boolean")
+        return self._write(table, _UPSERT, rows)
 
-    def _write(self, table: Table, change: str, rows: DataFrame, **more_types: str) -> DataFrame:
+    def _write(
+        self, table: Table, change: str, rows: DataFrame, since: int | None = None
+    ) -> DataFrame:
+        types = {**table.types, "removed": "boolean"} if change == _UPSERT else table.types
         present = set(rows.columns)
         declared = rows.selectExpr(
             *(
                 f"CAST({column if column in present else 'NULL'} AS {kind}) AS {column}"
-                for column, kind in {**table.types, **more_types}.items()
+                for column, kind in types.items()
             )
         )
-        path = f"{self._path}/{table.name}.{change}"
+        path = f"{self._path}/{table.name}.{change}" + ("" if since is None else f"-from-{since}")
         declared.write.parquet(path)
         return self._store.spark.read.schema(declared.schema).parquet(path)

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tripflow.schemas import Table
 from tripflow.sources.store import Commit, Store
 
-INCREMENTS_PER_COMPACTION = 100
+INCREMENTS_PER_PART = 100
 
 
 def publish_increments(
@@ -29,18 +29,18 @@ def publish_increments(
     it is skipped, and if not it has left nothing behind. The stream's checkpoint lies in the
     store, so the numbers and the commits cannot get out of step.
 
-    The tables that `publish` `reads` back are compacted now and then, so that an increment does not
-    get slower with the number of earlier ones.
+    In the tables that `publish` `reads` back, the latest increments are combined now and then, so
+    that the files to open do not pile up.
     """
 
     def publish_once(rows: DataFrame, number: int) -> None:
         job = f"{name}-{number}"
         if not store.has_run(job):
-            if number and number % INCREMENTS_PER_COMPACTION == 0:
-                for table in reads:
-                    store.compact(table)
             with store.commit(job) as commit:
                 publish(rows, commit)
+            if (number + 1) % INCREMENTS_PER_PART == 0:
+                for table in reads:
+                    store.combine_last(table, INCREMENTS_PER_PART)
         elif output_mode != "append":
             # Spark saves the state of an increment only while its rows are being read.
             rows.write.format("noop").mode("append").save()
