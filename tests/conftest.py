@@ -11,7 +11,7 @@ from tests.awkward import awkward_tables
 from tests.helpers import INPUT_TABLES, write_tables
 from tripflow import staging
 from tripflow.session import build_session
-from tripflow.sizing import ROWS_PER_TASK_SETTING
+from tripflow.sizing import BROADCAST_BYTES_SETTING, ROWS_PER_TASK_SETTING
 from tripflow.sources.store import Store
 
 
@@ -75,8 +75,13 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 
 @pytest.fixture
 def limit_tasks(configure: Callable[[str, object], None]) -> Callable[[int], None]:
-    """Make tasks so small that a few rows take the paths meant for very large groups."""
-    return lambda rows: configure(ROWS_PER_TASK_SETTING, rows)
+    """Make tasks and broadcasts so small that a few rows take the paths meant for very many."""
+
+    def limit(rows: int) -> None:
+        configure(ROWS_PER_TASK_SETTING, rows)
+        configure(BROADCAST_BYTES_SETTING, 16 * rows)
+
+    return limit
 
 
 @pytest.fixture

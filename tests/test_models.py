@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from tests.helpers import bag, frame, load, raw, records, trip, write_tables
-from tripflow.models.anomalies import score_trips
+from tripflow.models.anomalies import rank_suspects, score_trips
 from tripflow.models.station_types import cluster_stations
 from tripflow.queries import inputs, learning
 from tripflow.schemas import STORED_TRIPS
@@ -44,7 +44,7 @@ def test_durations_beat_the_route_median(spark, larger_dir):
     assert error(row[2:] for row in rows) < error(baseline)
 
 
-def test_destinations_match_the_most_frequent_choice(spark, larger_dir):
+def test_destinations_beat_the_most_frequent_choice(spark, larger_dir):
     def contexts(t):
         return [(t.user_id, t.origin_station), t.origin_station, "anywhere"]
 
@@ -62,7 +62,7 @@ def test_destinations_match_the_most_frequent_choice(spark, larger_dir):
     assert bag(r[:3] for r in rows) == bag((t.user_id, t.start_ts, t.dest_station) for t in later)
     assert {row.predicted_dest for row in rows} <= set(seen["anywhere"])
     hits = sum(row.predicted_dest == row.actual_dest for row in rows)
-    assert hits >= 0.98 * sum(baseline(t) == t.dest_station for t in later)
+    assert hits > sum(baseline(t) == t.dest_station for t in later)
 
 
 def test_the_forecast_beats_the_mean_of_the_last_four_weeks(spark, larger_dir):
@@ -143,14 +143,20 @@ def test_fewer_distinct_profiles_give_fewer_types(spark):
     )
 
 
-def test_planted_oddities_score_highest_and_name_their_reason(spark):
+@pytest.fixture
+def commute():
+    """Makes a rider's usual trip of a day, unless told otherwise."""
     dice = random.Random(5)
 
-    def commute(user, day, hour=None, minutes=None, dest=None):
+    def make(user, day, hour=None, minutes=None, dest=None):
         start = day * DAY + 60 * (7 + 3 * (user % 4) if hour is None else hour) + dice.randrange(60)
         end = start + (minutes or (10 + user) * dice.uniform(0.85, 1.15))
         return trip(start, end, user, origin_station=user, dest_station=dest or user + 1)
 
+    return make
+
+
+def test_planted_oddities_score_highest_and_name_their_reason(spark, commute):
     planted = {
         commute(1, 90, hour=3): "hour",
         commute(2, 90, dest=40): "route",
@@ -163,6 +169,16 @@ def test_planted_oddities_score_highest_and_name_their_reason(spark):
     assert {row[:2]: row.main_reason for row in top} == {t[1:3]: why for t, why in planted.items()}
 
 
+def test_a_borrowed_account_and_a_slow_dock_are_the_prime_suspects(spark, commute):
+    usual = [commute(user, day) for user in range(12) for day in range(40)]
+    borrowed = [commute(5, 50 + n, hour=3, dest=60 + n) for n in range(4)]
+    docked = [commute(user, 60 + n, dest=99) for user in range(6, 12) for n in range(4)]
+    stuck = [commute(user, 70, minutes=900, dest=99) for user in range(6, 12)]
+    scored = score_trips(frame(spark, STORED_TRIPS, usual + borrowed + docked + stuck))
+    suspects = sorted(records(rank_suspects(scored)), key=lambda row: row.excess)
+    assert {row.kind: row.suspect_id for row in suspects} == {"rider": 5, "dock": 99}
+
+
 def test_scores_do_not_depend_on_how_riders_are_split(spark, awkward_dir, limit_tasks):
     def scores():
         return {r[:2]: r.score for r in records(learning.score_unusual_trips(spark, awkward_dir))}

@@ -1,7 +1,8 @@
 """The overlap test, for every way in which two trips can lie."""
 
-from tests.helpers import at, bag, frame, insert, records, trip
+from tests.helpers import at, bag, frame, insert, load, records, trip
 from tripflow.operators import overlaps, pairs
+from tripflow.operators.lookups import trip_at_instant
 from tripflow.schemas import STORED_TRIPS, TRIP_INSERTS
 
 MICROSECOND = 1 / 60e6
@@ -49,10 +50,29 @@ def test_a_trip_over_a_whole_history_meets_every_trip_once(spark, monkeypatch):
     assert sorted(row.stored_start for row in records(found)) == [t.start_ts for t in history[7:]]
 
 
-def test_a_few_trips_are_checked_against_their_own_riders_only(spark):
-    stored = frame(spark, STORED_TRIPS, [trip(0, 10, user) for user in range(500)])
-    offered = frame(spark, TRIP_INSERTS, [insert(1, 5, 6, user=3), insert(2, 11, 12, user=4)])
-    assert [row.arrival for row in records(overlaps.without_overlaps(offered, stored))] == [2]
+def test_narrowing_a_large_history_changes_no_answer(spark, awkward_dir, limit_tasks):
+    history = load(awkward_dir, STORED_TRIPS)
+    stored = frame(spark, STORED_TRIPS, history)
+    touching = [
+        insert(n, 0, 0, t.user_id, start_ts=instant, end_ts=instant)
+        for n, t in enumerate(history[:6])
+        for instant in [t.start_ts if n % 2 else t.end_ts]
+    ]
+    offered = frame(spark, TRIP_INSERTS, touching)
+    asked = offered.selectExpr("arrival AS lookup_id", "user_id", "start_ts AS at_ts")
+
+    def answers():
+        return [
+            bag(overlaps.flag_overlaps(offered, stored)),
+            bag(overlaps.count_overlaps(offered, stored, n="end_ts")),
+            bag(pairs.overlap_pairs(offered, stored)),
+            bag(trip_at_instant(asked, stored)),
+        ]
+
+    from_whole_history = answers()
+    limit_tasks(200)
+    assert overlaps.nearby_history(stored, offered).count() < len(history) / 2
+    assert answers() == from_whole_history
 
 
 def test_uncovered_spans_ignore_stored_trips_of_no_length(spark):

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tests.helpers import at, frame, trip
+from tripflow.operators.groups import Groups, earlier_count, earlier_max
 from tripflow.operators.lookups import rider_trips
 from tripflow.operators.overlaps import flag_overlaps
 from tripflow.queries import duplicates, guard, inputs, live_table, migration
@@ -49,7 +50,18 @@ def test_overlap_checks_take_one_shuffle_and_compare_no_pairs(plan_of, query):
     assert "Join" not in plan
 
 
-def test_a_small_batch_narrows_the_scan_of_the_history(spark, plan_of):
+def test_scans_of_an_oversized_group_share_one_shuffle_of_its_slices(plan_of, limit_tasks):
+    def scanned_twice(*tables):
+        riders = Groups.of(inputs.stored_trips(*tables), "user_id").ordered_by("start_ts")
+        return riders.scan(n=earlier_count()).scan(most=earlier_max("n")).heavy
+
+    limit_tasks(20)
+    shuffles = re.findall(r"\) Exchange\nInput .*", plan_of(scanned_twice))
+    assert sum("period_code" in shuffle for shuffle in shuffles) == 1
+
+
+def test_a_small_batch_narrows_the_scan_of_the_history(spark, plan_of, limit_tasks):
+    limit_tasks(1000)
     batch = frame(spark, STORED_TRIPS, [trip(0, 10)])
     plan = plan_of(lambda *tables: flag_overlaps(batch, inputs.stored_trips(*tables)))
     assert "GreaterThanOrEqual(end_ts,2023-03-26T00:00)" in plan

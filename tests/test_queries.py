@@ -6,36 +6,41 @@ import importlib.util
 import pytest
 
 from tests.helpers import assert_matches_sql
+from tripflow.queries import shared_sql
 from tripflow.queries.catalog import all_queries
 
 QUERIES = all_queries()
 
 
-def statement_of(name: str) -> str | None:
-    module = f"{QUERIES[name].__module__}_sql"
-    if importlib.util.find_spec(module) is None:
-        return None
-    return getattr(importlib.import_module(module), name.upper(), None)
+def statements() -> dict[str, str]:
+    """The constants that each `*_sql` module adds to the shared ones, named like their queries."""
+    modules = {f"{query.__module__}_sql" for query in QUERIES.values()}
+    return {
+        name.lower(): statement
+        for module in sorted(filter(importlib.util.find_spec, modules))
+        for name, statement in vars(importlib.import_module(module)).items()
+        if name[0].isupper() and not hasattr(shared_sql, name)
+    }
 
 
-STATED = [name for name in QUERIES if statement_of(name)]
+STATED = statements()
 
 
 @pytest.mark.parametrize("name", STATED)
 def test_matches_sql_on_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(QUERIES[name](spark, sample_dir), sample_dir, statement_of(name))
+    assert_matches_sql(QUERIES[name](spark, sample_dir), sample_dir, STATED[name])
 
 
 @pytest.mark.parametrize("name", STATED)
 def test_matches_sql_on_awkward_tables_with_oversized_groups(spark, awkward_dir, limit_tasks, name):
     limit_tasks(40)
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, statement_of(name))
+    assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, STATED[name])
 
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_runs_on_empty_tables(spark, empty_dir, name):
     result = QUERIES[name](spark, empty_dir)
     if name in STATED:
-        assert_matches_sql(result, empty_dir, statement_of(name))
+        assert_matches_sql(result, empty_dir, STATED[name])
     else:
         assert result.collect() == []

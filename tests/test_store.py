@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.helpers import bag, frame
 from tripflow.errors import ConcurrentWriteError, TableExistsError, TripflowError
@@ -77,6 +78,8 @@ def test_misuse_is_refused(spark, store):
         commit.create(DOCKS, rows)
     with pytest.raises(ValueError, match="no key"), store.commit("second") as commit:
         commit.upsert(NOTES, rows)
+    with pytest.raises(AnalysisException, match="name"), store.commit("second") as commit:
+        commit.append(DOCKS, rows.drop("name"))
     with pytest.raises(ConcurrentWriteError), store.commit("first"):
         pass
     with pytest.raises(ValueError, match="job name"), store.commit("../elsewhere"):

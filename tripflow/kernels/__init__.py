@@ -1,6 +1,6 @@
-"""Small sequential steps that run inside tasks, on groups whose size has been checked.
+"""Small sequential steps, for rows that Spark has reduced to a checked size.
 
-They use nothing else from the library and travel with the task, so executors need not have the
+They use nothing else from the library and travel with their task, so executors need not have the
 library installed.
 """
 

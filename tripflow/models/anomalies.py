@@ -29,8 +29,7 @@ def score_trips(trips: DataFrame) -> DataFrame:
     `score` is their sum and `main_reason` names the greatest. A trip is held against the rider's
     *other* trips, blended with everyone's, so it cannot vouch for itself and a first trip can be
     scored. Time and route count only the surprise beyond the rider's own average, so a rider who
-    goes everywhere is not suspect for that. Many high scores on one rider point to a misused
-    account, and many length scores at one station to a faulty dock.
+    goes everywhere is not suspect for that.
     """
     pace = f"(total - usual) / {_OTHER_TRIPS}"
     spread = f"(total_size - abs(usual) + {_PRIOR_TRIPS * _USUAL_SPREAD}) / {_OTHER_TRIPS}"
@@ -64,6 +63,29 @@ def score_trips(trips: DataFrame) -> DataFrame:
     )
 
 
+def rank_suspects(scored: DataFrame, hour_bits: float = 2, other_bits: float = 8) -> DataFrame:
+    """The riders and docks with more odd trips than their share, and the `excess` in deviations.
+
+    A trip at an odd hour on an odd route counts against its rider, whose account someone else may
+    be using. One of an odd length counts against the dock that should have ended it.
+    """
+    counts = stage(
+        scored.selectExpr(
+            f"stack(2, 'rider', user_id, hour_score > {hour_bits} AND route_score > {other_bits},"
+            f" 'dock', dest_station, length_score > {other_bits}) AS (kind, suspect_id, is_odd)"
+        )
+        .groupBy("kind", "suspect_id")
+        .agg(*named(n_trips="count(*)", n_odd="count_if(is_odd)"))
+    )
+    rates = counts.groupBy("kind").agg(*named(rate="sum(n_odd) / sum(n_trips)"))
+    compared = lookup_join(counts, rates, ["kind"]).selectExpr(
+        *counts.columns, "rate * n_trips AS n_expected"
+    )
+    return compared.filter("n_odd > n_expected").selectExpr(
+        "*", "(n_odd - n_expected) / sqrt(n_expected + 1) AS excess"
+    )
+
+
 def _against_everyone(trips: DataFrame) -> DataFrame:
     """Add the share of all trips in the trip's time band and on its route, and its `deviation`."""
     banded = with_duration(trips).selectExpr(

@@ -17,7 +17,8 @@ from tripflow.staging import stage
 class DestinationModel:
     """The rider's habit from that origin, else what others do from there, else the busiest station.
 
-    Between destinations that the rider chose equally often, the busier route wins.
+    Riders tend to go back where they came from, so a trip also counts half for the opposite
+    direction. Between destinations with equal votes, the busier route wins.
     """
 
     habits: DataFrame
@@ -27,14 +28,25 @@ class DestinationModel:
     @classmethod
     def fit(cls, trips: DataFrame) -> DestinationModel:
         routes = stage(trips.groupBy(*ROUTE).agg(*named(n_route="count(*)")))
-        own_routes = lookup_join(trips, routes, ROUTE).groupBy("user_id", *ROUTE, "n_route").count()
-        habits = own_routes.groupBy("user_id", "origin_station").agg(
-            *named(habit="min_by(dest_station, struct(-count, -n_route, dest_station))")
+        arrivals = routes.groupBy("dest_station").agg(*named(n="sum(n_route)"))
+        votes = trips.selectExpr(
+            "user_id",
+            "stack(2, origin_station, dest_station, 2,"
+            " dest_station, origin_station, int(origin_station <> dest_station))"
+            " AS (origin_station, dest_station, votes)",
+        )
+        possible = lookup_join(votes, arrivals, ["dest_station"], "left_semi")
+        habit = "min_by(dest_station, struct(-votes, -coalesce(n_route, 0), dest_station))"
+        habits = (
+            lookup_join(possible, routes, ROUTE, "left")
+            .groupBy("user_id", *ROUTE, "n_route")
+            .agg(*named(votes="sum(votes)"))
+            .groupBy("user_id", "origin_station")
+            .agg(*named(habit=habit))
         )
         origins = routes.groupBy("origin_station").agg(
             *named(usual="min_by(dest_station, struct(-n_route, dest_station))")
         )
-        arrivals = routes.groupBy("dest_station").agg(*named(n="sum(n_route)"))
         busiest = arrivals.orderBy(F.desc("n"), "dest_station").first()
         return cls(habits, origins, busiest.dest_station if busiest else None)
 

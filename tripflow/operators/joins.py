@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.operators.groups import find_heavy_keys
-from tripflow.sizing import is_small
+from tripflow.sizing import can_broadcast
 from tripflow.staging import stage_if_large
 
 
@@ -22,7 +22,7 @@ def lookup_join(
     """
     keys = list(keys)
     lookup = stage_if_large(lookup)
-    if is_small(lookup):
+    if can_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
     heavy = find_heavy_keys(rows, keys)
     if heavy is None:

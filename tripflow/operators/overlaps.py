@@ -14,14 +14,13 @@ from pyspark.sql import functions as F
 from tripflow.functions.clock import TICK
 from tripflow.functions.expressions import named
 from tripflow.operators.groups import Groups, Scan, earlier_max, earlier_sum, next_value
-from tripflow.sizing import input_bytes
+from tripflow.sizing import can_broadcast, input_bytes, is_small
 from tripflow.staging import stage_if_large
 
 # Condition on the columns of `with_neighbours`; null counts as false.
 OVERLAPS_NEIGHBOUR = "(start_ts <= reach OR next_start <= end_ts)"
 
-# Trips up to this size broadcast their riders, to thin out a history that is much larger.
-_MAX_BROADCAST_BYTES = 64 * 2**20
+# A history this many times the size of the trips is worth thinning out first.
 _MUCH_LARGER = 20
 
 
@@ -31,7 +30,8 @@ def nearby_history(stored: DataFrame, trips: DataFrame) -> DataFrame:
     This keeps a small batch or increment from paying for a sort of the whole table. The overall
     time range reaches the scan, and each rider's own range is broadcast.
     """
-    if input_bytes(trips) > min(_MAX_BROADCAST_BYTES, input_bytes(stored) // _MUCH_LARGER):
+    is_much_larger = input_bytes(stored) >= _MUCH_LARGER * input_bytes(trips)
+    if is_small(stored) or not (is_much_larger and can_broadcast(trips)):
         return stored
     since, until = trips.selectExpr("string(min(start_ts))", "string(max(end_ts))").first()
     if since is None:

@@ -1,8 +1,8 @@
 """List which trips overlap, at the cost of a sort plus the size of the answer.
 
 Of two overlapping trips, one starts during the other. Once a rider's starts are numbered, the trips
-that start during a given trip are a range of numbers, which an equi-join can fetch. So no pairs are
-tried and thrown away, however busy the rider or long the trip. All trips given must be valid.
+that start during a given trip are a range of numbers, which an equi-join can fetch. So hardly any
+pairs are tried in vain, however busy the rider or long the trip. All trips given must be valid.
 """
 
 from __future__ import annotations

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripflow.models.anomalies import score_trips
+from tripflow.models.anomalies import rank_suspects, score_trips
 from tripflow.models.demand import daily_pickups, forecast_pickups
 from tripflow.models.destination import DestinationModel
 from tripflow.models.duration import DurationModel
@@ -64,6 +64,11 @@ def score_unusual_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_trips(inputs.stored_trips(spark, data_dir))
 
 
+def suspect_riders_and_docks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the accounts and docks at which unusual trips pile up, as leads to follow."""
+    return rank_suspects(score_unusual_trips(spark, data_dir))
+
+
 def _split(spark: SparkSession, data_dir: str, first_day: date) -> tuple[DataFrame, DataFrame]:
     trips = inputs.stored_trips(spark, data_dir)
     midnight = f"TIMESTAMP_NTZ '{first_day.isoformat()}'"

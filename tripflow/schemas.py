@@ -16,6 +16,8 @@ class Table:
     name: str
     types: Mapping[str, str]
     key: tuple[str, ...] = ()
+    # The columns that a writer may leave out, which are then null.
+    optional: tuple[str, ...] = ()
     # The order in which compaction stores the rows, so that filters on these columns skip files.
     layout: tuple[str, ...] = ()
 
@@ -87,24 +89,19 @@ TRIP_LOOKUPS = Table(
 # apply: the delivered file, the insert batch, the insert, the last correction, and the number of
 # rows that a repair merged into it.
 
+_PROVENANCE = ("file_id", "batch_id", "arrival", "last_update_id", "n_trips")
 TRIPS = Table(
     "trips",
-    {
-        **_TRIP,
-        "file_id": "bigint",
-        "batch_id": "bigint",
-        "arrival": "bigint",
-        "last_update_id": "bigint",
-        "n_trips": "bigint",
-    },
+    {**_TRIP, **dict.fromkeys(_PROVENANCE, "bigint")},
     TRIP_KEY,
+    optional=_PROVENANCE,
     layout=("end_ts", "user_id"),
 )
 
 # Other results.
 
 STAGED_EXPORTS = Table("staged_exports", {"file_id": "bigint", **_RAW})
-STAGED_RIDES = Table("staged_rides", {"file_id": "bigint", **_RIDE})
+STAGED_RIDES = Table("staged_rides", {"file_id": "bigint", **_RIDE}, optional=("file_id",))
 FILE_TRIPS = Table("file_trips", {"file_id": "bigint", **_TRIP}, ("file_id", *TRIP_KEY))
 RIDES_BY_DURATION = Table("rides_by_duration", {"place": "bigint", **_RIDE})
 TRIPS_BY_START = Table("trips_by_start", {"place": "bigint", "user_place": "bigint", **_TRIP})
@@ -125,8 +122,13 @@ BAD_LINES = Table(
 FILE_OUTCOMES = Table(
     "file_outcomes",
     {"file_id": "bigint", "outcome": "string", "n_trips": "bigint", "n_table": "bigint"},
+    optional=("n_trips", "n_table"),
+)
+REFUSED_INSERTS = Table(
+    "refused_inserts",
+    {**TRIP_INSERTS.types, "reason": "string"},
+    optional=("batch_id", "received_at"),
 )
-REFUSED_INSERTS = Table("refused_inserts", {**TRIP_INSERTS.types, "reason": "string"})
 REFUSED_BATCHES = Table(
     "refused_batches", {"batch_id": "bigint", "n_rows": "bigint", "reason": "string"}
 )

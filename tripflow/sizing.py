@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 ROWS_PER_TASK_SETTING = "spark.tripflow.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 500_000
+BROADCAST_BYTES_SETTING = "spark.tripflow.maxBroadcastBytes"
+DEFAULT_BROADCAST_BYTES = 32 * 2**20
 
 # About what a trip takes in a compressed Parquet file.
 _BYTES_PER_ROW = 16
@@ -35,6 +37,12 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) <= rows_per_task(rows.sparkSession) * _BYTES_PER_ROW
 
 
+def can_broadcast(rows: DataFrame) -> bool:
+    """Whether every source of `rows` is small enough to send to all executors. Runs no job."""
+    limit = rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
+    return input_bytes(rows) <= int(limit)
+
+
 def is_plain_scan(rows: DataFrame) -> bool:
     """Whether `rows` reads files without a shuffle or parsing, so that doing it again is cheap."""
     steps = [rows._jdf.queryExecution().analyzed()]

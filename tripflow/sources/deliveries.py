@@ -13,6 +13,7 @@ from collections.abc import Callable, Set
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripflow.errors import TripflowError
 from tripflow.functions.delimited import SEPARATOR
@@ -20,6 +21,7 @@ from tripflow.functions.expressions import named
 from tripflow.operators.cleaning import IS_MALFORMED, split_lines
 from tripflow.operators.constraints import require_none
 from tripflow.schemas import RAW_COLUMNS
+from tripflow.sizing import can_broadcast
 from tripflow.staging import stage
 
 _FILE_ID = r"([0-9]+)[^/0-9]*(?:/part-[^/]*)?$"
@@ -78,20 +80,32 @@ def parse_lines(lines: DataFrame, parse: Callable[[DataFrame], DataFrame]) -> Da
     """Apply `parse`, which must keep every row, and add `file_id` and `line_no` (1 is the header).
 
     The files are read and parsed once and the result is staged, so that the lines checked are the
-    lines loaded. Each task numbers its own block of a file; the blocks' sizes give the offsets.
+    lines loaded. Each task numbers its own blocks of files; the blocks' sizes give the offsets.
     """
-    parsed = stage(parse(lines.selectExpr("*", "monotonically_increasing_id() AS serial")))
-    blocks = parsed.groupBy("uri", "block").agg(*named(size="count(*)", first="min(serial)"))
+    numbering = ("spark_partition_id() AS task", "monotonically_increasing_id() AS serial")
+    parsed = stage(parse(lines.selectExpr("*", *numbering)))
+    blocks = stage(_blocks(parsed))
+    return (
+        parsed.join(F.broadcast(blocks) if can_broadcast(blocks) else blocks, "task")
+        .filter("serial BETWEEN first AND last")
+        .selectExpr("*", "first_line_no + serial - first AS line_no")
+        .drop("uri", "block", "task", "serial", "first", "last", "first_line_no")
+    )
+
+
+def _blocks(lines: DataFrame) -> DataFrame:
+    """Per block of a file: the serial numbers that its task gave it, and where it belongs."""
+    blocks = lines.groupBy("uri", "block", "task").agg(
+        *named(first="min(serial)", last="max(serial)", size="count(*)")
+    )
     path = "url_decode(replace(uri, '+', '%2B'))"
-    offsets = blocks.selectExpr(
-        "uri",
-        "block",
+    return blocks.selectExpr(
+        "task",
+        "first",
+        "last",
         f"{path} AS path",
         f"try_cast(regexp_extract({path}, r'{_FILE_ID}', 1) AS BIGINT) AS file_id",
-        "sum(size) OVER (PARTITION BY uri ORDER BY block) - size + 1 - first AS shift",
-    )
-    return parsed.join(stage(offsets), ["uri", "block"]).selectExpr(
-        "* EXCEPT (uri, block, serial, shift)", "serial + shift AS line_no"
+        "sum(size) OVER (PARTITION BY uri ORDER BY block) - size + 1 AS first_line_no",
     )
 
 

@@ -136,9 +136,9 @@ class Store:
             parts = self._current_parts(table)[-n_parts:]
             if any(part.change == _UPSERT for part in parts):
                 rows = _latest(self._scan(table, parts), table)
-                commit._write(table, _UPSERT, rows, since=parts[0].number)
+                commit.write(table, _UPSERT, rows, since=parts[0].number)
             elif parts:
-                commit._write(table, _APPEND, self._scan(table, parts), since=parts[0].number)
+                commit.write(table, _APPEND, self._scan(table, parts), since=parts[0].number)
 
     def _current_parts(self, table: Table) -> list[Part]:
         current: list[Part] = []
@@ -168,8 +168,8 @@ def _commit_folder(number: int) -> str:
 class Commit:
     """The writes of one job, at most one per table.
 
-    Columns of the table that the rows lack are null. Each method returns the rows as written, so
-    that the job can check or reuse them before they are published.
+    The rows are cast to the table's declared schema. Each method returns them as written, so that
+    the job can check or reuse them before they are published.
     """
 
     def __init__(self, store: Store, path: str) -> None:
@@ -181,25 +181,26 @@ class Commit:
         return self.append(table, rows)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        return self._write(table, _APPEND, rows)
+        return self.write(table, _APPEND, rows)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        return self._write(table, _APPEND, rows, since=0)
+        return self.write(table, _APPEND, rows, since=0)
 
     def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
         """Set rows by the table's key. A row with `removed` true takes its key out instead."""
         if not table.key:
             raise ValueError(f"the table {table.name} has no key")
-        return self._write(table, _UPSERT, rows)
+        return self.write(table, _UPSERT, rows)
 
-    def _write(
+    def write(
         self, table: Table, change: str, rows: DataFrame, since: int | None = None
     ) -> DataFrame:
+        """Write one part, in place of the table's parts from the commit `since` on, if given."""
         types = {**table.types, "removed": "boolean"} if change == _UPSERT else table.types
-        present = set(rows.columns)
+        left_out = {*table.optional, "removed"} - set(rows.columns)
         declared = rows.selectExpr(
             *(
-                f"CAST({column if column in present else 'NULL'} AS {kind}) AS {column}"
+                f"CAST({'NULL' if column in left_out else column} AS {kind}) AS {column}"
                 for column, kind in types.items()
             )
         )

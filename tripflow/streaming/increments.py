@@ -21,7 +21,7 @@ def publish_increments(
     *,
     until_idle: bool,
     reads: Sequence[Table] = (),
-    output_mode: str = "append",
+    has_state: bool = False,
 ) -> StreamingQuery:
     """Run `publish` on each increment, in a commit named after the increment's number.
 
@@ -41,12 +41,12 @@ def publish_increments(
             if (number + 1) % INCREMENTS_PER_PART == 0:
                 for table in reads:
                     store.combine_last(table, INCREMENTS_PER_PART)
-        elif output_mode != "append":
+        elif has_state:
             # Spark saves the state of an increment only while its rows are being read.
             rows.write.format("noop").mode("append").save()
 
     writer = (
-        stream.writeStream.outputMode(output_mode)
+        stream.writeStream.outputMode("update" if has_state else "append")
         .option("checkpointLocation", f"{store.path}/_streams/{name}")
         .foreachBatch(publish_once)
     )

@@ -13,8 +13,9 @@ from tripflow.operators.joins import having_keys_of
 from tripflow.operators.overlaps import flag_overlaps
 from tripflow.plans.inserts import publish_verdicts
 from tripflow.reports.stations import station_traffic
-from tripflow.schemas import INSERT_HOURS, STATION_HOURS, TRIPS
+from tripflow.schemas import INSERT_HOURS, STATION_HOURS, TRIPS, Table
 from tripflow.sources.store import Commit, Store
+from tripflow.staging import stage
 from tripflow.streaming.increments import publish_increments
 
 
@@ -47,17 +48,15 @@ def monitor_inserts(
     """
     history = store.read(TRIPS) if stored is None else stored
     is_late = f"received_at > end_ts + INTERVAL {late_after_hours:d} HOURS"
-    totals = {count: f"sum({count})" for count in INSERT_HOURS.columns[1:]}
 
     def publish(increment: DataFrame, commit: Commit) -> None:
         received = increment.withColumn("hour_start", hour_start("received_at"))
-        valid = flag_overlaps(received.filter(IS_VALID), history)
-        counts = (
-            store.read(INSERT_HOURS, only=having_keys_of(received, "hour_start"))
-            .union(valid.selectExpr("hour_start", "1", "0", f"int({is_late})", "int(hits_stored)"))
-            .union(received.filter(IS_INVALID).selectExpr("hour_start", "1", "1", "0", "0"))
+        valid = flag_overlaps(received.filter(IS_VALID), history).selectExpr(
+            "hour_start", "1", "0", f"int({is_late})", "int(hits_stored)"
         )
-        commit.upsert(INSERT_HOURS, counts.groupBy("hour_start").agg(*named(**totals)))
+        invalid = received.filter(IS_INVALID).selectExpr("hour_start", "1", "1", "0", "0")
+        before = store.read(INSERT_HOURS, only=having_keys_of(received, "hour_start"))
+        commit.upsert(INSERT_HOURS, _sums(before.union(valid).union(invalid), INSERT_HOURS))
 
     return publish_increments(
         inserts, store, "monitor-inserts", publish, until_idle=until_idle, reads=[INSERT_HOURS]
@@ -69,15 +68,33 @@ def count_station_hours(
 ) -> StreamingQuery:
     """Keep hourly pick-ups and returns current in `station_hours`, counting a retried trip once.
 
-    The trips seen and the counts are Spark's own state, which never expires; on a large feed use
-    the RocksDB state store.
+    The trips seen are Spark's own state, which never expires. They are kept by an aggregation, not
+    by `dropDuplicates`, so that a flood of retries is reduced before the shuffle.
     """
-    trips = inserts.filter(IS_VALID).select(*REQUIRED_COLUMNS).distinct()
-    counts = station_traffic(trips, hour_start("instant").alias("hour_start"))
-
-    def publish(changed: DataFrame, commit: Commit) -> None:
-        commit.upsert(STATION_HOURS, changed)
+    # All rows of an increment have the same current time, also when it is replayed.
+    first_seen_now = named(is_new="min(seen_at) = max(seen_at)")
+    valid = inserts.filter(IS_VALID).selectExpr("*", "current_timestamp() AS seen_at")
+    trips = valid.groupBy(*REQUIRED_COLUMNS).agg(*first_seen_now)
+
+    def publish(seen: DataFrame, commit: Commit) -> None:
+        more = station_traffic(seen.filter("is_new"), hour_start("instant").alias("hour_start"))
+        if store.has_table(STATION_HOURS):
+            more = stage(more)
+            before = store.read(STATION_HOURS, only=having_keys_of(more, *STATION_HOURS.key))
+            more = _sums(before.union(more), STATION_HOURS)
+        commit.upsert(STATION_HOURS, more)
 
     return publish_increments(
-        counts, store, "station-hours", publish, until_idle=until_idle, output_mode="update"
+        trips,
+        store,
+        "station-hours",
+        publish,
+        until_idle=until_idle,
+        reads=[STATION_HOURS],
+        has_state=True,
     )
+
+
+def _sums(counts: DataFrame, table: Table) -> DataFrame:
+    sums = {column: f"sum({column})" for column in table.columns if column not in table.key}
+    return counts.groupBy(*table.key).agg(*named(**sums))
