@@ -13,6 +13,8 @@ from tripflow.operators.groups import SLICE, Groups
 from tripflow.operators.joins import lookup_join
 from tripflow.operators.ordering import sort_with_place
 from tripflow.schemas import Table
+from tripflow.sizing import input_bytes
+from tripflow.staging import stage
 
 ROWS = Table("rows", {"key": "bigint", "position": "bigint", "value": "bigint"})
 LOOKUP = Table("lookup", {"key": "bigint", "label": "string"})
@@ -91,6 +93,13 @@ def test_copies_of_one_row_are_cut_into_slices_that_fit_a_task(spark, limit_task
     assert sorted(row.n for row in records(numbers)) == list(range(50_000))
 
 
+def test_copies_that_compress_to_nothing_are_still_found(spark, limit_tasks):
+    limit_tasks(10_000)
+    copies = stage(spark.range(100_000).selectExpr("7 AS key"))
+    assert input_bytes(copies) < 10_000
+    assert Groups.of(copies, "key").light.isEmpty()
+
+
 def test_all_rows_can_be_one_group(spark, limit_tasks):
     limit_tasks(10)
     whole = Groups.of(spark.range(50)).with_totals(total="sum(id)").ordered_by("id")

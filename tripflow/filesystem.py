@@ -3,10 +3,22 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import closing
+from functools import lru_cache
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
 
+@lru_cache(maxsize=10_000)
+def parquet_rows(spark: SparkSession, uri: str) -> int:
+    """The number of rows that a Parquet file's footer states."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(unquote(uri))
+    readers = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    with closing(readers.open(spark._jsc.hadoopConfiguration(), path)) as reader:
+        return reader.getRecordCount()
+
+
 class Folder:
     """A path on a Hadoop-compatible file system."""
 

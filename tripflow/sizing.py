@@ -5,8 +5,11 @@ They change how an exact result is computed, never what it is.
 
 from __future__ import annotations
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+from tripflow.filesystem import parquet_rows
+
 ROWS_PER_TASK_SETTING = "spark.tripflow.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 500_000
 BROADCAST_BYTES_SETTING = "spark.tripflow.maxBroadcastBytes"
@@ -17,7 +20,9 @@ _BYTES_PER_ROW = 16
 # Below this size a shuffle costs more than the parsing that it would share out.
 _MIN_SPREAD_BYTES = 2**20
 
-_SCAN_STEPS = {"Project", "Filter", "Union", "LogicalRelation"}
+# Names of steps in a logical plan.
+_FILE_STEP = "LogicalRelation"
+_SCAN_STEPS = {"Project", "Filter", "Union", _FILE_STEP}
 _BROADCAST_STEP = "ResolvedHint"
 
 
@@ -28,13 +33,24 @@ def rows_per_task(spark: SparkSession) -> int:
 
 def input_bytes(rows: DataFrame) -> int:
     """Size of the largest source that `rows` reads. A source of unknown size counts as huge."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return max(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))
+    return max(int(source.stats().sizeInBytes()) for source in _sources(rows))
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether every source of `rows` is about one task's worth or less. Runs no job."""
-    return input_bytes(rows) <= rows_per_task(rows.sparkSession) * _BYTES_PER_ROW
+    """Whether every source of `rows` is about one task's worth or less. Runs no job.
+
+    Copies of a row compress to almost nothing, so small Parquet files are asked for their rows too.
+    """
+    spark = rows.sparkSession
+    limit = rows_per_task(spark)
+    if input_bytes(rows) > limit * _BYTES_PER_ROW:
+        return False
+    tables = (source.relation() for source in _sources(rows) if source.nodeName() == _FILE_STEP)
+    return all(
+        sum(parquet_rows(spark, uri) for uri in table.inputFiles()) <= limit
+        for table in tables
+        if table.toString() == "parquet"
+    )
 
 
 def can_broadcast(rows: DataFrame) -> bool:
@@ -69,3 +85,8 @@ def spread(rows: DataFrame, by: str) -> DataFrame:
     if _MIN_SPREAD_BYTES <= input_bytes(rows) <= n_cores * _MIN_SPREAD_BYTES:
         return rows.repartition(n_cores, by)
     return rows
+
+
+def _sources(rows: DataFrame) -> list[JavaObject]:
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return [leaves.apply(i) for i in range(leaves.size())]
