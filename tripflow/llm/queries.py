@@ -2,9 +2,20 @@
 
 from __future__ import annotations
 
+import hashlib
+from itertools import pairwise
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tripflow.llm.tables import read_text_table
+from tripflow.llm import bpe
+from tripflow.llm.arrays import flat_values
+from tripflow.llm.merge_list import MergeList
+from tripflow.llm.quality import BASE_RULES, judge_quality
+from tripflow.llm.rows import share_out
+from tripflow.llm.tables import BYTE_BPE, read_text_table, tokenizer_path
+from tripflow.llm.toxicity import ClassifierChain, score_categories, train_chain
 from tripflow.llm.winnowing import find_leaks
 
 
@@ -19,3 +30,47 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
         "sha2(array_join(item_ids, ','), 256) AS items_sha256",
         "n_hit > 0 AS contaminated",
     )
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of each document's byte-level BPE ids, and of the text that they decode to."""
+    merges = MergeList.read(tokenizer_path(BYTE_BPE))
+    docs = share_out(read_text_table(spark, data_dir, "documents").select("doc_id", "text"))
+    ids_sha256 = F.arrow_udf(_ids_sha256, "string")
+    return bpe.decode(bpe.encode(docs, merges), merges).select(
+        "doc_id",
+        F.size("token_ids").cast("bigint").alias("n_tokens"),
+        ids_sha256("token_ids").alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measures of each document's length and repetition, and whether the quality rules keep it."""
+    measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    docs = share_out(read_text_table(spark, data_dir, "documents").select("doc_id", "text"))
+    base_failed = " OR ".join(rule.condition(measures) for rule in BASE_RULES)
+    return judge_quality(docs, measures=measures).selectExpr(
+        "doc_id", *measures, f"{base_failed} AS base_failed", "kept"
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probabilities of being spam and toxic, and whether it counts as toxic."""
+    docs = share_out(read_text_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return score_categories(docs, toxicity_chain(spark, data_dir)).selectExpr(
+        "doc_id", "p_spam", "p_toxic", "p_toxic >= 0.5 AS toxic"
+    )
+
+
+def toxicity_chain(spark: SparkSession, data_dir: str) -> ClassifierChain:
+    """The chain that the folder's labels teach: first spam, which is low quality, then toxic."""
+    labels = read_text_table(spark, data_dir, "labels")
+    categories = labels.selectExpr("doc_id", "1 - quality AS spam", "toxic")
+    return train_chain(read_text_table(spark, data_dir, "documents"), categories, ["spam", "toxic"])
+
+
+def _ids_sha256(lists: pa.Array) -> pa.Array:
+    ids, offsets = flat_values(lists)
+    packed = (ids[start:stop].astype("<u4") for start, stop in pairwise(offsets.tolist()))
+    return pa.array((hashlib.sha256(each).hexdigest() for each in packed), pa.string())
