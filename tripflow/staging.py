@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -14,6 +14,7 @@ from tripflow.filesystem import WorkFolder
 from tripflow.sizing import is_plain_scan, is_small
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scope: ContextVar[list[WorkFolder] | None] = ContextVar("staging_scope", default=None)
 
@@ -54,11 +55,30 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder.path
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, **options: str | int) -> DataFrame:
     """Compute `rows` once into a scratch table and return that, free of lineage."""
-    path = scratch_folder(rows.sparkSession)
-    rows.write.parquet(path, mode="append")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return write_step(rows, scratch_folder(rows.sparkSession), "append", **options)
+
+
+def stage_outcome(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what `compute` returns, and remove whatever it staged on the way there."""
+    path = scratch_folder(spark)
+    with staging_scope():
+        return write_step(compute(), path, "append")
+
+
+def write_step(
+    rows: DataFrame, path: str, mode: str = "errorifexists", **options: str | int
+) -> DataFrame:
+    """Write `rows` as Parquet and read them again. The shuffles behind them are freed at once."""
+    spark = rows.sparkSession
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        rows.write.options(**options).parquet(path, mode=mode)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def stage_if_large(rows: DataFrame) -> DataFrame:
