@@ -12,11 +12,15 @@ from pyspark.sql import functions as F
 from tripflow.llm import bpe
 from tripflow.llm.arrays import flat_values
 from tripflow.llm.merge_list import MergeList
+from tripflow.llm.near_duplicates import Similarity, find_near_duplicates
+from tripflow.llm.pii import replace_pii
 from tripflow.llm.quality import BASE_RULES, judge_quality
 from tripflow.llm.rows import share_out
-from tripflow.llm.tables import BYTE_BPE, read_text_table, tokenizer_path
+from tripflow.llm.tables import BYTE_BPE, WORD_BPE, read_text_table, surrogate_key, tokenizer_path
+from tripflow.llm.token_shards import read_documents, write_token_store
 from tripflow.llm.toxicity import ClassifierChain, score_categories, train_chain
 from tripflow.llm.winnowing import find_leaks
+from tripflow.staging import scratch_folder
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,6 +67,27 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def pii_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with surrogates in place of its personal data, their number and kinds."""
+    docs = read_text_table(spark, data_dir, "documents").select("doc_id", "text")
+    return replace_pii(docs, surrogate_key(spark))
+
+
+def token_store_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents to a compressed token store, and read back each one's place and ids."""
+    folder = scratch_folder(spark)
+    docs = read_text_table(spark, data_dir, "documents")
+    write_token_store(docs, folder, tokenizer_path(WORD_BPE), end_id=2)
+    stored = read_documents(spark, folder)
+    return stored.selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of each document, where links need 85% of three-word shingles in common."""
+    docs = read_text_table(spark, data_dir, "documents")
+    return find_near_duplicates(docs, Similarity(shingle_words=3, percent=85))
+
+
 def toxicity_chain(spark: SparkSession, data_dir: str) -> ClassifierChain:
     """The chain that the folder's labels teach: first spam, which is low quality, then toxic."""
     labels = read_text_table(spark, data_dir, "labels")

@@ -9,11 +9,20 @@ from tripflow.operators.joins import lookup_join
 from tripflow.sizing import input_bytes
 
 ROW_KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
+# Parquet options for rows of megabytes, of which a reader should hold only a few at a time.
+LARGE_ROWS = {
+    "parquet.block.size": 2**23,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 16,
+    "parquet.enable.dictionary": "false",
+}
 
 # Text is so costly to work on that this much of a file is worth a task of its own.
 _MIN_TASK_BYTES = 2**20
 # Spark cuts no file into splits smaller than this.
 _MIN_SPLIT_BYTES = 2**22
+# What Spark reports for a source whose size it does not know.
+_UNKNOWN_BYTES = 2**63 - 1
 
 
 def row_key() -> Column:
@@ -37,6 +46,15 @@ def share_out(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def tasks_for(docs: DataFrame, task_bytes: int) -> int:
+    """How many tasks give each about `task_bytes` of the input, or else keep all cores busy."""
+    size = input_bytes(docs)
+    if size >= _UNKNOWN_BYTES:
+        size = docs.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0]
+    n_cores = docs.sparkSession.sparkContext.defaultParallelism
+    return max(size // task_bytes + 1, min(n_cores, size // _MIN_TASK_BYTES))
+
+
 def spare_name(rows: DataFrame, name: str) -> str:
     """`name`, lengthened until no column of `rows` has it."""
     taken = {column.lower() for column in rows.columns}

@@ -9,7 +9,7 @@ def literal(text: str) -> str:
     return f"'{escaped}'"
 
 
-def let(body: str, **values: str) -> str:
+def let(body: str, /, **values: str) -> str:
     """`body` with names for `values`, each of which may use the names before it.
 
     Every value is computed once. A column of an earlier projection gives no such promise: the

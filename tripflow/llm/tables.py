@@ -1,8 +1,9 @@
-"""The text tables, and where tokenizer files are looked for."""
+"""What the queries take from their surroundings: text tables, tokenizer files and a key."""
 
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,10 @@ from tripflow.errors import TripflowError
 TOKENIZER_DIR_VARIABLE = "TOKENIZER_DIR"
 BYTE_BPE = "byte_bpe_50k.json"
 WORD_BPE = "word_bpe_49k.json"
+# Spark hides settings with "secret" in their name from its logs.
+SURROGATE_KEY_SETTING = "spark.tripflow.surrogateSecret"
+
+_KEY_OF_THIS_RUN = secrets.token_hex()
 
 
 def read_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -24,3 +29,8 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     if not folder:
         raise TripflowError(f"set {TOKENIZER_DIR_VARIABLE} to the folder that holds {name}")
     return os.path.join(folder, name)
+
+
+def surrogate_key(spark: SparkSession) -> str:
+    """The session's key for surrogates. Without one, each run draws a key that nobody knows."""
+    return spark.conf.get(SURROGATE_KEY_SETTING, None) or _KEY_OF_THIS_RUN
