@@ -50,8 +50,10 @@ _BY_FORM = (_FORMS["email"], _FORMS["access_key"], rf"(?=[\d+(])(?:{_NUMBERS})")
 MENTION = rf"{_START}(?=\S)(?:{'|'.join(_BY_FORM + _BY_CONTEXT)}){_STOP}"
 
 
-def replace_pii(docs: DataFrame, key: str) -> DataFrame:
-    """Replace the personal data in `text`, and add `n_replaced` and the sorted `pii_kinds`.
+def replace_pii(
+    docs: DataFrame, key: str, count_as: str = "n_replaced", kinds_as: str = "pii_kinds"
+) -> DataFrame:
+    """Replace the personal data in `text`, and add the number and the sorted kinds of mentions.
 
     It finds e-mail addresses, phone, card and social security numbers, IPv4 addresses, access
     keys, labelled secrets, and names that begin with a known given name or follow a title, with
@@ -69,8 +71,8 @@ def replace_pii(docs: DataFrame, key: str) -> DataFrame:
     spliced = f"zip_with({gaps}, {bundle}.surrogates, (gap, new) -> concat_ws('', gap, new))"
     columns = {
         "text": f"IF({bundle} IS NULL, text, array_join({spliced}, ''))",
-        "n_replaced": f"bigint(coalesce(array_size({bundle}.surrogates), 0))",
-        "pii_kinds": f"coalesce({bundle}.kinds, array())",
+        count_as: f"bigint(coalesce(array_size({bundle}.surrogates), 0))",
+        kinds_as: f"coalesce({bundle}.kinds, array())",
     }
     edited = attach(docs, row_key(), edits)
     return edited.withColumns({name: F.expr(sql) for name, sql in columns.items()}).drop(bundle)

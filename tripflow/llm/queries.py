@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from tripflow.llm import bpe
 from tripflow.llm.arrays import flat_values
+from tripflow.llm.html_templates import extract_main_text
+from tripflow.llm.katz import score_texts, train_katz
 from tripflow.llm.merge_list import MergeList
 from tripflow.llm.near_duplicates import Similarity, find_near_duplicates
 from tripflow.llm.pii import replace_pii
@@ -19,9 +21,51 @@ from tripflow.llm.rows import share_out
 from tripflow.llm.tables import BYTE_BPE, WORD_BPE, read_text_table, surrogate_key, tokenizer_path
 from tripflow.llm.token_shards import read_documents, write_token_store
 from tripflow.llm.toxicity import ClassifierChain, score_categories, train_chain
+from tripflow.llm.url_templates import ALLOW, BLOCK, UrlRule, filter_urls
 from tripflow.llm.winnowing import find_leaks
 from tripflow.staging import scratch_folder
 
+URL_RULES = (
+    UrlRule(ALLOW, "com"),
+    UrlRule(BLOCK, "example.com", "/en/"),
+    UrlRule(ALLOW, "www.example.com", "/en/"),
+    UrlRule(BLOCK, "net", "/es/"),
+    UrlRule(BLOCK, "net", "/fr/"),
+)
+# Words that label a URL as bad where no rule speaks.
+SPAM_WORDS = "adult bets casino pills porn spam viagra xxx"
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block each page's URL by the rules, or by templates learnt from them and spam words."""
+    pages = read_text_table(spark, data_dir, "pages").select("page_id", "url")
+    spam = f"lower(host || path) RLIKE '(?<![a-z])({'|'.join(SPAM_WORDS.split())})(?![a-z])'"
+    judged = filter_urls(pages, URL_RULES, f"coalesce(verdict = '{BLOCK}', nullif({spam}, false))")
+    return judged.select("page_id", "host", "path", "rule", "verdict", "template", "purity")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page, without what its host's template puts around it."""
+    pages = read_text_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    extracted = extract_main_text(pages)
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a Katz trigram model of four fifths of them."""
+    docs = read_text_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.expr("crc32(string(doc_id)) % 5 <=> 1")
+    model = train_katz(docs.filter(~held_out), order=3)
+    return score_texts(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in ten-word passages of the benchmark, and of which."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.operators.joins import lookup_join
@@ -23,6 +23,8 @@ _MIN_TASK_BYTES = 2**20
 _MIN_SPLIT_BYTES = 2**22
 # What Spark reports for a source whose size it does not know.
 _UNKNOWN_BYTES = 2**63 - 1
+_ARROW_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_ARROW_BYTES = 2**23
 
 
 def row_key() -> Column:
@@ -46,6 +48,15 @@ def share_out(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def bound_arrow_batches(spark: SparkSession) -> None:
+    """Lower the session's limit for one batch on its way to Python, which changes no result.
+
+    By default ten thousand texts cross at once, and the JVM and each worker hold copies of them.
+    """
+    limit = spark._jsparkSession.sessionState().conf().arrowMaxBytesPerBatch()
+    spark.conf.set(_ARROW_BYTES_SETTING, min(limit, _ARROW_BYTES))
+
+
 def tasks_for(docs: DataFrame, task_bytes: int) -> int:
     """How many tasks give each about `task_bytes` of the input, or else keep all cores busy."""
     size = input_bytes(docs)

@@ -31,7 +31,7 @@ from tripflow.llm.arrays import (
     text_blocks,
 )
 from tripflow.llm.logistic import Examples, LinearModel, fit_logistic
-from tripflow.llm.rows import spare_name
+from tripflow.llm.rows import bound_arrow_batches, spare_name
 from tripflow.llm.words import AT_PUNCTUATION, Words
 from tripflow.operators.joins import lookup_join
 from tripflow.staging import stage, staging_scope
@@ -84,6 +84,7 @@ def train_chain(
     alone. A repeated id counts once, with its greatest labels and its least text. A category
     without positive examples, as with empty tables, gets probabilities near zero.
     """
+    bound_arrow_batches(docs.sparkSession)
     targets = F.array(*(F.max(F.col(name).cast("double")) for name in categories)).alias("targets")
     with staging_scope():
         labelled = labels.groupBy("doc_id").agg(targets)
@@ -147,6 +148,7 @@ def score_categories(docs: DataFrame, chain: ClassifierChain) -> DataFrame:
         found = np.concatenate([chain.predict(texts[rows]) for rows in block_slices(texts)])
         return as_lists(found.ravel(), np.arange(len(found) + 1) * found.shape[1])
 
+    bound_arrow_batches(docs.sparkSession)
     bundle = spare_name(docs, "_probabilities")
     columns = {f"p_{name}": F.col(bundle)[i] for i, name in enumerate(chain.categories)}
     # Marked so, the function is not run a second time for a filter on its result.
