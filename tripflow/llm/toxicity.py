@@ -43,6 +43,8 @@ N_FOLDS = 4
 _STEM_BYTES = 5
 _TERM_BITS = 40
 _N_STYLES = 3
+# The measures of style are shares. This brings them to the size of the counts of terms.
+_STYLE_SCALE = 10
 _SYMBOLS = b"!#$%&*<>@^|~"
 _SYMBOL, _CAPITAL = 1, 2
 _BYTE_STYLES = bytes(_SYMBOL * (b in _SYMBOLS) + _CAPITAL * bytes([b]).isupper() for b in range(256))
@@ -105,10 +107,7 @@ def train_chain(
             lambda batches: (_keep_terms(batch, terms) for batch in batches), featured.schema
         )
         table = narrowed.toArrow()
-    rows = table.to_struct_array().combine_chunks() if len(table) else None
-    if rows is None:
-        rows = pa.array([], pa.struct(table.schema))
-    rows = pa.RecordBatch.from_struct_array(rows)
+    rows = pa.record_batch([column.combine_chunks() for column in table.columns], table.schema)
     labelled_as = rows["targets"].flatten().to_numpy(zero_copy_only=False)
     models = fit_chain(
         _examples(rows, terms), labelled_as.reshape(-1, len(categories)), rows["fold"].to_numpy()
@@ -183,7 +182,7 @@ def _features(texts: pa.Array) -> pa.RecordBatch:
         for kind in (_SYMBOL, _CAPITAL)
     ]
     repeats = (words.counts - _count_in(entries & 1 == 0, offsets)) / np.maximum(words.counts, 1)
-    style = np.column_stack([*shares, repeats])
+    style = _STYLE_SCALE * np.column_stack([*shares, repeats])
     return pa.record_batch(
         {
             "terms": as_lists(entries & (1 << _TERM_BITS) - 1, offsets),
