@@ -36,14 +36,20 @@ def spark() -> SparkSession:
     return session
 
 
+def tables_at(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the sample tables in {scale}")
+    return f"{os.environ['TEST_DATA_DIR']}/{scale}"
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return tables_at("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return tables_at("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -13,7 +13,7 @@ from tripflow.operators.groups import SLICE, Groups
 from tripflow.operators.joins import lookup_join
 from tripflow.operators.ordering import sort_with_place
 from tripflow.schemas import Table
-from tripflow.sizing import input_bytes
+from tripflow.sizing import BROADCAST_BYTES_SETTING, can_broadcast, input_bytes
 from tripflow.staging import stage
 
 ROWS = Table("rows", {"key": "bigint", "position": "bigint", "value": "bigint"})
@@ -100,6 +100,22 @@ def test_copies_that_compress_to_nothing_are_still_found(spark, limit_tasks):
     assert Groups.of(copies, "key").light.isEmpty()
 
 
+def test_an_oversized_group_of_null_keys_is_cut_too(spark, limit_tasks):
+    limit_tasks(20)
+    rows = spark.range(100).selectExpr("if(id < 90, NULL, id) AS key", "id")
+    counted = Groups.of(rows, "key").with_totals(size="count(*)").ordered_by("id")
+    assert counted.light.count() == 10
+    expected = [(None, n, 90, n) for n in range(90)] + [(n, n, 1, 0) for n in range(90, 100)]
+    assert bag(counted.scan(n=groups.earlier_count()).rows) == bag(expected)
+
+
+def test_a_broadcast_is_measured_unpacked_and_over_all_its_sources(spark, configure):
+    configure(BROADCAST_BYTES_SETTING, 100_000)
+    part = stage(spark.range(4_000).selectExpr("7 AS key"))
+    assert input_bytes(part) < 5_000
+    assert can_broadcast(part) and not can_broadcast(part.union(part))
+
+
 def test_all_rows_can_be_one_group(spark, limit_tasks):
     limit_tasks(10)
     whole = Groups.of(spark.range(50)).with_totals(total="sum(id)").ordered_by("id")

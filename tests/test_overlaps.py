@@ -2,8 +2,9 @@
 
 from tests.helpers import at, bag, frame, insert, load, records, trip
 from tripflow.operators import overlaps, pairs
-from tripflow.operators.lookups import trip_at_instant
-from tripflow.schemas import STORED_TRIPS, TRIP_INSERTS
+from tripflow.operators.changes import overlapping_updates
+from tripflow.operators.lookups import trip_at_instant, trips_by_key
+from tripflow.schemas import STORED_TRIPS, TRIP_INSERTS, TRIP_LOOKUPS, TRIP_UPDATES
 
 MICROSECOND = 1 / 60e6
 
@@ -84,3 +85,16 @@ def test_uncovered_spans_ignore_stored_trips_of_no_length(spark):
     assert bag(spans) == bag(
         [(1, 1, 1, at(0), at(10)), (1, 2, 1, at(50), at(70)), (4, 1, 2, at(0), at(9))]
     )
+
+
+def test_one_question_or_correction_may_be_most_of_the_input(spark, limit_tasks):
+    limit_tasks(20)
+    history = [trip(10 * n, 10 * n + 5) for n in range(30)]
+    stored = frame(spark, STORED_TRIPS, history)
+    asked = [(n, 1, at(0) if n < 90 else None) for n in range(140)]
+    assert bag(trips_by_key(frame(spark, TRIP_LOOKUPS, asked), stored)) == bag(
+        (n, *found) for n, _, start in asked for found in (history[:1] if start else history)
+    )
+    updates = frame(spark, TRIP_UPDATES, [(n, 1, at(0), False, 2, at(n)) for n in range(100)])
+    counts = overlapping_updates(updates, stored).select("update_id", "n_after")
+    assert bag(counts) == bag((n, n // 10) for n in range(10, 100))

@@ -5,18 +5,26 @@ from __future__ import annotations
 import uuid
 from contextlib import closing
 from functools import lru_cache
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
 
+class ParquetSize(NamedTuple):
+    n_rows: int
+    uncompressed_bytes: int
+
+
 @lru_cache(maxsize=10_000)
-def parquet_rows(spark: SparkSession, uri: str) -> int:
-    """The number of rows that a Parquet file's footer states."""
+def parquet_size(spark: SparkSession, uri: str) -> ParquetSize:
+    """What a Parquet file's footer states."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(unquote(uri))
     readers = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
     with closing(readers.open(spark._jsc.hadoopConfiguration(), path)) as reader:
-        return reader.getRecordCount()
+        groups = reader.getRowGroups()
+        n_bytes = sum(groups.get(i).getTotalByteSize() for i in range(groups.size()))
+        return ParquetSize(reader.getRecordCount(), n_bytes)
 
 
 class Folder:
@@ -33,6 +41,12 @@ class Folder:
         matches = self._system.globStatus(self._path_type(self._path, pattern)) or []
         return sorted(match.getPath().toString() for match in matches)
 
+    def exists(self) -> bool:
+        return self._system.exists(self._path)
+
+    def make(self) -> None:
+        self._system.mkdirs(self._path)
+
     def move_to(self, target: str) -> bool:
         """Rename this folder to `target` unless that exists, and say whether it was done."""
         destination = self._path_type(target)
@@ -53,7 +67,7 @@ class WorkFolder(Folder):
 
     def __init__(self, spark: SparkSession, parent: str) -> None:
         super().__init__(spark, f"{parent.rstrip('/')}/tripflow-{uuid.uuid4().hex}")
-        self._system.mkdirs(self._path)
+        self.make()
 
     def remove(self) -> None:
         self._system.delete(self._path, True)

@@ -34,40 +34,56 @@ _SAMPLED_PER_TASK = 100
 
 @dataclass(frozen=True)
 class HeavyKeys:
-    """The keys of the groups that are too large for one task, and about how many rows they hold."""
+    """The groups that are too large for one task, and about how many rows they hold.
 
-    keys: DataFrame
+    They are known by a hash of their key, which has a fixed size and exists for nulls too. A small
+    group that shares one by chance is merely treated as large.
+    """
+
+    key_hash: Column | None
+    hashes: DataFrame
     n_rows: int
 
     def select(self, rows: DataFrame) -> DataFrame:
-        return self._join(rows, "left_semi") if self.keys.columns else rows
+        return rows if self.key_hash is None else self._join(rows, "left_semi")
 
     def exclude(self, rows: DataFrame) -> DataFrame:
-        return self._join(rows, "left_anti") if self.keys.columns else rows.limit(0)
+        return rows.limit(0) if self.key_hash is None else self._join(rows, "left_anti")
 
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
-        return rows.join(F.broadcast(self.keys), self.keys.columns, how)
+        return rows.join(F.broadcast(self.hashes), self.key_hash == F.col("_heavy"), how)
 
 
 def find_heavy_keys(rows: DataFrame, keys: Sequence[str]) -> HeavyKeys | None:
     """Look for oversized groups in a sample. Small inputs cannot have any and are not read."""
     if is_small(rows):
         return None
-    limit = rows_per_task(rows.sparkSession)
+    spark = rows.sparkSession
+    limit = rows_per_task(spark)
     rate = min(1.0, _SAMPLED_PER_TASK / limit)
-    sizes = (
+    # The casts give the same hash on another table whose keys have narrower types.
+    typed = [F.col(key.name).cast(key.dataType.toNullable()) for key in rows.select(*keys).schema]
+    key_hash = F.xxhash64(*typed) if keys else None
+    largest = (
         rows.sample(rate, seed=0)
-        .groupBy(*keys)
-        .agg(*named(_sampled="count(*)"))
-        .filter(f"_sampled > {limit * rate}")
+        .groupBy(key_hash if keys else F.lit("0"))
+        .count()
+        .filter(f"count > {limit * rate}")
+        .orderBy(F.desc("count"))
+        .take(MAX_HEAVY_GROUPS)
     )
-    largest = sizes.orderBy(F.desc("_sampled")).limit(MAX_HEAVY_GROUPS).toArrow()
-    if not largest.num_rows:
+    if not largest:
         return None
-    return HeavyKeys(
-        keys=rows.sparkSession.createDataFrame(largest, sizes.schema).select(*keys),
-        n_rows=math.ceil(largest["_sampled"].to_numpy().sum() / rate),
-    )
+    listed = ",".join(str(group[0]) for group in largest)
+    hashes = spark.sql(f"SELECT explode(CAST(split('{listed}', ',') AS array<bigint>)) AS _heavy")
+    return HeavyKeys(key_hash, hashes, math.ceil(sum(group[1] for group in largest) / rate))
+
+
+def _with_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join a summary of one row for each oversized group or slice. Null keys match each other."""
+    copies = {key: f"_of_{key}" for key in keys}
+    same = F.expr(" AND ".join(f"{key} <=> {copy}" for key, copy in copies.items()))
+    return rows.join(F.broadcast(summary.withColumnsRenamed(copies)), same).drop(*copies.values())
 
 
 @dataclass(frozen=True)
@@ -197,7 +213,7 @@ class Groups:
             return replace(self, light=light)
         totals = self.heavy.groupBy(*self.keys).agg(*named(**aggregates))
         if self.keys:
-            heavy = self.heavy.join(F.broadcast(totals), list(self.keys))
+            heavy = _with_summary(self.heavy, totals, self.keys)
         else:
             overall = totals.first()
             constants = {name: F.lit(overall[name]).cast(kind) for name, kind in totals.dtypes}
@@ -254,5 +270,5 @@ class Groups:
             name: scan.combine(scan.over(values[name], in_slice), F.col(f"_carried.{name}"))
             for name, scan in scans.items()
         }
-        heavy = self.slices.join(F.broadcast(carried), slice_key).withColumns(results)
+        heavy = _with_summary(self.slices, carried, slice_key).withColumns(results)
         return replace(self, light=light, heavy=heavy.drop("_carried"), n_unplaced_slices=0)

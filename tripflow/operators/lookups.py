@@ -6,13 +6,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from tripflow.functions.expressions import named
 from tripflow.operators.groups import earlier_max
+from tripflow.operators.joins import lookup_join
 from tripflow.operators.overlaps import nearby_history, sweep
 from tripflow.schemas import TRIP_COLUMNS, TRIP_KEY
-
-# A long history that is asked for often is answered by this many tasks at least. Spark's skew join
-# divides any share that is still large.
-_HISTORY_SHARES = 32
+from tripflow.sizing import rows_per_task
+from tripflow.staging import stage
 
 
 def rider_trips(stored: DataFrame, user_id: int, start: datetime | None = None) -> DataFrame:
@@ -22,15 +22,37 @@ def rider_trips(stored: DataFrame, user_id: int, start: datetime | None = None)
 
 
 def trips_by_key(lookups: DataFrame, stored: DataFrame) -> DataFrame:
-    """Per lookup, the rider's trip that starts at `at_ts`, or all their trips if that is null."""
+    """Per lookup, the rider's trip that starts at `at_ts`, or all their trips if that is null.
+
+    A rider's trips and the requests for all of them are each cut into as many shares as it takes
+    for every pair of shares to give about one task's worth of answers.
+    """
     columns = ["lookup_id", *TRIP_COLUMNS]
-    keyed = lookups.selectExpr("lookup_id", "user_id", "at_ts AS start_ts")
-    whole = lookups.filter("at_ts IS NULL").selectExpr(
-        "lookup_id", "user_id", f"explode(sequence(0, {_HISTORY_SHARES - 1})) AS share"
+    keyed = lookups.selectExpr("lookup_id", "user_id", "at_ts AS start_ts").dropna()
+    whole = lookups.filter("at_ts IS NULL").select("lookup_id", "user_id")
+    n_cells = f"ceil(n_trips / {rows_per_task(lookups.sparkSession)} * n_asks)"
+    grids = stage(
+        stored.groupBy("user_id")
+        .agg(*named(n_trips="count(*)"))
+        .join(whole.groupBy("user_id").agg(*named(n_asks="count(*)")), "user_id")
+        .selectExpr(
+            "user_id",
+            f"least({n_cells}, ceil(sqrt({n_cells} / n_asks * n_trips))) AS n_trip_shares",
+            f"ceil({n_cells} / n_trip_shares) AS n_ask_shares",
+        )
+    )
+
+    def in_cells(rows: DataFrame, side: str, by: str, other: str) -> DataFrame:
+        return lookup_join(rows, grids, ["user_id"]).selectExpr(
+            *rows.columns,
+            f"pmod(xxhash64({by}), n_{side}_shares) AS {side}_share",
+            f"explode(sequence(0, n_{other}_shares - 1)) AS {other}_share",
+        )
+
+    histories = in_cells(whole, "ask", "lookup_id", "trip").join(
+        in_cells(stored, "trip", "start_ts", "ask"), ["user_id", "ask_share", "trip_share"]
     )
-    shared_out = stored.selectExpr("*", f"pmod(hash(start_ts), {_HISTORY_SHARES}) AS share")
-    one_trip = keyed.join(stored, list(TRIP_KEY)).selectExpr(*columns)
-    return one_trip.union(whole.join(shared_out, ["user_id", "share"]).selectExpr(*columns))
+    return lookup_join(keyed, stored, TRIP_KEY).select(*columns).union(histories.select(*columns))
 
 
 def trip_at_instant(lookups: DataFrame, stored: DataFrame) -> DataFrame:

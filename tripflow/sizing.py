@@ -8,7 +8,7 @@ from __future__ import annotations
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
-from tripflow.filesystem import parquet_rows
+from tripflow.filesystem import ParquetSize, parquet_size
 
 ROWS_PER_TASK_SETTING = "spark.tripflow.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 500_000
@@ -45,18 +45,29 @@ def is_small(rows: DataFrame) -> bool:
     limit = rows_per_task(spark)
     if input_bytes(rows) > limit * _BYTES_PER_ROW:
         return False
-    tables = (source.relation() for source in _sources(rows) if source.nodeName() == _FILE_STEP)
     return all(
-        sum(parquet_rows(spark, uri) for uri in table.inputFiles()) <= limit
-        for table in tables
-        if table.toString() == "parquet"
+        sum(file.n_rows for file in _parquet_sizes(spark, source)) <= limit
+        for source in _sources(rows)
     )
 
 
 def can_broadcast(rows: DataFrame) -> bool:
-    """Whether every source of `rows` is small enough to send to all executors. Runs no job."""
-    limit = rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
-    return input_bytes(rows) <= int(limit)
+    """Whether `rows`, which must not outnumber their sources' rows, are few enough to send to all.
+
+    All sources count together, uncompressed and with eight bytes for each field. Runs no job.
+    """
+    spark = rows.sparkSession
+    limit = int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    sources = _sources(rows)
+    stored = [int(source.stats().sizeInBytes()) for source in sources]
+    if sum(stored) > limit:
+        return False
+    row_bytes = 8 * (1 + len(rows.columns))
+    unpacked = (
+        sum(file.n_rows * row_bytes + file.uncompressed_bytes for file in _parquet_sizes(spark, s))
+        for s in sources
+    )
+    return sum(map(max, stored, unpacked)) <= limit
 
 
 def is_plain_scan(rows: DataFrame) -> bool:
@@ -90,3 +101,9 @@ def spread(rows: DataFrame, by: str) -> DataFrame:
 def _sources(rows: DataFrame) -> list[JavaObject]:
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
     return [leaves.apply(i) for i in range(leaves.size())]
+
+
+def _parquet_sizes(spark: SparkSession, source: JavaObject) -> list[ParquetSize]:
+    if source.nodeName() != _FILE_STEP or source.relation().toString() != "parquet":
+        return []
+    return [parquet_size(spark, uri) for uri in source.relation().inputFiles()]

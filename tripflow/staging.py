@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.errors import TripflowError
 from tripflow.filesystem import WorkFolder
+from tripflow.session import setting
 from tripflow.sizing import is_plain_scan, is_small
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -27,7 +28,9 @@ def shared_folder(spark: SparkSession) -> str:
         return named
     if context.master.partition("[")[0] != "local":
         raise TripflowError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tripflow-"))
+    own = WorkFolder(spark, tempfile.gettempdir())
+    own.remove_at_exit()
+    context.setCheckpointDir(own.path)
     return context.getCheckpointDir()
 
 
@@ -72,12 +75,8 @@ def write_step(
 ) -> DataFrame:
     """Write `rows` as Parquet and read them again. The shuffles behind them are freed at once."""
     spark = rows.sparkSession
-    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
-    try:
+    with setting(spark, _SHUFFLE_CLEANUP_SETTING, "true"):
         rows.write.options(**options).parquet(path, mode=mode)
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
     return spark.read.schema(rows.schema).parquet(path)
 
 
