@@ -115,13 +115,12 @@ def test_salvaged_rows_keep_what_they_have_and_get_the_riders_habit(spark, tmp_p
     )
 
 
-@pytest.mark.parametrize("max_seed_profiles", [10_000, 30])
-def test_station_types_are_a_k_means_solution(spark, larger_dir, max_seed_profiles):
+def test_station_types_are_a_k_means_solution(spark, larger_dir):
     hours = defaultdict(lambda: np.zeros(24))
     for t in load(larger_dir, STORED_TRIPS):
         hours[t.origin_station][t.start_ts.hour] += 1
     trips = inputs.stored_trips(spark, larger_dir)
-    rows = sorted(records(cluster_stations(trips, max_seed_profiles=max_seed_profiles)))
+    rows = sorted(records(cluster_stations(trips)))
     assert [row[:2] for row in rows] == sorted((s, own.sum()) for s, own in hours.items())
 
     profiles = np.array([hours[row.station_id] / row.n_trips for row in rows])
@@ -135,6 +134,13 @@ def test_station_types_are_a_k_means_solution(spark, larger_dir, max_seed_profil
     assert own.sum() <= 0.95 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
 
 
+def test_station_types_do_not_depend_on_partitioning(spark, sample_dir, configure):
+    trips = inputs.stored_trips(spark, sample_dir)
+    in_one_partition = bag(cluster_stations(trips))
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    assert bag(cluster_stations(trips.repartition(5))) == in_one_partition
+
+
 def test_fewer_distinct_profiles_give_fewer_types(spark):
     minutes = {1: [0], 2: [1, 2], 3: [600]}
     trips = [trip(m, m, origin_station=station) for station, own in minutes.items() for m in own]

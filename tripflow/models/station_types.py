@@ -3,57 +3,84 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 
-import numpy as np
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row
 
 from tripflow.functions.expressions import named
-from tripflow.kernels.centres import choose_centres
 from tripflow.staging import stage
 
 _HOURS = range(24)
+_ATTEMPTS = range(8)
 _MIN_IMPROVEMENT = 0.001
 
+Centres = list[list[float]]
 
-def cluster_stations(trips: DataFrame, k: int = 4, max_seed_profiles: int = 10_000) -> DataFrame:
+
+def cluster_stations(trips: DataFrame, k: int = 4) -> DataFrame:
     """k-means over each station's 24 hourly shares of pick-ups.
 
     Returns the station's `cluster_id`, which is the cluster's least station, and its `distance`
-    from the cluster's mean. Starting centres come from at most `max_seed_profiles` profiles, and
-    are then refined over all stations until moving them gains next to nothing.
+    from the cluster's mean. Several attempts share each pass over the profiles, and the one with
+    the least cost is kept. Only their centres are collected.
     """
     profiles = stage(_profiles(trips))
-    distinct = profiles.groupBy("profile").count().orderBy(F.xxhash64("profile"), "profile")
-    seeds = distinct.take(max_seed_profiles)
-    if not seeds:
+    attempts = _seeds(profiles, k)
+    if not attempts:
         return profiles.selectExpr("station_id", "n_trips", "0L AS cluster_id", "0D AS distance")
-    points, weights = map(np.array, zip(*seeds))
-
-    # Decimal means do not depend on the order of the rows, so neither do the clusters.
-    means = ", ".join(f"double(avg(CAST(profile[{hour}] AS DECIMAL(18, 17))))" for hour in _HOURS)
-    summary = named(mean=f"array({means})", least="min(station_id)", cost="sum(cost)")
-    centres, cost = choose_centres(points, weights, k), math.inf
-    while True:
-        moved = _nearest(profiles, centres)
-        found = sorted(moved.groupBy("cluster").agg(*summary).collect())
-        new_cost = sum(cluster.cost for cluster in found)
-        if len(found) < len(centres) or new_cost >= (1 - _MIN_IMPROVEMENT) * cost:
-            break
-        assigned, clusters, cost = moved, found, new_cost
-        before, centres = centres, np.array([cluster.mean for cluster in clusters])
-        if np.allclose(before, centres, rtol=0, atol=1e-12):
-            break
-
+    _, centres, clusters = min(_settle(profiles, attempts))
     ids = ", ".join(f"{cluster.least}L" for cluster in clusters)
-    return assigned.selectExpr(
+    to_means = _squared_distances(_listed([cluster.mean for cluster in clusters]))
+    return _nearest(profiles, {0: centres}).selectExpr(
         "station_id",
         "n_trips",
         f"array({ids})[cluster] AS cluster_id",
-        f"sqrt({_squared_distances(centres)}[cluster]) AS distance",
+        f"sqrt({to_means}[cluster]) AS distance",
     )
 
 
+def _seeds(profiles: DataFrame, k: int) -> dict[int, Centres]:
+    """Draw each next centre in proportion to the squared distance from those drawn (k-means++).
+
+    Every profile runs a race whose time comes from a hash, so the draws do not depend on row order.
+    """
+    attempts: dict[int, Centres] = {attempt: [] for attempt in _ATTEMPTS}
+    for turn in range(k):
+        uniform = f"(pmod(xxhash64(station_id, attempt, {turn}), {2**52}) + 1) / {2**52}"
+        winner = f"min_by(profile, struct(-ln({uniform}) / coalesce(cost, 1), station_id))"
+        unchosen = _nearest(profiles, attempts).filter("cost IS DISTINCT FROM 0")
+        for attempt, profile in unchosen.groupBy("attempt").agg(*named(centre=winner)).collect():
+            attempts[attempt].append(profile)
+    return {attempt: centres for attempt, centres in attempts.items() if centres}
+
+
+def _settle(
+    profiles: DataFrame, attempts: dict[int, Centres]
+) -> list[tuple[float, Centres, list[Row]]]:
+    """Move the centres until that gains next to nothing or would empty a cluster.
+
+    Gives each attempt's cost, the centres that its stations were assigned by, and its clusters.
+    """
+    # Decimal sums do not depend on the order of the rows, so neither do the clusters.
+    means = ", ".join(f"double(avg(CAST(profile[{hour}] AS DECIMAL(18, 17))))" for hour in _HOURS)
+    total = "double(sum(CAST(cost AS DECIMAL(18, 17))))"
+    summary = named(mean=f"array({means})", least="min(station_id)", cost=total)
+    best = dict.fromkeys(attempts, (math.inf, [], []))
+    while attempts:
+        found = defaultdict(list)
+        assigned = _nearest(profiles, attempts).groupBy("attempt", "cluster")
+        for cluster in sorted(assigned.agg(*summary).collect()):
+            found[cluster.attempt].append(cluster)
+        moving = {}
+        for attempt, clusters in found.items():
+            cost, centres = sum(cluster.cost for cluster in clusters), attempts[attempt]
+            if len(clusters) == len(centres) and cost < (1 - _MIN_IMPROVEMENT) * best[attempt][0]:
+                best[attempt] = cost, centres, clusters
+                moving[attempt] = [cluster.mean for cluster in clusters]
+        attempts = moving
+    return list(best.values())
+
+
 def _profiles(trips: DataFrame) -> DataFrame:
     hours = trips.groupBy(*named(station_id="origin_station", hour="hour(start_ts)")).count()
     counts = "map_from_entries(collect_list(struct(hour, count)))"
@@ -62,17 +89,22 @@ def _profiles(trips: DataFrame) -> DataFrame:
     return stations.selectExpr("station_id", "n_trips", f"{shares} AS profile")
 
 
-def _nearest(profiles: DataFrame, centres: np.ndarray) -> DataFrame:
-    measured = profiles.selectExpr("*", f"{_squared_distances(centres)} AS costs")
-    return measured.selectExpr(
+def _nearest(profiles: DataFrame, attempts: dict[int, Centres]) -> DataFrame:
+    """Each profile once for each `attempt`, with its nearest `cluster` and the `cost` there."""
+    listed = ", ".join(f"{attempt}, {_listed(centres)}" for attempt, centres in attempts.items())
+    tried = profiles.selectExpr("*", f"explode(map({listed})) AS (attempt, centres)")
+    return tried.selectExpr("*", f"{_squared_distances('centres')} AS costs").selectExpr(
         *profiles.columns,
+        "attempt",
         "array_min(costs) AS cost",
         "int(array_position(costs, array_min(costs))) - 1 AS cluster",
     )
 
 
-def _squared_distances(centres: np.ndarray) -> str:
-    rows = (", ".join(f"{share!r}D" for share in centre) for centre in centres.tolist())
-    listed = ", ".join(f"array({row})" for row in rows)
+def _listed(centres: Centres) -> str:
+    return f"from_json('{centres}', 'array<array<double>>')"
+
+
+def _squared_distances(centres: str) -> str:
     squares = "zip_with(profile, centre, (x, y) -> (x - y) * (x - y))"
-    return f"transform(array({listed}), centre -> aggregate({squares}, 0D, (sum, x) -> sum + x))"
+    return f"transform({centres}, centre -> aggregate({squares}, 0D, (sum, x) -> sum + x))"
