@@ -10,7 +10,8 @@ from tests import brute_force
 from tests.helpers import bag, frame, load, records, trip
 from tripflow.operators.components import label_components
 from tripflow.queries import stations
-from tripflow.reports.network import flow_rank, service_zones
+from tripflow.reports.network import flow_rank
+from tripflow.reports.zones import service_zones
 from tripflow.schemas import STORED_TRIPS, Table
 
 
@@ -63,8 +64,8 @@ def test_flow_rank_is_the_stationary_distribution(spark, request, tables):
 def test_flow_rank_of_a_graph_that_exceeds_a_task(spark, limit_tasks):
     limit_tasks(3)
     trips = trips_on([(1, 2), (1, 2), (2, 1), (2, 3), (3, 3), (3, 4), (5, 1)])
-    result = flow_rank(frame(spark, STORED_TRIPS, trips), damping=0.4, tolerance=1e-3)
-    assert_is_stationary(result, trips, 0.4, 1e-3)
+    result = flow_rank(frame(spark, STORED_TRIPS, trips), tolerance=1e-2)
+    assert_is_stationary(result, trips, 0.85, 1e-6)
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
@@ -80,8 +81,9 @@ def test_zones_are_as_good_as_greedy_agglomeration(spark, request, tables):
     assert gains[zones[:, None] == zones].sum() >= greedy_modularity(gains) - 0.03
 
 
-def test_zones_of_a_graph_that_exceeds_a_task(spark, limit_tasks):
-    limit_tasks(25)
+@pytest.mark.parametrize("rows_per_task", [25, 500_000])
+def test_zones_do_not_depend_on_the_size_of_a_task(spark, limit_tasks, rows_per_task):
+    limit_tasks(rows_per_task)
     districts = [range(first, first + 5) for first in (10, 20, 30)]
     routes = [route for members in districts for route in permutations(members, 2)]
     trips = trips_on(routes + list(combinations((10, 20, 30), 2)))

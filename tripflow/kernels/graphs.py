@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import heapq
-from collections import Counter, defaultdict
-
 import numpy as np
 import pyarrow as pa
 
@@ -29,44 +26,6 @@ def expected_visits(links: pa.Table, n_steps: int) -> pa.Table:
     return pa.table({"node": nodes, "visits": visits})
 
 
-def greedy_communities(links: pa.Table) -> pa.Table:
-    """Keep joining the two communities whose joining raises modularity most.
-
-    `links` holds each pair (`a`, `b`) once, with its `weight`. A community's `root` is its least
-    `node` (Clauset, Newman and Moore, "Finding community structure in very large networks", 2004).
-    """
-    nodes, ends_a, ends_b = _numbered(links)
-    between: dict[int, Counter] = defaultdict(Counter)
-    degree: Counter = Counter()
-    for a, b, weight in zip(ends_a.tolist(), ends_b.tolist(), links["weight"].to_pylist()):
-        degree[a] += weight
-        degree[b] += weight
-        if a != b:
-            between[a][b] = between[b][a] = weight
-    total = degree.total()
-
-    def loss(a: int, b: int) -> int:
-        return degree[a] * degree[b] - total * between[a][b]
-
-    roots = np.arange(len(nodes))
-    queue = sorted((loss(a, b), a, b) for a in between for b in between[a] if a < b)
-    while queue and queue[0][0] < 0:
-        queued_loss, kept, gone = heapq.heappop(queue)
-        if roots[kept] != kept or roots[gone] != gone or queued_loss != loss(kept, gone):
-            continue
-        roots[gone] = kept
-        degree[kept] += degree[gone]
-        for other, weight in between.pop(gone).items():
-            del between[other][gone]
-            if other != kept:
-                between[kept][other] += weight
-                between[other][kept] += weight
-        for other in between[kept]:
-            if loss(kept, other) < 0:
-                heapq.heappush(queue, (loss(kept, other), min(kept, other), max(kept, other)))
-    return pa.table({"node": nodes, "root": nodes[_flattened(roots)]})
-
-
 def _numbered(links: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The sorted nodes, and both ends of every link as places among them."""
     ends = np.concatenate([links["a"].to_numpy(), links["b"].to_numpy()])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.operators.chains import migrate_rides
 from tripflow.queries import inputs
-from tripflow.reports import network, stations
+from tripflow.reports import network, stations, zones
 
 
 def station_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,4 +31,4 @@ def station_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Divide the stations into service zones that most trips stay within."""
-    return network.service_zones(inputs.stored_trips(spark, data_dir))
+    return zones.service_zones(inputs.stored_trips(spark, data_dir))

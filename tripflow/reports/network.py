@@ -1,24 +1,23 @@
-"""The stations as a graph whose links are weighted by trips.
+"""Rank the stations by the flow of bikes between them.
 
 Spark first reduces the trips to one link per pair of stations. A graph that then fits one task, as
-a city's does, is finished there; a larger one is worked on by joins.
+a city's does, takes its steps there; a larger one takes the same steps by joins.
 """
 
 from __future__ import annotations
 
-import itertools
 import math
 
 from pyspark.sql import DataFrame
 
 from tripflow.functions.expressions import named
-from tripflow.kernels.graphs import expected_visits, greedy_communities
-from tripflow.operators.components import follow_roots, relabel_links
+from tripflow.kernels.graphs import expected_visits
 from tripflow.operators.groups import Groups
-from tripflow.operators.joins import lookup_join
 from tripflow.sizing import fits_one_task
 from tripflow.staging import stage, stage_if_large
 
+_STEPS_PER_JOB = 10
+
 
 def flow_rank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
     """Weighted PageRank: the long-run `score` of each station, for a bike that follows the trips.
@@ -35,71 +34,25 @@ def flow_rank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-12)
     )
     leaving = Groups.of(routes, "a").with_totals(n_out="sum(weight)").rows
     links = leaving.selectExpr("a", "b", f"double({damping}) * weight / n_out AS chance")
+    n_steps = math.ceil(math.log(tolerance) / math.log(damping))
     if fits_one_task(routes):
-        n_steps = math.ceil(math.log(tolerance) / math.log(damping))
         visits = links.groupBy().applyInArrow(
             lambda table: expected_visits(table, n_steps), "node bigint, visits double"
         )
     else:
-        visits = _expected_visits(stage(stations), stage(links), tolerance)
+        visits = _expected_visits(stage(stations), stage(links), n_steps)
     scores = Groups.of(visits).with_totals(total="sum(visits)").rows
     return stations.join(scores, "node").selectExpr(
         "node AS station_id", "n_out", "n_in", "visits / total AS score"
     )
 
 
-def service_zones(trips: DataFrame) -> DataFrame:
-    """Divide the stations into zones that most trips stay within, raising modularity greedily."""
-    pairs = trips.filter("origin_station <> dest_station").selectExpr(
-        "least(origin_station, dest_station) AS a", "greatest(origin_station, dest_station) AS b"
-    )
-    links = stage_if_large(pairs.groupBy("a", "b").agg(*named(weight="count(*)")))
-    stations = _degrees(links).selectExpr("node", "degree", "node AS root")
-    for seed in itertools.count():
-        if fits_one_task(links):
-            zones = links.groupBy().applyInArrow(greedy_communities, "node bigint, root bigint")
-            stations = follow_roots(stations, zones)
-            break
-        wishes = stage(_best_neighbours(links))
-        if wishes.isEmpty():
-            break
-        # A coin decides which zones move and which stay, so none moves into one that is leaving.
-        merges = wishes.filter(f"xxhash64(node, {seed}) < 0 AND xxhash64(root, {seed}) >= 0")
-        stations = stage(follow_roots(stations, merges))
-        merged = relabel_links(links, merges).groupBy("a", "b")
-        links = stage(merged.agg(*named(weight="sum(weight)")))
-    zoned = Groups.of(stage_if_large(stations), "root").with_totals(zone_id="min(node)")
-    return zoned.rows.selectExpr("node AS station_id", "degree AS n_trips", "zone_id")
-
-
-def _expected_visits(stations: DataFrame, links: DataFrame, tolerance: float) -> DataFrame:
-    """Move one walker from every station until next to none of them is still under way."""
-    state = stations.selectExpr("node", "1D AS walkers", "1D AS visits")
-    while state.selectExpr("sum(walkers) / sum(visits)").first()[0] > tolerance:
-        moved = lookup_join(links, state.selectExpr("node AS a", "walkers"), ["a"])
-        arrivals = moved.selectExpr("b AS node", "walkers * chance AS walkers", "0D AS visits")
-        state = stage(
-            arrivals.union(state.selectExpr("node", "0D", "visits"))
-            .groupBy("node")
-            .agg(*named(walkers="sum(walkers)", visits="sum(visits + walkers)"))
-        )
-    return state.select("node", "visits")
-
-
-def _degrees(links: DataFrame) -> DataFrame:
-    ends = links.selectExpr("explode(array(a, b)) AS node", "weight")
-    return ends.groupBy("node").agg(*named(degree="sum(weight)"))
-
-
-def _best_neighbours(links: DataFrame) -> DataFrame:
-    """For each zone, as `root`, the neighbour whose joining would raise modularity most, if any."""
-    degrees = stage(_degrees(links))
-    total = degrees.selectExpr("sum(degree)").first()[0]
-    links = links.filter("a <> b")
-    for end in ("a", "b"):
-        links = lookup_join(links, degrees.toDF(end, f"degree_{end}"), [end])
-    gains = links.selectExpr(
-        "stack(2, a, b, b, a) AS (node, root)", f"weight - degree_a / {total} * degree_b AS gain"
-    )
-    best = named(root="max_by(root, struct(gain, -root))")
-    return gains.filter("gain > 0").groupBy("node").agg(*best)
+def _expected_visits(stations: DataFrame, links: DataFrame, n_steps: int) -> DataFrame:
+    """Start a walker at every station and count the `visits` of their first `n_steps` steps."""
+    visits = starts = stations.selectExpr("node", "1D AS visits")
+    for step in range(n_steps, 0, -1):
+        moved = links.join(visits.toDF("a", "visits"), "a").selectExpr("b", "visits * chance")
+        visits = starts.union(moved).groupBy("node").agg(*named(visits="sum(visits)"))
+        if step % _STEPS_PER_JOB == 1:
+            visits = stage(visits)
+    return visits
