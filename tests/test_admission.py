@@ -96,3 +96,14 @@ def test_batches_whose_conflicts_exceed_a_task(spark, limit_tasks):
     refused = {row.batch_id for row in rows} - brute_force.accepted_batches(rows, [])
     losers = losing_batches(frame(spark, TRIP_INSERTS, rows), "batch_id")
     assert bag(losers) == bag([batch] for batch in refused)
+
+
+def test_independent_conflicts_between_batches_are_settled_in_different_tasks(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    # Each three batches form a chain through two riders of their own.
+    riders = {0: [0], 1: [0, 1], 2: [1]}
+    spans = [(0, 5, batch // 3 * 2 + r, batch) for batch in range(60) for r in riders[batch % 3]]
+    rows = frame(spark, TRIP_INSERTS, [insert(n, *span) for n, span in enumerate(spans)])
+    losers = records(losing_batches(rows, "batch_id").selectExpr("*", "spark_partition_id() AS task"))
+    assert sorted(row.batch_id for row in losers) == list(range(1, 60, 3))
+    assert len({row.task for row in losers}) > 1

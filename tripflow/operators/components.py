@@ -14,7 +14,15 @@ from tripflow.staging import stage, stage_if_large
 
 
 def label_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Each distinct `node` with its component's least node, `group_id`, and its size, `n_nodes`.
+    """Each distinct `node` with its component's least node, `group_id`, and its size, `n_nodes`."""
+    own_roots = nodes.selectExpr("node", "node AS root")
+    rooted = stage_if_large(follow_roots(own_roots, find_roots(links)))
+    components = Groups.of(rooted, "root").with_totals(group_id="min(node)", n_nodes="count(*)")
+    return components.rows.select("node", "group_id", "n_nodes")
+
+
+def find_roots(links: DataFrame) -> DataFrame:
+    """Each linked `node` with one node of its component, the same `root` for all of it.
 
     `links` has the columns `a` and `b`. While they are too many for one task, every node merges
     into a pseudo-randomly chosen neighbour, which shrinks even a long path by a constant factor
@@ -29,9 +37,7 @@ def label_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     roots = links.groupBy().applyInArrow(component_roots, "node bigint, root bigint")
     for merge in reversed(merges):
         roots = stage(follow_roots(merge, roots))
-    rooted = stage_if_large(follow_roots(nodes.selectExpr("node", "node AS root"), roots))
-    components = Groups.of(rooted, "root").with_totals(group_id="min(node)", n_nodes="count(*)")
-    return components.rows.select("node", "group_id", "n_nodes")
+    return roots
 
 
 def follow_roots(rows: DataFrame, merges: DataFrame, column: str = "root") -> DataFrame:

@@ -5,7 +5,8 @@ batch or one file. A refused unit blocks nothing, so each verdict depends on ear
 window or join can give them all. The work is cut down instead:
 
 1. Claims that overlap no other claim, usually most, decide nothing and are left out.
-2. Independent sets of the rest are each settled by one task, once they are small enough.
+2. The rest fall into independent sets: riders for single inserts, and connected components of
+   the conflicts for batches. Each set is settled by one task, once it is small enough.
 3. Until then, two kinds of pass take turns in removing units whose fate is certain. One looks at
    all stretches of time in parallel and leaves open only what depends on another stretch. The
    other settles the earliest units, so that even an unbroken chain of dependencies gets shorter.
@@ -16,7 +17,7 @@ Every step is exact, and none lists the overlapping pairs.
 from __future__ import annotations
 
 import itertools
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -25,11 +26,19 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.expressions import named
 from tripflow.kernels.turns import losing_units, take_turns
-from tripflow.operators.groups import SLICE, Groups, earlier_count, earlier_min, find_heavy_keys
+from tripflow.operators.components import find_roots, follow_roots
+from tripflow.operators.groups import (
+    SLICE,
+    Groups,
+    earlier_count,
+    earlier_max,
+    earlier_min,
+    find_heavy_keys,
+)
 from tripflow.operators.joins import lookup_join
 from tripflow.operators.overlaps import contested, flag_overlaps
 from tripflow.sizing import is_small, rows_per_task
-from tripflow.staging import stage
+from tripflow.staging import stage, stage_if_large
 
 _CLAIM = ("unit", "user_id", "start_ts", "end_ts")
 _VERDICTS = (
@@ -49,7 +58,24 @@ def losing_batches(trips: DataFrame, unit: str) -> DataFrame:
 
     The trips of one batch must not overlap each other.
     """
-    return _Contest(order=["unit"], scope=[]).losers(trips, unit)
+    return _Contest(["unit"], scope=["component"], add_scope=_with_components).losers(trips, unit)
+
+
+def conflict_links(trips: DataFrame, unit: str) -> DataFrame:
+    """Links (`a`, `b`) that connect the units whose trips overlap, directly or through others.
+
+    A trip that overlaps any earlier one overlaps the one that reaches furthest, so a single link
+    per trip connects the same units as all overlapping pairs would.
+    """
+    riders = Groups.of(trips.select(unit, *_CLAIM[1:]), "user_id").ordered_by("start_ts")
+    swept = riders.scan(furthest=earlier_max(f"struct(end_ts, {unit})")).rows
+    overlapping = swept.filter("start_ts <= furthest.end_ts")
+    return overlapping.selectExpr(f"{unit} AS a", f"furthest.{unit} AS b").distinct()
+
+
+def _with_components(claims: DataFrame) -> DataFrame:
+    roots = find_roots(conflict_links(claims, "unit"))
+    return follow_roots(claims.selectExpr("*", "unit AS component"), roots, "component")
 
 
 @dataclass(frozen=True)
@@ -57,20 +83,25 @@ class _Contest:
     order: Sequence[str]
     # Claims that differ in these columns never affect each other.
     scope: Sequence[str]
+    add_scope: Callable[[DataFrame], DataFrame] | None = None
 
     def losers(self, trips: DataFrame, unit: str) -> DataFrame:
         claims = trips.selectExpr(f"{unit} AS unit", *_CLAIM[1:], "false AS clear")
         passes = itertools.cycle([self._pass_over_time, self._pass_over_earliest])
         refused = []
-        rivals = contested(claims, "unit")
+        rivals = self._rivals(claims)
         while find_heavy_keys(rivals, self.scope):
             verdicts = stage(next(passes)(_with_unit_sizes(rivals)))
             lost, claims = _apply(verdicts)
             refused.append(lost)
-            rivals = contested(claims, "unit")
+            rivals = self._rivals(claims)
         refused.append(self._settle(rivals))
         return reduce(DataFrame.union, refused).withColumnRenamed("unit", unit)
 
+    def _rivals(self, claims: DataFrame) -> DataFrame:
+        rivals = contested(claims, "unit")
+        return stage_if_large(self.add_scope(rivals)) if self.add_scope else rivals
+
     def _settle(self, rivals: DataFrame) -> DataFrame:
         order = self.order
         tasks = rivals.select(*_CLAIM, _task(rivals, self.scope).alias("task")).groupBy("task")
@@ -117,8 +148,6 @@ def _with_unit_sizes(claims: DataFrame) -> DataFrame:
 
 def _task(claims: DataFrame, keys: Sequence[str]) -> Column:
     """Pack many small groups into each task, which is far cheaper than a call per group."""
-    if not keys:
-        return F.lit(0)
     spark = claims.sparkSession
     n_tasks = spark.sparkContext.defaultParallelism
     if not is_small(claims):
