@@ -24,3 +24,24 @@ class TableExistsError(TripflowError):
 
 class ConcurrentWriteError(TripflowError):
     """Another job published first, so this job's checks are out of date. Run it again."""
+
+
+class DeliveryError(TripflowError):
+    """A delivered file cannot be told from another, or cannot be taken in by this job."""
+
+
+class ArrivalOrderError(TripflowError):
+    """Inserts came after others that they should have been judged before."""
+
+
+class OffendingInsertsError(TripflowError):
+    """A statement was refused whole. Tells how many of its rows offend, and which is the first."""
+
+    def __init__(self, n_invalid: int, n_overlapping: int, first_arrival: int, reason: str) -> None:
+        super().__init__(
+            f"{n_invalid + n_overlapping} rows offend ({n_invalid} invalid, {n_overlapping} "
+            f"overlapping), so nothing was stored; the first is arrival {first_arrival}: {reason}"
+        )
+        self.n_invalid = n_invalid
+        self.n_overlapping = n_overlapping
+        self.first_arrival = first_arrival

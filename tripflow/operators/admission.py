@@ -8,15 +8,17 @@ from pyspark.sql import functions as F
 from tripflow.functions.expressions import named
 from tripflow.operators.components import label_components
 from tripflow.operators.constraints import IS_INVALID, IS_VALID, first_violation
-from tripflow.operators.contention import losing_batches, losing_trips
-from tripflow.operators.groups import Groups, earlier_max
+from tripflow.operators.contention import conflict_links, losing_batches, losing_trips
+from tripflow.operators.groups import Groups
 from tripflow.operators.joins import lookup_join
 from tripflow.operators.overlaps import (
     OVERLAPS_NEIGHBOUR,
+    contested,
     flag_overlaps,
     with_neighbours,
     without_overlaps,
 )
+from tripflow.operators.ranges import least_met
 from tripflow.schemas import TRIP_KEY
 from tripflow.staging import stage
 
@@ -61,6 +63,27 @@ def judge_in_order(
     return valid.union(inserts.filter(IS_INVALID).selectExpr("*", "'invalid' AS outcome"))
 
 
+def offending_inserts(inserts: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows that make one statement of all `inserts` fail, with their `reason`.
+
+    It is the first rule that the row breaks, `overlaps_stored`, or `overlaps_earlier` if it
+    overlaps a valid row with a lower arrival, even one that offends itself.
+    """
+    valid = inserts.filter(IS_VALID)
+    spans = valid.selectExpr("user_id", "start_ts", "end_ts", "arrival AS id", "arrival AS value")
+    rivals = stage(contested(spans))
+    # Of two overlapping trips, one holds the other's start.
+    met = least_met(rivals, rivals.selectExpr("*", "start_ts AS instant")).filter("least < id")
+    later = met.selectExpr("id AS arrival", "true AS is_later").distinct()
+    overlapping = (
+        flag_overlaps(valid, stored)
+        .join(later, "arrival", "left")
+        .filter("hits_stored OR is_later")
+        .selectExpr(*inserts.columns, "if(hits_stored, 'overlaps_stored', 'overlaps_earlier')")
+    )
+    return inserts.filter(IS_INVALID).withColumn("reason", first_violation()).union(overlapping)
+
+
 def largest_admissible_set(inserts: DataFrame, stored: DataFrame) -> DataFrame:
     """As many inserts as the guard can accept together: always the one that ends first."""
     valid = inserts.filter(IS_VALID).select("arrival", "user_id", "start_ts", "end_ts")
@@ -106,16 +129,7 @@ def judge_batches(inserts: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def conflicting_batch_groups(inserts: DataFrame) -> DataFrame:
-    """Group the batches that overlap directly or through others; groups can be judged apart.
-
-    A trip that overlaps any earlier one overlaps the one that reaches furthest, so a single link
-    per trip connects the same batches as all overlapping pairs would.
-    """
-    valid = inserts.filter(IS_VALID).select("batch_id", "user_id", "start_ts", "end_ts")
-    riders = Groups.of(valid, "user_id").ordered_by("start_ts")
-    swept = riders.scan(furthest=earlier_max("struct(end_ts, batch_id)")).rows
-    links = swept.filter("start_ts <= furthest.end_ts").selectExpr(
-        "batch_id AS a", "furthest.batch_id AS b"
-    )
+    """Group the batches that overlap directly or through others; groups can be judged apart."""
     batches = inserts.selectExpr("batch_id AS node").distinct()
+    links = conflict_links(inserts.filter(IS_VALID), "batch_id")
     return label_components(batches, links).toDF("batch_id", "group_id", "n_batches")

@@ -4,15 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tripflow.functions.clock import TICK
 from tripflow.functions.expressions import named
+from tripflow.operators.groups import Groups, earlier_min
 from tripflow.operators.joins import lookup_join
-from tripflow.operators.overlaps import count_overlaps
+from tripflow.operators.overlaps import count_overlaps, nearby_history
+from tripflow.operators.ranges import least_met
 from tripflow.schemas import TRIP_COLUMNS, TRIP_KEY
-from tripflow.staging import stage_if_large
+from tripflow.staging import stage, stage_if_large
 
 _VALUE_COLUMNS = [column for column in TRIP_COLUMNS if column not in TRIP_KEY]
 _HAS_KEY = "user_id IS NOT NULL AND start_ts IS NOT NULL"
-_IS_CORRECTION = "NOT cancelled AND dest_station IS NOT NULL AND end_ts >= start_ts"
+IS_CORRECTION = "NOT cancelled AND dest_station IS NOT NULL AND end_ts >= start_ts"
+_NEVER = 2**63 - 1
 
 
 def updated_trips(updates: DataFrame, stored: DataFrame) -> DataFrame:
@@ -21,7 +25,7 @@ def updated_trips(updates: DataFrame, stored: DataFrame) -> DataFrame:
     `cancelled_by` is the update that removes a trip, and `last_update_id` the last usable
     correction; either is null if there is none. Updates are reduced to one row per key first.
     """
-    correction = f"if({_IS_CORRECTION}, update_id, NULL)"
+    correction = f"if({IS_CORRECTION}, update_id, NULL)"
     effects = (
         updates.filter(_HAS_KEY)
         .groupBy(*TRIP_KEY)
@@ -60,10 +64,10 @@ def refused_updates(updates: DataFrame, updated: DataFrame) -> DataFrame:
 
 def overlapping_updates(updates: DataFrame, stored: DataFrame) -> DataFrame:
     """The corrections that, each taken alone, would make their trip overlap more trips."""
-    corrections = updates.filter(_IS_CORRECTION).selectExpr(
+    corrections = updates.filter(IS_CORRECTION).selectExpr(
         "update_id", *TRIP_KEY, "end_ts AS new_end"
     )
-    matched = corrections.join(stored.selectExpr(*TRIP_KEY, "end_ts AS old_end"), list(TRIP_KEY))
+    matched = lookup_join(corrections, stored.selectExpr(*TRIP_KEY, "end_ts AS old_end"), TRIP_KEY)
     counted = count_overlaps(stage_if_large(matched), stored, n_old="old_end", n_new="new_end")
     # Both counts include the corrected trip itself.
     return counted.filter("n_new > n_old").selectExpr(
@@ -76,6 +80,40 @@ def overlapping_updates(updates: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def blocked_updates(updates: DataFrame, stored: DataFrame) -> DataFrame:
+    """The `update_id` of each correction that, in its turn, would create a new overlap.
+
+    Starts never change and cancellations always apply, so it is known beforehand which starts lie
+    in the way at each turn. An end can never move up past one of them, and can always move down.
+    A correction is therefore blocked exactly if such a start lies between its end and the earliest
+    end that the trip has had or been offered, and no verdict has to wait for another.
+    """
+    cancellations = updates.filter("cancelled").groupBy(*TRIP_KEY)
+    trips = stored.select(*TRIP_KEY, "end_ts").join(
+        cancellations.agg(*named(gone="min(update_id)")), list(TRIP_KEY), "left"
+    )
+    trips = stage(trips.selectExpr(*TRIP_KEY, "end_ts", f"coalesce(gone, {_NEVER}) AS gone"))
+    offers = updates.filter(IS_CORRECTION).selectExpr(*TRIP_KEY, "update_id", "end_ts AS new_end")
+    in_time = stage_if_large(lookup_join(offers, trips, TRIP_KEY).filter("update_id < gone"))
+    in_turn = Groups.of(in_time, *TRIP_KEY).ordered_by("update_id")
+    extensions = stage(
+        in_turn.scan(lowest=earlier_min("new_end"))
+        .rows.selectExpr(
+            "user_id",
+            "update_id AS id",
+            "0L AS value",
+            f"least(end_ts, lowest) + {TICK} AS start_ts",
+            "new_end AS end_ts",
+        )
+        .filter("start_ts <= end_ts")
+    )
+    starts = nearby_history(trips, extensions).selectExpr(
+        "user_id", "xxhash64(start_ts) AS id", "~gone AS value", "start_ts AS instant"
+    )
+    last_to_go = least_met(extensions, starts).filter("is_span")
+    return last_to_go.filter("~least > id").selectExpr("id AS update_id")
+
+
 def trip_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The upserts that turn `old` into `new`: new and altered trips, and `removed` keys."""
     return _differences(old, new).selectExpr(*TRIP_KEY, "new.*", "new IS NULL AS removed")
