@@ -67,6 +67,27 @@ def accepted_batches(rows: list, stored: list, unit: str = "batch_id") -> set[in
     return found
 
 
+def guarded_updates(updates: list, stored: list) -> list[tuple]:
+    """The remaining trips, each with its last applied update and its number of blocked ones."""
+    table = {(trip.user_id, trip.start_ts): trip for trip in stored}
+    last, n_blocked = {}, Counter()
+    for update in sorted(updates):
+        key = update.user_id, update.start_ts
+        if key not in table:
+            continue
+        old = table[key]
+        new = old._replace(dest_station=update.dest_station, end_ts=update.end_ts)
+        if update.cancelled:
+            del table[key]
+        elif not is_valid(new):
+            continue
+        elif any(overlap(new, other) and not overlap(old, other) for other in table.values()):
+            n_blocked[key] += 1
+        else:
+            table[key], last[key] = new, update.update_id
+    return [(*trip, last.get(key), n_blocked[key]) for key, trip in table.items()]
+
+
 def components(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -> list[tuple]:
     """Each node with its component's least node and size."""
     least, links = {node: node for node in nodes}, list(links)

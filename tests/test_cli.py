@@ -5,6 +5,7 @@ import pyarrow.parquet as pq
 from tests.helpers import at, bag, insert, line, raw, records, trip, trips_in, write_tables
 from tripflow.cli import main
 from tripflow.queries.catalog import all_queries
+from tripflow.schemas import TRIPS
 
 
 def run(*arguments) -> int:
@@ -31,6 +32,42 @@ def test_migrate_insert_stream_update_repair_and_export(store, tmp_path, capsys)
     assert trips_in(records(pq.read_table(tmp_path / "out"))) == bag([trip(0, 80), trip(100, 110)])
 
 
+def test_from_a_text_file_to_a_guarded_table(store, tmp_path, capsys):
+    three_on_one_key = [raw(0, end, user=1, dest_station=str(end)) for end in (30, 10, 20)]
+    chain_that_splits = [raw(*span, user=2) for span in [(0, 20), (10, 90), (15, 25), (40, 50)]]
+    nested = [raw(0, 60, user=3), raw(10, 20, user=3)]
+    five_with_a_tie = [raw(0, end, user=4) for end in (50, 9, 7, 50, 8)]
+    rows = three_on_one_key + chain_that_splits + nested + five_with_a_tie
+    export, later = tmp_path / "export.csv", tmp_path / "export (copy).txt"
+    export.write_bytes("".join(f"{text}\r\n" for text in ["HEADER", *map(line, rows)]).encode())
+    later.write_text(f"HEADER\n{line(raw(20, 30))}\n{line(raw(40, 50))}\n".replace(";", "|"))
+    offered = write_tables(tmp_path / "load", trip_inserts=[insert(1, 70, 80), insert(2, 50, 60)])
+
+    assert run("migrate", export, store.path, "--strict") == 0
+    assert run("migrate", later, store.path, "--separator", "|") == 1
+    assert run("append", later, store.path, "--separator", "|", "--strict") == 1
+    assert run("append", later, store.path, "--separator", "|") == 0
+    assert run("insert", "all", offered, store.path, "--job", "monday") == 1
+    assert capsys.readouterr().err.endswith("the first is arrival 2: overlaps_stored\n")
+    migrated = [trip(0, 20, dest_station=20), trip(0, 25, 2), trip(40, 50, 2), trip(0, 20, 3)]
+    assert trips_in(store.read(TRIPS)) == bag([*migrated, trip(0, 8, 4), trip(40, 50)])
+
+
+def test_versions_and_monthly_files(store, tmp_path):
+    tables = write_tables(
+        tmp_path / "tables", raw_trips=[raw(0, 10)], trip_updates=[(5, 1, at(0), False, 2, at(20))]
+    )
+    export, updates = f"{tables}/raw_trips.parquet", f"{tables}/trip_updates.parquet"
+    assert run("migrate", export, store.path, "--parquet") == 0
+    assert run("versions", updates, store.path, "--job", "history") == 0
+    assert run("update", updates, store.path, "--job", "corrections", "--guarded") == 0
+    assert run("rewind", store.path, 4, "--output", tmp_path / "before") == 0
+    assert run("months", export, store.path, tmp_path / "months", "--parquet") == 0
+    assert trips_in(records(pq.read_table(tmp_path / "before"))) == bag([trip(0, 10)])
+    (march,) = (tmp_path / "months" / "month=202303").rglob("*.txt")
+    assert march.read_text().endswith("\n202303;1;26/03/2023 00:00:00;1;NORTH;2;SOUTH;0H 20MIN 0SEG;\n")
+
+
 def test_queries_are_listed_and_run(spark, sample_dir, capsys):
     assert run("list") == 0
     assert len(capsys.readouterr().out.splitlines()) == len(all_queries())

@@ -1,5 +1,6 @@
 """Delivered files, from text to tables. The broken lines are made up for the tests."""
 
+import bz2
 import csv
 import gzip
 from pathlib import Path
@@ -7,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from tests.helpers import bag, frame, line, raw, trip, trips_in
-from tripflow.errors import BadRowsError, TripflowError
+from tripflow.errors import BadRowsError, DeliveryError
 from tripflow.plans.deliveries import append_files, load_files, migrate_files
 from tripflow.plans.migration import adopt_trips
 from tripflow.schemas import (
@@ -89,7 +90,7 @@ def test_each_file_is_migrated_alone(store, landing):
     migrate_files(str(landing), store)
 
     assert bag(store.read(FILE_TRIPS)) == bag([(1, *trip(0, 60)), (2, *trip(50, 70))])
-    assert bag(store.read(FILE_OUTCOMES).drop("n_table")) == bag(
+    assert bag(store.read(FILE_OUTCOMES).select("file_id", "outcome", "n_trips")) == bag(
         [(1, "migrated", 1), (2, "migrated", 1), (3, "faulty", None)]
     )
     assert bag(store.read(BAD_LINES).select("line_no", "reason")) == bag([(3, "bad_start")])
@@ -109,7 +110,7 @@ def test_files_pass_the_guard_in_order_and_are_judged_once(spark, store, landing
     for _ in range(2):
         append_files(str(landing), store)
 
-    assert sorted(bag(store.read(FILE_OUTCOMES)).elements()) == [
+    assert sorted(bag(store.read(FILE_OUTCOMES).drop("delivery", "action")).elements()) == [
         (8, "overlap", 2, 1),
         (9, "appended", 2, 3),
         (10, "overlap", 2, 3),
@@ -131,5 +132,38 @@ def test_an_empty_file_waits_until_it_has_content(store, landing):
 
 def test_a_file_without_a_number_stops_the_job(store, landing):
     (landing / "trips.csv").write_text("HEADER\n")
-    with pytest.raises(TripflowError, match="number"):
+    with pytest.raises(DeliveryError, match="number"):
         load_files(str(landing), store)
+
+
+def test_an_extension_is_no_part_of_the_id(store, landing):
+    for file_id in (41, 43):
+        text = f"HEADER\n{line(raw(user=file_id))}"
+        (landing / f"trips-00{file_id}.csv.bz2").write_bytes(bz2.compress(text.encode()))
+        load_files(str(landing), store)
+    assert bag(store.read(STAGED_EXPORTS)) == bag((n, *raw(user=n)) for n in (41, 43))
+
+
+def test_a_delivery_with_the_id_of_an_earlier_one_stops_the_job(store, landing):
+    (landing / "trips-2024-07.csv").write_text("HEADER\n")
+    load_files(str(landing), store)
+    (landing / "trips-2025-07.csv").write_text("HEADER\n")
+    with pytest.raises(DeliveryError, match="two deliveries have the id 7"):
+        load_files(str(landing), store)
+
+
+def test_a_second_kind_of_job_does_not_pass_over_files_in_silence(store, landing):
+    deliver(landing, 1, raw())
+    load_files(str(landing), store)
+    with pytest.raises(DeliveryError, match="cannot append"):
+        append_files(str(landing), store)
+
+
+def test_files_of_many_blocks_are_written_once_and_refused_whole(store, landing, configure):
+    configure("spark.sql.files.maxPartitionBytes", 1000)
+    rows = [raw(user=user) for user in range(40)]
+    deliver(landing, 1, *rows, header=line(rows[0]))
+    deliver(landing, 2, *rows, "too;short")
+    load_files(str(landing), store)
+    assert bag(store.read(STAGED_EXPORTS)) == bag((1, *row) for row in rows)
+    assert bag(store.read(BAD_LINES).select("file_id", "line_no")) == bag([(2, 42)])

@@ -2,22 +2,31 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.helpers import at, bag, frame, insert, raw, trip, trips_in
-from tripflow.errors import BadRowsError, TableExistsError
+from tests import brute_force
+from tests.helpers import at, bag, frame, insert, load, raw, trip, trips_in
+from tripflow.errors import BadRowsError, OffendingInsertsError, TableExistsError
+from tripflow.operators.versions import trips_as_of
 from tripflow.plans import inserts, maintenance, migration
+from tripflow.plans.monthly_files import publish_monthly_files
+from tripflow.queries import live_table
 from tripflow.schemas import (
     QUARANTINE,
     RAW_TRIPS,
     REFUSED_BATCHES,
     REFUSED_INSERTS,
+    REFUSED_TRIPS,
     REFUSED_UPDATES,
+    STAGED_RIDES,
     STORED_TRIPS,
     TRIP_INSERTS,
     TRIP_UPDATES,
     TRIPS,
+    Table,
 )
+from tripflow.sources.deliveries import read_exports
 
 # The corrupted values are made up for the tests.
 FAULTY = raw(user_id="guest")
@@ -66,11 +75,11 @@ def test_a_restart_neither_migrates_again_nor_doubles_an_insert(spark, store):
     offered = frame(spark, TRIP_INSERTS, [insert(1, 60, 70), insert(2, 61, 70), insert(3, 61, 70)])
     stop = "raise_error('stopped for the test') IS NULL"
     with pytest.raises(Exception, match="stopped for the test"):
-        migration.migrate_then_guard(export, offered.filter(stop), store)
+        migration.migrate_then_guard(export, offered.filter(stop), store, job="monday")
     assert trips_in(store.read(TRIPS)) == bag([trip(0, 60)])
 
     for _ in range(2):
-        migration.migrate_then_guard(export.filter(stop), offered, store)
+        migration.migrate_then_guard(export.filter(stop), offered, store, job="monday")
     assert trips_in(store.read(TRIPS)) == bag([trip(0, 60), trip(61, 70)])
     assert bag(store.read(REFUSED_INSERTS).select("arrival", "reason")) == bag(
         [(1, "overlaps_stored"), (3, "overlaps_accepted")]
@@ -78,20 +87,65 @@ def test_a_restart_neither_migrates_again_nor_doubles_an_insert(spark, store):
 
 
 @pytest.mark.parametrize(
-    ("offender", "problem"),
-    [(trip(9, 8, 2), "constraint"), (trip(110, 120), "each other"), (trip(60, 70), "stored")],
+    ("offender", "reason"),
+    [
+        (insert(2, 9, 8, user=2), "end_before_start"),
+        (insert(2, 90, 100), "overlaps_earlier"),
+        (insert(2, 60, 70), "overlaps_stored"),
+    ],
 )
-def test_inserting_all_or_none(spark, live, offender, problem):
-    with pytest.raises(BadRowsError, match=problem):
-        inserts.insert_all(frame(spark, STORED_TRIPS, [trip(100, 110), offender]), live)
-    inserts.insert_all(frame(spark, STORED_TRIPS, [trip(100, 110)]), live)
+def test_inserting_all_or_none(spark, live, offender, reason):
+    sound = insert(1, 100, 110)
+    with pytest.raises(OffendingInsertsError, match=f"1 rows offend.*arrival 2: {reason}"):
+        inserts.insert_all(frame(spark, TRIP_INSERTS, [sound, offender]), live, job="monday")
+    assert bag(live.read(REFUSED_INSERTS)) == bag([(*offender, reason)])
+    inserts.insert_all(frame(spark, TRIP_INSERTS, [sound]), live, job="monday")
     assert trips_in(live.read(TRIPS)) == bag([trip(0, 60), trip(100, 110)])
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        inserts.insert_all,
+        inserts.insert_by_key,
+        inserts.insert_in_order,
+        inserts.insert_batches,
+        inserts.backfill,
+        inserts.merge_inserts,
+        maintenance.apply_updates,
+        migration.clean_export,
+    ],
+)
+def test_a_repeatable_job_has_no_default_name_that_could_swallow_new_rows(spark, store, job):
+    with pytest.raises(TypeError, match="job"):
+        job(frame(spark, TRIP_INSERTS, []), store)
+
+
+def test_cleaning_writes_its_good_rows_once(spark, store, shared):
+    migration.clean_export(frame(spark, RAW_TRIPS, EXPORT), store, job="monday")
+    assert (store.read(STAGED_RIDES).count(), store.read(QUARANTINE).count()) == (2, 1)
+    assert not shared.exists()
+    assert not list(Path(store.path, "_pending").iterdir())
+
+
+def test_further_exports_pass_the_guard_once_each(spark, live):
+    export = [raw(50, 70), raw(100, 110), raw(105, 120), FAULTY]
+    for strictly_wrong in (export, export[:-1]):
+        with pytest.raises(BadRowsError):
+            migration.append_export(frame(spark, RAW_TRIPS, strictly_wrong), live, strict=True)
+    assert len(live.parts()) == 1
+
+    for rows in (export, export[::-1], [raw(200, 210)]):
+        migration.append_export(frame(spark, RAW_TRIPS, rows), live)
+    assert trips_in(live.read(TRIPS)) == bag([trip(0, 60), trip(100, 120), trip(200, 210)])
+    assert bag(live.read(REFUSED_TRIPS)) == bag([(*trip(50, 70), "overlaps_stored")])
+    assert bag(live.read(QUARANTINE)) == bag([(*FAULTY, "bad_id")])
+
+
 def test_inserts_by_key_may_overlap_and_are_refused_with_the_broken_constraint(spark, live):
     rows = [insert(1, 0, 5), insert(2, 1, 5), insert(3, 1, 9), insert(4, 9, 8)]
     rows.append(insert(5, 7, 8, user_id=None))
-    inserts.insert_by_key(frame(spark, TRIP_INSERTS, rows), live)
+    inserts.insert_by_key(frame(spark, TRIP_INSERTS, rows), live, job="monday")
     assert trips_in(live.read(TRIPS)) == bag([trip(0, 60), trip(1, 5)])
     assert bag(live.read(REFUSED_INSERTS).select("arrival", "reason")) == bag(
         [(1, "duplicate_key"), (3, "duplicate_key"), (4, "end_before_start"), (5, "null_user_id")]
@@ -109,7 +163,7 @@ def test_a_batch_is_refused_whole_and_offering_again_adds_nothing(spark, live):
     }
     spans = [(*span, 1, batch) for batch, members in batches.items() for span in members]
     offered = frame(spark, TRIP_INSERTS, [insert(n, *span) for n, span in enumerate(spans)])
-    inserts.insert_batches(offered, live)
+    inserts.insert_batches(offered, live, job="monday")
     assert bag(live.read(REFUSED_BATCHES).select("batch_id", "reason")) == bag(
         [(1, "invalid"), (2, "overlaps_itself"), (3, "overlaps_stored"), (5, "overlaps_accepted")]
     )
@@ -122,7 +176,7 @@ def test_a_batch_is_refused_whole_and_offering_again_adds_nothing(spark, live):
 def test_merged_inserts_are_applied_once(spark, live):
     offered = frame(spark, TRIP_INSERTS, [insert(1, -10, 200)])
     for _ in range(2):
-        inserts.merge_inserts(offered, live)
+        inserts.merge_inserts(offered, live, job="monday")
     assert trips_in(live.read(TRIPS)) == bag([trip(-10, 60)])
 
 
@@ -139,10 +193,67 @@ def test_updates_bypass_the_guard_and_a_repair_merges_what_they_leave(spark, sto
         (8, None, at(0), True, None, None): "null_key",
     }
     for _ in range(2):
-        maintenance.apply_updates(frame(spark, TRIP_UPDATES, updates), store)
+        maintenance.apply_updates(frame(spark, TRIP_UPDATES, updates), store, job="monday")
     assert trips_in(store.read(TRIPS)) == bag([trip(0, 12, dest_station=7), trip(10, 15)])
     refused = [(*update, reason) for update, reason in updates.items() if reason]
     assert bag(store.read(REFUSED_UPDATES)) == bag(refused)
 
-    maintenance.repair_overlaps(store)
+    maintenance.repair_overlaps(store, job="repair")
     assert trips_in(store.read(TRIPS)) == bag([trip(0, 15)])
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
+def test_guarded_updates_equal_a_plain_loop(spark, request, limit_tasks, tables):
+    data_dir = request.getfixturevalue(tables)
+    if tables == "awkward_dir":
+        limit_tasks(40)
+    expected = brute_force.guarded_updates(load(data_dir, TRIP_UPDATES), load(data_dir, STORED_TRIPS))
+    assert any(n_blocked for *_, n_blocked in expected)
+    assert bag(live_table.guarded_updates(spark, data_dir)) == bag(expected)
+
+
+def test_an_overlap_once_given_up_cannot_return_until_the_other_trip_is_cancelled(spark, store):
+    migration.adopt_trips(frame(spark, STORED_TRIPS, [trip(0, 15), trip(10, 20)]), store)
+    ends = {1: 18, 2: 9, 3: 10, 5: 12}
+    updates = [(n, 1, at(0), False, 2, at(end)) for n, end in ends.items()]
+    updates.append((4, 1, at(10), True, None, None))
+    maintenance.apply_updates(frame(spark, TRIP_UPDATES, updates), store, job="a", guarded=True)
+    assert trips_in(store.read(TRIPS)) == bag([trip(0, 12)])
+    assert bag(store.read(REFUSED_UPDATES).select("update_id", "reason")) == bag([(3, "blocked")])
+
+
+def test_versions_give_the_table_as_of_any_update(spark, awkward_dir, store):
+    updates, stored = sorted(load(awkward_dir, TRIP_UPDATES)), load(awkward_dir, STORED_TRIPS)
+    versions = live_table.trip_versions(spark, awkward_dir)
+    assert trips_in(trips_as_of(versions, updates[0].update_id - 1)) == bag(stored)
+
+    earlier = updates[: len(updates) // 2]
+    migration.adopt_trips(frame(spark, STORED_TRIPS, stored), store, check=False)
+    maintenance.apply_updates(frame(spark, TRIP_UPDATES, earlier), store, job="earlier")
+    assert trips_in(trips_as_of(versions, earlier[-1].update_id)) == trips_in(store.read(TRIPS))
+
+
+@pytest.mark.parametrize("query", [live_table.sort_by_start, live_table.sort_by_duration])
+def test_sorted_copies_are_written_in_order(spark, sample_dir, tmp_path, configure, query):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    n_rows = query(spark, sample_dir, str(tmp_path)).count()
+    files = sorted(tmp_path.rglob("*.parquet"))
+    places = [place for file in files for place in pq.ParquetFile(file).read()["place"].to_pylist()]
+    assert len(files) > 1 and places == list(range(1, n_rows + 1))
+
+
+def test_monthly_files_are_read_back_by_the_loader(spark, tmp_path, limit_tasks):
+    limit_tasks(2)
+    starts = [0, 130, 200, 300, 10_000]
+    trips = frame(spark, STORED_TRIPS, [trip(start, start + 10) for start in starts])
+    directory = Table("names", {"station_id": "bigint", "station_name": "string"})
+    names, folder = frame(spark, directory, [(1, 'A;"B"\nC')]), str(tmp_path / "months")
+    publish_monthly_files(trips, names, folder)
+    with pytest.raises(TableExistsError):
+        publish_monthly_files(trips, names, folder)
+
+    restored = {"origin_name": 'A;"B" C', "dest_name": None, "created_on": None}
+    assert bag(read_exports(spark, folder)) == bag(
+        (int(f"{at(m):%Y%m}"), *raw(m, m + 10, start_ts=f"{at(m):%d/%m/%Y %T}", **restored))
+        for m in starts
+    )

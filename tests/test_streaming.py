@@ -3,8 +3,10 @@
 The corrupted rows and lines are made up for the tests.
 """
 
+import os
 from collections import Counter
 from datetime import timedelta
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -77,6 +79,11 @@ def forget_last_increment(store) -> None:
         path.unlink()
 
 
+def date_a_year_back(path: Path) -> None:
+    then = path.stat().st_mtime - timedelta(days=365).total_seconds()
+    os.utime(path, (then, then))
+
+
 def hour_of(instant):
     return instant.replace(minute=0, second=0, microsecond=0)
 
@@ -182,3 +189,35 @@ def test_station_hours_count_a_retried_trip_once(store, awkward_dir, send_in_thi
     returns = Counter((row.dest_station, hour_of(row.end_ts)) for row in trips)
     expected = bag((*key, pickups[key], returns[key]) for key in pickups | returns)
     assert bag(store.read(STATION_HOURS)) == expected
+
+
+def test_an_insert_file_dated_a_year_back_is_judged(store, feed, send):
+    send(guard_inserts, TRIP_INSERTS, [insert(1, 0, 10)])
+    pq.write_table(to_arrow(TRIP_INSERTS, [insert(2, 20, 30)]), feed / "old.parquet")
+    date_a_year_back(feed / "old.parquet")
+    send(guard_inserts, TRIP_INSERTS)
+    assert trips_in(store.read(TRIPS)) == bag([trip(0, 10), trip(20, 30)])
+
+
+def test_an_export_dated_a_year_back_is_loaded(spark, store, feed):
+    for file_id in (1, 2):
+        (feed / f"trips-{file_id}.csv").write_text(f"HEADER\n{line(raw())}")
+        if file_id == 2:
+            date_a_year_back(feed / "trips-2.csv")
+        load_exports(stream_lines(spark, str(feed)), store, until_idle=True).awaitTermination()
+    assert bag(store.read(STAGED_RIDES).select("file_id")) == bag([(1,), (2,)])
+
+
+def test_inserts_that_come_out_of_order_stop_the_guard_unless_allowed(store, send):
+    send(guard_inserts, TRIP_INSERTS, [insert(2, 0, 10)])
+    with pytest.raises(StreamingQueryException, match="arrival 1 came after 2"):
+        send(guard_inserts, TRIP_INSERTS, [insert(1, 5, 15)])
+    send(partial(guard_inserts, allow_stragglers=True), TRIP_INSERTS)
+    assert bag(store.read(REFUSED_INSERTS).select("arrival")) == bag([(1,)])
+
+
+def test_continuous_migration_over_monthly_partitions(store, sample_dir, send_in_thirds, limit_tasks):
+    limit_tasks(500)
+    rows = load(sample_dir, RAW_TRIPS)
+    send_in_thirds(migrate_continuously, RAW_TRIPS, rows[::3] + rows[1::3] + rows[2::3])
+    assert trips_in(store.read(TRIPS)) == bag(sql(sample_dir, MIGRATE_TRIPS))

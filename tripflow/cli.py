@@ -8,18 +8,21 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow import schemas
 from tripflow.errors import TripflowError
 from tripflow.functions.delimited import SEPARATOR
+from tripflow.operators.versions import trips_as_of
 from tripflow.plans import deliveries, inserts, maintenance, migration
+from tripflow.plans.monthly_files import publish_monthly_files
 from tripflow.queries.catalog import all_queries
-from tripflow.schemas import RAW_TRIPS, TRIP_INSERTS, TRIP_UPDATES, Table
+from tripflow.reports.stations import station_names
+from tripflow.schemas import RAW_TRIPS, TRIP_INSERTS, TRIP_UPDATES, TRIP_VERSIONS, TRIPS, Table
 from tripflow.session import build_session
 from tripflow.sources.deliveries import read_exports, stream_lines
-from tripflow.sources.store import Store
+from tripflow.sources.store import Store, job_for
 from tripflow.sources.tables import read_feed, read_parquet
 from tripflow.streaming.exports import dedupe_rides, load_exports, migrate_continuously
 from tripflow.streaming.inserts import count_station_hours, guard_inserts, monitor_inserts
@@ -31,6 +34,7 @@ _FILE_JOBS = {
     "append": deliveries.append_files,
 }
 _INSERT_JOBS = {
+    "all": inserts.insert_all,
     "in-order": inserts.insert_in_order,
     "batches": inserts.insert_batches,
     "by-key": inserts.insert_by_key,
@@ -49,7 +53,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = _parser().parse_args(argv)
     try:
         arguments.run(arguments)
-    except (TripflowError, AnalysisException) as error:
+    except (TripflowError, AnalysisException, StreamingQueryException) as error:
         print(f"tripflow: {error}", file=sys.stderr)
         return 1
     return 0
@@ -71,10 +75,16 @@ def _query(arguments: Namespace) -> None:
 
 
 def _migrate(arguments: Namespace) -> None:
-    """Create the trip table from a delimited export."""
+    """Create the trip table from an export."""
     with _publishing(arguments) as store:
-        raw = read_exports(store.spark, arguments.export, separator=arguments.separator)
-        migration.migrate(raw, store, strict=arguments.strict)
+        raw = _read_export(arguments)
+        migration.migrate(raw, store, strict=arguments.strict, job=job_for("migrate", raw))
+
+
+def _append(arguments: Namespace) -> None:
+    """Migrate a further export, of any name, and append its trips through the overlap guard."""
+    with _publishing(arguments) as store:
+        migration.append_export(_read_export(arguments), store, strict=arguments.strict)
 
 
 def _files(arguments: Namespace) -> None:
@@ -94,7 +104,28 @@ def _update(arguments: Namespace) -> None:
     """Apply a Parquet table of corrections to the trip table."""
     with _publishing(arguments) as store:
         updates = read_parquet(store.spark, arguments.updates, TRIP_UPDATES)
-        maintenance.apply_updates(updates, store, job=arguments.job)
+        maintenance.apply_updates(updates, store, job=arguments.job, guarded=arguments.guarded)
+
+
+def _versions(arguments: Namespace) -> None:
+    """Publish the versions that a Parquet table of corrections gives the present trips."""
+    with _publishing(arguments) as store:
+        updates = read_parquet(store.spark, arguments.updates, TRIP_UPDATES)
+        maintenance.publish_versions(updates, store.read(TRIPS), store, job=arguments.job)
+
+
+def _rewind(arguments: Namespace) -> None:
+    """Show or export the trips as they stood after an update, from the published versions."""
+    store = _store(arguments)
+    if not store.has_table(TRIP_VERSIONS):
+        raise TripflowError(f"{store.path} holds no table {TRIP_VERSIONS.name}")
+    _put_out(trips_as_of(store.read(TRIP_VERSIONS), arguments.update_id), arguments.output)
+
+
+def _months(arguments: Namespace) -> None:
+    """Write the trips as monthly export files, with the station names of an export."""
+    names = station_names(_read_export(arguments))
+    publish_monthly_files(_store(arguments).read(TRIPS), names, arguments.folder)
 
 
 def _repair(arguments: Namespace) -> None:
@@ -114,7 +145,8 @@ def _stream(arguments: Namespace) -> None:
         query = _EXPORT_STREAMS[how](raw, store, until_idle=until_idle)
     else:
         offered = read_feed(store.spark, arguments.feed, TRIP_INSERTS, arguments.max_files)
-        query = _INSERT_STREAMS[how](offered, store, until_idle=until_idle)
+        options = {"allow_stragglers": arguments.allow_stragglers} if how == "guard" else {}
+        query = _INSERT_STREAMS[how](offered, store, until_idle=until_idle, **options)
     query.awaitTermination()
 
 
@@ -148,17 +180,27 @@ def _parser() -> ArgumentParser:
     command(_list)
     query = command(_query, "data_dir", name=list(all_queries()))
     query.add_argument("--store", help="where the query publishes; by default a scratch folder")
-    migrate = command(_migrate, "export", "store")
+    migrate, append = command(_migrate, "export", "store"), command(_append, "export", "store")
     migrate.add_argument("--strict", action="store_true", help="fail on a faulty row")
-    migrate.add_argument("--separator", default=SEPARATOR, help="the character between fields")
+    append.add_argument("--strict", action="store_true", help="fail on a faulty row or an overlap")
+    for reader in (migrate, append, command(_months, "export", "store", "folder")):
+        reader.add_argument("--separator", default=SEPARATOR, help="the character between fields")
+        reader.add_argument("--parquet", action="store_true", help="the export is a staging table")
     command(_files, "landing", "store", how=list(_FILE_JOBS))
     insert = command(_insert, "inserts", "store", how=list(_INSERT_JOBS))
-    for change in (insert, command(_update, "updates", "store"), command(_repair, "store")):
+    update, versions = command(_update, "updates", "store"), command(_versions, "updates", "store")
+    update.add_argument("--guarded", action="store_true", help="refuse what creates an overlap")
+    for change in (insert, update, versions, command(_repair, "store")):
         change.add_argument("--job", required=True, help="a name; each name is applied only once")
     stream = command(_stream, "feed", "store", how=["load", *_EXPORT_STREAMS, *_INSERT_STREAMS])
     stream.add_argument("--until-idle", action="store_true", help="stop when nothing is waiting")
     stream.add_argument("--max-files", type=int, help="the most files in one increment")
-    for result in (query, command(_show, "store", table=list(_TABLES))):
+    stream.add_argument(
+        "--allow-stragglers", action="store_true", help="guard inserts that come out of order too"
+    )
+    rewind = command(_rewind, "store")
+    rewind.add_argument("update_id", type=int)
+    for result in (query, rewind, command(_show, "store", table=list(_TABLES))):
         result.add_argument("--output", help="write the rows to this new Parquet folder")
     command(_compact, "store", table=list(_TABLES))
     return parser
@@ -168,6 +210,12 @@ def _session() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
 
 
+def _read_export(arguments: Namespace) -> DataFrame:
+    if arguments.parquet:
+        return read_parquet(_session(), arguments.export, RAW_TRIPS)
+    return read_exports(_session(), arguments.export, separator=arguments.separator).drop("file_id")
+
+
 def _store(arguments: Namespace) -> Store:
     return Store(_session(), arguments.store)
 
@@ -180,7 +228,7 @@ def _publishing(arguments: Namespace) -> Iterator[Store]:
     yield store
     published = store.parts()[n_before:]
     for part in published:
-        n_rows = store.spark.read.parquet(part.path).count()
+        n_rows = store.spark.read.schema("removed boolean").parquet(part.path).count()
         print(f"commit {part.number}, {part.table}: {n_rows} rows ({part.change})")
     if not published:
         print("nothing to do: this has been published before")

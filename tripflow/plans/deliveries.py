@@ -3,17 +3,22 @@
 A file with a malformed line is refused as `malformed`; where rows are converted, so is one with a
 faulty row, as `faulty`. The lines at fault go to `bad_lines` and every file's fate to
 `file_outcomes`. A job reads only the files that are not listed there yet, so it can be run again
-and again on a growing landing folder. Use one of these jobs per store.
+and again on a growing landing folder. It raises `DeliveryError` rather than skip a delivery: if
+one has no id or that of another, or was taken in by another kind of job.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from dataclasses import dataclass
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripflow.errors import DeliveryError
 from tripflow.functions.expressions import named
 from tripflow.operators.chains import migrate_rides
 from tripflow.operators.cleaning import (
@@ -36,7 +41,13 @@ from tripflow.schemas import (
     STAGED_EXPORTS,
     TRIPS,
 )
-from tripflow.sources.deliveries import parse_lines, read_new_lines
+from tripflow.sources.deliveries import (
+    data_lines,
+    list_deliveries,
+    literal_paths,
+    parse_lines,
+    read_lines,
+)
 from tripflow.sources.store import Commit, Store
 from tripflow.staging import stage, stage_if_large
 
@@ -44,14 +55,52 @@ _IS_DATA = "line_no > 1"
 _IS_BAD = f"({IS_MALFORMED} OR {IS_FAULTY})"
 
 
+@dataclass(frozen=True)
+class _Deliveries:
+    """New deliveries: their paths by id, and as rows of `file_id`, `delivery` and `action`."""
+
+    paths: dict[int, str]
+    rows: DataFrame
+
+    @property
+    def sources(self) -> list[str]:
+        return literal_paths(self.paths.values())
+
+    def judged_lines(self) -> DataFrame:
+        return judge_delivered_lines(read_lines(self.rows.sparkSession, self.sources))
+
+
 def load_files(folder: str, store: Store) -> None:
-    """Append the nine text fields of well-formed files to `staged_exports`, unconverted."""
+    """Append the nine text fields of well-formed files to `staged_exports`, unconverted.
 
-    def load(lines: DataFrame, commit: Commit) -> None:
-        split = parse_lines(lines, lambda rows: _keep_bad_text(split_lines(rows)))
-        bad = commit.append(BAD_LINES, bad_lines(split))
-        commit.append(STAGED_EXPORTS, _not_of_files(split.filter(_IS_DATA), bad))
-        commit.append(FILE_OUTCOMES, _outcomes("loaded", split, bad).drop("n_trips"))
+    The rows are written once, as drafts, and the drafts of sound deliveries are then moved in.
+    Only a refused delivery is read again, to number its bad lines.
+    """
+    spark = store.spark
+
+    def load(new: _Deliveries, commit: Commit) -> None:
+        draft = commit.draft_folder()
+        with data_lines(spark, new.sources) as lines:
+            split = split_lines(lines).drop("line_text")
+            split.write.parquet(draft)
+        drafts = (
+            spark.read.schema(split.schema)
+            .parquet(draft)
+            .groupBy("file_id", *named(uri="_metadata.file_path"))
+            .agg(*named(n_bad="count(reason)"))
+            .collect()
+        )
+        refused = {each.file_id for each in drafts if each.n_bad}
+        sound = (unquote(each.uri) for each in drafts if each.file_id not in refused)
+        commit.append_files(STAGED_EXPORTS, sound)
+        findings = []
+        if refused:
+            lines = read_lines(spark, literal_paths(new.paths[file_id] for file_id in refused))
+            numbered = parse_lines(
+                lines, lambda rows: _keep_bad_text(split_lines(rows)).drop(*RAW_COLUMNS)
+            )
+            findings.append(commit.append(BAD_LINES, bad_lines(numbered)))
+        commit.append(FILE_OUTCOMES, _outcomes("loaded", new, *findings).drop("n_trips"))
 
     _take_new_files(folder, store, "load", load)
 
@@ -59,12 +108,12 @@ def load_files(folder: str, store: Store) -> None:
 def migrate_files(folder: str, store: Store) -> None:
     """Run the whole migration on each file alone and append the results to `file_trips`."""
 
-    def migrate(lines: DataFrame, commit: Commit) -> None:
-        judged = judge_delivered_lines(lines)
+    def migrate(new: _Deliveries, commit: Commit) -> None:
+        judged = new.judged_lines()
         bad = commit.append(BAD_LINES, bad_lines(judged))
         trips = commit.append(FILE_TRIPS, _migrate_each(judged, bad))
         require_constraints(trips, MIGRATION_RULES, FILE_TRIPS.key)
-        commit.append(FILE_OUTCOMES, _outcomes("migrated", judged, bad, _as("trip", trips)))
+        commit.append(FILE_OUTCOMES, _outcomes("migrated", new, bad, _as("trip", trips)))
 
     _take_new_files(folder, store, "migrate", migrate)
 
@@ -75,15 +124,15 @@ def append_files(folder: str, store: Store) -> None:
     The outcome is `overlap` if one of its trips overlaps a trip then in the table, else `appended`.
     """
 
-    def append(lines: DataFrame, commit: Commit) -> None:
+    def append(new: _Deliveries, commit: Commit) -> None:
         stored = store.read(TRIPS)
-        judged = judge_delivered_lines(lines)
+        judged = new.judged_lines()
         bad = commit.append(BAD_LINES, bad_lines(judged))
         trips = stage(flag_overlaps(stage_if_large(_migrate_each(judged, bad)), stored))
         hits = trips.filter("hits_stored").select("file_id")
         overlapping = hits.union(losing_batches(_not_of_files(trips, hits), "file_id"))
         findings = bad, _as("trip", trips), _as("overlap", overlapping)
-        outcomes = _with_table_size(_outcomes("appended", judged, *findings), stored.count())
+        outcomes = _with_table_size(_outcomes("appended", new, *findings), stored.count())
         refused = commit.append(FILE_OUTCOMES, outcomes).filter("outcome <> 'appended'")
         commit.append(TRIPS, lookup_join(trips, refused, ["file_id"], "left_anti"))
 
@@ -107,14 +156,34 @@ def delivered_rides(judged: DataFrame) -> DataFrame:
 
 
 def _take_new_files(
-    folder: str, store: Store, action: str, take: Callable[[DataFrame, Commit], None]
+    folder: str, store: Store, action: str, take: Callable[[_Deliveries, Commit], None]
 ) -> None:
-    """Run `take` on the files without an outcome. Only the ids of files are gathered here."""
     with store.commit(f"{action}-files-{uuid.uuid4().hex}") as commit:
-        judged = {row.file_id for row in store.read(FILE_OUTCOMES).select("file_id").collect()}
-        lines = read_new_lines(store.spark, folder, judged)
-        if lines is not None:
-            take(lines, commit)
+        if paths := _new_deliveries(folder, store, action):
+            listed = pa.table({"file_id": [*paths], "delivery": [*paths.values()]})
+            rows = store.spark.createDataFrame(listed).withColumn("action", F.lit(action))
+            take(_Deliveries(paths, rows), commit)
+
+
+def _new_deliveries(folder: str, store: Store, action: str) -> dict[int, str]:
+    """The paths of the deliveries without an outcome. Spark sifts out all earlier ones."""
+    judged = store.read(FILE_OUTCOMES).select("file_id", "delivery", "action")
+    unsettled = (
+        list_deliveries(store.spark, folder)
+        .unionByName(judged, allowMissingColumns=True)
+        .groupBy("file_id")
+        .agg(*named(path="min(delivery)", other="max(delivery)", taken_by="max(action)"))
+        .filter(f"taken_by IS DISTINCT FROM '{action}' OR path <> other")
+        .collect()
+    )
+    for file_id, path, other, taken_by in unsettled:
+        if file_id is None:
+            raise DeliveryError(f"a delivery needs a number in its name: {path}")
+        if path != other:
+            raise DeliveryError(f"two deliveries have the id {file_id}: {path} and {other}")
+        if taken_by:
+            raise DeliveryError(f"cannot {action} {path}: this store took it in by `{taken_by}`")
+    return {each.file_id: each.path for each in unsettled}
 
 
 def _keep_bad_text(judged: DataFrame) -> DataFrame:
@@ -133,18 +202,20 @@ def _as(reason: str, rows: DataFrame) -> DataFrame:
     return rows.selectExpr("file_id", f"'{reason}' AS reason")
 
 
-def _outcomes(success: str, lines: DataFrame, *findings: DataFrame) -> DataFrame:
+def _outcomes(success: str, new: _Deliveries, *findings: DataFrame) -> DataFrame:
     """Sum up per file what was found in it: bad lines, trips and overlaps, named by `reason`."""
-    found = _as("header", lines.filter(f"NOT {_IS_DATA}"))
+    found = new.rows.selectExpr("*", "'delivered' AS reason")
     for rows in findings:
-        found = found.union(rows.select("file_id", "reason"))
+        found = found.unionByName(rows.select("file_id", "reason"), allowMissingColumns=True)
     outcome = f"""CASE
         WHEN any({IS_MALFORMED}) THEN 'malformed'
         WHEN any({IS_FAULTY}) THEN 'faulty'
         WHEN any(reason = 'overlap') THEN 'overlap'
         ELSE '{success}' END"""
     n_trips = f"if(any({_IS_BAD}), NULL, count_if(reason = 'trip'))"
-    return found.groupBy("file_id").agg(*named(outcome=outcome, n_trips=n_trips))
+    return found.groupBy("file_id").agg(
+        *named(outcome=outcome, n_trips=n_trips, delivery="max(delivery)", action="max(action)")
+    )
 
 
 def _with_table_size(outcomes: DataFrame, n_stored: int) -> DataFrame:

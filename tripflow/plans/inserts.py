@@ -4,65 +4,82 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tripflow.operators.admission import IS_ACCEPTED, judge_batches, judge_by_key, judge_in_order
+from tripflow.errors import OffendingInsertsError
+from tripflow.operators.admission import (
+    IS_ACCEPTED,
+    judge_batches,
+    judge_by_key,
+    judge_in_order,
+    offending_inserts,
+)
 from tripflow.operators.chains import remigrate_trips
 from tripflow.operators.changes import trip_changes
-from tripflow.operators.constraints import IS_INVALID, IS_VALID, require_constraints, require_none
+from tripflow.operators.constraints import IS_INVALID, IS_VALID, require_constraints
 from tripflow.operators.joins import having_keys_of, lookup_join
-from tripflow.operators.overlaps import contested, flag_overlaps
 from tripflow.schemas import REFUSED_BATCHES, REFUSED_INSERTS, TRIP_COLUMNS, TRIPS
-from tripflow.sources.store import Commit, Store
+from tripflow.sources.history import trips_near
+from tripflow.sources.store import Commit, Store, job_for
 from tripflow.staging import stage
 
 
-def insert_all(trips: DataFrame, store: Store, *, job: str = "insert-all") -> None:
-    """Append all `trips`, or raise `BadRowsError` if any is invalid or overlaps another trip."""
+def insert_all(inserts: DataFrame, store: Store, *, job: str) -> None:
+    """Append all `inserts` as one statement, or raise `OffendingInsertsError` and append none.
+
+    A row offends if it is invalid, or overlaps a stored trip or a valid row with a lower `arrival`.
+    The offenders are listed in `refused_inserts`, and the other rows would pass without them.
+    """
     if store.has_run(job):
         return
     with store.commit(job) as commit:
-        written = commit.append(TRIPS, trips).selectExpr(*TRIP_COLUMNS)
-        require_none(written.filter(IS_INVALID), "trips break a constraint")
-        require_none(contested(written), "trips overlap each other")
-        flagged = flag_overlaps(written, store.read(TRIPS))
-        require_none(flagged.filter("hits_stored"), "trips overlap stored ones")
-
-
-def insert_by_key(inserts: DataFrame, store: Store, *, job: str = "insert-by-key") -> None:
+        offenders = stage(offending_inserts(inserts, _history(store, inserts)))
+        n_offending, n_invalid, first, reason = offenders.selectExpr(
+            "count(*)", f"count_if({IS_INVALID})", "min(arrival)", "min_by(reason, arrival)"
+        ).first()
+        if n_offending:
+            report = job_for(f"{job}-refused", offenders)
+            if not store.has_run(report):
+                with store.commit(report) as aside:
+                    aside.append(REFUSED_INSERTS, offenders)
+            raise OffendingInsertsError(n_invalid, n_offending - n_invalid, first, reason)
+        commit.append(TRIPS, inserts)
+
+
+def insert_by_key(inserts: DataFrame, store: Store, *, job: str) -> None:
     """Append the valid inserts whose key is free, without looking for overlaps."""
     if store.has_run(job):
         return
     with store.commit(job) as commit:
-        publish_verdicts(judge_by_key(inserts, store.read(TRIPS)), commit)
+        publish_verdicts(judge_by_key(inserts, _history(store, inserts)), commit)
 
 
-def insert_in_order(inserts: DataFrame, store: Store, *, job: str = "insert-in-order") -> None:
+def insert_in_order(inserts: DataFrame, store: Store, *, job: str) -> None:
     """Append, in arrival order, each valid insert that overlaps no trip then in the table."""
     if store.has_run(job):
         return
     with store.commit(job) as commit:
-        publish_verdicts(judge_in_order(inserts, store.read(TRIPS)), commit)
+        publish_verdicts(judge_in_order(inserts, _history(store, inserts)), commit)
 
 
-def insert_batches(inserts: DataFrame, store: Store, *, job: str = "insert-batches") -> None:
+def insert_batches(inserts: DataFrame, store: Store, *, job: str) -> None:
     """Append batches whole, in id order. One bad or overlapping row refuses its batch."""
     if store.has_run(job):
         return
     with store.commit(job) as commit:
-        batches = judge_batches(inserts, store.read(TRIPS))
+        batches = judge_batches(inserts, _history(store, inserts))
         refused = commit.append(REFUSED_BATCHES, _refused(batches))
         commit.append(TRIPS, lookup_join(inserts, refused, ["batch_id"], "left_anti"))
 
 
-def backfill(inserts: DataFrame, store: Store, *, job: str = "backfill") -> None:
+def backfill(inserts: DataFrame, store: Store, *, job: str) -> None:
     """Append as many inserts as fit without an overlap, whatever their order of arrival."""
     if store.has_run(job):
         return
     with store.commit(job) as commit:
-        judged = judge_in_order(inserts, store.read(TRIPS), earliest_end_first=True)
+        judged = judge_in_order(inserts, _history(store, inserts), earliest_end_first=True)
         publish_verdicts(judged, commit)
 
 
-def merge_inserts(inserts: DataFrame, store: Store, *, job: str = "merge-inserts") -> None:
+def merge_inserts(inserts: DataFrame, store: Store, *, job: str) -> None:
     """Merge the valid inserts into their riders' trips by the migration's rules.
 
     Nothing is refused for overlapping, and other riders' trips stay as they are. Only the trips
@@ -87,5 +104,9 @@ def publish_verdicts(judged: DataFrame, commit: Commit) -> None:
     commit.append(REFUSED_INSERTS, _refused(judged))
 
 
+def _history(store: Store, inserts: DataFrame) -> DataFrame:
+    return trips_near(store, inserts.filter(IS_VALID))
+
+
 def _refused(judged: DataFrame) -> DataFrame:
     return judged.filter(f"NOT {IS_ACCEPTED}").withColumnRenamed("outcome", "reason")

@@ -1,4 +1,4 @@
-"""Correct and repair the trip table, and publish sorted copies."""
+"""Correct and repair the trip table, and publish its history and sorted copies."""
 
 from __future__ import annotations
 
@@ -7,28 +7,44 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tripflow.operators.chains import merge_chains, trip_histories
-from tripflow.operators.changes import refused_updates, updated_trips
+from tripflow.operators.changes import blocked_updates, refused_updates, updated_trips
 from tripflow.operators.ordering import sort_with_place
-from tripflow.schemas import REFUSED_UPDATES, TRIPS, Table
+from tripflow.operators.versions import trip_versions
+from tripflow.schemas import REFUSED_UPDATES, TRIP_VERSIONS, TRIPS, Table
 from tripflow.sources.store import Store
 from tripflow.staging import stage
 
 
-def apply_updates(updates: DataFrame, store: Store, *, job: str = "apply-updates") -> None:
-    """Apply corrections and cancellations by key, in id order, without looking for overlaps.
+def apply_updates(updates: DataFrame, store: Store, *, job: str, guarded: bool = False) -> None:
+    """Apply corrections and cancellations by key, in id order.
 
-    Those that match no trip or would break a constraint go to `refused_updates`.
+    Those that match no trip or would break a constraint go to `refused_updates`. If `guarded`, so
+    do, as `blocked`, those that would make a trip overlap another that it does not overlap yet.
     """
     if store.has_run(job):
         return
     with store.commit(job) as commit:
-        updated = stage(updated_trips(updates, store.read(TRIPS)))
+        stored, blocked = store.read(TRIPS), updates.limit(0)
+        if guarded:
+            ids = stage(blocked_updates(updates, stored))
+            blocked = updates.join(ids, "update_id", "left_semi")
+            updates = updates.join(ids, "update_id", "left_anti")
+        updated = stage(updated_trips(updates, stored))
         changes = updated.selectExpr("*", "cancelled_by IS NOT NULL AS removed")
         commit.upsert(TRIPS, changes.filter("removed OR last_update_id IS NOT NULL"))
-        commit.append(REFUSED_UPDATES, refused_updates(updates, updated))
+        refused = refused_updates(updates, updated)
+        commit.append(REFUSED_UPDATES, refused.union(blocked.selectExpr("*", "'blocked'")))
 
 
-def repair_overlaps(store: Store, trips: DataFrame | None = None, *, job: str = "repair") -> None:
+def publish_versions(updates: DataFrame, trips: DataFrame, store: Store, *, job: str) -> None:
+    """Replace `trip_versions` by the history that `updates` give the `trips`."""
+    if store.has_run(job):
+        return
+    with store.commit(job) as commit:
+        commit.replace(TRIP_VERSIONS, trip_versions(updates, trips))
+
+
+def repair_overlaps(store: Store, trips: DataFrame | None = None, *, job: str) -> None:
     """Replace the trip table by the merged chains of `trips`, by default of its own."""
     if store.has_run(job):
         return
@@ -38,10 +54,9 @@ def repair_overlaps(store: Store, trips: DataFrame | None = None, *, job: str =
 
 
 def publish_sorted(
-    rows: DataFrame, order: Sequence[str], store: Store, table: Table, *, job: str | None = None
+    rows: DataFrame, order: Sequence[str], store: Store, table: Table, *, job: str
 ) -> None:
     """Replace `table` by the rows in `order`, file after file, each with its overall `place`."""
-    job = job or f"sort-{table.name}"
     if store.has_run(job):
         return
     with store.commit(job) as commit:

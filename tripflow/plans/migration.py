@@ -1,24 +1,41 @@
-"""Fill a new trip table, from a bulk export or from trips that are already clean."""
+"""Fill the trip table from bulk exports, or from trips that are already clean."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tripflow.filesystem import Folder
 from tripflow.operators.chains import migrate_rides
-from tripflow.operators.cleaning import IS_DROPPED, IS_FAULTY, clean_rides, judge_rows
+from tripflow.operators.cleaning import IS_CLEAN, IS_DROPPED, IS_FAULTY, judge_rows
 from tripflow.operators.constraints import MIGRATION_RULES, require_constraints, require_none
+from tripflow.operators.overlaps import flag_overlaps
 from tripflow.plans.inserts import insert_in_order
-from tripflow.schemas import QUARANTINE, RAW_COLUMNS, STAGED_RIDES, TRIPS
-from tripflow.sources.store import Commit, Store
+from tripflow.schemas import (
+    QUARANTINE,
+    RAW_COLUMNS,
+    REFUSED_TRIPS,
+    RIDE_COLUMNS,
+    STAGED_RIDES,
+    TRIPS,
+)
+from tripflow.sources.history import trips_near
+from tripflow.sources.store import Commit, Store, job_for
 from tripflow.staging import stage
 
 
-def clean_export(raw: DataFrame, store: Store, *, strict: bool = False, job: str = "clean") -> None:
-    """Append the clean rows, converted, to `staged_rides` and the faulty ones to `quarantine`."""
+def clean_export(raw: DataFrame, store: Store, *, job: str, strict: bool = False) -> None:
+    """Append the clean rows, converted, to `staged_rides` and the faulty ones to `quarantine`.
+
+    The rows are written once, apart by their verdict, and the files of the clean ones are moved in.
+    """
     if store.has_run(job):
         return
     with store.commit(job) as commit:
-        commit.append(STAGED_RIDES, quarantine_faulty(raw, commit, strict=strict))
+        draft, judged = commit.draft_folder(), _judge(raw).selectExpr("*", f"{IS_CLEAN} AS clean")
+        judged.write.partitionBy("clean").parquet(draft)
+        drafted = store.spark.read.schema(judged.schema).parquet(draft)
+        _set_aside(drafted.filter("NOT clean"), commit, strict)
+        commit.append_files(STAGED_RIDES, Folder(store.spark, draft).glob("clean=true/*.parquet"))
 
 
 def migrate(raw: DataFrame, store: Store, *, strict: bool = False, job: str = "migrate") -> None:
@@ -35,10 +52,31 @@ def migrate(raw: DataFrame, store: Store, *, strict: bool = False, job: str = "m
         require_constraints(commit.create(TRIPS, migrate_rides(rides)), MIGRATION_RULES)
 
 
-def migrate_then_guard(raw: DataFrame, inserts: DataFrame, store: Store) -> None:
+def append_export(raw: DataFrame, store: Store, *, strict: bool = False) -> None:
+    """Migrate a further export alone, and append its trips to `trips` through the overlap guard.
+
+    Faulty rows go to `quarantine` and trips that overlap stored ones to `refused_trips`. If
+    `strict`, either raises `BadRowsError` with nothing written. The job is known by the export's
+    rows, so the same export is not applied twice and no other is ever taken for it.
+    """
+    job = job_for("append-strictly" if strict else "append", raw.select(*RAW_COLUMNS))
+    if store.has_run(job):
+        return
+    with store.commit(job) as commit:
+        trips = stage(migrate_rides(quarantine_faulty(raw, commit, strict=strict)))
+        flagged = stage(flag_overlaps(trips, trips_near(store, trips)))
+        refused = flagged.filter("hits_stored").drop("hits_stored")
+        if strict:
+            require_none(refused, "trips overlap stored ones")
+        commit.append(REFUSED_TRIPS, refused.selectExpr("*", "'overlaps_stored' AS reason"))
+        admitted = flagged.filter("NOT hits_stored")
+        commit.append(TRIPS, admitted.selectExpr("*", f"'{job}' AS export_job"))
+
+
+def migrate_then_guard(raw: DataFrame, inserts: DataFrame, store: Store, *, job: str) -> None:
     """Publish the migrated export, then offer it the inserts. A restart repeats neither step."""
     migrate(raw, store)
-    insert_in_order(inserts, store)
+    insert_in_order(inserts, store, job=job)
 
 
 def adopt_trips(trips: DataFrame, store: Store, *, check: bool = True, job: str = "adopt") -> None:
@@ -53,18 +91,20 @@ def adopt_trips(trips: DataFrame, store: Store, *, check: bool = True, job: str
 
 def quarantine_faulty(raw: DataFrame, commit: Commit, *, strict: bool = False) -> DataFrame:
     """Parse the export once, set its faulty rows aside unchanged and return its clean rides."""
-    judged = stage(
-        judge_rows(raw)
-        .filter(f"({IS_DROPPED}) IS NOT TRUE")
-        .selectExpr(
-            "period_code",
-            "parsed",
-            "reason",
-            f"if({IS_FAULTY}, struct({', '.join(RAW_COLUMNS)}), NULL) AS original",
-        )
-    )
-    faulty = judged.filter(IS_FAULTY).selectExpr("original.*", "reason")
+    judged = stage(_judge(raw))
+    _set_aside(judged.filter(IS_FAULTY), commit, strict)
+    return judged.filter(IS_CLEAN).select(*RIDE_COLUMNS)
+
+
+def _judge(raw: DataFrame) -> DataFrame:
+    """The rows that are not dropped: as rides, and if faulty with their `original` fields."""
+    kept = judge_rows(raw).filter(f"({IS_DROPPED}) IS NOT TRUE")
+    original = f"if({IS_FAULTY}, struct({', '.join(RAW_COLUMNS)}), NULL) AS original"
+    return kept.selectExpr("period_code", "parsed.*", "reason", original)
+
+
+def _set_aside(faulty: DataFrame, commit: Commit, strict: bool) -> None:
+    unchanged = faulty.selectExpr("original.*", "reason")
     if strict:
-        require_none(faulty, "rows cannot be converted")
-    commit.append(QUARANTINE, faulty)
-    return clean_rides(judged)
+        require_none(unchanged, "rows cannot be converted")
+    commit.append(QUARANTINE, unchanged)

@@ -14,7 +14,8 @@ from tripflow.schemas import RIDE_COLUMNS, STAGED_RIDES
 def clean_trips(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Convert the export's clean rows to rides, and quarantine the faulty ones."""
     store = inputs.open_store(spark, store_dir)
-    clean_export(inputs.raw_rows_to_parse(spark, data_dir), store)
+    job = inputs.job_name("clean", data_dir)
+    clean_export(inputs.raw_rows_to_parse(spark, data_dir), store, job=job)
     return store.read(STAGED_RIDES).selectExpr(*RIDE_COLUMNS)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripflow.errors import OffendingInsertsError
 from tripflow.operators import admission, overlaps, pairs
 from tripflow.plans import inserts
 from tripflow.queries import inputs
@@ -59,30 +60,55 @@ def max_admissible_inserts(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyed_append(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Add the valid inserts whose key is free to the live table, without the overlap guard."""
     store = inputs.live_store(spark, data_dir, store_dir)
-    inserts.insert_by_key(inputs.inserts(spark, data_dir), store)
+    job = inputs.job_name("insert-by-key", data_dir)
+    inserts.insert_by_key(inputs.inserts(spark, data_dir), store, job=job)
     return store.read(TRIPS).selectExpr(*TRIP_COLUMNS, "arrival")
 
 
 def guarded_append(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Add batches to the live table through the overlap guard, each whole or not at all."""
     store = inputs.live_store(spark, data_dir, store_dir)
-    inserts.insert_batches(inputs.inserts(spark, data_dir), store)
+    job = inputs.job_name("insert-batches", data_dir)
+    inserts.insert_batches(inputs.inserts(spark, data_dir), store, job=job)
     return store.read(TRIPS).selectExpr(*TRIP_COLUMNS, "batch_id")
 
 
 def admit_in_order(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Add inserts to the live table one by one through the guard, and return each one's verdict."""
     store = inputs.live_store(spark, data_dir, store_dir)
-    inserts.insert_in_order(inputs.inserts(spark, data_dir), store)
+    job = inputs.job_name("insert-in-order", data_dir)
+    inserts.insert_in_order(inputs.inserts(spark, data_dir), store, job=job)
     accepted = store.read(TRIPS).filter("arrival IS NOT NULL")
     refused = store.read(REFUSED_INSERTS).select("arrival", "user_id", "reason")
     return accepted.selectExpr("arrival", "user_id", "'accepted' AS outcome").union(refused)
 
 
+def insert_or_raise(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Offer all inserts as one statement that raises, then again without the offending rows."""
+    store = inputs.live_store(spark, data_dir, store_dir)
+    offered, attempts = inputs.inserts(spark, data_dir), []
+    for attempt in (1, 2):
+        outcome = 0, 0, None, False
+        try:
+            inserts.insert_all(offered, store, job=inputs.job_name(f"insert-{attempt}", data_dir))
+        except OffendingInsertsError as error:
+            outcome = error.n_invalid, error.n_overlapping, error.first_arrival, True
+        attempts.append((attempt, offered.count(), *outcome, store.read(TRIPS).count()))
+        if not outcome[-1]:
+            break
+        offered = offered.join(store.read(REFUSED_INSERTS), "arrival", "left_anti")
+    return spark.createDataFrame(
+        attempts,
+        "attempt int, n_offered bigint, n_invalid bigint, n_overlapping bigint, "
+        "first_offender bigint, raised boolean, n_table bigint",
+    )
+
+
 def merge_late_trips(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Merge the inserts into the live table by the migration's rules instead of refusing any."""
     store = inputs.live_store(spark, data_dir, store_dir)
-    inserts.merge_inserts(inputs.inserts(spark, data_dir), store)
+    job = inputs.job_name("insert-merge", data_dir)
+    inserts.merge_inserts(inputs.inserts(spark, data_dir), store, job=job)
     return store.read(TRIPS).selectExpr(*TRIP_COLUMNS)
 
 

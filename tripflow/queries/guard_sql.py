@@ -66,3 +66,21 @@ pooled AS (
 {migration_of("pooled")}
 SELECT {TRIP} FROM merged
 UNION ALL SELECT {TRIP} FROM stored_trips ANTI JOIN valid_inserts USING (user_id)"""
+
+INSERT_OR_RAISE = f"""WITH {VALID_INSERTS},
+judged AS (
+    SELECT arrival, NOT {VALID} AS invalid,
+           invalid OR EXISTS (FROM stored_trips b WHERE {OVERLAP})
+           OR EXISTS (FROM valid_inserts b WHERE {OVERLAP} AND b.arrival < a.arrival) AS offends
+    FROM trip_inserts a),
+totals AS (
+    SELECT count(*) AS n_offered, count(*) FILTER (invalid) AS n_invalid,
+           count(*) FILTER (offends) AS n_offending, min(arrival) FILTER (offends) AS first_offender,
+           (SELECT count(*) FROM stored_trips) AS n_stored
+    FROM judged)
+SELECT 1 AS attempt, n_offered, n_invalid, n_offending - n_invalid AS n_overlapping, first_offender,
+       n_offending > 0 AS raised, n_stored + if(raised, 0, n_offered) AS n_table
+FROM totals
+UNION ALL
+SELECT 2, n_offered - n_offending, 0, 0, NULL, false, n_stored + n_offered - n_offending
+FROM totals WHERE n_offending > 0"""

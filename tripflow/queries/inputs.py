@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.operators.cleaning import clean
@@ -38,6 +40,11 @@ def valid_inserts(spark: SparkSession, data_dir: str) -> DataFrame:
     return inserts(spark, data_dir).filter(IS_VALID)
 
 
+def job_name(kind: str, data_dir: str) -> str:
+    """Names a query's job after its input, so that a kept store tells a rerun from new tables."""
+    return f"{kind}-{hashlib.sha256(data_dir.encode()).hexdigest()[:12]}"
+
+
 def open_store(spark: SparkSession, store_dir: str | None) -> Store:
     return Store(spark, store_dir or scratch_folder(spark))
 

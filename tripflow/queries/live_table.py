@@ -4,22 +4,32 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripflow.filesystem import Folder
 from tripflow.operators import lookups
 from tripflow.operators.chains import trip_histories
 from tripflow.operators.changes import overlapping_updates
 from tripflow.operators.duplicates import lone_rides
 from tripflow.operators.groups import earlier_count
 from tripflow.operators.pairs import overlaps_within
+from tripflow.plans import monthly_files
 from tripflow.plans.inserts import backfill
-from tripflow.plans.maintenance import apply_updates, publish_sorted, repair_overlaps
+from tripflow.plans.maintenance import (
+    apply_updates,
+    publish_sorted,
+    publish_versions,
+    repair_overlaps,
+)
 from tripflow.plans.migration import adopt_trips
 from tripflow.queries import inputs
+from tripflow.reports.stations import station_names
 from tripflow.schemas import (
+    REFUSED_UPDATES,
     RIDES_BY_DURATION,
     TRIP_COLUMNS,
     TRIP_KEY,
     TRIP_LOOKUPS,
     TRIP_UPDATES,
+    TRIP_VERSIONS,
     TRIPS,
     TRIPS_BY_START,
 )
@@ -41,7 +51,7 @@ def table_create(spark: SparkSession, data_dir: str, store_dir: str | None = Non
 def table_append(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Backfill the live table: append as many offered trips as fit without an overlap."""
     store = inputs.live_store(spark, data_dir, store_dir)
-    backfill(inputs.inserts(spark, data_dir), store)
+    backfill(inputs.inserts(spark, data_dir), store, job=inputs.job_name("backfill", data_dir))
     return store.read(TRIPS).selectExpr(*TRIP_COLUMNS, "arrival")
 
 
@@ -67,7 +77,8 @@ def merge_overlapping_trips(
 ) -> DataFrame:
     """Publish a repaired live table, in which each chain of overlapping trips is one trip."""
     store = inputs.open_store(spark, store_dir)
-    repair_overlaps(store, inputs.stored_trips(spark, data_dir))
+    job = inputs.job_name("repair", data_dir)
+    repair_overlaps(store, inputs.stored_trips(spark, data_dir), job=job)
     return store.read(TRIPS).selectExpr(*TRIP_COLUMNS, "n_trips")
 
 
@@ -76,10 +87,40 @@ def apply_trip_updates(
 ) -> DataFrame:
     """Apply corrections and cancellations to the live table; they bypass the overlap guard."""
     store = inputs.live_store(spark, data_dir, store_dir)
-    apply_updates(read_table(spark, data_dir, TRIP_UPDATES), store)
+    updates = read_table(spark, data_dir, TRIP_UPDATES)
+    apply_updates(updates, store, job=inputs.job_name("update", data_dir))
     return store.read(TRIPS).selectExpr(*TRIP_COLUMNS, "last_update_id")
 
 
+def guarded_updates(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Apply corrections and cancellations through the guard, so that none creates an overlap."""
+    store = inputs.live_store(spark, data_dir, store_dir)
+    updates = read_table(spark, data_dir, TRIP_UPDATES)
+    apply_updates(updates, store, job=inputs.job_name("guarded-update", data_dir), guarded=True)
+    blocked = store.read(REFUSED_UPDATES).filter("reason = 'blocked'").groupBy(*TRIP_KEY).count()
+    trips = store.read(TRIPS).join(blocked, list(TRIP_KEY), "left")
+    return trips.selectExpr(*TRIP_COLUMNS, "last_update_id", "coalesce(count, 0) AS n_blocked")
+
+
+def trip_versions(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Publish every version that corrections and cancellations give each trip, for audits."""
+    store = inputs.open_store(spark, store_dir)
+    updates, job = read_table(spark, data_dir, TRIP_UPDATES), inputs.job_name("versions", data_dir)
+    publish_versions(updates, inputs.stored_trips(spark, data_dir), store, job=job)
+    return store.read(TRIP_VERSIONS)
+
+
+def publish_monthly_files(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Publish the live table as monthly files in the export's format, with station names."""
+    folder = f"{inputs.open_store(spark, store_dir).path}/{inputs.job_name('months', data_dir)}"
+    if not Folder(spark, folder).exists():
+        names = station_names(inputs.raw_rows(spark, data_dir))
+        monthly_files.publish_monthly_files(inputs.stored_trips(spark, data_dir), names, folder)
+    return monthly_files.read_monthly_files(spark, folder)
+
+
 def check_update_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the corrections that would make a trip overlap more of its rider's trips."""
     updates = read_table(spark, data_dir, TRIP_UPDATES)
@@ -92,7 +133,8 @@ def sort_by_start(spark: SparkSession, data_dir: str, store_dir: str | None = No
     numbered = histories.scan(n_earlier=earlier_count()).rows
     trips = numbered.selectExpr("n_earlier + 1 AS user_place", *TRIP_COLUMNS)
     store = inputs.open_store(spark, store_dir)
-    publish_sorted(trips, ["start_ts", "user_id"], store, TRIPS_BY_START)
+    job = inputs.job_name("sort-by-start", data_dir)
+    publish_sorted(trips, ["start_ts", "user_id"], store, TRIPS_BY_START, job=job)
     return store.read(TRIPS_BY_START)
 
 
@@ -100,5 +142,6 @@ def sort_by_duration(spark: SparkSession, data_dir: str, store_dir: str | None =
     """Publish the export's rides whose key occurs once, shortest first, with their place."""
     rides = lone_rides(inputs.rides(spark, data_dir))
     store = inputs.open_store(spark, store_dir)
-    publish_sorted(rides, ["duration_s", *TRIP_KEY], store, RIDES_BY_DURATION)
+    job = inputs.job_name("sort-by-duration", data_dir)
+    publish_sorted(rides, ["duration_s", *TRIP_KEY], store, RIDES_BY_DURATION, job=job)
     return store.read(RIDES_BY_DURATION)

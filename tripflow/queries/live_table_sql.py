@@ -1,5 +1,6 @@
 """The results of `live_table`, in DuckDB SQL."""
 
+from tripflow.queries import stations_sql
 from tripflow.queries.shared_sql import (
     IN_HISTORY,
     MIGRATION,
@@ -47,6 +48,42 @@ FROM stored_trips s
 ANTI JOIN (FROM trip_updates WHERE cancelled) USING (user_id, start_ts)
 LEFT JOIN latest u USING (user_id, start_ts)"""
 
+TRIP_VERSIONS = f"""WITH {_CORRECTIONS},
+trips AS (
+    SELECT s.*, (SELECT min(update_id) FROM trip_updates u
+                 WHERE cancelled AND u.user_id = s.user_id AND u.start_ts = s.start_ts) AS gone
+    FROM stored_trips s),
+states AS (
+    SELECT {TRIP}, gone, NULL AS opened_by FROM trips
+    UNION ALL
+    SELECT period_code, user_id, start_ts, origin_station, u.dest_station, u.end_ts, gone, update_id
+    FROM trips JOIN corrections u USING (user_id, start_ts) WHERE gone IS NULL OR update_id < gone),
+changes AS (
+    FROM states WINDOW trip AS (PARTITION BY user_id, start_ts ORDER BY opened_by NULLS FIRST)
+    QUALIFY opened_by IS NULL OR dest_station <> lag(dest_station) OVER trip
+         OR end_ts <> lag(end_ts) OVER trip)
+SELECT {TRIP}, row_number() OVER trip AS version_no, opened_by,
+       coalesce(lead(opened_by) OVER trip, gone) AS closed_by,
+       coalesce(closed_by = gone, false) AS cancelled
+FROM changes WINDOW trip AS (PARTITION BY user_id, start_ts ORDER BY opened_by NULLS FIRST)"""
+
+
+def _field(value: str) -> str:
+    text = f"replace(replace({value}, chr(13), ' '), chr(10), ' ')"
+    quoted = f"""'"' || replace({text}, '"', '""') || '"'"""
+    return f"""coalesce(if(regexp_matches({text}, '^$|[;"]'), {quoted}, {text}), '')"""
+
+
+PUBLISH_MONTHLY_FILES = f"""WITH names AS ({stations_sql.STATION_NAMES})
+SELECT strftime(start_ts, '%Y-%m') AS start_month,
+       concat_ws(';', {_field("period_code")}, user_id, strftime(start_ts, '%d/%m/%Y %H:%M:%S'),
+                 origin_station, {_field("o.station_name")},
+                 dest_station, {_field("d.station_name")},
+                 printf('%dH %dMIN %dSEG', s // 3600, s % 3600 // 60, s % 60), '') AS line_text
+FROM (SELECT *, {seconds("start_ts", "end_ts")} AS s FROM stored_trips)
+LEFT JOIN names o ON o.station_id = origin_station
+LEFT JOIN names d ON d.station_id = dest_station"""
+
 CHECK_UPDATE_OVERLAPS = f"""WITH {_CORRECTIONS}
 SELECT update_id, u.user_id, u.start_ts, s.end_ts AS old_end, u.end_ts AS new_end,
        count(*) FILTER (other.start_ts <= s.end_ts) AS n_before,

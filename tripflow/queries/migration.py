@@ -34,10 +34,20 @@ def migrate_then_guard(
     """Migrate the export into a new trip table, then offer it the inserts through the guard."""
     store = inputs.open_store(spark, store_dir)
     raw = inputs.raw_rows_to_parse(spark, data_dir)
-    migration.migrate_then_guard(raw, inputs.inserts(spark, data_dir), store)
+    job = inputs.job_name("insert-in-order", data_dir)
+    migration.migrate_then_guard(raw, inputs.inserts(spark, data_dir), store, job=job)
     return store.read(TRIPS).selectExpr(*TRIP_COLUMNS, "arrival")
 
 
+def migrate_into_live_table(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, strict: bool = False
+) -> DataFrame:
+    """Migrate the export alone and append its trips to the live table through the guard."""
+    store = inputs.live_store(spark, data_dir, store_dir)
+    migration.append_export(inputs.raw_rows_to_parse(spark, data_dir), store, strict=strict)
+    return store.read(TRIPS).selectExpr(*TRIP_COLUMNS, "export_job IS NOT NULL AS appended")
+
+
 def derive_end_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each deduplicated ride its end in place of its duration."""
     return chains.with_end(dedupe(inputs.rides(spark, data_dir)))

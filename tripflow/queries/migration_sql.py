@@ -1,11 +1,15 @@
 """The results of `migration`, in DuckDB SQL."""
 
-from tripflow.queries.shared_sql import IN_HISTORY, IS_COMPLETE, MIGRATION, TRIP, seconds
+from tripflow.queries.shared_sql import IN_HISTORY, IS_COMPLETE, MIGRATION, OVERLAP, TRIP, seconds
 
 MIGRATE_TRIPS = f"WITH {MIGRATION} SELECT {TRIP} FROM merged"
 
 MIGRATE = MIGRATE_TRIPS
 
+MIGRATE_INTO_LIVE_TABLE = f"""WITH {MIGRATION}
+SELECT {TRIP}, false AS appended FROM stored_trips
+UNION ALL SELECT {TRIP}, true FROM merged a ANTI JOIN stored_trips b ON {OVERLAP}"""
+
 DERIVE_END_TIME = f"WITH {MIGRATION} SELECT {TRIP} FROM deduped"
 
 LABEL_CHAINS = f"""WITH {MIGRATION}

@@ -18,8 +18,10 @@ class Table:
     key: tuple[str, ...] = ()
     # The columns that a writer may leave out, which are then null.
     optional: tuple[str, ...] = ()
-    # The order in which compaction stores the rows, so that filters on these columns skip files.
+    # The order of the rows within a month, so that filters on these columns skip most of them.
     layout: tuple[str, ...] = ()
+    # A time in the key, and the row's end if it has one. The table is partitioned by their month.
+    span: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -85,17 +87,21 @@ TRIP_LOOKUPS = Table(
     "trip_lookups", {"lookup_id": "bigint", "user_id": "bigint", "at_ts": "timestamp_ntz"}
 )
 
-# The live table. Its last five columns say where a row came from and are null where they do not
-# apply: the delivered file, the insert batch, the insert, the last correction, and the number of
-# rows that a repair merged into it.
+# The live table. Its last six columns say where a row came from and are null where they do not
+# apply: the delivered file, the insert batch, the insert, the last correction, the number of rows
+# that a repair merged into it, and the job that appended its export.
 
-_PROVENANCE = ("file_id", "batch_id", "arrival", "last_update_id", "n_trips")
+_PROVENANCE = {
+    **dict.fromkeys(("file_id", "batch_id", "arrival", "last_update_id", "n_trips"), "bigint"),
+    "export_job": "string",
+}
 TRIPS = Table(
     "trips",
-    {**_TRIP, **dict.fromkeys(_PROVENANCE, "bigint")},
+    {**_TRIP, **_PROVENANCE},
     TRIP_KEY,
-    optional=_PROVENANCE,
-    layout=("end_ts", "user_id"),
+    optional=tuple(_PROVENANCE),
+    layout=TRIP_KEY,
+    span=("start_ts", "end_ts"),
 )
 
 # Other results.
@@ -105,6 +111,15 @@ STAGED_RIDES = Table("staged_rides", {"file_id": "bigint", **_RIDE}, optional=("
 FILE_TRIPS = Table("file_trips", {"file_id": "bigint", **_TRIP}, ("file_id", *TRIP_KEY))
 RIDES_BY_DURATION = Table("rides_by_duration", {"place": "bigint", **_RIDE})
 TRIPS_BY_START = Table("trips_by_start", {"place": "bigint", "user_place": "bigint", **_TRIP})
+TRIP_VERSIONS = Table(
+    "trip_versions",
+    {
+        **_TRIP,
+        **dict.fromkeys(("version_no", "opened_by", "closed_by"), "bigint"),
+        "cancelled": "boolean",
+    },
+    (*TRIP_KEY, "version_no"),
+)
 
 # What the jobs set aside, and why.
 
@@ -121,7 +136,14 @@ BAD_LINES = Table(
 )
 FILE_OUTCOMES = Table(
     "file_outcomes",
-    {"file_id": "bigint", "outcome": "string", "n_trips": "bigint", "n_table": "bigint"},
+    {
+        "file_id": "bigint",
+        "outcome": "string",
+        "n_trips": "bigint",
+        "n_table": "bigint",
+        "delivery": "string",
+        "action": "string",
+    },
     optional=("n_trips", "n_table"),
 )
 REFUSED_INSERTS = Table(
@@ -132,11 +154,18 @@ REFUSED_INSERTS = Table(
 REFUSED_BATCHES = Table(
     "refused_batches", {"batch_id": "bigint", "n_rows": "bigint", "reason": "string"}
 )
+REFUSED_TRIPS = Table("refused_trips", {**_TRIP, "reason": "string"})
 REFUSED_UPDATES = Table("refused_updates", {**TRIP_UPDATES.types, "reason": "string"})
 
 # Tables that the streaming jobs keep current.
 
-RECEIVED_RIDES = Table("received_rides", _RIDE)
+LAST_ARRIVAL = Table("last_arrival", {"arrival": "bigint"})
+RECEIVED_RIDES = Table("received_rides", _RIDE, layout=TRIP_KEY, span=("start_ts",))
+COUNTED_TRIPS = Table(
+    "counted_trips",
+    {column: kind for column, kind in _TRIP.items() if column != "period_code"},
+    span=("start_ts",),
+)
 WINNERS = Table(
     "winners",
     {
@@ -146,6 +175,7 @@ WINNERS = Table(
         " dest_station: bigint, duration_s: bigint>",
     },
     TRIP_KEY,
+    span=("start_ts",),
 )
 INSERT_HOURS = Table(
     "insert_hours",
@@ -157,6 +187,7 @@ INSERT_HOURS = Table(
         "n_conflicts": "bigint",
     },
     ("hour_start",),
+    span=("hour_start",),
 )
 STATION_HOURS = Table(
     "station_hours",
@@ -167,4 +198,5 @@ STATION_HOURS = Table(
         "n_returns": "bigint",
     },
     ("station_id", "hour_start"),
+    span=("hour_start",),
 )

@@ -1,30 +1,36 @@
 """Delivered export files, read as numbered lines.
 
-A delivery is a text file such as `trips-0042.csv`, or a folder such as `trips-0042/` of `part-*`
-files. The last number in its name is its `file_id`, and a greater id was delivered later. The
-first line of every file is a header. A delivery must appear whole, for example by being moved in;
-names that start with `_` or `.` are skipped. Large files are read by many tasks.
+A delivery is a text file such as `trips-0042.csv.bz2`, or a folder such as `trips-0042/` of
+`part-*` files, and is known by its path. The last number in its name, extensions apart, is its
+`file_id`, and a greater id was delivered later. The first line of every file is a header. A
+delivery must appear whole, for example by being moved in; names that start with `_` or `.` are
+skipped. Large files are read by many tasks.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Set
-from urllib.parse import unquote
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.errors import TripflowError
 from tripflow.functions.delimited import SEPARATOR
 from tripflow.functions.expressions import named
 from tripflow.operators.cleaning import IS_MALFORMED, split_lines
 from tripflow.operators.constraints import require_none
 from tripflow.schemas import RAW_COLUMNS
+from tripflow.session import setting
 from tripflow.sizing import can_broadcast
+from tripflow.sources.tables import file_stream
 from tripflow.staging import stage
 
-_FILE_ID = r"([0-9]+)[^/0-9]*(?:/part-[^/]*)?$"
+# The file's path, its delivery's path and that delivery's id, from the column `uri`.
+_PATH = "url_decode(replace(uri, '+', '%2B'))"
+_DELIVERY = f"regexp_replace({_PATH}, '(/part-[^/]*)+$', '')"
+_STEM = f"regexp_replace({_DELIVERY}, '([.][A-Za-z][A-Za-z0-9]*)+$', '')"
+_FILE_ID = f"try_cast(regexp_extract({_STEM}, '([0-9]+)[^/0-9]*$', 1) AS BIGINT)"
 _GLOB_CHARACTER = r"[][{}*?\\]"
 
 # Only a line feed ends a line, so a stray carriage return stays inside its field.
@@ -36,19 +42,28 @@ _LOCATED_LINE = (
 )
 
 
-def read_exports(
-    spark: SparkSession, path: str, *, separator: str = SEPARATOR, strict: bool = True
-) -> DataFrame:
+def read_exports(spark: SparkSession, path: str, *, separator: str = SEPARATOR) -> DataFrame:
     """The data lines at or below `path` as raw rows, by position, after their `file_id`.
 
-    A malformed line raises `BadRowsError`, or is left out if not `strict`.
+    A malformed line raises `BadRowsError`.
     """
+    lines = scan_exports(spark, path, separator=separator)
+    malformed = lines.filter("malformed").select("path", "line_no", "line_text")
+    require_none(malformed, "lines are malformed")
+    return lines.selectExpr("file_id", *RAW_COLUMNS)
+
+
+def scan_exports(spark: SparkSession, path: str, *, separator: str = SEPARATOR) -> DataFrame:
+    """Every data line with its place, its text and its fields, which are null if `malformed`."""
     split = parse_lines(read_lines(spark, path), lambda rows: split_lines(rows, separator))
-    lines = split.filter("line_no > 1")
-    if strict:
-        malformed = lines.filter(IS_MALFORMED).select("path", "line_no", "line_text")
-        require_none(malformed, "lines are malformed")
-    return lines.filter("reason IS NULL").selectExpr("file_id", *RAW_COLUMNS)
+    return split.filter("line_no > 1").selectExpr(
+        "file_id",
+        "path",
+        "line_no",
+        "line_text",
+        *(f"if({IS_MALFORMED}, NULL, {field}) AS {field}" for field in RAW_COLUMNS),
+        f"({IS_MALFORMED}) IS TRUE AS malformed",
+    )
 
 
 def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -56,24 +71,35 @@ def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     return spark.read.text(paths, **_TEXT_OPTIONS).selectExpr(*_LOCATED_LINE)
 
 
-def read_new_lines(spark: SparkSession, folder: str, known: Set[int]) -> DataFrame | None:
-    """`read_lines` for the deliveries whose id is not `known`, if there are any."""
-    lines = read_lines(spark, folder)
-    paths = [unquote(uri) for uri in lines.inputFiles()]
-    new = [path for path in paths if _file_id(path) not in known]
-    if not new:
-        return None
-    if new == paths:
-        return lines
-    return read_lines(spark, [re.sub(_GLOB_CHARACTER, r"\\\g<0>", path) for path in new])
+def list_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """The `file_id` and `delivery` of each file below `folder` that is not empty."""
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True).filter("length > 0")
+    uris = files.selectExpr("_metadata.file_path AS uri")
+    return uris.selectExpr(f"{_FILE_ID} AS file_id", f"{_DELIVERY} AS delivery")
+
+
+def literal_paths(paths: Iterable[str]) -> list[str]:
+    """The paths in a form that readers do not take for patterns."""
+    return [re.sub(_GLOB_CHARACTER, r"\\\g<0>", path) for path in paths]
+
+
+@contextmanager
+def data_lines(spark: SparkSession, paths: list[str]) -> Iterator[DataFrame]:
+    """The `file_id` and `line_text` of all lines but the headers, for use within the block.
+
+    There every task reads one block of one file, so that it knows a header without line numbers,
+    and what it writes belongs to a single delivery.
+    """
+    block_bytes = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    with setting(spark, "spark.sql.files.openCostInBytes", block_bytes):
+        in_task = "monotonically_increasing_id() - shiftleft(bigint(spark_partition_id()), 33)"
+        numbered = read_lines(spark, paths).selectExpr("*", f"{in_task} AS place")
+        yield numbered.filter("block + place > 0").selectExpr(f"{_FILE_ID} AS file_id", "line_text")
 
 
 def stream_lines(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """`read_lines` for files as they land, at most `max_files` in one increment."""
-    reader = spark.readStream
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.text(folder, **_TEXT_OPTIONS).selectExpr(*_LOCATED_LINE)
+    return file_stream(spark, max_files).text(folder, **_TEXT_OPTIONS).selectExpr(*_LOCATED_LINE)
 
 
 def parse_lines(lines: DataFrame, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -98,19 +124,11 @@ def _blocks(lines: DataFrame) -> DataFrame:
     blocks = lines.groupBy("uri", "block", "task").agg(
         *named(first="min(serial)", last="max(serial)", size="count(*)")
     )
-    path = "url_decode(replace(uri, '+', '%2B'))"
     return blocks.selectExpr(
         "task",
         "first",
         "last",
-        f"{path} AS path",
-        f"try_cast(regexp_extract({path}, r'{_FILE_ID}', 1) AS BIGINT) AS file_id",
+        f"{_PATH} AS path",
+        f"{_FILE_ID} AS file_id",
         "sum(size) OVER (PARTITION BY uri ORDER BY block) - size + 1 AS first_line_no",
     )
-
-
-def _file_id(path: str) -> int:
-    number = re.search(_FILE_ID, path)
-    if number is None:
-        raise TripflowError(f"a delivery needs a number in its name: {path}")
-    return int(number[1])

@@ -2,8 +2,8 @@
 
 A job writes everything into a hidden folder and then renames that to the store's next commit:
 
-    <store>/commit=00000002/<job name>/trips.append/part-....parquet
-    <store>/commit=00000002/<job name>/refused_inserts.append/part-....parquet
+    <store>/commit=00000002/job=monday/part=trips.append/month=202303/part-....parquet
+    <store>/commit=00000002/job=monday/part=refused_inserts.append/part-....parquet
 
 A stopped job therefore leaves no trace in any table, and a finished one is known by its name and
 not applied twice. Of two simultaneous jobs only one gets the number, so no write slips past a check
@@ -15,8 +15,8 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import ExitStack, contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 from tripflow.errors import ConcurrentWriteError, TableExistsError
 from tripflow.filesystem import Folder, WorkFolder
 from tripflow.schemas import Table
+from tripflow.sizing import is_small
+from tripflow.sources.months import ANY_MONTH, MONTH, Months, month_of, partition_of
 from tripflow.staging import staging_scope
 
 _APPEND, _UPSERT = "append", "upsert"
@@ -34,7 +36,7 @@ KeyFilter = Callable[[DataFrame], DataFrame]
 
 
 class Part(NamedTuple):
-    """What one commit wrote to one table, in a folder named `<table>.<change>[-from-<since>]`."""
+    """What one commit wrote to one table, as `part=<table>.<change>[-from-<since>]`."""
 
     path: str
     number: int
@@ -46,8 +48,8 @@ class Part(NamedTuple):
 
     @classmethod
     def at(cls, path: str) -> Part:
-        commit, job, folder = path.split("/")[-3:]
-        number = int(commit.removeprefix("commit="))
+        commit, job, folder = (name.partition("=")[2] for name in path.split("/")[-3:])
+        number = int(commit)
         name, _, since = folder.partition("-from-")
         return cls(path, number, job, *name.split("."), int(since or number))
 
@@ -90,26 +92,34 @@ class Store:
             raise ConcurrentWriteError(f"{job} has already been published to {self.path}")
         number = 1 + max((part.number for part in parts), default=0)
         pending = WorkFolder(self.spark, f"{self.path}/_pending")
-        try:
+        with ExitStack() as afterwards:
+            afterwards.callback(pending.remove)
             with staging_scope():
-                yield Commit(self, f"{pending.path}/{job}")
+                yield Commit(self, f"{pending.path}/job={job}", afterwards)
             if pending.glob("*") and not pending.move_to(f"{self.path}/{_commit_folder(number)}"):
                 raise ConcurrentWriteError(f"another job published to {self.path} during {job}")
-        finally:
-            pending.remove()
 
-    def read(self, table: Table, only: KeyFilter | None = None) -> DataFrame:
-        """The table's current rows; none if it has not been written.
+    def read(
+        self,
+        table: Table,
+        only: KeyFilter | None = None,
+        during: DataFrame | None = None,
+        as_of: int | None = None,
+    ) -> DataFrame:
+        """The table's rows, now or `as_of` a commit; none if it has not been written.
 
         `only` picks rows by their key columns. It is applied before versions are compared, so that
-        the other rows are never shuffled.
+        the other rows are never shuffled. `during` has the columns of the table's `span`; rows
+        that touch none of its months may be left out, and their partitions are not read.
         """
-        parts = self._current_parts(table)
+        parts = self._current_parts(table, as_of)
         added = [part for part in parts if part.change == _APPEND]
         upserted = [part for part in parts if part.change == _UPSERT]
         if not parts:
             empty = (f"CAST(NULL AS {kind}) AS {column}" for column, kind in table.types.items())
             return self.spark.range(0).selectExpr(*empty).limit(0)
+        if during is not None and not is_small(versions := self._scan(table, parts)):
+            only = _in_months(table, Months.of(during, table.span), versions, bool(upserted), only)
         if not upserted:
             return self._scan(table, added, only).selectExpr(*table.columns)
 
@@ -125,10 +135,9 @@ class Store:
         return kept.selectExpr(*table.columns).union(rows)
 
     def compact(self, table: Table) -> None:
-        """Rewrite the whole table as one part, in the order of its `layout`."""
+        """Rewrite the whole table as one part."""
         with self.commit(f"compact-{uuid.uuid4().hex}") as commit:
-            rows = self.read(table)
-            commit.replace(table, rows.orderBy(*table.layout) if table.layout else rows)
+            commit.replace(table, self.read(table))
 
     def combine_last(self, table: Table, n_parts: int) -> None:
         """Rewrite what the last `n_parts` jobs wrote to the table as one part, leaving the rest."""
@@ -140,21 +149,43 @@ class Store:
             elif parts:
                 commit.write(table, _APPEND, self._scan(table, parts), since=parts[0].number)
 
-    def _current_parts(self, table: Table) -> list[Part]:
+    def _current_parts(self, table: Table, as_of: int | None = None) -> list[Part]:
         current: list[Part] = []
         for part in self.parts():
-            if part.table == table.name:
+            if part.table == table.name and (as_of is None or part.number <= as_of):
                 while current and current[-1].number >= part.since:
                     current.pop()
                 current.append(part)
         return current
 
     def _scan(self, table: Table, parts: list[Part], only: KeyFilter | None = None) -> DataFrame:
-        reader = self.spark.read.schema(f"{table.ddl}, removed boolean, commit int")
+        folders = f"commit int, job string, part string, {MONTH} int"
+        reader = self.spark.read.schema(f"{table.ddl}, removed boolean, {folders}")
         rows = reader.option("basePath", self.path).parquet(*(part.path for part in parts))
         return only(rows) if only else rows
 
 
+def job_for(kind: str, rows: DataFrame) -> str:
+    """A job name that stands for the rows themselves, in whatever order or files they come."""
+    count, digest = rows.selectExpr("count(*)", "sum(CAST(xxhash64(*) AS DECIMAL(28)))").first()
+    return f"{kind}-{count}-{int(digest or 0) % 2**64:016x}"
+
+
+def _in_months(
+    table: Table, months: Months, versions: DataFrame, has_upserts: bool, then: KeyFilter | None
+) -> KeyFilter:
+    """A filter for the rows that touch `months`, which keeps all versions of a key or none."""
+    first, last = month_of(table.span[0]), month_of(table.span[-1])
+    wanted = months.meet(first, last)
+    if has_upserts and first != last:
+        # A row that reaches into the months may have a newer version in the month of its start.
+        reaching = versions.filter(f"{MONTH} = {ANY_MONTH} AND {wanted}")
+        months = Months(months.ranges + Months.of(reaching, table.span[:1]).ranges)
+        wanted = months.meet(first)
+    condition = f"({MONTH} = {ANY_MONTH} OR {months.meet(MONTH)}) AND {wanted}"
+    return lambda rows: then(rows.filter(condition)) if then else rows.filter(condition)
+
+
 def _latest(versions: DataFrame, table: Table) -> DataFrame:
     """The newest row of each key. A key has at most one per part."""
     age = f"row_number() OVER (PARTITION BY {', '.join(table.key)} ORDER BY commit DESC)"
@@ -172,9 +203,10 @@ class Commit:
     the job can check or reuse them before they are published.
     """
 
-    def __init__(self, store: Store, path: str) -> None:
+    def __init__(self, store: Store, path: str, afterwards: ExitStack) -> None:
         self._store = store
         self._path = path
+        self._afterwards = afterwards
 
     def create(self, table: Table, rows: DataFrame) -> DataFrame:
         self._store.require_no_table(table)
@@ -204,6 +236,27 @@ class Commit:
                 for column, kind in types.items()
             )
         )
-        path = f"{self._path}/{table.name}.{change}" + ("" if since is None else f"-from-{since}")
-        declared.write.parquet(path)
-        return self._store.spark.read.schema(declared.schema).parquet(path)
+        path = self._part_path(table, change) + ("" if since is None else f"-from-{since}")
+        if not table.span or is_small(declared):
+            declared.write.parquet(f"{path}/{MONTH}={ANY_MONTH}" if table.span else path)
+        else:
+            dated = declared.selectExpr("*", f"{partition_of(table.span)} AS {MONTH}")
+            arranged = dated.hint("rebalance", MONTH).sortWithinPartitions(MONTH, *table.layout)
+            arranged.write.partitionBy(MONTH).parquet(path)
+        return self._store.spark.read.schema(declared.schema).parquet(path).drop(MONTH)
+
+    def draft_folder(self) -> str:
+        """A new folder, removed after the job, for files that `append_files` may then take."""
+        folder = WorkFolder(self._store.spark, f"{self._store.path}/_pending")
+        self._afterwards.callback(folder.remove)
+        return f"{folder.path}/draft"
+
+    def append_files(self, table: Table, drafted: Iterable[str]) -> None:
+        """Append drafted Parquet files to a table without a `span`, by moving them."""
+        part = Folder(self._store.spark, self._part_path(table, _APPEND))
+        part.make()
+        for path in drafted:
+            Folder(self._store.spark, path).move_to(f"{part.path}/{path.rpartition('/')[2]}")
+
+    def _part_path(self, table: Table, change: str) -> str:
+        return f"{self._path}/part={table.name}.{change}"

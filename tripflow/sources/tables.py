@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from tripflow.schemas import Table
 
+# Spark ignores a file that is more than this older than the newest; by default a week.
+_ANY_AGE = "3650000d"
+
 
 def read_parquet(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """Read a file, or a folder of files, that holds `table`."""
@@ -25,7 +29,10 @@ def read_feed(
     Where order matters, files that belong together must appear together, for example by moving
     their folder in. `max_files` limits the files in one increment.
     """
-    reader = spark.readStream.schema(table.ddl).option("recursiveFileLookup", True)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return file_stream(spark, max_files).schema(table.ddl).parquet(folder)
+
+
+def file_stream(spark: SparkSession, max_files: int | None = None) -> DataStreamReader:
+    """A reader of every file that appears below a folder, however old its modification time."""
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=_ANY_AGE)
+    return reader.option("maxFilesPerTrigger", max_files) if max_files else reader

@@ -5,16 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tripflow.functions.expressions import named
-from tripflow.operators.chains import migrate_rides
+from tripflow.operators.chains import migrate_rides, with_end
 from tripflow.operators.changes import trip_changes
-from tripflow.operators.duplicates import update_winners
-from tripflow.operators.joins import having_keys_of, lookup_join
+from tripflow.operators.duplicates import two_shortest, update_winners
+from tripflow.operators.joins import having_keys_of
+from tripflow.operators.overlaps import flag_overlaps
 from tripflow.plans.deliveries import bad_lines, delivered_rides, judge_delivered_lines
 from tripflow.plans.migration import quarantine_faulty
 from tripflow.schemas import BAD_LINES, RECEIVED_RIDES, STAGED_RIDES, TRIP_KEY, TRIPS, WINNERS
-from tripflow.sources.store import Commit, KeyFilter, Store
-from tripflow.staging import stage, stage_if_large
+from tripflow.sources.history import trips_near
+from tripflow.sources.store import Commit, Store
+from tripflow.staging import stage
 from tripflow.streaming.increments import publish_increments
 
 
@@ -37,7 +38,7 @@ def dedupe_rides(raw: DataFrame, store: Store, *, until_idle: bool = False) -> S
 
     def publish(increment: DataFrame, commit: Commit) -> None:
         rides = quarantine_faulty(increment, commit)
-        known = store.read(WINNERS, only=having_keys_of(rides, *TRIP_KEY))
+        known = store.read(WINNERS, only=having_keys_of(rides, *TRIP_KEY), during=rides)
         commit.upsert(WINNERS, update_winners(known, rides))
 
     return publish_increments(
@@ -50,39 +51,32 @@ def migrate_continuously(
 ) -> StreamingQuery:
     """Keep `trips` equal to the migration of all rows so far.
 
-    A late row can join, shorten or split published trips, so the rides behind them are kept in
-    `received_rides`. The trips that an increment can reach are migrated again, and only what
-    differs is written.
+    A late row can join, shorten or split published trips, so the rides that can still win their
+    key are kept in `received_rides`. It can change only the trips that it overlaps. Those are
+    migrated again from the rides that start within them, and only what differs is written.
     """
 
     def publish(increment: DataFrame, commit: Commit) -> None:
-        rides = commit.append(RECEIVED_RIDES, quarantine_faulty(increment, commit))
+        rides = commit.append(RECEIVED_RIDES, two_shortest(quarantine_faulty(increment, commit)))
         if not store.has_table(RECEIVED_RIDES):
             commit.create(TRIPS, migrate_rides(rides))
             return
-        reached = _within_reach_of(rides, store)
-        trips = migrate_rides(store.read(RECEIVED_RIDES, only=reached).union(rides))
-        commit.upsert(TRIPS, trip_changes(store.read(TRIPS, only=reached), trips))
+        spans = with_end(rides)
+        reached = stage(_overlapping(trips_near(store, spans), spans))
+        starts = store.read(RECEIVED_RIDES, during=_months_within(reached))
+        behind = _overlapping(starts.selectExpr("*", "start_ts AS end_ts"), reached).drop("end_ts")
+        commit.upsert(TRIPS, trip_changes(reached, migrate_rides(behind.union(rides))))
 
     return publish_increments(
         raw, store, "migrate-rides", publish, until_idle=until_idle, reads=[RECEIVED_RIDES, TRIPS]
     )
 
 
-def _within_reach_of(rides: DataFrame, store: Store) -> KeyFilter:
-    """Each rider's rows from the last published trip that starts by their first new ride.
+def _overlapping(trips: DataFrame, others: DataFrame) -> DataFrame:
+    return flag_overlaps(trips, others).filter("hits_stored").drop("hits_stored")
 
-    Whether that trip opens a chain depends only on the rides before it, and those have not changed.
-    """
-    first_new = stage_if_large(rides.groupBy("user_id").agg(*named(since="min(start_ts)")))
-
-    def up_to_first_new(trips: DataFrame) -> DataFrame:
-        return lookup_join(trips, first_new, ["user_id"]).filter("start_ts <= since")
 
-    earlier = store.read(TRIPS, only=up_to_first_new).select(*TRIP_KEY)
-    reach = stage(
-        first_new.unionByName(earlier, allowMissingColumns=True)
-        .groupBy("user_id")
-        .agg(*named(since="coalesce(max(start_ts), min(since))"))
-    )
-    return lambda rows: lookup_join(rows, reach, ["user_id"]).filter("start_ts >= since")
+def _months_within(trips: DataFrame) -> DataFrame:
+    """A `start_ts` in each month that the trips touch."""
+    first_days = "sequence(trunc(date(start_ts), 'MONTH'), date(end_ts), INTERVAL 1 MONTH)"
+    return trips.selectExpr(f"explode({first_days}) AS start_ts")

@@ -21,7 +21,6 @@ def publish_increments(
     *,
     until_idle: bool,
     reads: Sequence[Table] = (),
-    has_state: bool = False,
 ) -> StreamingQuery:
     """Run `publish` on each increment, in a commit named after the increment's number.
 
@@ -30,7 +29,7 @@ def publish_increments(
     store, so the numbers and the commits cannot get out of step.
 
     In the tables that `publish` `reads` back, the latest increments are combined now and then, so
-    that the files to open do not pile up.
+    that the files to open do not pile up and their rows move into monthly partitions.
     """
 
     def publish_once(rows: DataFrame, number: int) -> None:
@@ -41,13 +40,7 @@ def publish_increments(
             if (number + 1) % INCREMENTS_PER_PART == 0:
                 for table in reads:
                     store.combine_last(table, INCREMENTS_PER_PART)
-        elif has_state:
-            # Spark saves the state of an increment only while its rows are being read.
-            rows.write.format("noop").mode("append").save()
-
-    writer = (
-        stream.writeStream.outputMode("update" if has_state else "append")
-        .option("checkpointLocation", f"{store.path}/_streams/{name}")
-        .foreachBatch(publish_once)
-    )
+
+    checkpoint = f"{store.path}/_streams/{name}"
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(publish_once)
     return (writer.trigger(availableNow=True) if until_idle else writer).start()

@@ -5,29 +5,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tripflow.errors import ArrivalOrderError
 from tripflow.functions.clock import hour_start
 from tripflow.functions.expressions import named
 from tripflow.operators.admission import judge_in_order
-from tripflow.operators.constraints import IS_INVALID, IS_VALID, REQUIRED_COLUMNS
+from tripflow.operators.constraints import IS_INVALID, IS_VALID
 from tripflow.operators.joins import having_keys_of
 from tripflow.operators.overlaps import flag_overlaps
 from tripflow.plans.inserts import publish_verdicts
 from tripflow.reports.stations import station_traffic
-from tripflow.schemas import INSERT_HOURS, STATION_HOURS, TRIPS, Table
+from tripflow.schemas import COUNTED_TRIPS, INSERT_HOURS, LAST_ARRIVAL, STATION_HOURS, TRIPS, Table
+from tripflow.sources.history import trips_near
 from tripflow.sources.store import Commit, Store
 from tripflow.staging import stage
 from tripflow.streaming.increments import publish_increments
 
 
-def guard_inserts(inserts: DataFrame, store: Store, *, until_idle: bool = False) -> StreamingQuery:
+def guard_inserts(
+    inserts: DataFrame, store: Store, *, until_idle: bool = False, allow_stragglers: bool = False
+) -> StreamingQuery:
     """Append each arriving trip to `trips` unless it is invalid or overlaps the rider's history.
 
-    Increments must follow arrival order. The table itself is the state, since no stored trip ever
-    becomes too old to block an insert. Refused rows go to `refused_inserts`.
+    The table itself is the state, since no stored trip ever becomes too old to block an insert.
+    Refused rows go to `refused_inserts`. An increment with an `arrival` below one already judged
+    would make the verdicts depend on where the feed is cut, so it stops the stream with
+    `ArrivalOrderError`. With `allow_stragglers` it is judged after the earlier increments instead.
     """
 
     def publish(increment: DataFrame, commit: Commit) -> None:
-        publish_verdicts(judge_in_order(increment, store.read(TRIPS)), commit)
+        if not allow_stragglers:
+            _require_later_arrivals(increment, store)
+        history = trips_near(store, increment.filter(IS_VALID))
+        publish_verdicts(judge_in_order(increment, history), commit)
+        arrivals = store.read(LAST_ARRIVAL).union(increment.select("arrival"))
+        commit.replace(LAST_ARRIVAL, arrivals.agg(*named(arrival="max(arrival)")))
 
     return publish_increments(
         inserts, store, "guard-inserts", publish, until_idle=until_idle, reads=[TRIPS]
@@ -35,27 +46,23 @@ def guard_inserts(inserts: DataFrame, store: Store, *, until_idle: bool = False)
 
 
 def monitor_inserts(
-    inserts: DataFrame,
-    store: Store,
-    *,
-    stored: DataFrame | None = None,
-    late_after_hours: int = 24,
-    until_idle: bool = False,
+    inserts: DataFrame, store: Store, *, late_after_hours: int = 24, until_idle: bool = False
 ) -> StreamingQuery:
     """Count in `insert_hours`, per hour of receipt, the invalid, late and conflicting inserts.
 
-    Conflicts are with `stored`, by default with the store's trip table as it is at the start.
+    Conflicts are with the store's trip table as it is at the start.
     """
-    history = store.read(TRIPS) if stored is None else stored
+    start = max((part.number for part in store.parts()), default=0)
     is_late = f"received_at > end_ts + INTERVAL {late_after_hours:d} HOURS"
 
     def publish(increment: DataFrame, commit: Commit) -> None:
         received = increment.withColumn("hour_start", hour_start("received_at"))
+        history = trips_near(store, increment.filter(IS_VALID), as_of=start)
         valid = flag_overlaps(received.filter(IS_VALID), history).selectExpr(
             "hour_start", "1", "0", f"int({is_late})", "int(hits_stored)"
         )
         invalid = received.filter(IS_INVALID).selectExpr("hour_start", "1", "1", "0", "0")
-        before = store.read(INSERT_HOURS, only=having_keys_of(received, "hour_start"))
+        before = store.read(INSERT_HOURS, having_keys_of(received, "hour_start"), during=received)
         commit.upsert(INSERT_HOURS, _sums(before.union(valid).union(invalid), INSERT_HOURS))
 
     return publish_increments(
@@ -68,33 +75,32 @@ def count_station_hours(
 ) -> StreamingQuery:
     """Keep hourly pick-ups and returns current in `station_hours`, counting a retried trip once.
 
-    The trips seen are Spark's own state, which never expires. They are kept by an aggregation, not
-    by `dropDuplicates`, so that a flood of retries is reduced before the shuffle.
+    The trips seen so far are the table `counted_trips`, of which an increment reads its own months.
     """
-    # All rows of an increment have the same current time, also when it is replayed.
-    first_seen_now = named(is_new="min(seen_at) = max(seen_at)")
-    valid = inserts.filter(IS_VALID).selectExpr("*", "current_timestamp() AS seen_at")
-    trips = valid.groupBy(*REQUIRED_COLUMNS).agg(*first_seen_now)
 
-    def publish(seen: DataFrame, commit: Commit) -> None:
-        more = station_traffic(seen.filter("is_new"), hour_start("instant").alias("hour_start"))
+    def publish(increment: DataFrame, commit: Commit) -> None:
+        offered = increment.filter(IS_VALID).select(*COUNTED_TRIPS.columns).distinct()
+        seen = store.read(COUNTED_TRIPS, having_keys_of(offered, "user_id"), during=offered)
+        new = commit.append(COUNTED_TRIPS, offered.join(seen, offered.columns, "left_anti"))
+        more = station_traffic(new, hour_start("instant").alias("hour_start"))
         if store.has_table(STATION_HOURS):
             more = stage(more)
-            before = store.read(STATION_HOURS, only=having_keys_of(more, *STATION_HOURS.key))
-            more = _sums(before.union(more), STATION_HOURS)
+            same_hours = having_keys_of(more, *STATION_HOURS.key)
+            more = _sums(store.read(STATION_HOURS, same_hours, during=more).union(more), STATION_HOURS)
         commit.upsert(STATION_HOURS, more)
 
+    reads = [COUNTED_TRIPS, STATION_HOURS]
     return publish_increments(
-        trips,
-        store,
-        "station-hours",
-        publish,
-        until_idle=until_idle,
-        reads=[STATION_HOURS],
-        has_state=True,
+        inserts, store, "station-hours", publish, until_idle=until_idle, reads=reads
     )
 
 
+def _require_later_arrivals(increment: DataFrame, store: Store) -> None:
+    last = store.has_table(LAST_ARRIVAL) and store.read(LAST_ARRIVAL).dropna().first()
+    if last and (early := increment.filter(f"arrival < {last.arrival}").select("arrival").first()):
+        raise ArrivalOrderError(f"arrival {early.arrival} came after {last.arrival} was judged")
+
+
 def _sums(counts: DataFrame, table: Table) -> DataFrame:
     sums = {column: f"sum({column})" for column in table.columns if column not in table.key}
     return counts.groupBy(*table.key).agg(*named(**sums))
