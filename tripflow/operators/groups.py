@@ -62,7 +62,7 @@ def find_heavy_keys(rows: DataFrame, keys: Sequence[str]) -> HeavyKeys | None:
     limit = rows_per_task(spark)
     rate = min(1.0, _SAMPLED_PER_TASK / limit)
     # The casts give the same hash on another table whose keys have narrower types.
-    typed = [F.col(key.name).cast(key.dataType.toNullable()) for key in rows.select(*keys).schema]
+    typed = [F.col(key).cast(kind) for key, kind in rows.select(*keys).dtypes]
     key_hash = F.xxhash64(*typed) if keys else None
     largest = (
         rows.sample(rate, seed=0)
