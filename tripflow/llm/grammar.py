@@ -1,13 +1,14 @@
 """Re-Pair: a sequence of ids as pair rules and the shorter sequence that remains.
 
 The most frequent pair of neighbours is replaced by a new symbol, again and again (Larsson and
-Moffat, "Off-line dictionary-based compression", 2000). Here each pass replaces all pairs that are
-within a factor of the most frequent one, so that a few passes over arrays do the work (Claude and
-Navarro, "Fast and compact web graph representations", 2010).
+Moffat, "Off-line dictionary-based compression", 2000). Here each pass replaces the few thousand most
+frequent pairs together, so that a few passes over arrays do the work (Claude and Navarro, "Fast
+and compact web graph representations", 2010).
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,8 +22,8 @@ SAMPLE_STEP = 1024
 
 # A rule takes the room of about four symbols, so a rarer pair saves nothing.
 _MIN_COUNT = 5
-# A pass takes the pairs that are at least this share as frequent as its most frequent pair.
-_PASS_SHARE = 1 / 16
+_PAIRS_PER_PASS = 4096
+_MIN_SAVING = 0.01
 
 
 @dataclass(frozen=True)
@@ -37,14 +38,14 @@ class Grammar:
 
     @classmethod
     def compress(cls, ids: np.ndarray, n_terminals: int) -> Grammar:
-        """Replace pairs until none pays for its rule or the symbol type has no value left."""
+        """Replace pairs until a pass saves next to nothing or the symbol type has no value left."""
         symbol = symbol_type(n_terminals)
         sequence, lengths = ids.astype(symbol), np.ones(n_terminals, np.uint32)
         rules = [np.zeros((0, 2), symbol)]
-        while room := np.iinfo(symbol).max + 1 - len(lengths):
-            sequence, made = _replace_frequent_pairs(sequence, len(lengths), room)
-            if not len(made):
-                break
+        n_before = math.inf
+        while len(sequence) < (1 - _MIN_SAVING) * n_before and len(lengths) <= np.iinfo(symbol).max:
+            n_before, room = len(sequence), np.iinfo(symbol).max + 1 - len(lengths)
+            sequence, made = _replace_pairs(sequence, len(lengths), min(room, _PAIRS_PER_PASS))
             rules.append(made)
             lengths = np.concatenate([lengths, lengths[made[:, 0]] + lengths[made[:, 1]]])
         stretches = np.add.reduceat(lengths[sequence], np.arange(0, len(sequence), SAMPLE_STEP))
@@ -81,17 +82,17 @@ def symbol_type(n_terminals: int) -> np.dtype:
     return np.dtype("<u2" if n_terminals <= 2**16 - 2**12 else "<u4")
 
 
-def _replace_frequent_pairs(
+def _replace_pairs(
     sequence: np.ndarray, next_symbol: int, room: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The sequence after one pass, and the at most `room` rules that it made."""
     width = sequence.itemsize
     pair_type = np.dtype(f"<u{2 * width}")
     if len(sequence) <= _MIN_COUNT:
-        return sequence, sequence[:0]
+        return sequence, sequence[:0].reshape(0, 2)
     pairs = np.ndarray(len(sequence) - 1, pair_type, sequence, strides=(width,)).copy()
     distinct, counts = np.unique(pairs, return_counts=True)
-    frequent = np.flatnonzero(counts >= max(_MIN_COUNT, counts.max() * _PASS_SHARE))
+    frequent = np.flatnonzero(counts >= _MIN_COUNT)
     chosen = distinct[frequent[np.argsort(-counts[frequent], kind="stable")[:room]]]
 
     # Where occurrences overlap, the more frequent pair wins; in a run of one symbol, the left one.

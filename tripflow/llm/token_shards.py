@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tripflow.llm.arrays import as_binaries, offsets_of, text_blocks
 from tripflow.llm.grammar import Grammar, symbol_type
-from tripflow.llm.rows import LARGE_ROWS, tasks_for
+from tripflow.llm.rows import LARGE_ROWS, bound_arrow_batches, tasks_for
 from tripflow.llm.word_encoder import WordEncoder
 from tripflow.operators.groups import Groups, earlier_sum
 from tripflow.operators.joins import lookup_join
@@ -51,6 +51,7 @@ def write_token_store(
     are all written, ordered by a hash of their text. Other columns are ignored, and no rows make
     an empty store. It fails if `folder` already holds one.
     """
+    bound_arrow_batches(docs.sparkSession)
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "make_valid_utf8(text) AS text")
     order = (F.asc_nulls_last("doc_id"), F.xxhash64("text"))
     compress = partial(

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from itertools import batched, chain
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -12,67 +12,70 @@ from tokenizers import Tokenizer
 
 from tripflow.llm.arrays import as_lists, flat_values, offsets_of
 
-# The words met first, which are mostly the frequent ones, are remembered up to this many bytes.
-_REMEMBERED_BYTES = 2**23
-_WORDS_PER_CALL = 200
-# Written between the words of one call, so that their ids can be told apart.
-_DIVIDER = "^"
-_PROBE = "It's  a\tSmall\nprobe, 12 words ."
-_WORDWISE_STEPS = {"Sequence", "NFC", "NFD", "NFKC", "NFKD", "Lowercase"}
+# The pieces met first, which are mostly the frequent ones, are remembered up to this many bytes.
+_REMEMBERED_BYTES = 2**22
+_WORDWISE_STEPS = {"Sequence", "NFC", "Lowercase"}
+# A plain word is Latin letters and then punctuation. Lower-cased, the letters need no preparation.
+_PLAIN_WORD = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[!#$%&*,.:;?]*)$"
+_LOWER_LETTERS = re.compile("[a-zß-öø-ÿ]+")
+_PROBE = "It's  a\tSMALL\nprobe, 12 wörds . Été?! Straße#$%&*:;"
 
 
 class WordEncoder:
-    """Gives the library's ids without added tokens. Memory is bounded whatever it is fed."""
+    """Gives the library's ids without added tokens. Memory is bounded whatever it is fed.
 
-    def __init__(self, tokenizer_json: str) -> None:
-        self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._divider = self._ids(_DIVIDER)
-        self._wordwise = (
-            len(self._divider) == 1
-            and _normalizes_wordwise(json.loads(tokenizer_json)["normalizer"])
-            and self._ids(_PROBE) == [*chain(*map(self._ids, _PROBE.split()))]
-        )
-        self._words = pa.array([], pa.large_string())
-        self._word_ids = pa.array([], pa.list_(pa.int32()))
+    A tokenizer that lower-cases, drops white space and sets punctuation apart sees each word alone,
+    so that its answers can be reused. One that a probe shows to differ gets whole texts.
+    """
 
-    @property
-    def n_ids(self) -> int:
-        return max(self._tokenizer.get_vocab().values()) + 1
+    def __init__(self, tokenizer_json: str) -> None:
+        self._tokenizer = tokenizer = Tokenizer.from_str(tokenizer_json)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self.n_ids = max(tokenizer.get_vocab().values()) + 1
+        self._pieces = pa.array([], pa.string())
+        self._piece_ids = pa.array([], pa.list_(pa.int32()))
+        self._model, splitter = tokenizer.model, tokenizer.pre_tokenizer
+        self._wordwise = bool(splitter) and _is_wordwise(json.loads(tokenizer_json)["normalizer"])
+        if self._wordwise:
+            letters = filter(_LOWER_LETTERS.match, map(chr, range(256)))
+            self._spelling = {ord(c): splitter.pre_tokenize_str(c)[0][0] for c in letters}
+            self._wordwise = self.encode(pa.array([_PROBE]))[0].tolist() == self._ids(_PROBE)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts and the offsets of the texts in them. Null is empty.
-
-        A tokenizer that drops white space sees each word alone anyway. Any other gets whole texts.
-        """
-        texts = texts.cast(pa.large_string()).fill_null("")
+        """The ids of all texts and the offsets of the texts in them. Null is empty."""
+        texts = texts.cast(pa.string()).fill_null("")
         if not self._wordwise:
-            return flat_values(pa.array(map(self._ids, texts.to_pylist()), self._word_ids.type))
+            return flat_values(pa.array(map(self._ids, texts.to_pylist()), self._piece_ids.type))
         split = pc.ascii_split_whitespace(texts)
-        n_known = len(self._words)
-        coded = pa.concat_arrays([self._words, split.flatten()]).dictionary_encode()
-        calls = batched(coded.dictionary[n_known:].to_pylist(), _WORDS_PER_CALL)
-        word_ids = pa.concat_arrays([self._word_ids, *map(self._encode_words, calls)])
-        sizes = np.cumsum(pc.binary_length(coded.dictionary).to_numpy())
-        n_kept = np.searchsorted(sizes, _REMEMBERED_BYTES)
-        self._words, self._word_ids = coded.dictionary[:n_kept], word_ids[:n_kept]
-        ids, word_offsets = flat_values(word_ids.take(coded.indices[n_known:]))
+        words = split.flatten().dictionary_encode()
+        ids, word_offsets = flat_values(self._encode_words(words.dictionary).take(words.indices))
         return ids, word_offsets[offsets_of(pc.list_value_length(split).to_numpy())]
 
-    def _encode_words(self, words: tuple[str, ...]) -> pa.ListArray:
-        ids = np.array(self._ids(f" {_DIVIDER} ".join([*words, ""])), np.int32)
-        ends = np.flatnonzero(ids == self._divider[0])
-        if len(ends) != len(words):
-            return pa.array(map(self._ids, words), self._word_ids.type)
-        return as_lists(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        letters, marks = pc.extract_regex(words, _PLAIN_WORD).flatten()
+        halves = [pc.coalesce(pc.utf8_lower(letters), words), marks.fill_null("")]
+        n_known = len(self._pieces)
+        pieces = pa.concat_arrays([self._pieces, *halves]).dictionary_encode()
+        new = map(self._encode_piece, pieces.dictionary[n_known:].to_numpy(zero_copy_only=False))
+        piece_ids = pa.concat_arrays([self._piece_ids, pa.array(new, self._piece_ids.type)])
+        sizes = np.cumsum(pc.binary_length(pieces.dictionary).to_numpy())
+        n_kept = np.searchsorted(sizes, _REMEMBERED_BYTES)
+        self._pieces, self._piece_ids = pieces.dictionary[:n_kept], piece_ids[:n_kept]
+        in_order = pieces.indices[n_known:].to_numpy().reshape(2, -1).T.ravel()
+        ids, offsets = flat_values(piece_ids.take(in_order))
+        return as_lists(ids, offsets[::2])
+
+    def _encode_piece(self, piece: str) -> list[int]:
+        if _LOWER_LETTERS.fullmatch(piece):
+            return [token.id for token in self._model.tokenize(piece.translate(self._spelling))]
+        return self._ids(piece)
 
     def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
 
 
-def _normalizes_wordwise(step: dict | None) -> bool:
+def _is_wordwise(step: dict | None) -> bool:
     if step is None or step.get("pattern") == {"Regex": r"\s+"}:
         return True
-    inner = step.get("normalizers", [])
-    return step["type"] in _WORDWISE_STEPS and all(map(_normalizes_wordwise, inner))
+    return step["type"] in _WORDWISE_STEPS and all(map(_is_wordwise, step.get("normalizers", [])))
