@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tripflow.llm.arrays import every_other, offsets_of
+from tripflow.llm.arrays import every_other, mix, offsets_of
 
 # The expanded position of every so-manieth symbol is kept, to enter the sequence anywhere.
 SAMPLE_STEP = 1024
@@ -93,7 +93,9 @@ def _replace_pairs(
     pairs = np.ndarray(len(sequence) - 1, pair_type, sequence, strides=(width,)).copy()
     distinct, counts = np.unique(pairs, return_counts=True)
     frequent = np.flatnonzero(counts >= _MIN_COUNT)
-    chosen = distinct[frequent[np.argsort(-counts[frequent], kind="stable")[:room]]]
+    # Ties are broken by lot. In order of value, only one pair of an ascending stretch would win.
+    lots = mix(distinct[frequent].astype(np.uint64))
+    chosen = distinct[frequent[np.lexsort((lots, -counts[frequent]))[:room]]]
 
     # Where occurrences overlap, the more frequent pair wins; in a run of one symbol, the left one.
     rank = pc.index_in(pairs, pa.array(chosen)).fill_null(len(chosen)).to_numpy()
