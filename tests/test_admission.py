@@ -104,6 +104,7 @@ def test_independent_conflicts_between_batches_are_settled_in_different_tasks(sp
     riders = {0: [0], 1: [0, 1], 2: [1]}
     spans = [(0, 5, batch // 3 * 2 + r, batch) for batch in range(60) for r in riders[batch % 3]]
     rows = frame(spark, TRIP_INSERTS, [insert(n, *span) for n, span in enumerate(spans)])
-    losers = records(losing_batches(rows, "batch_id").selectExpr("*", "spark_partition_id() AS task"))
+    settled = losing_batches(rows, "batch_id")
+    losers = records(settled.selectExpr("*", "spark_partition_id() AS task"))
     assert sorted(row.batch_id for row in losers) == list(range(1, 60, 3))
     assert len({row.task for row in losers}) > 1

@@ -65,7 +65,8 @@ def test_versions_and_monthly_files(store, tmp_path):
     assert run("months", export, store.path, tmp_path / "months", "--parquet") == 0
     assert trips_in(records(pq.read_table(tmp_path / "before"))) == bag([trip(0, 10)])
     (march,) = (tmp_path / "months" / "month=202303").rglob("*.txt")
-    assert march.read_text().endswith("\n202303;1;26/03/2023 00:00:00;1;NORTH;2;SOUTH;0H 20MIN 0SEG;\n")
+    _, *lines = march.read_text().splitlines()
+    assert lines == ["202303;1;26/03/2023 00:00:00;1;NORTH;2;SOUTH;0H 20MIN 0SEG;"]
 
 
 def test_queries_are_listed_and_run(spark, sample_dir, capsys):

@@ -207,7 +207,8 @@ def test_guarded_updates_equal_a_plain_loop(spark, request, limit_tasks, tables)
     data_dir = request.getfixturevalue(tables)
     if tables == "awkward_dir":
         limit_tasks(40)
-    expected = brute_force.guarded_updates(load(data_dir, TRIP_UPDATES), load(data_dir, STORED_TRIPS))
+    updates, stored = load(data_dir, TRIP_UPDATES), load(data_dir, STORED_TRIPS)
+    expected = brute_force.guarded_updates(updates, stored)
     assert any(n_blocked for *_, n_blocked in expected)
     assert bag(live_table.guarded_updates(spark, data_dir)) == bag(expected)
 

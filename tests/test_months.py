@@ -23,7 +23,8 @@ def live(spark, store, limit_tasks):
 
 def n_files_read(rows) -> int:
     scans = rows._jdf.queryExecution().sparkPlan().collectLeaves()
-    return sum(scans.apply(i).selectedPartitions().totalNumberOfFiles() for i in range(scans.size()))
+    selected = (scans.apply(i).selectedPartitions() for i in range(scans.size()))
+    return sum(listing.totalNumberOfFiles() for listing in selected)
 
 
 def test_an_increment_with_one_very_late_row_reads_a_few_files(spark, live):

@@ -216,7 +216,7 @@ def test_inserts_that_come_out_of_order_stop_the_guard_unless_allowed(store, sen
     assert bag(store.read(REFUSED_INSERTS).select("arrival")) == bag([(1,)])
 
 
-def test_continuous_migration_over_monthly_partitions(store, sample_dir, send_in_thirds, limit_tasks):
+def test_continuous_migration_over_many_months(store, sample_dir, send_in_thirds, limit_tasks):
     limit_tasks(500)
     rows = load(sample_dir, RAW_TRIPS)
     send_in_thirds(migrate_continuously, RAW_TRIPS, rows[::3] + rows[1::3] + rows[2::3])

@@ -49,4 +49,5 @@ def as_field(column: str) -> Column:
     """Text as one field of a line: without line ends, and quoted only where it has to be."""
     text = F.regexp_replace(column, r"[\r\n]", " ")
     quoted = F.concat(F.lit('"'), F.regexp_replace(text, '"', '""'), F.lit('"'))
-    return F.when((text == "") | text.contains(SEPARATOR) | text.contains('"'), quoted).otherwise(text)
+    needs_quotes = (text == "") | text.contains(SEPARATOR) | text.contains('"')
+    return F.when(needs_quotes, quoted).otherwise(text)

@@ -32,10 +32,11 @@ def publish_monthly_files(trips: DataFrame, names: DataFrame, folder: str) -> No
     if Folder(spark, folder).exists():
         raise already_there
     pending = WorkFolder(spark, f"{folder.rpartition('/')[0] or '.'}/_pending")
+    draft = f"{pending.path}/draft"
     try:
         with staging_scope():
-            _lines(trips, stage(names)).write.partitionBy("month", _PIECE).text(f"{pending.path}/all")
-        if not Folder(spark, f"{pending.path}/all").move_to(folder):
+            _lines(trips, stage(names)).write.partitionBy("month", _PIECE).text(draft)
+        if not Folder(spark, draft).move_to(folder):
             raise already_there
     finally:
         pending.remove()

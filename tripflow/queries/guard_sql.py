@@ -75,7 +75,8 @@ judged AS (
     FROM trip_inserts a),
 totals AS (
     SELECT count(*) AS n_offered, count(*) FILTER (invalid) AS n_invalid,
-           count(*) FILTER (offends) AS n_offending, min(arrival) FILTER (offends) AS first_offender,
+           count(*) FILTER (offends) AS n_offending,
+           min(arrival) FILTER (offends) AS first_offender,
            (SELECT count(*) FROM stored_trips) AS n_stored
     FROM judged)
 SELECT 1 AS attempt, n_offered, n_invalid, n_offending - n_invalid AS n_overlapping, first_offender,

@@ -34,8 +34,9 @@ class Months:
     def of(cls, rows: DataFrame, span: Sequence[str]) -> Months:
         """The months that the rows touch, from the first time in `span` to the last."""
         by_start = rows.groupBy(*named(first=month_of(span[0])))
+        reaches = by_start.agg(*named(last=f"max({month_of(span[-1])})"))
         ranges: list[tuple[int, int]] = []
-        for first, last in sorted(by_start.agg(*named(last=f"max({month_of(span[-1])})")).collect()):
+        for first, last in sorted(reaches.collect()):
             if ranges and first <= ranges[-1][1] + 1:
                 ranges[-1] = ranges[-1][0], max(ranges[-1][1], last)
             else:

@@ -86,7 +86,8 @@ def count_station_hours(
         if store.has_table(STATION_HOURS):
             more = stage(more)
             same_hours = having_keys_of(more, *STATION_HOURS.key)
-            more = _sums(store.read(STATION_HOURS, same_hours, during=more).union(more), STATION_HOURS)
+            before = store.read(STATION_HOURS, same_hours, during=more)
+            more = _sums(before.union(more), STATION_HOURS)
         commit.upsert(STATION_HOURS, more)
 
     reads = [COUNTED_TRIPS, STATION_HOURS]
