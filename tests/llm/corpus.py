@@ -21,7 +21,7 @@ SCHEMAS = {
     "pages": pa.schema({"page_id": "int64", "url": "str", "html": "str"}),
 }
 # Names that the operators use on the way, and one that needs quoting.
-CLASHING = ("row_key", "_key", "_KEY_", "count", "words", "names", "row", "_pii", "_measures", "a.b")
+CLASHING = "row_key _key _KEY_ count words names row _pii _measures a.b".split()
 _SYLLABLES = "ba de fi go hu ja ke li mo nu pa re si to vu".split()
 
 
@@ -75,7 +75,7 @@ def sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:
             connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
-        ids = [str(doc_id) for (doc_id,) in connection.sql("SELECT doc_id FROM documents").fetchall()]
+        ids = [str(row[0]) for row in connection.sql("SELECT doc_id FROM documents").fetchall()]
         sums = [zlib.crc32(text.encode()) for text in ids]
         connection.sql(f"CREATE MACRO crc32(id) AS ({sums}::BIGINT[])[list_position({ids}, id)]")
         return connection.sql(statement).to_arrow_table()

@@ -70,8 +70,9 @@ def test_no_later_text_changes_a_token_beyond_the_lookahead(choices, text):
         merged = reduce(lambda s, r: s.replace("<%s><%s>" % r, "<%s%s>" % r), rules, spelled)
         return [*accumulate(map(len, merged[1:-1].split("><")))]
 
+    lookahead = sufficient_lookahead(rules)
     for cut in range(len(text)):
-        stable = [end for end in token_ends(text[:cut]) if 0 < end <= cut - sufficient_lookahead(rules)]
+        stable = [end for end in token_ends(text[:cut]) if 0 < end <= cut - lookahead]
         assert token_ends(text)[: len(stable)] == stable
 
 
@@ -94,7 +95,8 @@ def test_unsuitable_tokenizers_are_refused():
 
 def test_a_table_of_odd_rows_makes_the_round_trip(spark):
     texts = [*ODD_TEXTS, "it'", "s <|endof", "text|> ", " x", " x"]
-    docs = frame(spark, "documents", [(None, text) for text in texts]).selectExpr("*", "1 token_ids")
+    docs = frame(spark, "documents", [(None, text) for text in texts])
+    docs = docs.selectExpr("*", "1 AS token_ids")
     result = bpe.decode(bpe.encode(docs, merges(), 20_000), merges(), "back", block_ids=7)
     assert_keeps_other_columns(result)
     rows = records(result)

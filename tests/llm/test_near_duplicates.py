@@ -23,7 +23,10 @@ def edited(text: str, n_edits: int, dice: random.Random) -> str:
 
 def all_pairs_groups(texts: list[str | None], size: int, percent: int) -> list[tuple]:
     split = [(text or "").encode().lower().split() for text in texts]
-    sets = [{tuple(w[i : i + size]) for i in range(max(1, len(w) - size + 1))} - {()} for w in split]
+    sets = [
+        {tuple(words[i : i + size]) for i in range(max(1, len(words) - size + 1))} - {()}
+        for words in split
+    ]
     links = [
         (i, j)
         for (i, a), (j, b) in combinations(enumerate(sets), 2)
@@ -37,7 +40,8 @@ def all_pairs_groups(texts: list[str | None], size: int, percent: int) -> list[t
 def test_every_coordinate_fills_and_agreement_estimates_the_similarity(size):
     elements = np.random.default_rng(size).integers(2**64, size=(100, 4 * size), dtype=np.uint64)
     offsets = offsets_of(np.full(100, 3 * size))
-    first, second = (sketch(e.ravel(), offsets, 128) for e in (elements[:, :-size], elements[:, size:]))
+    first = sketch(elements[:, :-size].ravel(), offsets, 128)
+    second = sketch(elements[:, size:].ravel(), offsets, 128)
     assert first.max() < np.iinfo(np.uint64).max
     agreement = (first == second).mean(axis=1)
     assert agreement.mean() == pytest.approx(0.5, abs=0.015)

@@ -70,7 +70,8 @@ def test_the_verdicts_agree_with_the_labels_whatever_the_sample(spark, larger_di
 
 def test_odd_rows(spark):
     docs = frame(spark, "documents", [(None, text) for text in ODD_TEXTS * 2])
-    judged = judge_quality(docs.selectExpr("*", "'x' AS n_words", "'x' AS kept"), measures=["n_words"])
+    clashing = docs.selectExpr("*", "'x' AS n_words", "'x' AS kept")
+    judged = judge_quality(clashing, measures=["n_words"])
     assert_keeps_other_columns(judged)
     n_words = [0, 0, 0, 1, 2, 8, 1, 300, 30_000] * 2
     assert bag(judged.select("n_words", "kept")) == bag((n, n == 30_000) for n in n_words)

@@ -28,7 +28,7 @@ def search(text: str | None, items: list[tuple], window: int) -> tuple[set[int],
     return hit, sorted(ids)
 
 
-def test_equals_a_search_of_every_window_even_through_a_full_screen(spark, limit_tasks, monkeypatch):
+def test_equals_a_plain_search_even_through_a_full_screen(spark, limit_tasks, monkeypatch):
     limit_tasks(200)
     monkeypatch.setattr(winnowing, "_MAX_SCREEN_BITS", 64)
     dice = random.Random(1)

@@ -1,9 +1,9 @@
 """Re-Pair: a sequence of ids as pair rules and the shorter sequence that remains.
 
 The most frequent pair of neighbours is replaced by a new symbol, again and again (Larsson and
-Moffat, "Off-line dictionary-based compression", 2000). Here each pass replaces the few thousand most
-frequent pairs together, so that a few passes over arrays do the work (Claude and Navarro, "Fast
-and compact web graph representations", 2010).
+Moffat, "Off-line dictionary-based compression", 2000). Here each pass replaces the few thousand
+most frequent pairs together, so that a few passes over arrays do the work (Claude and Navarro,
+"Fast and compact web graph representations", 2010).
 """
 
 from __future__ import annotations

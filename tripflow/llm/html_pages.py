@@ -29,10 +29,10 @@ _BREAKS = _tags("br hr")
 _EMPTY = _tags("area base body col embed head html img input link meta source track wbr")
 # The open elements that a start tag ends.
 _ENDS = {
-    **dict.fromkeys(("li",), _tags("li")),
+    "li": _tags("li"),
     **dict.fromkeys(("dd", "dt"), _tags("dd dt")),
     **dict.fromkeys(("td", "th"), _tags("td th")),
-    **dict.fromkeys(("tr",), _tags("td th tr")),
+    "tr": _tags("td th tr"),
 }
 # Words in a class, id or role that mark furniture.
 _FURNITURE_WORDS = (

@@ -149,7 +149,7 @@ def _valid_classes(occurrences: DataFrame) -> DataFrame:
         .groupBy("host", "vector")
         .agg(
             *named(
-                ordered="min(least(first_order, last_order)) = max(greatest(first_order, last_order))",
+                ordered="min(first_order) = max(first_order) AND every(first_order = last_order)",
                 nested=f"NOT bool_or({crosses})",
                 parent=f"max({innermost})",
             )
@@ -167,7 +167,7 @@ def _occurrences(sources: pa.Array) -> pa.Array:
         for node in parse_page(source):
             by_token[node.token, not node.tag].append(node)
         found = [
-            (*key, len(same), same[0].start, same[-1].start, same[-1].stop, sum(n.prose for n in same))
+            (*key, len(same), same[0].start, same[-1].start, same[-1].stop, _prose(same))
             for key, same in by_token.items()
         ]
         return pa.array([found], pa.list_(_OCCURRENCE))
@@ -175,6 +175,10 @@ def _occurrences(sources: pa.Array) -> pa.Array:
     return pa.concat_arrays([summarise(source.as_py()) for source in sources])
 
 
+def _prose(nodes: list[Node]) -> int:
+    return sum(node.prose for node in nodes)
+
+
 def _main_texts(sources: pa.Array, templates: pa.Array) -> pa.Array:
     def each() -> Iterator[str]:
         for source, entries in zip(sources, templates):

@@ -33,7 +33,8 @@ def sufficient_lookahead(merges: Sequence[tuple[str, str]]) -> int:
     reach: dict[str, int] = defaultdict(int)
     made: set[str] = set()
     for left, right in merges:
-        if left + right in made or any(len(part) > 1 and part not in made for part in (left, right)):
+        unmade = [part for part in (left, right) if len(part) > 1 and part not in made]
+        if unmade or left + right in made:
             raise ValueError(f"the merge of {left!r} and {right!r} is out of order")
         made.add(left + right)
         reach[left] = reach[left + right] = max(reach[left], len(left) + reach[right])

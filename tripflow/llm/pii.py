@@ -26,6 +26,9 @@ from tripflow.staging import stage, stage_outcome
 
 # A format has only so many values. After this many failed draws a surrogate grows by a character.
 _DRAWS_PER_LENGTH = 3
+# An address stops being valid when it grows, so it is given many more.
+_DRAWS_PER_ADDRESS = 24
+_UNICAST_OCTETS = 223
 
 
 def _any_of(words: str) -> str:
@@ -90,7 +93,7 @@ def find_mentions(docs: DataFrame) -> DataFrame:
         names=f"array_join(array_distinct(filter(evident, m -> {_is('m', _NAME)})), '|')",
     )
     shapes = {**_FORMS, "given_name": _GIVEN, "family_name": _NAME}
-    kinds = " ".join(f"WHEN {_is('mention', shape)} THEN '{kind}'" for kind, shape in shapes.items())
+    kinds = " ".join(f"WHEN {_is('mention', shapes[kind])} THEN '{kind}'" for kind in shapes)
     return (
         keyed_texts(docs)
         .selectExpr("row_key", f"inline(array({found}))")
@@ -181,7 +184,7 @@ def _draw(key: str, attempt: int) -> str:
     hexadecimal = rf"(?=.*\d)[{lexicon.DIGITS}{lexicon.HEX_LETTERS}]+"
     alphabet = (
         f"CASE WHEN is_hex AND contains('{lexicon.HEX_LETTERS}', old) THEN '{lexicon.HEX_LETTERS}' "
-        + " ".join(f"WHEN contains('{letters}', old) THEN '{letters}'" for letters in lexicon.ALPHABETS)
+        + " ".join(f"WHEN contains('{each}', old) THEN '{each}'" for each in lexicon.ALPHABETS)
         + " ELSE old END"
     )
     letter = let(
@@ -190,7 +193,8 @@ def _draw(key: str, attempt: int) -> str:
     growth = attempt // _DRAWS_PER_LENGTH
     known = literal(f"[{''.join(lexicon.ALPHABETS)}]")
     filler = f"repeat(coalesce(regexp_substr(body, {known}), 'a'), {growth})"
-    octets = f"transform(sequence(0, 3), i -> 1 + pmod(xxhash64(seed, i), {223 * 10 ** (growth // 8)}))"
+    n_octets = _UNICAST_OCTETS * 10 ** (attempt // _DRAWS_PER_ADDRESS)
+    octets = f"transform(sequence(0, 3), i -> 1 + pmod(xxhash64(seed, i), {n_octets}))"
     outer, inner = (_subkey(key, f"{side} {attempt}") for side in ("outer", "inner"))
     return let(
         f"CASE kind WHEN 'ip_address' THEN array_join({octets}, '.') "
@@ -209,7 +213,8 @@ def _with_check_digit(number: str) -> str:
     """`number` with the last digit that Luhn's test asks for."""
     payload = f"left({number}, length({number}) - 1)"
     doubled = "int(digit) * 2 % 10 + int(digit) div 5"
-    terms = f"transform(split(reverse({payload}), ''), (digit, i) -> IF(i % 2 = 0, {doubled}, int(digit)))"
+    term = f"IF(i % 2 = 0, {doubled}, int(digit))"
+    terms = f"transform(split(reverse({payload}), ''), (digit, i) -> {term})"
     return f"concat({payload}, pmod(-aggregate({terms}, 0L, (total, term) -> total + term), 10))"
 
 

@@ -65,7 +65,7 @@ _OF_TEXT = {
     "n_dup_lines": let("size(lines) - size(array_distinct(lines))", lines=_LINES),
     "n_shouted_words": _count(r"\p{Lu}{2,}"),
     "n_digits": _count("[0-9]"),
-    "n_broken_chars": _count(r"[\x00-\x08\x0E-\x1F�]"),
+    "n_broken_chars": _count(r"[\x00-\x08\x0E-\x1F\x{FFFD}]"),
 }
 
 
@@ -81,7 +81,8 @@ class Rule:
         measures = _OF_TEXT | {name: let(sql, words=_WORDS) for name, sql in _OF_WORDS.items()}
         condition = self.rejects
         for name, sql in measures.items():
-            condition = condition.replace(f"{{{name}}}", name if name in measured else f"bigint({sql})")
+            value = name if name in measured else f"bigint({sql})"
+            condition = condition.replace(f"{{{name}}}", value)
         return f"coalesce({condition}, false)"
 
 
@@ -135,18 +136,14 @@ def plan_cascade(
     # An array's elements are evaluated in order, which gives each rule's time on each row.
     clock = "bigint(java_method('java.lang.System', 'nanoTime'))"
     trials = "".join(f", bigint({rule.condition(measures)}), {clock}" for rule in rules)
+    times = ", ".join(f"sum(trace[{2 * i + 2}] - trace[{2 * i}])" for i in range(len(rules)))
     sample = docs.sample(min(1.0, sample_rows / max(1, docs.count())), seed=0)
     with staging_scope():
         outcomes = (
             stage(measure(sample, *measures))
             .selectExpr(f"explode(array(array({clock}{trials}))) AS trace")
             .groupBy(*named(rejected="filter(trace, (entry, i) -> i % 2 = 1)"))
-            .agg(
-                F.count("*").alias("n_rows"),
-                F.array(
-                    *(F.expr(f"sum(trace[{2 * i + 2}] - trace[{2 * i}])") for i in range(len(rules)))
-                ).alias("nanoseconds"),
-            )
+            .agg(*named(n_rows="count(*)", nanoseconds=f"array({times})"))
             .collect()
         )
     n_rows = max(1, sum(outcome.n_rows for outcome in outcomes))
@@ -169,7 +166,9 @@ def order_rules(
     return steps
 
 
-def apply_cascade(docs: DataFrame, steps: Sequence[Step], measures: Sequence[str] = ()) -> DataFrame:
+def apply_cascade(
+    docs: DataFrame, steps: Sequence[Step], measures: Sequence[str] = ()
+) -> DataFrame:
     """Add the `measures`, `rejected_by` and `kept`. No rule is evaluated after one has rejected."""
     cases = [f"WHEN {s.rule.condition(measures)} THEN {literal(s.rule.name)}" for s in steps]
     first = f"CASE {' '.join(cases)} END" if cases else "string(NULL)"

@@ -13,7 +13,8 @@ def _lower_words(pattern: str) -> str:
 FITTING_URL_RULES = f"""
 WITH rules(rule_host, rule_path, verdict) AS (
     VALUES ('com', '/', 'allow'), ('example.com', '/en/', 'block'),
-           ('www.example.com', '/en/', 'allow'), ('net', '/es/', 'block'), ('net', '/fr/', 'block')),
+           ('www.example.com', '/en/', 'allow'),
+           ('net', '/es/', 'block'), ('net', '/fr/', 'block')),
 urls AS (
     SELECT page_id,
            {_LOWER.format("coalesce(regexp_extract(url, '://([^/?#]*)', 1), '')")} AS host,
@@ -34,7 +35,8 @@ windows AS (
     FROM items, unnest(range(1, len(words) - size + 2)) AS starts(i) WHERE size > 0),
 stretches AS (
     SELECT doc_id, i, words[i:i + size - 1] AS passage
-    FROM texts, (SELECT DISTINCT size FROM windows), unnest(range(1, len(words) - size + 2)) AS s(i)),
+    FROM texts, (SELECT DISTINCT size FROM windows),
+         unnest(range(1, len(words) - size + 2)) AS starts(i)),
 hits AS (
     SELECT doc_id, count(DISTINCT place) AS n_hit, list_sort(list(DISTINCT item_id::TEXT)) AS ids
     FROM stretches JOIN windows USING (passage), unnest(range(i, i + size)) AS places(place)

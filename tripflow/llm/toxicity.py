@@ -47,7 +47,9 @@ _N_STYLES = 3
 _STYLE_SCALE = 10
 _SYMBOLS = b"!#$%&*<>@^|~"
 _SYMBOL, _CAPITAL = 1, 2
-_BYTE_STYLES = bytes(_SYMBOL * (b in _SYMBOLS) + _CAPITAL * bytes([b]).isupper() for b in range(256))
+_BYTE_STYLES = bytes(
+    _SYMBOL * (byte in _SYMBOLS) + _CAPITAL * bytes([byte]).isupper() for byte in range(256)
+)
 # A term is offered to a model if it is this many times as common in its category as outside.
 _MIN_LIFT = 3
 
@@ -160,7 +162,8 @@ def drop_flagged(
 ) -> DataFrame:
     """The rows of `docs`, unchanged, whose probability of `category` is below `threshold`."""
     packed = docs.select(F.struct("*").alias("row"), "text")
-    return score_categories(packed, chain).filter(F.col(f"p_{category}") < threshold).select("row.*")
+    scored = score_categories(packed, chain)
+    return scored.filter(F.col(f"p_{category}") < threshold).select("row.*")
 
 
 def _features(texts: pa.Array) -> pa.RecordBatch:

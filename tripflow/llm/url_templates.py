@@ -128,9 +128,9 @@ def _learn_templates(labelled: DataFrame, settings: TreeSettings) -> DataFrame:
     weight = settings.smoothing
     purity = f"(sum(n_bad) + {weight * bad_rate}D) / (sum(n_labels) + {weight}D)"
     purities = shapes.filter("n_labels > 0").groupBy("template").agg(*named(purity=purity))
-    return lookup_join(shapes, purities, ["template"], "left").selectExpr(
-        "shape", "IF(size(shape.segments) = 0, concat(template, '/'), template) AS template", "purity"
-    )
+    spelled = "IF(size(shape.segments) = 0, concat(template, '/'), template)"
+    judged = lookup_join(shapes, purities, ["template"], "left")
+    return judged.selectExpr("shape", f"{spelled} AS template", "purity")
 
 
 def _generalise(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
@@ -150,7 +150,8 @@ def _generalise(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
     pools = children.groupBy("template", "pool").agg(
         *named(n_siblings="count(*)", rate="try_divide(sum(n_bad), sum(n_labels))")
     )
-    similar = f"abs(n_bad - rate * n_labels) <= {settings.max_z} * sqrt(n_labels * rate * (1 - rate))"
+    error = "sqrt(n_labels * rate * (1 - rate))"
+    similar = f"abs(n_bad - rate * n_labels) <= {settings.max_z} * {error}"
     placed = lookup_join(children, pools, ["template", "pool"]).selectExpr(
         "template",
         "segment",
