@@ -9,8 +9,8 @@ import numpy as np
 
 _L1, _L2 = 0.2, 0.002
 _N_SWEEPS = 40
-# Where the intercept starts, and stays if there is nothing to learn from.
-_FIRST_INTERCEPT = -5.0
+# The penalty draws the intercept here, so that with nothing to learn from no row is positive.
+_PRIOR_INTERCEPT = -5.0
 
 
 @dataclass(frozen=True)
@@ -54,14 +54,14 @@ def fit_logistic(examples: Examples, target: np.ndarray) -> LinearModel:
     n_dense = len(columns)
     columns += [(rows[start:stop], values[start:stop]) for start, stop in pairwise(bounds)]
 
-    weights = np.zeros(len(columns))
-    weights[0] = _FIRST_INTERCEPT
-    margins = np.full(len(target), _FIRST_INTERCEPT)
+    prior = np.append(_PRIOR_INTERCEPT, np.zeros(len(columns) - 1))
+    weights, margins = prior.copy(), np.full(len(target), _PRIOR_INTERCEPT)
     for _ in range(_N_SWEEPS):
         for column, (rows, values) in enumerate(columns):
             sparse = column >= n_dense
             predicted = _sigmoid(margins[rows])
-            slope = (predicted - target[rows]) @ values + _L2 * weights[column] + _L1 * sparse
+            penalty = _L2 * (weights[column] - prior[column]) + _L1 * sparse
+            slope = (predicted - target[rows]) @ values + penalty
             if sparse and weights[column] == 0 and slope >= 0:
                 continue
             curvature = (predicted * (1 - predicted)) @ values**2 + _L2

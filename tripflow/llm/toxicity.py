@@ -45,6 +45,8 @@ _TERM_BITS = 40
 _N_STYLES = 3
 # The measures of style are shares. This brings them to the size of the counts of terms.
 _STYLE_SCALE = 10
+# Each text counts as if it had this much plain prose more, so that a few words make no style.
+_PLAIN_WORDS, _PLAIN_BYTES = 30, 200
 _SYMBOLS = b"!#$%&*<>@^|~"
 _SYMBOL, _CAPITAL = 1, 2
 _BYTE_STYLES = bytes(
@@ -181,10 +183,11 @@ def _features(texts: pa.Array) -> pa.RecordBatch:
     data, byte_offsets = flat_bytes(texts)
     styles = np.frombuffer(data.tobytes().translate(_BYTE_STYLES), np.uint8)
     shares = [
-        _count_in(styles == kind, byte_offsets) / np.maximum(np.diff(byte_offsets), 1)
+        _count_in(styles == kind, byte_offsets) / (np.diff(byte_offsets) + _PLAIN_BYTES)
         for kind in (_SYMBOL, _CAPITAL)
     ]
-    repeats = (words.counts - _count_in(entries & 1 == 0, offsets)) / np.maximum(words.counts, 1)
+    n_distinct = _count_in(entries & 1 == 0, offsets)
+    repeats = (words.counts - n_distinct) / (words.counts + _PLAIN_WORDS)
     style = _STYLE_SCALE * np.column_stack([*shares, repeats])
     return pa.record_batch(
         {
