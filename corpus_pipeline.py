@@ -7,6 +7,7 @@ Each stage's result is written as Parquet to the shared folder and read again by
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
 from collections.abc import Callable
 from functools import partial
 
@@ -22,6 +23,7 @@ from tripflow.llm.rows import spare_name
 from tripflow.llm.tables import BYTE_BPE, read_text_table, surrogate_key, tokenizer_path
 from tripflow.llm.toxicity import drop_flagged
 from tripflow.llm.winnowing import drop_leaks
+from tripflow.session import build_session
 from tripflow.staging import stage_outcome
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
@@ -93,3 +95,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply in STAGES:
         docs = stage_outcome(spark, partial(apply, spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("tables", help="the folder of documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the result")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.tables).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
