@@ -54,14 +54,15 @@ MENTION = rf"{_START}(?=\S)(?:{'|'.join(_BY_FORM + _BY_CONTEXT)}){_STOP}"
 
 
 def replace_pii(
-    docs: DataFrame, key: str, count_as: str = "n_replaced", kinds_as: str = "pii_kinds"
+    docs: DataFrame, key: str | None, count_as: str = "n_replaced", kinds_as: str = "pii_kinds"
 ) -> DataFrame:
     """Replace the personal data in `text`, and add the number and the sorted kinds of mentions.
 
     It finds e-mail addresses, phone, card and social security numbers, IPv4 addresses, access
     keys, labelled secrets, and names that begin with a known given name or follow a title, with
     their other occurrences in the same text. The same `key` and corpus give the same surrogates.
-    Whoever has the key, or can read the job's plans, can test guesses against them.
+    Whoever has the key, or can read the job's plans, can test guesses against them. Without a key,
+    a digest of all entities serves as one, which is secret only if there are many of them.
 
     Texts without personal data, null and empty ones included, stay exactly as they are, and long
     ones are searched whole. Every row is kept and treated by its own text, also if its id is null
@@ -108,12 +109,14 @@ def find_mentions(docs: DataFrame) -> DataFrame:
     )
 
 
-def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
+def assign_surrogates(entities: DataFrame, key: str | None) -> DataFrame:
     """A `surrogate` for each distinct `kind` and `entity`, shared with no other of its kind.
 
     Given names trade places within their list. No other surrogate equals any entity of its kind.
     """
     entities = stage(entities.select("kind", "entity").distinct())
+    digest = (f"bit_xor(xxhash64({half}, kind, entity))" for half in (1, 2))
+    key = key or str(tuple(entities.selectExpr(*digest).first()))
     successors = ", ".join(f"{literal(a)}, {literal(b)}" for a, b in _name_cycles(key).items())
     given = entities.filter("kind = 'given_name'")
     settled = [given.selectExpr("*", f"map({successors})[entity] AS surrogate")]
@@ -130,7 +133,7 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
             return reduce(DataFrame.unionByName, settled)
 
 
-def _edits(docs: DataFrame, key: str) -> DataFrame:
+def _edits(docs: DataFrame, key: str | None) -> DataFrame:
     """For each row with mentions, their surrogates in order."""
     mentions = stage(find_mentions(docs).distinct())
     surrogates = assign_surrogates(mentions, key)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,8 +14,6 @@ WORD_BPE = "word_bpe_49k.json"
 # Spark hides settings with "secret" in their name from its logs.
 SURROGATE_KEY_SETTING = "spark.tripflow.surrogateSecret"
 
-_KEY_OF_THIS_RUN = secrets.token_hex()
-
 
 def read_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `<data_dir>/<name>.parquet` with all the columns that it has."""
@@ -31,6 +28,6 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
-def surrogate_key(spark: SparkSession) -> str:
-    """The session's key for surrogates. Without one, each run draws a key that nobody knows."""
-    return spark.conf.get(SURROGATE_KEY_SETTING, None) or _KEY_OF_THIS_RUN
+def surrogate_key(spark: SparkSession) -> str | None:
+    """The session's key for surrogates, if it has one."""
+    return spark.conf.get(SURROGATE_KEY_SETTING, None)
