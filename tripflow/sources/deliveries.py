@@ -91,7 +91,10 @@ def data_lines(spark: SparkSession, paths: list[str]) -> Iterator[DataFrame]:
     and what it writes belongs to a single delivery.
     """
     block_bytes = spark.conf.get("spark.sql.files.maxPartitionBytes")
-    with setting(spark, "spark.sql.files.openCostInBytes", block_bytes):
+    with (
+        setting(spark, "spark.sql.files.openCostInBytes", block_bytes),
+        setting(spark, "spark.sql.files.maxPartitionNum", str(2**31 - 1)),
+    ):
         in_task = "monotonically_increasing_id() - shiftleft(bigint(spark_partition_id()), 33)"
         numbered = read_lines(spark, paths).selectExpr("*", f"{in_task} AS place")
         yield numbered.filter("block + place > 0").selectExpr(f"{_FILE_ID} AS file_id", "line_text")
