@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripflow.functions.expressions import named
 from tripflow.llm.arrays import (
     as_lists,
     block_slices,
@@ -40,6 +41,10 @@ MAX_EXAMPLES = 40_000
 MAX_TERMS = 1_000
 N_FOLDS = 4
 
+_FEATURED = (
+    "terms array<bigint>, counts array<int>, style array<double>, "
+    "targets array<double>, fold bigint"
+)
 _STEM_BYTES = 5
 _TERM_BITS = 40
 _N_STYLES = 3
@@ -95,17 +100,11 @@ def train_chain(
     with staging_scope():
         labelled = labels.groupBy("doc_id").agg(targets)
         present = labelled.join(docs.select("doc_id").distinct(), "doc_id")
-        drawn = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
-        texts = lookup_join(docs.select("doc_id", "text"), stage(drawn), ["doc_id"])
-        sample = texts.groupBy("doc_id", "targets").agg(F.min("text").alias("text"))
-        featured = stage(
-            sample.selectExpr("text", "targets", f"pmod(xxhash64(text), {n_folds}) AS fold")
-            .mapInArrow(
-                _with_features,
-                "terms array<bigint>, counts array<int>, style array<double>, "
-                "targets array<double>, fold bigint",
-            )
-        )
+        drawn = stage(_draw(stage(present), max_examples))
+        texts = lookup_join(docs.select("doc_id", "text"), drawn, ["doc_id"])
+        sample = texts.groupBy("doc_id", "targets").agg(*named(text="min(make_valid_utf8(text))"))
+        folded = sample.selectExpr("text", "targets", f"pmod(xxhash64(text), {n_folds}) AS fold")
+        featured = stage(folded.mapInArrow(_with_features, _FEATURED))
         terms = _telling_terms(featured, len(categories), max_terms)
         narrowed = featured.mapInArrow(
             lambda batches: (_keep_terms(batch, terms) for batch in batches), featured.schema
@@ -168,6 +167,13 @@ def drop_flagged(
     return scored.filter(F.col(f"p_{category}") < threshold).select("row.*")
 
 
+def _draw(rows: DataFrame, n_rows: int) -> DataFrame:
+    """The `n_rows` whose ids hash lowest. Only about twice as many ever reach one task."""
+    lot = F.pmod(F.xxhash64("doc_id"), F.lit(2**52)) / 2**52
+    likely = rows.filter(lot * rows.count() <= 2 * n_rows + 100)
+    return likely.orderBy(lot, "doc_id").limit(n_rows)
+
+
 def _features(texts: pa.Array) -> pa.RecordBatch:
     """Each text's distinct hashed `terms` with their `counts`, and its `style`."""
     words = Words.split(pc.utf8_lower(texts), AT_PUNCTUATION)
