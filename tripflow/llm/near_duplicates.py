@@ -27,10 +27,12 @@ from tripflow.functions.expressions import named
 from tripflow.llm.arrays import as_lists, offsets_of, text_blocks
 from tripflow.llm.rows import ROW_KEY_TYPE, attach, keyed_texts, row_key, spare_name
 from tripflow.llm.sketches import band_keys, shingle_sets, sketch
-from tripflow.operators.components import follow_roots, label_components
+from tripflow.operators.components import find_roots, follow_roots
 from tripflow.operators.joins import lookup_join
+from tripflow.sizing import can_broadcast
 from tripflow.staging import stage, stage_outcome
 
+_PAIRS_PER_SHARE = 100
 _SKETCHED = f"row_key {ROW_KEY_TYPE}, n_shingles bigint, digest binary, buckets array<bigint>"
 
 
@@ -127,7 +129,7 @@ def _with_keepers(docs: DataFrame, similarity: Similarity) -> DataFrame:
     spokes = members.filter("node <> leader")
     links = stage(_confirm(spokes.select("leader", "node").distinct(), sets, similarity))
     groups = _groups(sets, links)
-    unsettled = sets.join(_unsettled_nodes(spokes, groups), "node")
+    unsettled = lookup_join(sets, stage(_unsettled_nodes(spokes, groups)), ["node"])
     bridges = stage(_confirm(_cross_group_candidates(unsettled, similarity), sets, similarity))
     if not bridges.isEmpty():
         groups = _groups(sets, links.union(bridges))
@@ -154,15 +156,23 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs of nodes, as `a` and `b`, whose full sets are similar enough."""
-    with_b = lookup_join(stage(pairs.toDF("a", "b")), sets.toDF("b", "of_b"), ["b"])
-    both = lookup_join(with_b, sets.toDF("a", "of_a"), ["a"])
-    shared = "size(array_intersect(of_a, of_b))"
-    return both.filter(similarity.reached(shared, "size(of_a)", "size(of_b)")).select("a", "b")
+    """The pairs of nodes, as `a` and `b`, whose full sets are similar enough.
+
+    Only the sets of the pairs travel. That of `a` goes once to each share of its pairs.
+    """
+    pairs = stage(pairs.toDF("a", "b"))
+    fans = stage(pairs.groupBy("a").agg(*named(n_shares=f"ceil(count(*) / {_PAIRS_PER_SHARE})")))
+    of_a = lookup_join(sets.toDF("a", "of_a"), fans, ["a"]).selectExpr(
+        "a", "of_a", "explode(sequence(0, n_shares - 1)) AS share"
+    )
+    paired = sets.toDF("b", "of_b").join(F.broadcast(pairs) if can_broadcast(pairs) else pairs, "b")
+    of_b = lookup_join(paired, fans, ["a"]).selectExpr("*", "pmod(xxhash64(b), n_shares) AS share")
+    linked = similarity.reached("size(array_intersect(of_a, of_b))", "size(of_a)", "size(of_b)")
+    return of_b.join(of_a, ["a", "share"]).filter(linked).select("a", "b")
 
 
-def _groups(sets: DataFrame, links: DataFrame) -> DataFrame:
-    return stage(label_components(sets.select("node"), links).selectExpr("node", "group_id AS root"))
+def _groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    return stage(follow_roots(nodes.selectExpr("node", "node AS root"), find_roots(links)))
 
 
 def _unsettled_nodes(spokes: DataFrame, groups: DataFrame) -> DataFrame:
@@ -198,7 +208,8 @@ def _cross_group_candidates(sets: DataFrame, similarity: Similarity) -> DataFram
     cells = index.groupBy(*cell).agg(*named(most="max(other_remain)"))
     return (
         probes.join(cells, "shingle")
-        .filter("root <> other_root AND (size > other_size OR size = other_size AND root > other_root)")
+        .filter("root <> other_root")
+        .filter("size > other_size OR size = other_size AND root > other_root")
         .filter(similarity.reached("least(remain, most)", "size", "other_size"))
         .join(index, cell)
         .filter(similarity.reached("other_remain", "size", "other_size"))
