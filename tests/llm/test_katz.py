@@ -13,7 +13,8 @@ from hypothesis import strategies as st
 from tests.helpers import records
 from tests.llm.corpus import ODD_TEXTS, documents, frame
 from tripflow.llm.blocks import pack, unpack
-from tripflow.llm.katz import score_texts, train_katz
+from tripflow.llm.katz import train_katz
+from tripflow.llm.katz_scoring import score_texts
 
 END, UNKNOWN = b" end", b" unknown"
 
@@ -44,7 +45,8 @@ class PlainKatz:
         kept = {word: c * self.ratio(len(context), c) for word, c in seen.items()}
         total = seen.total() + (kept == dict(seen))
         below = sum(self.probability(context[1:], word) for word in seen) if context else 0
-        return {w: c / total for w, c in kept.items()}, (1 - sum(kept.values()) / total) / (1 - below)
+        direct = {word: c / total for word, c in kept.items()}
+        return direct, (1 - sum(direct.values())) / (1 - below)
 
     def probability(self, context: tuple, word: bytes) -> float:
         direct, weight = self.weight(context) if context in self.after else ({}, 1)
@@ -75,7 +77,7 @@ def test_scores_equal_the_plain_model(spark, order, n_coded):
     training = skewed_texts(1, 200) + ODD_TEXTS[:6]
     texts = skewed_texts(2, 200) + training[:20] + ODD_TEXTS
     model = train_katz(documents(spark, training), order, task_bytes=25_000, n_coded=n_coded)
-    assert model.tables[0].level.n_shards > 1
+    assert model.tables[0].level.shards_per_wave > 1
     rows = sorted(records(score_texts(documents(spark, texts), model, task_bytes=15_000)))
     plain = PlainKatz(training, order)
     assert [row.score for row in rows] == pytest.approx([*map(plain.score, texts)], rel=1e-7)

@@ -13,13 +13,13 @@ import pyarrow.compute as pc
 BLOCK_BYTES = 2**21
 
 # The increment and the two multipliers of the SplitMix64 generator.
-_INCREMENT = np.uint64(0x9E3779B97F4A7C15)
+GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit numbers, one to one."""
-    mixed = values + _INCREMENT
+    mixed = values + GOLDEN_RATIO
     mixed ^= mixed >> 30
     mixed *= _MULTIPLIERS[0]
     mixed ^= mixed >> 27
@@ -33,7 +33,7 @@ def hash_runs(hashes: np.ndarray, length: int) -> np.ndarray:
     n_runs = max(0, len(hashes) - length + 1)
     runs = hashes[:n_runs].copy()
     for step in range(1, length):
-        runs *= _INCREMENT
+        runs *= GOLDEN_RATIO
         runs += hashes[step : step + n_runs]
     return mix(runs)
 

@@ -13,35 +13,35 @@ import pandas as pd
 import pyarrow as pa
 import zstandard
 
-from tripflow.llm.arrays import mix
+from tripflow.llm.arrays import GOLDEN_RATIO
 
 # A block, and the number that decides which task receives it.
 BLOCK_ROW = "slot int, block array<binary>"
 
 # Values below this take three bytes before compression. The others are set apart and take eight.
 _ESCAPE = 2**24 - 1
-_PLANES = 3 + 8
-_ENTRIES_AT_ONCE = 2**19
+_ENTRIES_AT_ONCE = 400_000
 
 
 def pack(columns: Iterable[np.ndarray]) -> list[bytes]:
-    """Compress int64 columns, each byte position apart."""
-    compressor, planes = zstandard.ZstdCompressor(level=1), []
+    """Compress int64 columns: each of the three low bytes apart, and then the large values."""
+    compressor, parts = zstandard.ZstdCompressor(level=1), []
     for column in columns:
-        small = np.minimum(column.view(np.uint64), _ESCAPE).astype("<u4")
+        small = np.minimum(column.view(np.uint64), _ESCAPE).astype(np.uint32)
         large = column[small == _ESCAPE].astype("<i8")
-        planes += [*small.view(np.uint8).reshape(-1, 4).T[:3], *large.view(np.uint8).reshape(-1, 8).T]
-    return [compressor.compress(plane.tobytes()) if len(plane) else b"" for plane in planes]
+        parts += [(small >> shift).astype(np.uint8) for shift in (0, 8, 16)]
+        parts.append(large.view(np.uint8).reshape(-1, 8).T.ravel())
+    return [compressor.compress(part) if len(part) else b"" for part in parts]
 
 
 def unpack(block: Sequence[bytes]) -> list[np.ndarray]:
     decompressor, columns = zstandard.ZstdDecompressor(), []
-    planes = (np.frombuffer(plane and decompressor.decompress(plane), np.uint8) for plane in block)
-    for low, middle, high, *large in batched(planes, _PLANES):
-        column = np.column_stack([low, middle, high, np.zeros_like(low)]).view("<u4").ravel()
-        column = column.astype(np.int64)
-        column[column == _ESCAPE] = np.column_stack(large).view("<i8").ravel()
-        columns.append(column)
+    parts = (np.frombuffer(part and decompressor.decompress(part), np.uint8) for part in block)
+    for low, middle, high, large in batched(parts, 4):
+        small = (high.astype(np.uint32) << 8 | middle) << 8 | low
+        columns.append(small.astype(np.int64))
+        if len(large):
+            columns[-1][small == _ESCAPE] = large.reshape(8, -1).T.ravel().view("<i8")
     return columns
 
 
@@ -67,29 +67,44 @@ def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
 
 def gather(rows: Iterable[dict]) -> Iterator[np.ndarray]:
     """The entries of the rows' blocks, a bounded number at a time."""
-    parts, n_entries = [], 0
-    for row in rows:
-        parts.append(np.array(unpack(row["block"])))
-        n_entries += parts[-1].shape[1]
-        if n_entries >= _ENTRIES_AT_ONCE:
-            joined, parts, n_entries = np.hstack(parts), [], 0
+    return regroup(np.array(unpack(row["block"])) for row in rows)
+
+
+def regroup(
+    parts: Iterable[np.ndarray], n_entries: float = _ENTRIES_AT_ONCE
+) -> Iterator[np.ndarray]:
+    """The same entries in parts of about `n_entries`."""
+    waiting, n_waiting = [], 0
+    for part in parts:
+        waiting.append(part)
+        n_waiting += part.shape[1]
+        if n_waiting >= n_entries:
+            joined, waiting, n_waiting = np.hstack(waiting), [], 0
             yield joined
-    if parts:
-        yield np.hstack(parts)
+    if n_waiting:
+        joined, waiting = np.hstack(waiting), []
+        yield joined
 
 
-def hash_entries(entries: np.ndarray) -> np.ndarray:
-    """One hash for each entry, over all its columns."""
-    hashes = np.zeros(entries.shape[1], np.uint64)
+def hash_entries(entries: np.ndarray, so_far: np.ndarray | None = None) -> np.ndarray:
+    """One hash for each entry, over its columns and any that came before and hash to `so_far`."""
+    hashes = np.zeros(entries.shape[1], np.uint64) if so_far is None else so_far.astype(np.uint64)
     for column in entries:
-        hashes = mix(hashes ^ column.view(np.uint64))
+        hashes ^= column.view(np.uint64)
+        hashes *= GOLDEN_RATIO
+        hashes ^= hashes >> 29
     return hashes.view(np.int64)
 
 
+def pick(hashes: np.ndarray, n_choices: int | np.ndarray) -> np.ndarray:
+    """For each hash a number below `n_choices`."""
+    return (hashes.view(np.uint64) >> 33).view(np.int64) * n_choices >> 31
+
+
 def add_up(parts: Iterable[np.ndarray], n_keys: int) -> np.ndarray | None:
     """One entry for each value of the first `n_keys` columns, with the sums of the others."""
     total = None
-    for part in parts:
+    for part in regroup(parts, 4 * _ENTRIES_AT_ONCE):
         entries = part if total is None else np.hstack([total, part])
         groups, distinct = pd.factorize(hash_entries(entries[:n_keys]))
         total = np.zeros((len(entries), len(distinct)), np.int64)

@@ -1,24 +1,20 @@
-"""A Katz backoff language model over words, trained and applied in partitioned tables.
+"""Train a Katz backoff language model over words, into partitioned tables.
 
     P(w | h) = d(c) * c(h w) / c(h)          if h w was seen c times
              = weight(h) * P(w | shorter h)  otherwise
 
 with Good-Turing ratios d and weights that make every context sum to one (Katz, "Estimation of
 probabilities from sparse data", 1987). What the unigrams leave over is the probability of the
-unknown word. Nothing is pruned.
-
-Each order is a table of shards. A token asks the shard of its longest n-gram; if that is unseen,
-it takes the context's weight along and asks the next lower order. The shards of order n are served
-in n waves, so that no shuffle carries more than about one word for each token of the corpus.
+unknown word. Nothing is pruned. The orders are built from 1 up, since the weights of each need the
+probabilities of the one below.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial, reduce
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -28,8 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.functions.expressions import named
-from tripflow.llm.arrays import ranges, text_blocks
-from tripflow.llm.blocks import BLOCK_ROW, add_up, deal, each_row, gather, hash_entries
+from tripflow.llm.arrays import text_blocks
+from tripflow.llm.blocks import BLOCK_ROW, add_up, deal, each_row, gather, hash_entries, regroup
 from tripflow.llm.katz_tables import (
     LOG_UNIT,
     MAX_DISCOUNTED,
@@ -38,39 +34,22 @@ from tripflow.llm.katz_tables import (
     Shard,
     ShardReader,
     good_turing_ratios,
-    log_units,
     normalize,
 )
+from tripflow.llm.ngram_tables import BOUNDARY, PIECE_BYTES, Batches, Table, coded, ngrams_of
 from tripflow.llm.rows import LARGE_ROWS, bound_arrow_batches, share_out, tasks_for
 from tripflow.llm.words import AT_WHITE_SPACE, Words
-from tripflow.staging import scratch_folder, stage, stage_outcome, staging_scope, write_step
+from tripflow.staging import scratch_folder, stage, staging_scope, write_step
 
 TASK_BYTES = 12 * 2**20
-# So many of the most frequent words travel as small numbers; all others as their hashes.
+# So many of the most frequent words are broadcast, and travel as small numbers.
 CODEBOOK_WORDS = 2**20
 
-# The hash that ends every text, and fills the context of its first words.
-_BOUNDARY = -1
-_NO_ID = -(2**63)
-_TEXT_BYTES = 2**22
-# At most this many n-grams of an order count as frequent, which bounds what is broadcast.
+_WORDS_AT_ONCE = 2**22
+# At most this many n-grams of an order count as frequent, which bounds what every task is sent.
 _MAX_FREQUENT = 2**20
-
 _DRAFT = f"{BLOCK_ROW}, n_seen array<bigint>, frequent array<struct<hash: bigint, n: bigint>>"
-_FINISHED = f"{BLOCK_ROW}, split array<struct<hash: bigint, n: bigint, freed: double, seen: double>>"
-_ANSWER = f"{BLOCK_ROW}, settled boolean"
-_SUMS = ("doc_id", "n_tokens", "n_known", "base_score", "score")
-
-Batches = Iterator[pa.RecordBatch]
-Answer = Callable[[ShardReader, Iterator[np.ndarray]], Batches]
-
-
-@dataclass(frozen=True)
-class Table:
-    """One order: its `shards`, and the `level` that describes them."""
-
-    shards: DataFrame
-    level: Level
+_SPLIT_CONTEXT = "struct<hash: bigint, n: bigint, freed: double, seen: double>"
 
 
 @dataclass(frozen=True)
@@ -78,7 +57,7 @@ class KatzModel:
     """The `tables` of the orders from 1 up, learnt from `n_tokens` tokens of `n_types` kinds."""
 
     tables: tuple[Table, ...]
-    codebook: Broadcast
+    codebook: Broadcast[pd.Series]
     n_tokens: int
     n_types: int
 
@@ -100,7 +79,7 @@ def train_katz(
     counted = texts.mapInArrow(_count_words, "word bigint, n bigint")
     vocabulary = stage(counted.groupBy("word").agg(*named(n="sum(n)")))
     n_tokens, n_types, n_texts = vocabulary.selectExpr(
-        "coalesce(sum(n), 0)", "count(*)", f"coalesce(sum(n) FILTER (WHERE word = {_BOUNDARY}), 0)"
+        "coalesce(sum(n), 0)", "count(*)", f"coalesce(sum(n) FILTER (WHERE word = {BOUNDARY}), 0)"
     ).first()
     codebook = spark.sparkContext.broadcast(_codebook(vocabulary, n_coded))
     n_tasks = tasks_for(docs, task_bytes)
@@ -109,143 +88,100 @@ def train_katz(
     tables: list[Table] = []
     frequent: dict[int, int] = {}
     for n in range(1, order + 1):
-        opening = hash_entries(_coded(np.full(n - 1, _BOUNDARY), codebook)[:, None]).item()
+        opening = hash_entries(coded(np.full(n - 1, BOUNDARY), codebook.value)[:, None]).item()
         contexts = frequent | {opening: n_texts if tables else n_tokens}
-        level = Level(n, n * n_tasks, quota, Lookup.of([*contexts], [*contexts.values()]))
+        level = Level(n, n_tasks, quota, Lookup.of([*contexts], [*contexts.values()]))
         if tables:
-            counts = partial(_counts_of_wave, texts, codebook, tables[-1])
+            counts = partial(_count_ngrams, texts, codebook, tables[-1], level)
         else:
-            counts = partial(_counts_of_words, vocabulary, codebook)
+            counts = partial(_deal_words, vocabulary, codebook, level)
         table, frequent = _fit_table(spark, level, counts, tables[-1].level if tables else None)
         tables.append(table)
     return KatzModel(tuple(tables), codebook, n_tokens, n_types)
 
 
-def score_texts(docs: DataFrame, model: KatzModel, task_bytes: int = TASK_BYTES) -> DataFrame:
-    """For each `doc_id`: `n_tokens`, `n_known`, `base_score` and `score`.
-
-    `score` is the model's log10 probability of the whole text with its end. `base_score` is that
-    of a unigram model with half a count added to every word, to measure it against. A null or
-    empty text is the end alone. Rows that share an id, or have none, are summed into one result.
-    Other columns are ignored, and no rows give no rows.
-    """
-    texts = share_out(docs.selectExpr(f"coalesce(bigint(doc_id), {_NO_ID}L) AS doc_id", "text"))
-    n_tasks = tasks_for(docs, task_bytes)
-    # A corpus larger than the training text asks several copies of each shard.
-    n_copies = math.ceil(n_tasks / model.tables[0].level.n_shards)
-
-    def ask(table: Table, wave: int) -> DataFrame:
-        settings = {"codebook": model.codebook, "level": table.level, "n_copies": n_copies}
-        return texts.mapInArrow(partial(_ask_for_tokens, wave=wave, **settings), BLOCK_ROW)
-
-    def back_off(tables: tuple[Table, ...], questions: Callable[[int], DataFrame]) -> DataFrame:
-        *lower, table = tables
-        answer = partial(
-            _answer_or_back_off,
-            level=table.level,
-            lower=lower[-1].level if lower else None,
-            n_copies=n_copies,
-            n_tasks=n_tasks,
-        )
-        answers = _union(
-            stage(_consult(table, questions(wave), answer, _ANSWER, wave, n_copies), **LARGE_ROWS)
-            for wave in range(len(tables))
-        )
-        settled, unseen = answers.filter("settled"), answers.filter("NOT settled")
-        return settled.union(back_off(tuple(lower), lambda _: unseen)) if lower else settled
-
-    def sums() -> DataFrame:
-        unigrams = model.tables[0]
-        katz = back_off(model.tables, partial(ask, model.tables[-1]))
-        answer = partial(
-            _answer_add_half, total=model.n_tokens + (model.n_types + 1) / 2, n_tasks=n_tasks
-        )
-        base = _consult(unigrams, ask(unigrams, 0), answer, _ANSWER, 0, n_copies)
-        terms = katz.union(base).repartitionById(n_tasks, "slot")
-        return terms.mapInArrow(_sum_terms, ", ".join(f"{name} bigint" for name in _SUMS))
-
-    return stage_outcome(docs.sparkSession, sums).selectExpr(
-        f"nullif(doc_id, {_NO_ID}L) AS doc_id",
-        "n_tokens",
-        "n_known",
-        f"base_score * {LOG_UNIT}D AS base_score",
-        f"score * {LOG_UNIT}D AS score",
-    )
-
+def _count_words(batches: Batches) -> Batches:
+    def tokens(texts: pa.Array) -> np.ndarray:
+        hashes = Words.split(texts, AT_WHITE_SPACE).hashes().view(np.int64)
+        return np.append(hashes, [BOUNDARY] * len(texts))[None]
 
-def _union(parts: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.union, parts)
+    pieces = (tokens(block["text"]) for block in text_blocks(batches, PIECE_BYTES))
+    for part in regroup(pieces, _WORDS_AT_ONCE):
+        yield pa.record_batch([*np.unique(part, return_counts=True)], names=["word", "n"])
 
 
-def _codebook(vocabulary: DataFrame, n_coded: int) -> pd.Index:
-    """The hashes of at most `n_coded` words, the most frequent first."""
+def _codebook(vocabulary: DataFrame, n_coded: int) -> pd.Series:
+    """The counts of at most `n_coded` words by their hashes, the most frequent first."""
     by_count = vocabulary.groupBy(*named(n=f"least(n, {n_coded})")).count().orderBy(F.desc("n"))
     classes = by_count.toArrow()
     left_out = classes["n"].to_numpy()[np.cumsum(classes["count"].to_numpy()) > n_coded]
-    coded = vocabulary.filter(f"least(n, {n_coded}) > {left_out.max(initial=0)}").toArrow()
-    return pd.Index(coded.sort_by([("n", "descending"), ("word", "ascending")])["word"].to_numpy())
+    chosen = vocabulary.filter(f"least(n, {n_coded}) > {left_out.max(initial=0)}").toArrow()
+    words, counts = chosen.sort_by([("n", "descending"), ("word", "ascending")]).columns
+    return pd.Series(counts.to_numpy(), words.to_numpy())
 
 
-def _counts_of_words(
-    vocabulary: DataFrame, codebook: Broadcast, level: Level, wave: int
-) -> DataFrame:
-    def to_homes(batches: Batches) -> Batches:
-        for batch in batches:
-            words, counts = _coded(batch["word"].to_numpy(), codebook), batch["n"].to_numpy()
-            entries = np.vstack([words, counts, np.zeros_like(counts), np.ones_like(counts)])
-            yield deal(entries, level.home(entries[:1]))
+def _deal_words(vocabulary: DataFrame, codebook: Broadcast, level: Level, wave: int) -> DataFrame:
+    """Like `_count_ngrams` for single words, which have no probability in an order below."""
+
+    def to_shards(batches: Batches) -> Batches:
+        for hashes, counts in regroup(np.vstack(batch.columns) for batch in batches):
+            below = np.zeros_like(counts), np.ones_like(counts)
+            entries = np.vstack([coded(hashes, codebook.value), counts, *below])
+            yield deal(entries, level.shard(entries[:1]))
 
-    return vocabulary.mapInArrow(to_homes, BLOCK_ROW)
+    return vocabulary.mapInArrow(to_shards, BLOCK_ROW)
 
 
-def _counts_of_wave(
+def _count_ngrams(
     texts: DataFrame, codebook: Broadcast, lower: Table, level: Level, wave: int
 ) -> DataFrame:
-    """Blocks of distinct n-grams with their count, and the count and total of the order below.
+    """Blocks of a wave's distinct n-grams with their count, and the count and total below.
 
-    They are summed at the shard of their last words, which knows those two, and then sent home.
+    They are summed at the shard of their last words, which knows those two, and then sent on.
     """
     below, order = lower.level, level.order
 
+    def of_wave(texts: pa.Array) -> np.ndarray:
+        ngrams, _ = ngrams_of(texts, order, codebook.value)
+        ngrams = ngrams.compress(level.wave(ngrams) == wave, axis=1)
+        return np.vstack([ngrams, np.ones_like(ngrams[0])])
+
     def count(batches: Batches) -> Batches:
-        for block in text_blocks(batches, _TEXT_BYTES):
-            ngrams, _ = _ngrams(block["text"], order, codebook)
-            ngrams = ngrams.compress(_waves(level, level.home(ngrams)) == wave, axis=1)
-            entries = add_up([np.vstack([ngrams, np.ones_like(ngrams[0])])], order)
-            yield deal(entries, below.whom_to_ask(entries[1:order], salt=entries[:1]))
+        for part in regroup(of_wave(block["text"]) for block in text_blocks(batches, PIECE_BYTES)):
+            entries = add_up([part], order)
+            yield deal(entries, below.shard(entries[1:order], salt=entries[0]))
 
-    def to_homes(read: ShardReader, parts: Iterator[np.ndarray]) -> Batches:
+    def to_shards(read: ShardReader, parts: Iterator[np.ndarray]) -> Batches:
         if (entries := add_up(parts, order)) is not None:
-            counts, totals, _ = read(entries[1:order])
-            yield deal(np.vstack([entries, counts, totals]), level.home(entries[:order]))
+            for part in np.array_split(entries, 2, axis=1):
+                counts, totals, _ = read(part[1:order])
+                yield deal(np.vstack([part, counts, totals]), level.shard(part[:order]))
 
-    return _consult(lower, texts.mapInArrow(count, BLOCK_ROW), to_homes, BLOCK_ROW)
+    return lower.consult(texts.mapInArrow(count, BLOCK_ROW), to_shards, BLOCK_ROW, below.waves)
 
 
 def _fit_table(
-    spark: SparkSession,
-    level: Level,
-    counts: Callable[[Level, int], DataFrame],
-    lower: Level | None,
+    spark: SparkSession, level: Level, counts: Callable[[int], DataFrame], lower: Level | None
 ) -> tuple[Table, dict[int, int]]:
-    """The table of one order, and the counts of its frequent n-grams by hash."""
-    n_tasks = level.n_shards // level.order
-    folder = scratch_folder(spark)
+    """The table of one order, and the counts of its frequent n-grams by hash.
+
+    The discounts depend on all counts of the order, so the shards are drafted without them first.
+    """
+    folder, n_tasks = scratch_folder(spark), level.shards_per_wave
+
+    def draft(wave: int) -> DataFrame:
+        dealt = counts(wave).repartitionById(n_tasks, F.col("slot") % n_tasks)
+        arrange = partial(_draft_shard, level=level, lower=lower, wave=wave)
+        return stage(dealt.mapInArrow(arrange, _DRAFT), **LARGE_ROWS)
+
     with staging_scope():
-        drafts = _union(
-            stage(
-                counts(level, wave)
-                .repartitionById(n_tasks, F.col("slot") % n_tasks)
-                .mapInArrow(partial(_draft_shard, level=level, lower=lower, wave=wave), _DRAFT),
-                **LARGE_ROWS,
-            )
-            for wave in range(level.order)
-        )
+        drafts = reduce(DataFrame.union, map(draft, level.waves))
         n_seen = [f"coalesce(sum(n_seen[{r}]), 0)" for r in range(MAX_DISCOUNTED + 2)]
         level = replace(level, ratios=good_turing_ratios(drafts.selectExpr(*n_seen).first()))
         frequent = dict(drafts.selectExpr("inline(frequent)").collect())
-        finish = partial(_finish_shards, level=level)
-        finished = drafts.select("slot", "block").mapInArrow(finish, _FINISHED)
+        finished = drafts.select("slot", "block").mapInArrow(
+            partial(_finish_shards, level=level), f"{BLOCK_ROW}, split array<{_SPLIT_CONTEXT}>"
+        )
         shards = write_step(finished, folder, "append", **LARGE_ROWS)
     split = shards.selectExpr("inline(split)").groupBy("hash").sum("n", "freed", "seen").toArrow()
     hashes, n, freed, seen = (column.to_numpy() for column in split.columns)
@@ -257,87 +193,20 @@ def _fit_table(
     return Table(shards.select("slot", "block"), level), frequent
 
 
-def _consult(
-    table: Table,
-    questions: DataFrame,
-    answer: Answer,
-    schema: str,
-    wave: int | None = None,
-    n_copies: int = 1,
-) -> DataFrame:
-    """Give each copy of each shard, of one wave or of all, a task that streams its questions."""
-    level = table.level
-    n_shards = level.n_shards // (1 if wave is None else level.order)
-    n_slots = n_shards * n_copies
-    copies = table.shards.filter(F.col("slot").between(*_span(wave, n_shards))).selectExpr(
-        f"explode(sequence(slot * {n_copies}, (slot + 1) * {n_copies} - 1)) AS slot",
-        "block",
-        "false AS asks",
-    )
-    asked = questions.filter(F.col("slot").between(*_span(wave, n_slots)))
-
-    def serve(batches: Batches) -> Batches:
-        rows = each_row(batches)
-        if first := next(rows, None):
-            shard = Shard.unpack([] if first["asks"] else first["block"])
-            rest = chain([first], rows) if first["asks"] else rows
-            yield from answer(ShardReader(level, shard), gather(rest))
-
-    return (
-        copies.union(asked.selectExpr("slot", "block", "true AS asks"))
-        .repartitionById(n_slots, F.col("slot") % n_slots)
-        .sortWithinPartitions("asks")
-        .mapInArrow(serve, schema)
-    )
-
-
-def _span(wave: int | None, size: int) -> tuple[int, int]:
-    return (wave or 0) * size, ((wave or 0) + 1) * size - 1
-
-
-def _waves(level: Level, shards: np.ndarray) -> np.ndarray:
-    return shards // (level.n_shards // level.order)
-
-
-def _coded(hashes: np.ndarray, codebook: Broadcast) -> np.ndarray:
-    places = codebook.value.get_indexer(hashes)
-    return np.where(places < 0, hashes, places)
-
-
-def _ngrams(texts: pa.Array, order: int, codebook: Broadcast) -> tuple[np.ndarray, np.ndarray]:
-    """The n-gram that ends in each token, oldest word first, and each text's number of tokens."""
-    words = Words.split(texts, AT_WHITE_SPACE)
-    padded = np.insert(words.hashes().view(np.int64), np.repeat(words.offsets, order), _BOUNDARY)
-    codes = _coded(padded, codebook)
-    firsts = ranges(words.offsets[:-1] + np.arange(len(texts)) * order + 1, words.counts + 1)
-    return np.vstack([codes[step:][firsts] for step in range(order)]), words.counts + 1
-
-
-def _count_words(batches: Batches) -> Batches:
-    for block in text_blocks(batches, _TEXT_BYTES):
-        hashes = Words.split(block["text"], AT_WHITE_SPACE).hashes().view(np.int64)
-        words, counts = np.unique(np.append(hashes, [_BOUNDARY] * len(block)), return_counts=True)
-        yield pa.record_batch({"word": words, "n": counts})
-
-
 def _draft_shard(batches: Batches, level: Level, lower: Level | None, wave: int) -> Batches:
-    if not (parts := list(gather(each_row(batches)))):
-        return
-    entries = np.hstack(parts)
-    del parts
-    ngrams, (counts, lower_counts, lower_totals) = entries[:-3], entries[-3:]
-    below = (lower.discounted(lower_counts) if lower else lower_counts) / lower_totals
-    frequent = counts >= level.quota
-    shard = wave * level.n_shards // level.order + TaskContext.get().partitionId()
-    n_seen = np.bincount(np.minimum(counts, MAX_DISCOUNTED + 2), minlength=MAX_DISCOUNTED + 3)
-    yield pa.record_batch(
-        {
-            "slot": np.array([shard], np.int32),
-            "block": [Shard.draft(ngrams, counts, below).pack()],
-            "n_seen": [n_seen],
-            "frequent": _one_list(hash=hash_entries(ngrams[:, frequent]), n=counts[frequent]),
-        }
-    )
+    for entries in regroup(gather(each_row(batches)), math.inf):
+        ngrams, (counts, lower_counts, lower_totals) = entries[:-3], entries[-3:]
+        below = (lower.discounted(lower_counts) if lower else lower_counts) / lower_totals
+        frequent, beyond = counts >= level.quota, MAX_DISCOUNTED + 2
+        shard = wave * level.shards_per_wave + TaskContext.get().partitionId()
+        yield pa.record_batch(
+            {
+                "slot": np.array([shard], np.int32),
+                "block": [Shard.draft(ngrams, counts, below).pack()],
+                "n_seen": [np.bincount(np.minimum(counts, beyond), minlength=beyond)],
+                "frequent": _one_list(hash=hash_entries(ngrams[:, frequent]), n=counts[frequent]),
+            }
+        )
 
 
 def _finish_shards(batches: Batches, level: Level) -> Batches:
@@ -362,65 +231,3 @@ def _finish_shards(batches: Batches, level: Level) -> Batches:
 def _one_list(**fields: np.ndarray) -> pa.ListArray:
     structs = pa.record_batch(fields).to_struct_array()
     return pa.ListArray.from_arrays([0, len(structs)], structs)
-
-
-def _slots(level: Level, questions: np.ndarray, n_copies: int) -> np.ndarray:
-    """Where questions go. Each is a document's id and an n-gram."""
-    shards = level.whom_to_ask(questions[1:], salt=questions[:1])
-    return shards * n_copies + hash_entries(questions) % n_copies
-
-
-def _ask_for_tokens(
-    batches: Batches, codebook: Broadcast, level: Level, n_copies: int, wave: int
-) -> Batches:
-    for block in text_blocks(batches, _TEXT_BYTES):
-        ngrams, n_tokens = _ngrams(block["text"], level.order, codebook)
-        questions = np.vstack([np.repeat(block["doc_id"].to_numpy(), n_tokens), ngrams])
-        slots = _slots(level, questions, n_copies)
-        now = _waves(level, slots // n_copies) == wave
-        yield deal(questions.compress(now, axis=1), slots[now])
-
-
-def _answer_or_back_off(
-    read: ShardReader,
-    parts: Iterator[np.ndarray],
-    level: Level,
-    lower: Level | None,
-    n_copies: int,
-    n_tasks: int,
-) -> Batches:
-    for questions in parts:
-        counts, totals, terms = read(questions[1:])
-        seen = counts > 0
-        terms[seen] = log_units(level.discounted(counts[seen]) / totals[seen])
-        yield _settle(questions[0], n_tasks, score=terms)
-        if lower:
-            shorter = np.delete(questions.compress(~seen, axis=1), 1, axis=0)
-            yield _flagged(deal(shorter, _slots(lower, shorter, n_copies)), settled=False)
-
-
-def _answer_add_half(
-    read: ShardReader, parts: Iterator[np.ndarray], total: float, n_tasks: int
-) -> Batches:
-    for questions in parts:
-        counts, _, _ = read(questions[1:])
-        terms = log_units((counts + 0.5) / total)
-        yield _settle(
-            questions[0], n_tasks, n_tokens=np.ones_like(terms), n_known=counts > 0, base_score=terms
-        )
-
-
-def _settle(doc_ids: np.ndarray, n_tasks: int, **terms: np.ndarray) -> pa.RecordBatch:
-    """Blocks of the terms' sums by document, with 0 for the sums not named."""
-    found = dict(zip(["doc_id", *terms], add_up([np.vstack([doc_ids, *terms.values()])], 1)))
-    sums = np.vstack([found.get(name, np.zeros_like(found["doc_id"])) for name in _SUMS])
-    return _flagged(deal(sums, hash_entries(sums[:1]) % n_tasks), settled=True)
-
-
-def _flagged(blocks: pa.RecordBatch, settled: bool) -> pa.RecordBatch:
-    return blocks.append_column("settled", pa.array(np.full(len(blocks), settled)))
-
-
-def _sum_terms(batches: Batches) -> Batches:
-    if (sums := add_up(gather(each_row(batches)), 1)) is not None:
-        yield pa.record_batch(dict(zip(_SUMS, sums)))

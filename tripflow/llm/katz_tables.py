@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -9,7 +10,7 @@ import numpy as np
 import pandas as pd
 
 from tripflow.llm.arrays import offsets_of
-from tripflow.llm.blocks import hash_entries, pack, unpack
+from tripflow.llm.blocks import hash_entries, pack, pick, unpack
 
 # Larger counts are taken at face value.
 MAX_DISCOUNTED = 5
@@ -70,27 +71,40 @@ class Level:
     """What every task knows of one order. Its lookups hold only the frequent few.
 
     An n-gram lies in the shard of its context. A context that occurs `quota` times or more is
-    split over that many more shards, and its total and weight are kept here instead.
+    split over that many more shards of its wave, and its total and weight are kept here instead.
     """
 
     order: int
-    n_shards: int
+    shards_per_wave: int
     quota: int
     context_counts: Lookup
     frequent_counts: Lookup | None = None
     split_contexts: Lookup | None = None
     ratios: np.ndarray | None = None
 
-    def home(self, ngrams: np.ndarray) -> np.ndarray:
-        """The shard that stores each n-gram."""
-        contexts = hash_entries(ngrams[:-1])
-        n_parts = self.context_counts(contexts)[0] // self.quota + 1
-        return (contexts % self.n_shards + hash_entries(ngrams) % n_parts) % self.n_shards
+    @property
+    def waves(self) -> range:
+        """The shards are served in waves, of which each shuffles about two words per token."""
+        return range(math.ceil(self.order / 2))
+
+    def wave(self, ngrams: np.ndarray) -> np.ndarray:
+        return pick(hash_entries(ngrams[:-1]), len(self.waves))
 
-    def whom_to_ask(self, ngrams: np.ndarray, salt: np.ndarray) -> np.ndarray:
-        """Like `home`, but sharing out by `salt` the frequent n-grams, which any shard knows."""
-        n_parts = self.frequent_counts(hash_entries(ngrams))[0] // self.quota + 1
-        return (self.home(ngrams) + hash_entries(salt) % n_parts) % self.n_shards
+    def shard(self, ngrams: np.ndarray, salt: np.ndarray | None = None) -> np.ndarray:
+        """Where each n-gram lies. A `salt` shares out the frequent ones, which all shards know."""
+        contexts = hash_entries(ngrams[:-1])
+        whole = hash_entries(ngrams[-1:], contexts)
+        shards = pick(contexts, self.shards_per_wave * len(self.waves))
+        self._spread(shards, self.context_counts(contexts)[0], whole)
+        if salt is not None:
+            self._spread(shards, self.frequent_counts(whole)[0], salt)
+        return shards
+
+    def _spread(self, shards: np.ndarray, counts: np.ndarray, by: np.ndarray) -> None:
+        split, size = np.flatnonzero(counts >= self.quota), self.shards_per_wave
+        steps = pick(hash_entries(by[None, split]), counts[split] // self.quota + 1)
+        waves, places = np.divmod(shards[split], size)
+        shards[split] = waves * size + (places + steps) % size
 
     def discounted(self, counts: np.ndarray) -> np.ndarray:
         return counts * self.ratios.take(counts, mode="clip")
@@ -112,12 +126,17 @@ class Shard:
     @classmethod
     def draft(cls, ngrams: np.ndarray, counts: np.ndarray, below: np.ndarray) -> Shard:
         """Arrange distinct n-grams, whose last words have the probabilities `below`."""
-        order = np.lexsort(ngrams[::-1])
-        ngrams = ngrams.take(order, axis=1)
-        starts = np.flatnonzero(np.append(True, np.diff(ngrams[:-1]).any(axis=0)))
+        groups, _ = pd.factorize(hash_entries(ngrams[:-1]))
+        # One number sorts faster than three. The first word leads only so that it compresses well.
+        bits = len(groups).bit_length()
+        leads = np.minimum(ngrams[0].view(np.uint64), 2 ** (63 - 2 * bits) - 1).view(np.int64)
+        keys = np.sort((leads << bits | groups) << bits | np.arange(len(groups)))
+        order = keys & 2**bits - 1
+        starts = np.flatnonzero(np.diff(groups[order], prepend=-1))
         unseen = np.maximum(1 - np.add.reduceat(below[order], starts), np.finfo(float).eps)
         sizes = np.diff(starts, append=len(order))
-        return cls(ngrams[:-1, starts], sizes, log_units(unseen), ngrams[-1], counts[order])
+        contexts = ngrams[:-1].take(order[starts], axis=1)
+        return cls(contexts, sizes, log_units(unseen), ngrams[-1][order], counts[order])
 
     @classmethod
     def unpack(cls, block: Sequence[bytes]) -> Shard:
@@ -134,7 +153,7 @@ class Shard:
 
 
 class ShardReader:
-    """Answers the questions that `Level.whom_to_ask` sends to one shard."""
+    """Answers the questions that `Level.shard` sends to one shard."""
 
     def __init__(self, level: Level, shard: Shard) -> None:
         self._level = level

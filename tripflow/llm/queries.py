@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from tripflow.llm import bpe
 from tripflow.llm.arrays import flat_values
 from tripflow.llm.html_templates import extract_main_text
-from tripflow.llm.katz import score_texts, train_katz
+from tripflow.llm.katz import train_katz
+from tripflow.llm.katz_scoring import score_texts
 from tripflow.llm.merge_list import MergeList
 from tripflow.llm.near_duplicates import Similarity, find_near_duplicates
 from tripflow.llm.pii import replace_pii
