@@ -36,8 +36,16 @@ from tripflow.llm.katz_tables import (
     good_turing_ratios,
     normalize,
 )
-from tripflow.llm.ngram_tables import BOUNDARY, PIECE_BYTES, Batches, Table, coded, ngrams_of
-from tripflow.llm.rows import LARGE_ROWS, bound_arrow_batches, share_out, tasks_for
+from tripflow.llm.ngram_tables import (
+    BOUNDARY,
+    PACKED_ROWS,
+    PIECE_BYTES,
+    Batches,
+    Table,
+    coded,
+    ngrams_of,
+)
+from tripflow.llm.rows import bound_arrow_batches, share_out, tasks_for
 from tripflow.llm.words import AT_WHITE_SPACE, Words
 from tripflow.staging import scratch_folder, stage, staging_scope, write_step
 
@@ -172,7 +180,7 @@ def _fit_table(
     def draft(wave: int) -> DataFrame:
         dealt = counts(wave).repartitionById(n_tasks, F.col("slot") % n_tasks)
         arrange = partial(_draft_shard, level=level, lower=lower, wave=wave)
-        return stage(dealt.mapInArrow(arrange, _DRAFT), **LARGE_ROWS)
+        return stage(dealt.mapInArrow(arrange, _DRAFT), **PACKED_ROWS)
 
     with staging_scope():
         drafts = reduce(DataFrame.union, map(draft, level.waves))
@@ -182,7 +190,7 @@ def _fit_table(
         finished = drafts.select("slot", "block").mapInArrow(
             partial(_finish_shards, level=level), f"{BLOCK_ROW}, split array<{_SPLIT_CONTEXT}>"
         )
-        shards = write_step(finished, folder, "append", **LARGE_ROWS)
+        shards = write_step(finished, folder, "append", **PACKED_ROWS)
     split = shards.selectExpr("inline(split)").groupBy("hash").sum("n", "freed", "seen").toArrow()
     hashes, n, freed, seen = (column.to_numpy() for column in split.columns)
     level = replace(
@@ -212,15 +220,14 @@ def _draft_shard(batches: Batches, level: Level, lower: Level | None, wave: int)
 def _finish_shards(batches: Batches, level: Level) -> Batches:
     for row in each_row(batches):
         shard = Shard.unpack(row["block"])
-        counts = shard.by_context(shard.counts)
-        freed = shard.by_context(shard.counts - level.discounted(shard.counts))
+        counts, freed = shard.masses(level)
         unseen = 10 ** (shard.weights * LOG_UNIT)
         hashes = hash_entries(shard.contexts)
         split = level.context_counts(hashes)[0] >= level.quota
         yield pa.record_batch(
             {
                 "slot": np.array([row["slot"]], np.int32),
-                "block": [replace(shard, weights=normalize(counts, freed, unseen)[1]).pack()],
+                "block": [Shard.with_weights(row["block"], normalize(counts, freed, unseen)[1])],
                 "split": _one_list(
                     hash=hashes[split], n=counts[split], freed=freed[split], seen=1 - unseen[split]
                 ),

@@ -11,6 +11,7 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,11 +31,13 @@ from tripflow.llm.blocks import (
 )
 from tripflow.llm.katz import TASK_BYTES, KatzModel
 from tripflow.llm.katz_tables import LOG_UNIT, Level, ShardReader, log_units
-from tripflow.llm.ngram_tables import PIECE_BYTES, Batches, Table, ngrams_of
-from tripflow.llm.rows import LARGE_ROWS, share_out, tasks_for
+from tripflow.llm.ngram_tables import PACKED_ROWS, PIECE_BYTES, Batches, Table, ngrams_of
+from tripflow.llm.rows import share_out, tasks_for
 from tripflow.staging import stage, stage_outcome
 
 _NO_ID = -(2**63)
+# Questions are judged in parts that fit the processor's cache, and passed on in larger ones.
+_PART_ENTRIES, _PARTS_AT_ONCE = 40_000, 50
 # Blocks of sums are `settled`; the others hold questions.
 _ANSWER = f"{BLOCK_ROW}, settled boolean"
 _SUMS = ("doc_id", "n_tokens", "n_known", "base_score", "score")
@@ -61,7 +64,7 @@ def score_texts(docs: DataFrame, model: KatzModel, task_bytes: int = TASK_BYTES)
             table.consult(questions(wave), answer, _ANSWER, range(wave, wave + 1), n_copies)
             for wave in table.level.waves
         )
-        answers = reduce(DataFrame.union, (stage(wave, **LARGE_ROWS) for wave in waves))
+        answers = reduce(DataFrame.union, (stage(wave, **PACKED_ROWS) for wave in waves))
         settled, unseen = answers.filter("settled"), answers.filter("NOT settled")
         return settled.union(back_off(tuple(lower), lambda _: unseen)) if lower else settled
 
@@ -71,7 +74,7 @@ def score_texts(docs: DataFrame, model: KatzModel, task_bytes: int = TASK_BYTES)
     def sums() -> DataFrame:
         katz = back_off(model.tables, ask)
         started = texts.mapInArrow(partial(tasks.start_base, level=unigrams.level), _ANSWER)
-        common = stage(started, **LARGE_ROWS)
+        common = stage(started, **PACKED_ROWS)
         asked = common.filter("NOT settled")
         rare = unigrams.consult(asked, tasks.finish_base, _ANSWER, range(1), n_copies)
         terms = katz.union(common.filter("settled")).union(rare).repartitionById(n_tasks, "slot")
@@ -103,26 +106,28 @@ class _Tasks:
     def answer(
         self, read: ShardReader, parts: Iterator[np.ndarray], level: Level, lower: Level | None
     ) -> Batches:
-        for questions in parts:
-            counts, totals, terms = read(questions[1:])
-            seen = counts > 0
-            terms[seen] = log_units(level.discounted(counts[seen]) / totals[seen])
-            yield self._settle(questions[0], score=terms)
-            if lower:
-                shorter = np.delete(questions.compress(~seen, axis=1), 1, axis=0)
-                yield _flagged(self._send(shorter, lower), settled=False)
+        def judge(questions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            counts, totals, weights = read(questions[1:])
+            direct = log_units(level.discounted(np.maximum(counts, 1)) / np.maximum(totals, 1))
+            shorter = np.delete(questions.compress(counts == 0, axis=1), 1, axis=0)
+            return _by_document(questions[0], score=np.where(counts > 0, direct, weights)), shorter
+
+        cut = (np.array_split(part, part.shape[1] // _PART_ENTRIES + 1, axis=1) for part in parts)
+        return self._pass_on(map(judge, chain.from_iterable(cut)), lower)
 
     def start_base(self, batches: Batches, level: Level) -> Batches:
         """Settle the words of the codebook on the spot, and ask for the counts of the others."""
         counts = self.codebook.value.to_numpy()
-        for questions in regroup(self._tokens(batches, 1), 2**21):
+
+        def judge(questions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             is_coded = questions[1].view(np.uint64) < len(counts)
             doc_ids, codes = questions.compress(is_coded, axis=1)
-            yield self._settle_base(doc_ids, counts[codes])
-            yield _flagged(self._send(questions.compress(~is_coded, axis=1), level), settled=False)
+            return self._base_sums(doc_ids, counts[codes]), questions.compress(~is_coded, axis=1)
+
+        return self._pass_on(map(judge, self._tokens(batches, 1)), level)
 
     def finish_base(self, read: ShardReader, parts: Iterator[np.ndarray]) -> Batches:
-        return (self._settle_base(questions[0], read(questions[1:])[0]) for questions in parts)
+        return (self._settle(self._base_sums(part[0], read(part[1:])[0])) for part in parts)
 
     def _tokens(self, batches: Batches, order: int) -> Iterator[np.ndarray]:
         for block in text_blocks(batches, PIECE_BYTES):
@@ -133,19 +138,33 @@ class _Tasks:
         copies = pick(hash_entries(questions[:1]), self.n_copies)
         return deal(questions, level.shard(questions[1:], questions[0]) * self.n_copies + copies)
 
-    def _settle_base(self, doc_ids: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    def _base_sums(self, doc_ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
         terms = log_units((counts + 0.5) / self.base_total)
-        return self._settle(doc_ids, n_tokens=counts >= 0, n_known=counts > 0, base_score=terms)
-
-    def _settle(self, doc_ids: np.ndarray, **terms: np.ndarray) -> pa.RecordBatch:
-        """Blocks of the terms' sums over each run of one document, with 0 for those not named."""
-        runs = np.flatnonzero(np.diff(doc_ids, prepend=~doc_ids[:1]))
-        sums = np.zeros((len(_SUMS), len(runs)), np.int64)
-        sums[0] = doc_ids[runs]
-        for name, values in terms.items():
-            sums[_SUMS.index(name)] = np.add.reduceat(values, runs, dtype=np.int64)
+        return _by_document(doc_ids, n_tokens=counts >= 0, n_known=counts > 0, base_score=terms)
+
+    def _settle(self, sums: np.ndarray) -> pa.RecordBatch:
         return _flagged(deal(sums, pick(hash_entries(sums[:1]), self.n_tasks)), settled=True)
 
+    def _pass_on(
+        self, judged: Iterator[tuple[np.ndarray, np.ndarray]], to: Level | None
+    ) -> Batches:
+        """Emit the sums and the open questions of several parts at once, in fewer blocks."""
+        for several in batched(judged, _PARTS_AT_ONCE):
+            sums, questions = zip(*several)
+            yield from map(self._settle, regroup(sums))
+            for part in regroup(questions if to else ()):
+                yield _flagged(self._send(part, to), settled=False)
+
+
+def _by_document(doc_ids: np.ndarray, **terms: np.ndarray) -> np.ndarray:
+    """The terms' sums over each run of one document, with 0 for those not named."""
+    runs = np.flatnonzero(np.diff(doc_ids, prepend=~doc_ids[:1]))
+    sums = np.zeros((len(_SUMS), len(runs)), np.int64)
+    sums[0] = doc_ids[runs]
+    for name, values in terms.items():
+        sums[_SUMS.index(name)] = np.add.reduceat(values, runs, dtype=np.int64)
+    return sums
+
 
 def _flagged(blocks: pa.RecordBatch, settled: bool) -> pa.RecordBatch:
     return blocks.append_column("settled", pa.array(np.full(len(blocks), settled)))

@@ -59,11 +59,18 @@ class Lookup:
 
     @classmethod
     def of(cls, hashes: Sequence[int], *values: Sequence[int]) -> Lookup:
-        padded = np.pad(np.array(values, np.int64), ((0, 0), (0, 1)))
-        return cls(pd.Index(np.array(hashes, np.int64)), padded)
+        rows = np.zeros((len(hashes) + 1, len(values)), np.int64)
+        for place, column in enumerate(values):
+            rows[:-1, place] = column
+        return cls(pd.Index(np.asarray(hashes, np.int64)), rows)
+
+    def overridden_by(self, other: Lookup) -> Lookup:
+        kept = np.flatnonzero(other.index.get_indexer(self.index) < 0)
+        values = np.concatenate([self.values.take(kept, axis=0), other.values])
+        return Lookup(self.index.take(kept).append(other.index), values)
 
     def __call__(self, hashes: np.ndarray) -> np.ndarray:
-        return self.values.take(self.index.get_indexer(hashes), axis=1)
+        return self.values.take(self.index.get_indexer(hashes), axis=0).T
 
 
 @dataclass(frozen=True)
@@ -140,32 +147,37 @@ class Shard:
 
     @classmethod
     def unpack(cls, block: Sequence[bytes]) -> Shard:
-        *contexts, sizes, weights, words, counts = unpack(block) or np.zeros((4, 0), np.int64)
+        weights, *contexts, sizes, words, counts = unpack(block) or np.zeros((4, 0), np.int64)
         contexts = np.array(contexts, np.int64).reshape(len(contexts), len(sizes))
         return cls(contexts, sizes, weights, words, counts)
 
     def pack(self) -> list[bytes]:
-        return pack([*self.contexts, self.sizes, self.weights, self.words, self.counts])
+        return pack([self.weights, *self.contexts, self.sizes, self.words, self.counts])
+
+    @staticmethod
+    def with_weights(block: Sequence[bytes], weights: np.ndarray) -> list[bytes]:
+        """A packed shard with other weights, without packing the rest again."""
+        packed = pack([weights])
+        return [*packed, *block[len(packed) :]]
 
-    def by_context(self, values: np.ndarray) -> np.ndarray:
-        """Sum a value of each n-gram."""
-        return np.add.reduceat(values, offsets_of(self.sizes)[:-1])
+    def masses(self, level: Level) -> tuple[np.ndarray, np.ndarray]:
+        """Each context's count, and how much of it the discounts free."""
+        starts, freed = offsets_of(self.sizes)[:-1], self.counts - level.discounted(self.counts)
+        return np.add.reduceat(self.counts, starts), np.add.reduceat(freed, starts)
 
 
 class ShardReader:
     """Answers the questions that `Level.shard` sends to one shard."""
 
     def __init__(self, level: Level, shard: Shard) -> None:
-        self._level = level
-        freed = shard.by_context(shard.counts - level.discounted(shard.counts))
-        totals = shard.by_context(shard.counts) + (freed == 0)
-        self._contexts = Lookup.of(hash_entries(shard.contexts), totals, shard.weights)
-        ngrams = np.vstack([np.repeat(shard.contexts, shard.sizes, axis=1), shard.words])
-        self._counts = Lookup.of(hash_entries(ngrams), shard.counts)
+        contexts = hash_entries(shard.contexts)
+        counts, freed = shard.masses(level)
+        own = Lookup.of(contexts, counts + (freed == 0), shard.weights)
+        self._contexts = own.overridden_by(level.split_contexts)
+        ngrams = hash_entries(shard.words[None], np.repeat(contexts, shard.sizes))
+        self._counts = Lookup.of(ngrams, shard.counts).overridden_by(level.frequent_counts)
 
     def __call__(self, ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each n-gram's count, and its context's total and logarithmic weight; 0 if unseen."""
-        whole, contexts = hash_entries(ngrams), hash_entries(ngrams[:-1])
-        counts = np.maximum(self._counts(whole), self._level.frequent_counts(whole))[0]
-        split = self._level.split_contexts(contexts)
-        return counts, *np.where(split[0] > 0, split, self._contexts(contexts))
+        contexts = hash_entries(ngrams[:-1])
+        return *self._counts(hash_entries(ngrams[-1:], contexts)), *self._contexts(contexts)

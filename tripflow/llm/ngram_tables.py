@@ -15,12 +15,15 @@ from pyspark.sql import functions as F
 from tripflow.llm.arrays import ranges
 from tripflow.llm.blocks import each_row, gather
 from tripflow.llm.katz_tables import Level, Shard, ShardReader
+from tripflow.llm.rows import LARGE_ROWS
 from tripflow.llm.words import AT_WHITE_SPACE, Words
 
 # The hash that ends every text, and fills the context of its first words.
 BOUNDARY = -1
 # Text is split in pieces so small that their arrays stay in the processor's cache.
 PIECE_BYTES = 2**18
+# Parquet options for blocks, which are compressed already.
+PACKED_ROWS = {**LARGE_ROWS, "compression": "none"}
 
 Batches = Iterator[pa.RecordBatch]
 Answer = Callable[[ShardReader, Iterator[np.ndarray]], Batches]
