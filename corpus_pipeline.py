@@ -77,7 +77,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
         "n_tokens": F.size("token_ids").cast("bigint"),
         "round_trips": F.col(decoded) == F.coalesce("text", F.lit("")),
     }
-    return bpe.decode(bpe.encode(docs, merges), merges, decoded).withColumns(columns).drop(decoded)
+    return bpe.round_trip(docs, merges, decoded).withColumns(columns).drop(decoded)
 
 
 STAGES: list[tuple[str, Stage]] = [

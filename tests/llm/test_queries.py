@@ -1,5 +1,9 @@
 """The queries against plain SQL, and the pipeline from end to end."""
 
+import hashlib
+import zlib
+
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
@@ -16,7 +20,7 @@ from tests.llm.corpus import (
     write_corpus,
 )
 from tripflow.llm import queries, queries_sql
-from tripflow.llm.tables import BYTE_BPE, tokenizer_path
+from tripflow.llm.tables import BYTE_BPE, WORD_BPE, tokenizer_path
 from tripflow.staging import stage
 
 ODD_URLS = [
@@ -73,6 +77,28 @@ def test_unigram_scores_match_sql_and_the_trigrams_do_better_on_held_out_text(sp
     assert sum(row.score - row.base_score for row in actual if row.held_out) > 0
 
 
+def packed_ids(data_dir: str, name: str) -> list[tuple[int, bytes, bytes]]:
+    """Each document's id, its text in UTF-8, and the library's ids as little-endian integers."""
+    library = Tokenizer.from_file(tokenizer_path(name))
+    docs = records(sql(data_dir, "SELECT doc_id, coalesce(text, '') FROM documents ORDER BY 1"))
+    return [(n, t.encode(), np.array(library.encode(t).ids, "<u4").tobytes()) for n, t in docs]
+
+
+def test_bpe_digests_match_the_library(spark, mixed_dir):
+    assert bag(queries.bpe_round_trip(spark, mixed_dir)) == bag(
+        (doc_id, len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(text).hexdigest())
+        for doc_id, text, ids in packed_ids(mixed_dir, BYTE_BPE)
+    )
+
+
+def test_stored_ids_match_the_library(spark, mixed_dir):
+    expected, start = [], 0
+    for doc_id, _, ids in packed_ids(mixed_dir, WORD_BPE):
+        expected.append((doc_id, start, len(ids) // 4 + 1, zlib.crc32(ids + b"\2\0\0\0")))
+        start += expected[-1][2]
+    assert bag(queries.token_store_round_trip(spark, mixed_dir)) == bag(expected)
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     # The insults and the address are made up for the test.
     examples = [(n, prose(n) + " nitwit dolt" * (n % 4 == 0)) for n in range(100, 200)]

@@ -11,10 +11,21 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.llm.arrays import BLOCK_BYTES, as_lists, block_slices, flat_bytes, offsets_of
+from tripflow.llm.arrays import (
+    BLOCK_BYTES,
+    as_binaries,
+    as_lists,
+    block_slices,
+    flat_bytes,
+    flat_values,
+    offsets_of,
+)
 from tripflow.llm.merge_list import MergeList
+from tripflow.llm.rows import bound_arrow_batches, spare_name
 from tripflow.llm.transducers import TEXT_END, Decoder, Encoder
 
+_BLOCK_IDS = BLOCK_BYTES // 4
+
 
 def encode(docs: DataFrame, merges: MergeList, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Add `token_ids`: the ids that the tokenizers library gives for `text`, without added tokens.
@@ -27,16 +38,14 @@ def encode(docs: DataFrame, merges: MergeList, block_bytes: int = BLOCK_BYTES) -
 
     @F.arrow_udf("array<int>")
     def token_ids(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder, end_id = Encoder(merges), merges.byte_ids[TEXT_END]
-        for texts in columns:
-            blocks = (texts[rows] for rows in block_slices(texts, 4 * block_bytes))
-            yield pa.concat_arrays([_encode(encoder, b, end_id, block_bytes) for b in blocks])
+        return _encode_columns(columns, merges, block_bytes)
 
+    bound_arrow_batches(docs.sparkSession)
     return docs.withColumn("token_ids", token_ids(F.make_valid_utf8("text")))
 
 
 def decode(
-    docs: DataFrame, merges: MergeList, into: str = "text", block_ids: int = BLOCK_BYTES // 4
+    docs: DataFrame, merges: MergeList, into: str = "text", block_ids: int = _BLOCK_IDS
 ) -> DataFrame:
     """Write the text of `token_ids` `into` a column, `block_ids` at a time.
 
@@ -48,14 +57,41 @@ def decode(
 
     @F.arrow_udf("string")
     def decoded(lists: pa.Array) -> pa.Array:
-        decoder, ids = Decoder(spellings), lists.flatten().fill_null(-1).to_numpy()
-        offsets = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy()).tolist()
-        texts = (_decode(decoder, ids[start:stop], block_ids) for start, stop in pairwise(offsets))
-        return pa.array(texts, pa.string())
+        return _decode_lists(lists, spellings, block_ids)
 
+    bound_arrow_batches(docs.sparkSession)
     return docs.withColumn(into, decoded("token_ids"))
 
 
+def round_trip(docs: DataFrame, merges: MergeList, into: str, packed: bool = False) -> DataFrame:
+    """`encode`, then `decode` the ids `into` a column, in one Python worker instead of two.
+
+    If `packed`, `token_ids` are the bytes of little-endian unsigned 32-bit integers.
+    """
+
+    @F.arrow_udf(f"struct<ids: {'binary' if packed else 'array<int>'}, text: string>")
+    def there_and_back(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lists in _encode_columns(columns, merges, BLOCK_BYTES):
+            texts = _decode_lists(lists, merges.spellings, _BLOCK_IDS)
+            fields = [_pack(lists) if packed else lists, texts]
+            yield pa.StructArray.from_arrays(fields, ["ids", "text"])
+
+    bound_arrow_batches(docs.sparkSession)
+    both = spare_name(docs, "_round_trip")
+    columns = {"token_ids": F.col(f"{both}.ids"), into: F.col(f"{both}.text")}
+    found = docs.withColumn(both, there_and_back(F.make_valid_utf8("text")))
+    return found.withColumns(columns).drop(both)
+
+
+def _encode_columns(
+    columns: Iterator[pa.Array], merges: MergeList, block_bytes: int
+) -> Iterator[pa.ListArray]:
+    encoder, end_id = Encoder(merges), merges.byte_ids[TEXT_END]
+    for texts in columns:
+        blocks = (texts[rows] for rows in block_slices(texts, 4 * block_bytes))
+        yield pa.concat_arrays([_encode(encoder, block, end_id, block_bytes) for block in blocks])
+
+
 def _encode(encoder: Encoder, texts: pa.Array, end_id: int, block_bytes: int) -> pa.ListArray:
     data, offsets = flat_bytes(texts)
     stream = np.insert(data, offsets[1:], TEXT_END)
@@ -65,6 +101,18 @@ def _encode(encoder: Encoder, texts: pa.Array, end_id: int, block_bytes: int) ->
     return as_lists(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
 
 
+def _pack(lists: pa.ListArray) -> pa.BinaryArray:
+    ids, offsets = flat_values(lists)
+    return as_binaries(ids.astype("<u4").view(np.uint8), 4 * offsets).cast(pa.binary())
+
+
+def _decode_lists(lists: pa.Array, spellings: pa.Array, block_ids: int) -> pa.StringArray:
+    decoder, ids = Decoder(spellings), lists.flatten().fill_null(-1).to_numpy()
+    offsets = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy()).tolist()
+    texts = (_decode(decoder, ids[start:stop], block_ids) for start, stop in pairwise(offsets))
+    return pa.array(texts, pa.string())
+
+
 def _decode(decoder: Decoder, ids: np.ndarray, block_ids: int) -> str:
     return "".join(
         decoder.feed(ids[at : at + block_ids], last=at + block_ids >= len(ids))

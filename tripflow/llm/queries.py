@@ -2,15 +2,10 @@
 
 from __future__ import annotations
 
-import hashlib
-from itertools import pairwise
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.llm import bpe
-from tripflow.llm.arrays import flat_values
 from tripflow.llm.html_templates import extract_main_text
 from tripflow.llm.katz import train_katz
 from tripflow.llm.katz_scoring import score_texts
@@ -38,7 +33,7 @@ SPAM_WORDS = "adult bets casino pills porn spam viagra xxx"
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block each page's URL by the rules, or by templates learnt from them and spam words."""
+    """Allow or block each page's URL by the rules, or else by its learnt path template."""
     pages = read_text_table(spark, data_dir, "pages").select("page_id", "url")
     spam = f"lower(host || path) RLIKE '(?<![a-z])({'|'.join(SPAM_WORDS.split())})(?![a-z])'"
     judged = filter_urls(pages, URL_RULES, f"coalesce(verdict = '{BLOCK}', nullif({spam}, false))")
@@ -85,12 +80,11 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's byte-level BPE ids, and of the text that they decode to."""
     merges = MergeList.read(tokenizer_path(BYTE_BPE))
     docs = share_out(read_text_table(spark, data_dir, "documents").select("doc_id", "text"))
-    ids_sha256 = F.arrow_udf(_ids_sha256, "string")
-    return bpe.decode(bpe.encode(docs, merges), merges).select(
+    return bpe.round_trip(docs, merges, "decoded", packed=True).selectExpr(
         "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        ids_sha256("token_ids").alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
+        "length(token_ids) DIV 4 AS n_tokens",
+        "sha2(token_ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
     )
 
 
@@ -138,9 +132,3 @@ def toxicity_chain(spark: SparkSession, data_dir: str) -> ClassifierChain:
     labels = read_text_table(spark, data_dir, "labels")
     categories = labels.selectExpr("doc_id", "1 - quality AS spam", "toxic")
     return train_chain(read_text_table(spark, data_dir, "documents"), categories, ["spam", "toxic"])
-
-
-def _ids_sha256(lists: pa.Array) -> pa.Array:
-    ids, offsets = flat_values(lists)
-    packed = (ids[start:stop].astype("<u4") for start, stop in pairwise(offsets.tolist()))
-    return pa.array((hashlib.sha256(each).hexdigest() for each in packed), pa.string())
