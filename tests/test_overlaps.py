@@ -51,6 +51,22 @@ def test_a_trip_over_a_whole_history_meets_every_trip_once(spark, monkeypatch):
     assert sorted(row.stored_start for row in records(found)) == [t.start_ts for t in history[7:]]
 
 
+def test_retries_of_one_insert_are_not_shuffled_to_their_block(
+    spark, limit_tasks, configure, capsys
+):
+    limit_tasks(50)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    stored = frame(spark, STORED_TRIPS, [trip(10, 20), trip(30, 40), trip(10, 20, user=2)])
+    retries = [insert(n, 5, 35) for n in range(200)]
+    offered = frame(spark, TRIP_INSERTS, [*retries, insert(200, 5, 35, user=2)])
+    found = pairs.overlap_pairs(offered, stored).select("arrival", "stored_start")
+    found.explain()
+    steps = capsys.readouterr().out.splitlines()
+    assert any(all(word in step for word in ("Broadcast", "block", "Inner")) for step in steps)
+    expected = [(n, at(minute)) for n in range(200) for minute in (10, 30)]
+    assert bag(found) == bag([*expected, (200, at(10))])
+
+
 def test_narrowing_a_large_history_changes_no_answer(spark, awkward_dir, limit_tasks):
     history = load(awkward_dir, STORED_TRIPS)
     stored = frame(spark, STORED_TRIPS, history)

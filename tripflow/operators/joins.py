@@ -24,6 +24,16 @@ def lookup_join(
     lookup = stage_if_large(lookup)
     if can_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
+    return balanced_join(rows, lookup, keys, how)
+
+
+def balanced_join(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner"
+) -> DataFrame:
+    """Join by a shuffle, except for the `rows` of oversized keys, which stay where they are.
+
+    The rows of `lookup` for those keys are broadcast, so it must have only a few for any key.
+    """
     heavy = find_heavy_keys(rows, keys)
     if heavy is None:
         return rows.join(lookup, keys, how)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tripflow.functions.clock import seconds_between
 from tripflow.functions.expressions import named
 from tripflow.operators.groups import Groups, earlier_max, earlier_sum, next_value
+from tripflow.operators.joins import balanced_join
 from tripflow.operators.overlaps import contested, nearby_history
 from tripflow.operators.runs import RunRule, collapse_runs
 from tripflow.sizing import is_small
@@ -137,11 +138,10 @@ def _pairs(trips: DataFrame) -> DataFrame:
         .filter("low <= high")
         .selectExpr("user_id", "partner_side", "low", "high", *_prefixed("first", fields))
     )
-    return (
-        _with_blocks(firsts)
-        .join(seconds, ["user_id", "partner_side", "block"])
-        .filter("number BETWEEN low AND high")
-    )
+    # All retries of one insert ask for the same block.
+    asking = stage_if_large(_with_blocks(firsts))
+    fetched = balanced_join(asking, seconds, ["user_id", "partner_side", "block"])
+    return fetched.filter("number BETWEEN low AND high")
 
 
 def _prefixed(prefix: str, columns: list[str]) -> list[str]:
