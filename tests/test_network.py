@@ -91,6 +91,19 @@ def test_zones_do_not_depend_on_the_size_of_a_task(spark, limit_tasks, rows_per_
     assert bag(zones) == bag((node, members[0]) for members in districts for node in members)
 
 
+def test_zones_of_a_whole_network_are_equal_and_good_at_any_task_size(
+    spark, larger_dir, limit_tasks
+):
+    def zones_with(rows_per_task: int) -> list[int]:
+        limit_tasks(rows_per_task)
+        return [row.zone_id for row in sorted(records(stations.station_zones(spark, larger_dir)))]
+
+    zones = zones_with(500_000)
+    assert zones_with(400) == zones_with(2_000) == zones
+    _, gains = modularity_gains(load(larger_dir, STORED_TRIPS))
+    assert gains[np.equal.outer(zones, zones)].sum() >= greedy_modularity(gains) - 0.03
+
+
 def test_components_of_a_long_path_and_a_large_star(spark, limit_tasks):
     limit_tasks(60)
     nodes = random.Random(2).sample(range(1000), 400)
