@@ -9,11 +9,11 @@ from collections.abc import Iterable, Iterator, Sequence
 from itertools import batched, pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import zstandard
 
 from tripflow.llm.arrays import GOLDEN_RATIO
+from tripflow.llm.hash_index import group_hashes
 
 # A block, and the number that decides which task receives it.
 BLOCK_ROW = "slot int, block array<binary>"
@@ -21,6 +21,8 @@ BLOCK_ROW = "slot int, block array<binary>"
 # Values below this take three bytes before compression. The others are set apart and take eight.
 _ESCAPE = 2**24 - 1
 _ENTRIES_AT_ONCE = 400_000
+# So many entries stay in the processor's cache from one step to the next.
+_CACHED_ENTRIES = 2**15
 
 
 def pack(columns: Iterable[np.ndarray]) -> list[bytes]:
@@ -86,13 +88,20 @@ def regroup(
         yield joined
 
 
+def cache_sized(entries: np.ndarray) -> Iterator[np.ndarray]:
+    """Views of the entries, in parts that fit the processor's cache."""
+    for start in range(0, entries.shape[-1], _CACHED_ENTRIES):
+        yield entries[..., start : start + _CACHED_ENTRIES]
+
+
 def hash_entries(entries: np.ndarray, so_far: np.ndarray | None = None) -> np.ndarray:
     """One hash for each entry, over its columns and any that came before and hash to `so_far`."""
     hashes = np.zeros(entries.shape[1], np.uint64) if so_far is None else so_far.astype(np.uint64)
-    for column in entries:
-        hashes ^= column.view(np.uint64)
-        hashes *= GOLDEN_RATIO
-        hashes ^= hashes >> 29
+    for part, columns in zip(cache_sized(hashes), cache_sized(entries)):
+        for column in columns:
+            part ^= column.view(np.uint64)
+            part *= GOLDEN_RATIO
+            part ^= part >> 29
     return hashes.view(np.int64)
 
 
@@ -106,10 +115,10 @@ def add_up(parts: Iterable[np.ndarray], n_keys: int) -> np.ndarray | None:
     total = None
     for part in regroup(parts, 4 * _ENTRIES_AT_ONCE):
         entries = part if total is None else np.hstack([total, part])
-        groups, distinct = pd.factorize(hash_entries(entries[:n_keys]))
-        total = np.zeros((len(entries), len(distinct)), np.int64)
-        for key, column in zip(total[:n_keys], entries):
-            key[groups] = column
+        order, opens = group_hashes(hash_entries(entries[:n_keys]))
+        total = entries.take(order.compress(opens), axis=1)
+        repeats = np.flatnonzero(~opens)
+        groups, sources = repeats - np.arange(1, len(repeats) + 1), order.take(repeats)
         for sums, column in zip(total[n_keys:], entries[n_keys:]):
-            np.add.at(sums, groups, column)
+            np.add.at(sums, groups, column.take(sources))
     return total

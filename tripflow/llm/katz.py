@@ -25,7 +25,16 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.expressions import named
 from tripflow.llm.arrays import text_blocks
-from tripflow.llm.blocks import BLOCK_ROW, add_up, deal, each_row, gather, hash_entries, regroup
+from tripflow.llm.blocks import (
+    BLOCK_ROW,
+    add_up,
+    cache_sized,
+    deal,
+    each_row,
+    gather,
+    hash_entries,
+    regroup,
+)
 from tripflow.llm.katz_tables import (
     LOG_UNIT,
     MAX_DISCOUNTED,
@@ -42,7 +51,7 @@ from tripflow.llm.ngram_tables import (
     PIECE_BYTES,
     Batches,
     Table,
-    coded,
+    WordCoder,
     ngrams_of,
 )
 from tripflow.llm.rows import bound_arrow_batches, share_out, tasks_for
@@ -93,10 +102,11 @@ def train_katz(
     n_tasks = tasks_for(docs, task_bytes)
     quota = n_tokens // min(16 * n_tasks, _MAX_FREQUENT) + 1
 
+    coded = WordCoder(codebook.value)
     tables: list[Table] = []
     frequent: dict[int, int] = {}
     for n in range(1, order + 1):
-        opening = hash_entries(coded(np.full(n - 1, BOUNDARY), codebook.value)[:, None]).item()
+        opening = hash_entries(coded(np.full(n - 1, BOUNDARY))[:, None]).item()
         contexts = frequent | {opening: n_texts if tables else n_tokens}
         level = Level(n, n_tasks, quota, Lookup.of([*contexts], [*contexts.values()]))
         if tables:
@@ -132,9 +142,10 @@ def _deal_words(vocabulary: DataFrame, codebook: Broadcast, level: Level, wave:
     """Like `_count_ngrams` for single words, which have no probability in an order below."""
 
     def to_shards(batches: Batches) -> Batches:
+        coded = WordCoder(codebook.value)
         for hashes, counts in regroup(np.vstack(batch.columns) for batch in batches):
             below = np.zeros_like(counts), np.ones_like(counts)
-            entries = np.vstack([coded(hashes, codebook.value), counts, *below])
+            entries = np.vstack([coded(hashes), counts, *below])
             yield deal(entries, level.shard(entries[:1]))
 
     return vocabulary.mapInArrow(to_shards, BLOCK_ROW)
@@ -149,21 +160,26 @@ def _count_ngrams(
     """
     below, order = lower.level, level.order
 
-    def of_wave(texts: pa.Array) -> np.ndarray:
-        ngrams, _ = ngrams_of(texts, order, codebook.value)
-        ngrams = ngrams.compress(level.wave(ngrams) == wave, axis=1)
-        return np.vstack([ngrams, np.ones_like(ngrams[0])])
+    def of_wave(batches: Batches) -> Iterator[np.ndarray]:
+        coded = WordCoder(codebook.value)
+        for block in text_blocks(batches, PIECE_BYTES):
+            ngrams, _ = ngrams_of(block["text"], order, coded)
+            ngrams = ngrams.compress(level.wave(ngrams) == wave, axis=1)
+            yield np.vstack([ngrams, np.ones_like(ngrams[0])])
 
     def count(batches: Batches) -> Batches:
-        for part in regroup(of_wave(block["text"]) for block in text_blocks(batches, PIECE_BYTES)):
+        for part in regroup(of_wave(batches)):
             entries = add_up([part], order)
             yield deal(entries, below.shard(entries[1:order], salt=entries[0]))
 
     def to_shards(read: ShardReader, parts: Iterator[np.ndarray]) -> Batches:
         if (entries := add_up(parts, order)) is not None:
-            for part in np.array_split(entries, 2, axis=1):
-                counts, totals, _ = read(part[1:order])
-                yield deal(np.vstack([part, counts, totals]), level.shard(part[:order]))
+            answered = (
+                np.vstack([part, *read(part[1:order])[:2], level.shard(part[:order])])
+                for part in cache_sized(entries)
+            )
+            for part in regroup(answered, entries.shape[1] / 2):
+                yield deal(part[:-1], part[-1])
 
     return lower.consult(texts.mapInArrow(count, BLOCK_ROW), to_shards, BLOCK_ROW, below.waves)
 

@@ -22,6 +22,7 @@ from tripflow.llm.arrays import text_blocks
 from tripflow.llm.blocks import (
     BLOCK_ROW,
     add_up,
+    cache_sized,
     deal,
     each_row,
     gather,
@@ -31,13 +32,13 @@ from tripflow.llm.blocks import (
 )
 from tripflow.llm.katz import TASK_BYTES, KatzModel
 from tripflow.llm.katz_tables import LOG_UNIT, Level, ShardReader, log_units
-from tripflow.llm.ngram_tables import PACKED_ROWS, PIECE_BYTES, Batches, Table, ngrams_of
+from tripflow.llm.ngram_tables import PACKED_ROWS, PIECE_BYTES, Batches, Table, WordCoder, ngrams_of
 from tripflow.llm.rows import share_out, tasks_for
 from tripflow.staging import stage, stage_outcome
 
 _NO_ID = -(2**63)
 # Questions are judged in parts that fit the processor's cache, and passed on in larger ones.
-_PART_ENTRIES, _PARTS_AT_ONCE = 40_000, 50
+_PARTS_AT_ONCE = 60
 # Blocks of sums are `settled`; the others hold questions.
 _ANSWER = f"{BLOCK_ROW}, settled boolean"
 _SUMS = ("doc_id", "n_tokens", "n_known", "base_score", "score")
@@ -112,8 +113,7 @@ class _Tasks:
             shorter = np.delete(questions.compress(counts == 0, axis=1), 1, axis=0)
             return _by_document(questions[0], score=np.where(counts > 0, direct, weights)), shorter
 
-        cut = (np.array_split(part, part.shape[1] // _PART_ENTRIES + 1, axis=1) for part in parts)
-        return self._pass_on(map(judge, chain.from_iterable(cut)), lower)
+        return self._pass_on(map(judge, chain.from_iterable(map(cache_sized, parts))), lower)
 
     def start_base(self, batches: Batches, level: Level) -> Batches:
         """Settle the words of the codebook on the spot, and ask for the counts of the others."""
@@ -130,8 +130,9 @@ class _Tasks:
         return (self._settle(self._base_sums(part[0], read(part[1:])[0])) for part in parts)
 
     def _tokens(self, batches: Batches, order: int) -> Iterator[np.ndarray]:
+        coded = WordCoder(self.codebook.value)
         for block in text_blocks(batches, PIECE_BYTES):
-            ngrams, n_tokens = ngrams_of(block["text"], order, self.codebook.value)
+            ngrams, n_tokens = ngrams_of(block["text"], order, coded)
             yield np.vstack([np.repeat(block["doc_id"].to_numpy(), n_tokens), ngrams])
 
     def _send(self, questions: np.ndarray, level: Level) -> pa.RecordBatch:

@@ -5,18 +5,22 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
-import pandas as pd
 
 from tripflow.llm.arrays import offsets_of
 from tripflow.llm.blocks import hash_entries, pack, pick, unpack
+from tripflow.llm.hash_index import HashIndex, group_hashes, opens_run, sort_with_places
 
 # Larger counts are taken at face value.
 MAX_DISCOUNTED = 5
 # Logarithms are whole multiples of this, so that their sums do not depend on the order of terms.
 LOG_UNIT = 2.0**-32
 
+# Beyond this a word is a hash, which compresses in no order.
+_MAX_LEAD = 2**24
+
 
 def log_units(probabilities: np.ndarray) -> np.ndarray:
     return np.rint(np.log10(probabilities) / LOG_UNIT).astype(np.int64)
@@ -54,7 +58,7 @@ def normalize(
 class Lookup:
     """Values by hash, 0 for any other hash."""
 
-    index: pd.Index
+    hashes: np.ndarray
     values: np.ndarray
 
     @classmethod
@@ -62,15 +66,18 @@ class Lookup:
         rows = np.zeros((len(hashes) + 1, len(values)), np.int64)
         for place, column in enumerate(values):
             rows[:-1, place] = column
-        return cls(pd.Index(np.asarray(hashes, np.int64)), rows)
+        return cls(np.asarray(hashes, np.int64), rows)
 
     def overridden_by(self, other: Lookup) -> Lookup:
-        kept = np.flatnonzero(other.index.get_indexer(self.index) < 0)
-        values = np.concatenate([self.values.take(kept, axis=0), other.values])
-        return Lookup(self.index.take(kept).append(other.index), values)
+        values = np.concatenate([other.values[:-1], self.values])
+        return Lookup(np.concatenate([other.hashes, self.hashes]), values)
 
     def __call__(self, hashes: np.ndarray) -> np.ndarray:
-        return self.values.take(self.index.get_indexer(hashes), axis=0).T
+        return self.values.take(self._index(hashes), axis=0).T
+
+    @cached_property
+    def _index(self) -> HashIndex:
+        return HashIndex(self.hashes)
 
 
 @dataclass(frozen=True)
@@ -133,13 +140,12 @@ class Shard:
     @classmethod
     def draft(cls, ngrams: np.ndarray, counts: np.ndarray, below: np.ndarray) -> Shard:
         """Arrange distinct n-grams, whose last words have the probabilities `below`."""
-        groups, _ = pd.factorize(hash_entries(ngrams[:-1]))
-        # One number sorts faster than three. The first word leads only so that it compresses well.
-        bits = len(groups).bit_length()
-        leads = np.minimum(ngrams[0].view(np.uint64), 2 ** (63 - 2 * bits) - 1).view(np.int64)
-        keys = np.sort((leads << bits | groups) << bits | np.arange(len(groups)))
-        order = keys & 2**bits - 1
-        starts = np.flatnonzero(np.diff(groups[order], prepend=-1))
+        order, opens = group_hashes(hash_entries(ngrams[:-1]))
+        # The contexts are sorted by their first word only so that it compresses well.
+        leads = np.minimum(ngrams[0].take(order).view(np.uint64), _MAX_LEAD).view(np.int64)
+        _, by_lead = sort_with_places(leads)
+        order = order.take(by_lead)
+        starts = np.flatnonzero(opens_run(np.cumsum(opens, dtype=np.int32).take(by_lead)))
         unseen = np.maximum(1 - np.add.reduceat(below[order], starts), np.finfo(float).eps)
         sizes = np.diff(starts, append=len(order))
         contexts = ngrams[:-1].take(order[starts], axis=1)

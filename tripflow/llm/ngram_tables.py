@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tripflow.llm.arrays import ranges
 from tripflow.llm.blocks import each_row, gather
+from tripflow.llm.hash_index import HashIndex
 from tripflow.llm.katz_tables import Level, Shard, ShardReader
 from tripflow.llm.rows import LARGE_ROWS
 from tripflow.llm.words import AT_WHITE_SPACE, Words
@@ -29,17 +30,22 @@ Batches = Iterator[pa.RecordBatch]
 Answer = Callable[[ShardReader, Iterator[np.ndarray]], Batches]
 
 
-def coded(hashes: np.ndarray, codebook: pd.Series) -> np.ndarray:
+class WordCoder:
     """Words as their small places in `codebook`, which compress well, or else as their hashes."""
-    places = codebook.index.get_indexer(hashes)
-    return np.where(places < 0, hashes, places)
 
+    def __init__(self, codebook: pd.Series) -> None:
+        self._index = HashIndex(codebook.index.to_numpy())
 
-def ngrams_of(texts: pa.Array, order: int, codebook: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+    def __call__(self, hashes: np.ndarray) -> np.ndarray:
+        places = self._index(hashes)
+        return np.where(places < 0, hashes, places)
+
+
+def ngrams_of(texts: pa.Array, order: int, coded: WordCoder) -> tuple[np.ndarray, np.ndarray]:
     """The n-gram that ends in each token, oldest word first, and each text's number of tokens."""
     words = Words.split(texts, AT_WHITE_SPACE)
     padded = np.insert(words.hashes().view(np.int64), np.repeat(words.offsets, order), BOUNDARY)
-    codes = coded(padded, codebook)
+    codes = coded(padded)
     firsts = ranges(words.offsets[:-1] + np.arange(len(texts)) * order + 1, words.counts + 1)
     return np.vstack([codes[step:][firsts] for step in range(order)]), words.counts + 1
 
