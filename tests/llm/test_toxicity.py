@@ -47,6 +47,16 @@ def test_held_out_accuracy_and_odd_rows(spark):
     assert bag(kept.select("text", "p_toxic")) == bag((text, 1) for text in ODD_TEXTS[:-1] * 2)
 
 
+def test_unseen_forms_of_a_word_are_known_by_a_short_or_a_long_stem(spark):
+    # The harmless words begin like the insults, and no ending occurs twice.
+    stems = ["dolt", "dollar", "blockhe", "blockad"]
+    texts = [f"{prose(n)} {stems[n % 4]}{chr(0x4E00 + n)}" for n in range(400)]
+    labels = frame(spark, "labels", [(n, 1, 1 - n % 2) for n in range(400)])
+    chain = train_chain(documents(spark, texts), labels, ["toxic"])
+    unseen = documents(spark, [f"{prose(500)} {stem}ish" for stem in stems])
+    assert bag(drop_flagged(unseen, chain, "toxic").select("doc_id")) == bag([(1,), (3,)])
+
+
 def test_a_rows_own_label_does_not_reach_its_out_of_fold_probability():
     # Each row has a term of its own, so a model could learn its label by heart.
     n = np.arange(200)

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +32,7 @@ from tripflow.llm.arrays import (
     text_blocks,
 )
 from tripflow.llm.logistic import Examples, LinearModel, fit_logistic
-from tripflow.llm.rows import bound_arrow_batches, spare_name
+from tripflow.llm.rows import LARGE_ROWS, bound_arrow_batches, spare_name
 from tripflow.llm.words import AT_PUNCTUATION, Words
 from tripflow.operators.joins import lookup_join
 from tripflow.staging import stage, staging_scope
@@ -45,8 +45,10 @@ _FEATURED = (
     "terms array<bigint>, counts array<int>, style array<double>, "
     "targets array<double>, fold bigint"
 )
-_STEM_BYTES = 5
+# Where a stem ends is not known, so a word offers each of these beginnings as one.
+_STEM_BYTES = range(4, 9)
 _TERM_BITS = 40
+_TERM_MASK = (1 << _TERM_BITS) - 1
 _N_STYLES = 3
 # The measures of style are shares. This brings them to the size of the counts of terms.
 _STYLE_SCALE = 10
@@ -71,7 +73,7 @@ class ClassifierChain:
 
     def predict(self, texts: pa.Array) -> np.ndarray:
         """The probability of each category for each text."""
-        examples = _examples(_features(texts), self.terms)
+        examples = _examples(_features(texts, self.terms), self.terms)
         for model in self.models:
             examples = examples.with_dense(model.probabilities(examples))
         return examples.dense[:, _N_STYLES:]
@@ -104,12 +106,9 @@ def train_chain(
         texts = lookup_join(docs.select("doc_id", "text"), drawn, ["doc_id"])
         sample = texts.groupBy("doc_id", "targets").agg(*named(text="min(make_valid_utf8(text))"))
         folded = sample.selectExpr("text", "targets", f"pmod(xxhash64(text), {n_folds}) AS fold")
-        featured = stage(folded.mapInArrow(_with_features, _FEATURED))
-        terms = _telling_terms(featured, len(categories), max_terms)
-        narrowed = featured.mapInArrow(
-            lambda batches: (_keep_terms(batch, terms) for batch in batches), featured.schema
-        )
-        table = narrowed.toArrow()
+        folded = stage(folded, **LARGE_ROWS)
+        terms = _telling_terms(folded, len(categories), max_terms)
+        table = folded.mapInArrow(partial(_with_features, only=terms), _FEATURED).toArrow()
     rows = pa.record_batch([column.combine_chunks() for column in table.columns], table.schema)
     labelled_as = rows["targets"].flatten().to_numpy(zero_copy_only=False)
     models = fit_chain(
@@ -174,16 +173,24 @@ def _draw(rows: DataFrame, n_rows: int) -> DataFrame:
     return likely.orderBy(lot, "doc_id").limit(n_rows)
 
 
-def _features(texts: pa.Array) -> pa.RecordBatch:
-    """Each text's distinct hashed `terms` with their `counts`, and its `style`."""
+def _features(texts: pa.Array, only: pa.Int64Array | None = None) -> pa.RecordBatch:
+    """Each text's distinct hashed `terms`, or `only` these, with their `counts`; its `style`."""
     words = Words.split(pc.utf8_lower(texts), AT_PUNCTUATION)
     text_bits = owners(words.offsets) << _TERM_BITS
+
+    def entries_of(hashes: np.ndarray) -> np.ndarray:
+        return text_bits | (hashes >> 64 - _TERM_BITS).view(np.int64)
+
+    def wanted(entries: np.ndarray) -> np.ndarray:
+        if only is None:
+            return entries
+        return entries[pc.is_in(entries & _TERM_MASK, only).to_numpy(zero_copy_only=False)]
+
     # The last bit tells a stem from a whole word.
-    whole = (words.hashes() >> 64 - _TERM_BITS).view(np.int64) & ~1
-    stems = (words.hashes(_STEM_BYTES) >> 64 - _TERM_BITS).view(np.int64) | 1
-    has_stem = words.ends - words.starts > _STEM_BYTES
-    entries = np.concatenate([text_bits | whole, (text_bits | stems)[has_stem]])
-    entries, counts = np.unique(entries, return_counts=True)
+    whole = entries_of(words.hashes()) & ~1
+    lengths = words.ends - words.starts
+    stems = [wanted(entries_of(words.hashes(n))[lengths > n] | 1) for n in _STEM_BYTES]
+    entries, counts = np.unique(np.concatenate([wanted(whole), *stems]), return_counts=True)
     offsets = np.searchsorted(entries, np.arange(len(texts) + 1) << _TERM_BITS)
 
     data, byte_offsets = flat_bytes(texts)
@@ -192,12 +199,12 @@ def _features(texts: pa.Array) -> pa.RecordBatch:
         _count_in(styles == kind, byte_offsets) / (np.diff(byte_offsets) + _PLAIN_BYTES)
         for kind in (_SYMBOL, _CAPITAL)
     ]
-    n_distinct = _count_in(entries & 1 == 0, offsets)
-    repeats = (words.counts - n_distinct) / (words.counts + _PLAIN_WORDS)
+    n_repeats = _count_in(np.diff(np.sort(whole), prepend=-1) == 0, words.offsets)
+    repeats = n_repeats / (words.counts + _PLAIN_WORDS)
     style = _STYLE_SCALE * np.column_stack([*shares, repeats])
     return pa.record_batch(
         {
-            "terms": as_lists(entries & (1 << _TERM_BITS) - 1, offsets),
+            "terms": as_lists(entries & _TERM_MASK, offsets),
             "counts": as_lists(counts.astype(np.int32), offsets),
             "style": as_lists(style.ravel(), np.arange(len(texts) + 1) * _N_STYLES),
         }
@@ -208,20 +215,23 @@ def _count_in(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.diff(np.searchsorted(np.flatnonzero(flags), offsets))
 
 
-def _with_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _with_features(
+    batches: Iterator[pa.RecordBatch], only: pa.Int64Array | None = None
+) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches):
-        features = _features(block["text"]).append_column("targets", block["targets"])
+        features = _features(block["text"], only).append_column("targets", block["targets"])
         yield features.append_column("fold", block["fold"])
 
 
-def _telling_terms(featured: DataFrame, n_categories: int, max_terms: int) -> pa.Int64Array:
+def _telling_terms(sample: DataFrame, n_categories: int, max_terms: int) -> pa.Int64Array:
     """For each category the terms that add most to its divergence from the other documents."""
     tallies = [
         F.expr(f"count_if(targets[{i}] {test} 0) AS {side}_{i}")
         for i in range(n_categories)
         for side, test in (("inside", ">"), ("outside", "="))
     ]
-    totals = featured.agg(*tallies).first()
+    totals = sample.agg(*tallies).first()
+    featured = sample.mapInArrow(_with_features, _FEATURED)
     counts = featured.select(F.explode("terms").alias("term"), "targets").groupBy("term")
     lifts = [
         f"inside_{i} / (outside_{i} + 0.5D) "
@@ -244,17 +254,7 @@ def _telling_terms(featured: DataFrame, n_categories: int, max_terms: int) -> pa
     return pc.unique(chosen.sort_by([("gain", "descending"), ("term", "ascending")])["term"])
 
 
-def _keep_terms(features: pa.RecordBatch, terms: pa.Int64Array) -> pa.RecordBatch:
-    found, offsets = flat_values(features["terms"])
-    kept = pc.is_in(found, terms).to_numpy(zero_copy_only=False)
-    offsets = offsets_of(_count_in(kept, offsets))
-    counts = flat_values(features["counts"])[0]
-    narrowed = {"terms": as_lists(found[kept], offsets), "counts": as_lists(counts[kept], offsets)}
-    return pa.record_batch(dict(zip(features.column_names, features.columns)) | narrowed)
-
-
 def _examples(features: pa.RecordBatch, terms: pa.Int64Array) -> Examples:
-    features = _keep_terms(features, terms)
     found, offsets = flat_values(features["terms"])
     return Examples(
         rows=owners(offsets),
