@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tripflow.functions.expressions import named
 from tripflow.operators.groups import Groups, earlier_count, previous_value
 from tripflow.schemas import RIDE_COLUMNS, TRIP_COLUMNS, TRIP_KEY
 from tripflow.staging import stage_if_large
@@ -90,24 +89,19 @@ def rank_repeated_rides(rides: DataFrame) -> DataFrame:
 
 def lone_keys(rides: DataFrame) -> DataFrame:
     """The keys that occur once."""
-    return rides.groupBy(*TRIP_KEY).count().filter("count = 1").drop("count")
+    return _by_key(rides.select(*TRIP_KEY)).totals(n="count(*)").filter("n = 1").drop("n")
 
 
 def repeated_keys(rides: DataFrame) -> DataFrame:
     """The keys that occur more than once, and how far their rows disagree."""
-    variants = rides.groupBy(*RIDE_COLUMNS).agg(*named(n_copies="count(*)"))
-    return (
-        variants.groupBy(*TRIP_KEY)
-        .agg(
-            *named(
-                n_rows="sum(n_copies)",
-                n_variants="count(*)",
-                min_duration_s="min(duration_s)",
-                max_duration_s="max(duration_s)",
-            )
-        )
-        .filter("n_rows > 1")
-    )
+    values = [column for column in RIDE_COLUMNS if column not in TRIP_KEY]
+    variants = _by_key(rides.select(*RIDE_COLUMNS)).totals_by(values, n_copies="count(*)")
+    return variants.totals(
+        n_rows="sum(n_copies)",
+        n_variants="count(*)",
+        min_duration_s="min(duration_s)",
+        max_duration_s="max(duration_s)",
+    ).filter("n_rows > 1")
 
 
 def near_duplicates(histories: Groups, within_s: int = 120) -> DataFrame:
@@ -139,5 +133,9 @@ def _winners(rows: DataFrame, key: Sequence[str], length: str) -> DataFrame:
     return ranked.filter("_place = 2 OR (_place = 1 AND _next IS NULL)").drop("_place", "_next")
 
 
+def _by_key(rides: DataFrame) -> Groups:
+    return Groups.of_many(stage_if_large(rides), *TRIP_KEY)
+
+
 def _with_key_size(rides: DataFrame) -> Groups:
     return Groups.of(stage_if_large(rides), *TRIP_KEY).with_totals(n_rows="count(*)")

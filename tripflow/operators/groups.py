@@ -174,6 +174,21 @@ class Groups:
             light = light.repartition(*keys)
         return cls(keys, light, found.select(rows), found.n_rows) if found else cls(keys, light)
 
+    @classmethod
+    def of_many(cls, rows: DataFrame, *keys: str) -> Groups:
+        """`of`, with the ordinary groups dealt over as many tasks as the rows fill.
+
+        An aggregate holds all groups of its task in memory. Where they are nearly as many as the
+        rows, the session's fixed number of partitions would let each task grow with the table.
+        """
+        groups = cls.of(rows, *keys)
+        if is_small(rows):
+            return groups
+        spark = rows.sparkSession
+        n_filled = math.ceil(rows.count() / rows_per_task(spark))
+        n_tasks = max(n_filled, spark.sparkContext.defaultParallelism)
+        return replace(groups, light=groups.light.repartition(n_tasks, *keys))
+
     @property
     def rows(self) -> DataFrame:
         if self.heavy is None:
@@ -229,6 +244,19 @@ class Groups:
         heavy = Groups.of(stage(self.heavy), *keys).with_totals(**aggregates).rows
         return replace(self, light=light, heavy=heavy)
 
+    def totals(self, **aggregates: str) -> DataFrame:
+        """One row of aggregates for each group. Oversized ones are summed up before the shuffle."""
+        return self.transform(lambda rows: rows.groupBy(*self.keys).agg(*named(**aggregates))).rows
+
+    def totals_by(self, parts: Sequence[str], **aggregates: str) -> Groups:
+        """Fold the rows of a group that agree in the columns `parts` into one of aggregates."""
+        keys = (*self.keys, *parts)
+        light = Groups(keys, self.light).totals(**aggregates)
+        if self.heavy is None:
+            return replace(self, light=light)
+        heavy = Groups.of_many(stage_if_large(self.heavy), *keys).totals(**aggregates)
+        return replace(self, light=light, heavy=heavy)
+
     def ordered_by(self, *order: str) -> Groups:
         """Order each group by ascending expressions, and cut the oversized ones into slices."""
         if self.heavy is None:
